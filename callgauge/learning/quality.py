@@ -1,0 +1,16 @@
+"""How well a model did, kept next to the model."""
+
+import json
+import logging
+
+from pyspark.sql import SparkSession
+
+from callgauge.sources.files import Location
+
+log = logging.getLogger(__name__)
+
+
+def report_quality(spark: SparkSession, model_dir: str, **figures: object) -> None:
+    """Log the figures and write them to ``quality.json`` in the model's folder."""
+    log.info("quality of the model in %s: %s", model_dir, figures)
+    (Location(spark, model_dir) / "quality.json").write_text(json.dumps(figures, indent=2))
