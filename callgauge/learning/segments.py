@@ -29,7 +29,8 @@ def user_segments(
         share("v2_calls").alias("v2_share"),
     )
     profiles = materialize(profiles, "profiles")
-    if profiles.isEmpty():
+    varies = (F.min(name) < F.max(name) for name in (*_COUNTS, *_SHARES))
+    if not any(profiles.select(*varies).first()):
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("point", array_to_vector(F.array(*map(F.log, _COUNTS), *_SHARES)))
     scaling = StandardScaler(inputCol="point", outputCol="scaled", withMean=True)

@@ -28,7 +28,8 @@ class Lookup:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        key_hash = F.xxhash64(*self.keys)
+        schema = self.table.schema
+        key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in self.keys))
         counts = rows.groupBy(key_hash.alias("key_hash")).count()
         hot = key_hash.isin([top.key_hash for top in counts.sort(F.desc("count")).take(_HOT_KEYS)])
         frequent = rows.where(hot).join(F.broadcast(self.table.where(hot)), self.keys, how)

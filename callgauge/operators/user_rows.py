@@ -1,6 +1,6 @@
 """Rows of user CSV files, and what a load does with each of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.text import is_uuid
@@ -8,16 +8,14 @@ from callgauge.functions.validation import evaluated_once, first_fault
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.parsing import accepted, rejected
 from callgauge.operators.users import user_entries
-from callgauge.schemas import ROLES, USER_CSV, USER_DETAILS
+from callgauge.schemas import ROLES, USER_CSV_COLUMNS, USER_DETAILS
 
 OUTCOMES = ("uploaded", "already_exists", "file_refused", "invalid")
 
-# Quotes are escaped by doubling them, and a backslash is plain text.
-_CSV_OPTIONS = {"quote": '"', "escape": '"'}
-
-# Spark's CSV parser forgives broken quoting, so the shape of a row is checked on its own.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_FOUR_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{3}}\z"
+# A field is either quoted, with inner quotes doubled, or plain up to the next comma. ``from_csv``
+# will not do: it forgives broken quoting, and a U+FFFF in one row garbles the rows after it.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_WHOLE_ROW = rf"\A{','.join([_FIELD] * len(USER_CSV_COLUMNS))}\z"
 
 _PLACE = ["file_id", "line_no"]
 
@@ -25,8 +23,8 @@ _PLACE = ["file_id", "line_no"]
 def parse_user_rows(lines: DataFrame) -> DataFrame:
     """Add the user to each line, or nulls and a ``reason``. Skips line 1 and empty lines."""
     line, row = F.col("line_text"), F.col("_row")
-    parsed = F.when(line.rlike(_FOUR_FIELDS), F.from_csv(line, USER_CSV, _CSV_OPTIONS))
-    fields = {name: F.coalesce(row[name], F.lit("")) for name in ("user_id", *USER_DETAILS)}
+    split = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
+    fields = {name: _unquoted(row[position]) for position, name in enumerate(USER_CSV_COLUMNS)}
     reason = first_fault(
         malformed_row=row.isNull(),
         bad_uuid=~is_uuid(fields["user_id"]),
@@ -36,13 +34,18 @@ def parse_user_rows(lines: DataFrame) -> DataFrame:
     valid = F.col("reason").isNull()
     return (
         lines.where((F.col("line_no") > 1) & (line != ""))
-        .withColumn("_row", evaluated_once(parsed))
+        .withColumn("_row", evaluated_once(F.when(line.rlike(_WHOLE_ROW), split)))
         .withColumn("reason", reason)
         .withColumns({name: F.when(valid, field) for name, field in fields.items()})
         .drop("_row")
     )
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def valid_user_rows(lines: DataFrame) -> DataFrame:
     return accepted(parse_user_rows(lines))
 

@@ -30,11 +30,12 @@ CALL_HISTORY = """
 """
 ABUSE_REVIEWS = "review_id bigint, user_id string, reviewed_at timestamp, abusive boolean"
 
-# Wire formats: a CSV row by position, and the JSON of a stored user and of an enriched message,
-# whose timestamp is in epoch milliseconds.
-USER_CSV = "user_id string, user_name string, user_email string, user_role string"
+USER_DETAILS = ("user_name", "user_email", "user_role")
+
+# The columns of a user file, by position; its header is never read.
+USER_CSV_COLUMNS = ("user_id", *USER_DETAILS)
+
+# The JSON of a stored user and of an enriched message, whose timestamp is in epoch milliseconds.
 USER_JSON = "userId string, name string, email string, role string"
 CALL_JSON = "apiVersion string, userId string, method string, path string"
 MESSAGE_JSON = f"apiUsageEvent struct<{CALL_JSON}>, user struct<{USER_JSON}>, timestamp bigint"
-
-USER_DETAILS = ("user_name", "user_email", "user_role")

@@ -22,6 +22,6 @@ def open_lanes(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _LANE_RECORD, partition_by=["lane"], shared=True)
 
 
-def published_log(path: str) -> FileLog:
+def published_log(path: str, batch_limit: int | None = None) -> FileLog:
     """The enriched lane at ``path``, as a message log for the next job to stream."""
-    return FileLog(f"{path}/version=*/lane={ENRICHED}")
+    return FileLog(f"{path}/version=*/lane={ENRICHED}", batch_limit)

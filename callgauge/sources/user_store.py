@@ -13,6 +13,14 @@ def open_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{STORE_DUMP}, file_id bigint, line_no bigint")
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of a store that must exist, since a wrong path would make everyone unknown."""
+    store = open_store(spark, path)
+    if not store.version:
+        raise FileNotFoundError(f"there is no user store at {path}")
+    return store.read()
+
+
 def import_store(dump: DataFrame, path: str) -> Table:
     """Start a store from a ``store_key, store_value`` dump of a key-value database."""
     store = open_store(dump.sparkSession, path)

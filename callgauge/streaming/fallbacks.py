@@ -49,7 +49,8 @@ class VersionFallbackJob(WatermarkedJob):
             F.explode(F.array_distinct(reached)).alias("window_start"), *frame
         )
         both = new.unionByName(old, allowMissingColumns=True)
-        settled = self.closed_windows(both, length, frame + place, F.count("*").alias("copies"))
+        copies = F.count("*").alias("copies")
+        settled = self.closed_windows(both, length + self.within, frame + place, copies)
         yield {"fallbacks": state_writer(settled, self._match)}
 
     def result(self) -> DataFrame:

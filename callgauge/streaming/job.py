@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 Stages = Iterator[dict[str, DataStreamWriter]]
 
+DEFAULT_TRIGGER = 5 * SECOND
+
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,7 +59,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
-    def start(self, every: timedelta = 5 * SECOND) -> list[StreamingQuery]:
+    def start(self, every: timedelta = DEFAULT_TRIGGER) -> list[StreamingQuery]:
         """Follow the source until the returned queries are stopped."""
         trigger = {"processingTime": interval_text(every)}
         return [query for stage in self.stages() for query in self._launch(stage, trigger)]
@@ -127,7 +129,7 @@ class WatermarkedJob(StreamJob):
 
     lateness: timedelta | None = HOUR
 
-    def start(self, every: timedelta = 5 * SECOND) -> list[StreamingQuery]:
+    def start(self, every: timedelta = DEFAULT_TRIGGER) -> list[StreamingQuery]:
         self._require_open_input()
         return super().start(every)
 
@@ -165,11 +167,14 @@ class WatermarkedJob(StreamJob):
         )
 
     def closed_windows(
-        self, rows: DataFrame, length: timedelta, keys: Sequence[str], *aggregates: Column
+        self, rows: DataFrame, open_for: timedelta, keys: Sequence[str], *aggregates: Column
     ) -> DataFrame:
-        """Aggregate by ``window_start`` and ``keys``; a window's groups all appear as it closes."""
+        """Aggregate by ``window_start`` and ``keys``; a window's groups all appear as it closes.
+
+        It closes with the first row of a window that starts ``open_for`` plus the lateness later.
+        """
         return (
-            self.watermarked(rows, "window_start", hold=length)
+            self.watermarked(rows, "window_start", hold=open_for)
             .groupBy("event_time", "window_start", *keys)
             .agg(*aggregates)
             .drop("event_time")
