@@ -15,7 +15,12 @@ from callgauge.learning.forecast import traffic_forecast
 from callgauge.learning.risk import next_week_alert_risk
 from callgauge.learning.roles import role_fit
 from callgauge.learning.segments import user_segments
-from callgauge.plans.accounts import abuse_link_distance, coordinated_callers, linked_accounts
+from callgauge.plans.accounts import (
+    abuse_link_distance,
+    coordinated_callers,
+    linked_accounts,
+    linked_group_traffic,
+)
 from callgauge.plans.alerts import (
     alert_episodes,
     alert_evidence,
@@ -49,10 +54,11 @@ from callgauge.plans.estimates import (
     approx_version_overlap,
 )
 from callgauge.plans.journeys import frequent_route_sequences, route_transitions
-from callgauge.plans.logs import log_offset_audit, publish_lag_report
+from callgauge.plans.logs import lateness_sweep, log_offset_audit, publish_lag_report
 from callgauge.plans.traffic import peak_load, route_traffic_spikes
 from callgauge.plans.users import (
     dormant_users,
+    misfiled_user_keys,
     scan_user_store,
     stale_user_audit,
     unknown_caller_report,
@@ -103,6 +109,7 @@ _ALL = (
     role_fit,
     user_segments,
     linked_accounts,
+    linked_group_traffic,
     abuse_link_distance,
     coordinated_callers,
     known_user_alerts,
@@ -133,6 +140,7 @@ _ALL = (
     frequent_route_sequences,
     log_offset_audit,
     publish_lag_report,
+    lateness_sweep,
     peak_load,
     route_traffic_spikes,
     scan_user_store,
@@ -142,6 +150,7 @@ _ALL = (
     user_file_conflicts,
     stale_user_audit,
     unknown_caller_report,
+    misfiled_user_keys,
     dormant_users,
     user_detail_history,
     job_rate_alerts,

@@ -6,24 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOWER_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+ANY_UUID = LOWER_UUID.replace("[0-9a-f]", r"\p{XDigit}")
 
-# Position and length of each dash-separated group among a UUID's 32 hex digits.
-_UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+# Position and length of each dash-separated group among a UUID's 16 bytes.
+_UUID_GROUPS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))
 
 
 def is_uuid(text: Column) -> Column:
     """Whether the whole text is 8-4-4-4-12 hex digits, in any case."""
-    return text.rlike(rf"(?i)\A{LOWER_UUID}\z")
+    return text.rlike(rf"\A{ANY_UUID}\z")
 
 
 def lower_hex(data: Column | str) -> Column:
     return F.lower(F.hex(data))
 
 
-def uuid_text(sixteen_bytes: Column) -> Column:
-    """Big-endian UUID bytes as dashed lower-case text."""
-    digits = lower_hex(sixteen_bytes)
-    return F.concat_ws("-", *(digits.substr(start, size) for start, size in _UUID_GROUPS))
+def uuid_text(data: Column) -> Column:
+    """The first 16 bytes, read as a big-endian UUID, as dashed lower-case text."""
+    groups = (F.hex(data.substr(start, size)) for start, size in _UUID_GROUPS)
+    return F.lower(F.concat_ws("-", *groups))
 
 
 def utf8_text(data: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.text import lower_hex
 from callgauge.operators.frames import parse_frames
-from callgauge.operators.messages import quarantined_messages
+from callgauge.operators.messages import parse_messages
 from callgauge.operators.parsing import rejected
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import save, scratch_folder
@@ -18,7 +18,7 @@ def quarantine_frames(frame_log: DataFrame, path: str) -> DataFrame:
 
 def quarantine_messages(message_log: DataFrame, path: str) -> DataFrame:
     """Write the messages that a consumer must reject to a new folder, and return them."""
-    return save(quarantined_messages(message_log), path)
+    return save(rejected(parse_messages(message_log)).select(*message_log.columns, "reason"), path)
 
 
 def validate_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def route_surprise(calls: DataFrame) -> DataFrame:
     counts once however many calls it has, so no script can make its own routes look ordinary.
     """
     day, role = utc_date("called_at").alias("call_date"), role_or_unknown().alias("role")
-    visits = materialize(calls.groupBy("user_id", day, role, route().alias("route")).count(), "visits")
+    visits = calls.groupBy("user_id", day, role, route().alias("route")).count()
+    visits = materialize(visits, "visits")
     per_route = visits.groupBy("role", "route").agg(F.count("*").alias("route_visits"))
     per_role = visits.groupBy("role").agg(F.count("*").alias("role_visits"))
     visits = Lookup(per_role, "role").attach(Lookup(per_route, "role", "route").attach(visits))
@@ -88,7 +89,8 @@ def behaviour_anomalies(
         F.sqrt(F.aggregate(name, F.lit(0.0), lambda total, z: total + z * z)) for name in excesses
     )
     both = F.zip_with("own", "peer", lambda a, b: a + b)
-    main_trait = F.element_at(F.lit(list(traits)), F.array_position(both, F.array_max(both)).cast("int"))
+    largest = F.array_position(both, F.array_max(both)).cast("int")
+    main_trait = F.element_at(F.lit(list(traits)), largest)
     return (
         Lookup(norms, "peer_role")
         .attach(days)

@@ -36,7 +36,7 @@ def train_classifier(
 
 
 def with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Replace ``features`` by the array ``probabilities`` and the likeliest class, ``prediction``."""
+    """Replace ``features`` by ``probabilities`` and by the likeliest class, ``prediction``."""
     scored = model.transform(rows.withColumn("features", array_to_vector("features")))
     rounded = F.transform(vector_to_array("probability"), lambda p: F.round(p, _DIGITS))
     return scored.select(
@@ -47,7 +47,7 @@ def with_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataF
 
 
 def area_under_roc(rows: DataFrame, label: str, score: str) -> float | None:
-    """The chance that a true row scores above a false one, ties counting half; scores are 0 to 1."""
+    """The chance that a true row gets a higher probability than a false one; ties count half."""
     counts = rows.groupBy(score).agg(
         F.count_if(F.col(label)).alias("positive"), F.count_if(~F.col(label)).alias("negative")
     )

@@ -7,6 +7,7 @@ from callgauge.functions.calls import is_write, route
 from callgauge.functions.clock import utc_date, utc_hour
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import NEW_VERSION
+from callgauge.sources.scratch import materialize
 
 _NIGHT_ENDS_AT = 6
 _ADDITIVE = ("calls", "writes", "v2_calls", "night_calls", "windows", "alerts")
@@ -65,11 +66,13 @@ def route_mix(calls: DataFrame, named_routes: int = 40) -> DataFrame:
     telling endpoint are not lost among many ordinary ones.
     """
     visits = calls.groupBy("user_id", route().alias("route")).agg(F.count("*").alias("calls"))
+    visits = materialize(visits, "route-visits")
     popular = visits.groupBy("route").count().orderBy(F.desc("count"), "route").take(named_routes)
     names = sorted(row.route for row in popular)
     choices = [*(F.col("route") == name for name in names), ~F.col("route").isin(names)]
     total = F.sum("calls")
-    shares = (F.sqrt(F.sum(F.when(choice, F.col("calls")).otherwise(0)) / total) for choice in choices)
+    counts = (F.sum(F.when(choice, F.col("calls")).otherwise(0)) for choice in choices)
+    shares = (F.sqrt(count / total) for count in counts)
     spread = F.log(F.count("*")), F.max("calls") / total
     return visits.groupBy("user_id").agg(F.array(*shares, *spread).alias("route_mix"))
 

@@ -57,13 +57,15 @@ def train_forecast(hours: DataFrame, model_path: str) -> LinearRegressionModel:
 def traffic_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The archive's last week by hour: the load, the load a week earlier and the forecast."""
     model_dir = model_dir or scratch_folder(spark, "forecast-model")
-    hours_left = F.col("hours_left")
-    same_hour = Window.partitionBy(hours_left % _HOURS_PER_WEEK).orderBy("hour_start")
-    hours = hourly_load(read_table(spark, data_dir, "call_history")).withColumns(
-        {"naive_count": F.lag("actual_count", 1, 0).over(same_hour), "features": calendar_features()}
+    same_hour = Window.partitionBy(F.col("hours_left") % _HOURS_PER_WEEK).orderBy("hour_start")
+    hours = (
+        hourly_load(read_table(spark, data_dir, "call_history"))
+        .withColumn("naive_count", F.lag("actual_count", 1, 0).over(same_hour))
+        .withColumn("features", calendar_features())
     )
     hours = materialize(hours, "hourly-load")
-    past, week = hours.where(hours_left > _HOURS_PER_WEEK), hours.where(hours_left <= _HOURS_PER_WEEK)
+    in_last_week = F.col("hours_left") <= _HOURS_PER_WEEK
+    past, week = hours.where(~in_last_week), hours.where(in_last_week)
     if past.isEmpty():
         week = week.withColumn("prediction", F.lit(0.0))
     else:

@@ -22,7 +22,7 @@ def call_fields(payload: Column) -> dict[str, Column]:
     """The fields of a frame that is known to be valid."""
     method_code = F.ascii(payload.substr(_UUID_BYTES + 1, 1).cast("string"))
     return {
-        "user_id": uuid_text(payload.substr(1, _UUID_BYTES)),
+        "user_id": uuid_text(payload),
         "http_method": F.get(F.lit(list(METHODS)), method_code - 1),
         "api_path": utf8_text(F.substr(payload, F.lit(_UUID_BYTES + 2))),
     }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.clock import MILLISECOND
 from callgauge.functions.text import is_uuid
 from callgauge.functions.validation import any_null, first_fault
-from callgauge.operators.parsing import accepted, rejected, with_json_object
+from callgauge.operators.parsing import accepted, with_json_object
 from callgauge.operators.users import lacks_member, user_fields, user_object
 from callgauge.schemas import MESSAGE_JSON, METHODS, ROLES
 
@@ -53,13 +53,11 @@ def valid_messages(log: DataFrame) -> DataFrame:
     return accepted(parse_messages(log))
 
 
-def quarantined_messages(log: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """The records that must be rejected, with their original bytes and the reason."""
-    return rejected(parse_messages(log, keep_unknown)).select(*log.columns, "reason")
-
-
 def message_value(enriched_at: Column, stored_user_id: str = "stored_user_id") -> Column:
-    """The bytes to publish for a row that has the fields of :func:`parse_messages`."""
+    """The bytes to publish for a row that has the fields of :func:`parse_messages`.
+
+    A row without a user gives a message without that member.
+    """
     call = F.struct(
         F.col("api_version").alias("apiVersion"),
         F.col("user_id").alias("userId"),
@@ -68,7 +66,7 @@ def message_value(enriched_at: Column, stored_user_id: str = "stored_user_id") -
     )
     message = F.struct(
         call.alias("apiUsageEvent"),
-        user_object(stored_user_id).alias("user"),
+        F.when(F.col("user_role").isNotNull(), user_object(stored_user_id)).alias("user"),
         F.unix_millis(enriched_at).alias("timestamp"),
     )
     return F.to_json(message).cast("binary")

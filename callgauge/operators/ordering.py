@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import floor_div
+from callgauge.sources.scratch import materialize
 
 
 def with_previous(
@@ -65,11 +66,6 @@ def with_running_totals(
     return sliced.join(carried, [*keys, "_slice"]).select(*rows.columns, *totals)
 
 
-def magnitude(number: Column) -> Column:
-    """Slices for ordering by a number of any size: sixteen per doubling, some 2,000 in all."""
-    return (F.signum(number) * F.floor(F.log2(F.abs(number) + 1) * 16)).cast("int")
-
-
 def cumulative_counts(
     rows: DataFrame, keys: Sequence[str], value: str, sliced: bool = False
 ) -> DataFrame:
@@ -80,24 +76,30 @@ def cumulative_counts(
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
     if not sliced:
-        per_key = Window.partitionBy(*keys)
-        return counts.withColumns(
-            {
-                "cumulative": F.sum("frequency").over(per_key.orderBy(value)),
-                "total": F.sum("frequency").over(per_key),
-            }
-        )
-    counts = counts.withColumn("_slice", magnitude(F.col(value)))
-    slices = cumulative_counts(rows.withColumn("_slice", magnitude(F.col(value))), keys, "_slice")
+        return _accumulate(counts, keys, value)
+    counts = materialize(counts, "histogram").withColumn("_slice", _magnitude(F.col(value)))
+    slices = counts.groupBy(*keys, "_slice").agg(F.sum("frequency").alias("frequency"))
     below = (F.col("cumulative") - F.col("frequency")).alias("_below")
+    starts = _accumulate(slices, keys, "_slice").select(*keys, "_slice", below, "total")
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(value)
     return (
-        counts.join(slices.select(*keys, "_slice", below, "total"), [*keys, "_slice"])
+        counts.join(starts, [*keys, "_slice"])
         .withColumn("cumulative", F.col("_below") + F.sum("frequency").over(in_slice))
         .drop("_slice", "_below")
     )
 
 
+def _accumulate(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    per_key, frequency = Window.partitionBy(*keys), F.sum("frequency")
+    sums = {"cumulative": frequency.over(per_key.orderBy(value)), "total": frequency.over(per_key)}
+    return counts.withColumns(sums)
+
+
+def _magnitude(number: Column) -> Column:
+    """Slices for ordering by a number of any size: sixteen per doubling, some 2,000 in all."""
+    return (F.signum(number) * F.floor(F.log2(F.abs(number) + 1) * 16)).cast("int")
+
+
 def value_at(value: str, position: Column) -> Column:
     """Aggregates :func:`cumulative_counts` to the value at a position, counted from 1."""
     return F.min(F.when(F.col("cumulative") >= position, F.col(value)))

@@ -35,44 +35,18 @@ def find_overlaps(holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_
     crowds = holdings.groupBy("item").count().where(F.col("count") > 1)
     crowds = crowds.select("item", (F.col("count") > crowd_size).alias("crowded"))
     holdings = materialize(Lookup(crowds, "item").attach(holdings, "inner"), "holdings")
-    pairs = _pairs(holdings.where("not crowded"))
-    crowded = holdings.where("crowded")
+    pairs, crowded = _pairs(holdings.where("not crowded")), holdings.where("crowded")
     if crowded.isEmpty():
-        links = materialize(pairs.where(F.col("shared") >= min_shared).select("a", "b"), "links")
-        return Overlaps(_link_counts(links.withColumn("links", F.lit(1))), links)
-
-    cohorts = materialize(_cohorts(crowded), "cohorts")
-    leaders = cohorts.where(F.col("member") == F.col("cohort"))
-    cohort_items = Lookup(leaders, "member").attach(crowded, "inner")
-    cohort_pairs = materialize(_cohort_pairs(cohort_items), "cohort-pairs")
-
-    for end in ("a", "b"):
-        cohort_of = cohorts.select(F.col("member").alias(end), F.col("cohort").alias(f"cohort_{end}"))
-        pairs = Lookup(cohort_of, end).attach(pairs)
-    in_crowds = F.zeroifnull("shared_crowded")
-    extra_links = (
-        Lookup(cohort_pairs, "cohort_a", "cohort_b")
-        .attach(pairs)
-        .where((in_crowds < min_shared) & (in_crowds + F.col("shared") >= min_shared))
-        .select("a", "b", F.lit(1).alias("links"))
-    )
-    extra_links = materialize(extra_links, "links")
-
-    linked = cohort_pairs.where(F.col("shared_crowded") >= min_shared)
-    reach = linked.groupBy(F.col("cohort_a").alias("cohort")).agg((F.sum("size_b") - 1).alias("links"))
-    to_leader = (
-        Lookup(reach, "cohort")
-        .attach(cohorts, "inner")
-        .select(F.col("member").alias("a"), F.col("cohort").alias("b"), "links")
-    )
-    links = extra_links.unionByName(to_leader)
-    between_leaders = linked.select(F.col("cohort_a").alias("a"), F.col("cohort_b").alias("b"))
-    return Overlaps(_link_counts(links), links.drop("links").unionByName(between_leaders))
-
-
-def _link_counts(links: DataFrame) -> DataFrame:
+        links = pairs.where(F.col("shared") >= min_shared).withColumn("links", F.lit(1))
+    else:
+        cohorts = materialize(_cohorts(crowded), "cohorts")
+        cohort_pairs = materialize(_cohort_pairs(crowded, cohorts), "cohort-pairs")
+        links = _crowd_links(cohorts, cohort_pairs, min_shared).unionByName(
+            _further_links(pairs, cohorts, cohort_pairs, min_shared)
+        )
+    links = materialize(links.select("a", "b", "links"), "links")
     counts = links.groupBy(F.col("a").alias("member")).agg(F.sum("links").alias("link_count"))
-    return counts.where(F.col("link_count") > 0)
+    return Overlaps(partners=counts.where(F.col("link_count") > 0), edges=links.drop("links"))
 
 
 def _pairs(uncrowded: DataFrame) -> DataFrame:
@@ -94,23 +68,54 @@ def _cohorts(crowded: DataFrame) -> DataFrame:
     digest = F.sha2(F.to_json(F.struct("item")), 256)
     words = [F.conv(digest.substr(start, 12), 16, 10).cast("bigint") for start in (1, 13, 25, 37)]
     members = crowded.groupBy("member").agg(F.array(*map(F.bit_xor, words)).alias("items"))
-    cohorts = members.groupBy("items").agg(F.min("member").alias("cohort"), F.count("*").alias("size"))
+    cohorts = members.groupBy("items").agg(
+        F.min("member").alias("cohort"), F.count("*").alias("size")
+    )
     return Lookup(cohorts, "items").attach(members).drop("items")
 
 
-def _cohort_pairs(cohort_items: DataFrame) -> DataFrame:
+def _cohort_pairs(crowded: DataFrame, cohorts: DataFrame) -> DataFrame:
     """How many crowded items two cohorts share, each cohort and itself included.
 
     An item with many different cohorts is compared in blocks, which go to different tasks.
     """
+    held = Lookup(cohorts.where("member = cohort"), "member").attach(crowded, "inner")
     blocks = F.ceil(F.count("*") / _COHORTS_PER_BLOCK).alias("blocks")
-    sized = Lookup(cohort_items.groupBy("item").agg(blocks), "item").attach(cohort_items)
-    own, every = F.pmod(F.xxhash64("cohort"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    left = sized.select("item", own.alias("row"), F.explode(every).alias("column"), "cohort")
-    right = sized.select("item", F.explode(every).alias("row"), own.alias("column"), "cohort", "size")
+    held = Lookup(held.groupBy("item").agg(blocks), "item").attach(held)
+    own = F.pmod(F.xxhash64("cohort"), "blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    block = ["item", "block_a", "block_b"]
+    left = held.select("item", own, every, "cohort").toDF(*block, "cohort_a")
+    right = held.select("item", every, own, "cohort", "size").toDF(*block, "cohort_b", "size_b")
     return (
-        left.withColumnRenamed("cohort", "cohort_a")
-        .join(right.withColumnsRenamed({"cohort": "cohort_b", "size": "size_b"}), ["item", "row", "column"])
+        left.join(right.hint("shuffle_merge"), block)
         .groupBy("cohort_a", "cohort_b", "size_b")
         .agg(F.count("*").alias("shared_crowded"))
     )
+
+
+def _crowd_links(cohorts: DataFrame, cohort_pairs: DataFrame, min_shared: int) -> DataFrame:
+    """Edges for the links that crowded items make, with the number of ``links`` each stands for.
+
+    A member's one edge to their cohort stands for all of theirs. Edges between cohorts add none.
+    """
+    linked = cohort_pairs.where(F.col("shared_crowded") >= min_shared)
+    reach = linked.groupBy("cohort_a").agg(F.sum("size_b") - 1).toDF("cohort", "links")
+    to_cohort = Lookup(reach, "cohort").attach(cohorts, "inner").select("member", "cohort", "links")
+    return to_cohort.union(linked.select("cohort_a", "cohort_b", F.lit(0))).toDF("a", "b", "links")
+
+
+def _further_links(
+    pairs: DataFrame, cohorts: DataFrame, cohort_pairs: DataFrame, min_shared: int
+) -> DataFrame:
+    """The pairs that need their uncrowded items to be linked."""
+    for end in ("a", "b"):
+        cohort_of = cohorts.select("member", "cohort").toDF(end, f"cohort_{end}")
+        pairs = Lookup(cohort_of, end).attach(pairs)
+    in_crowds = F.zeroifnull("shared_crowded")
+    return (
+        Lookup(cohort_pairs, "cohort_a", "cohort_b")
+        .attach(pairs)
+        .where((in_crowds < min_shared) & (in_crowds + F.col("shared") >= min_shared))
+        .select("a", "b", F.lit(1).alias("links"))
+    )

@@ -1,5 +1,7 @@
 """Strict JSON parsing, and what to do with the records that a parser rejects."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +12,20 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is exactly one valid JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as
-    the first of two array elements. The second holds the text's own hash, and is only found in
-    that place if nothing was left over.
+    the first of two array elements. The second is a seal that no record can know, and it is only
+    found in its place if nothing was left over.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"#seal":"'), seal, F.lit('"}]}'))
-    layout = f"items array<struct<{members}, `#seal` string>>, corrupt string"
-    intact = (
-        F.col("_sealed.corrupt").isNull()
-        & (F.get("_sealed.items", 1)["#seal"] == seal)
-        & F.is_valid_utf8(text)
-    )
+    opening, closing = F.lit('{"items":['), F.lit(f',{{"{_SEAL}":true}}]}}')
+    sealed = F.concat(opening, F.try_validate_utf8(text), closing)
+    layout = f"items array<struct<{members}, {_SEAL} boolean>>, corrupt string"
+    intact = F.col("_sealed.corrupt").isNull() & F.get("_sealed.items", 1)[_SEAL]
     return (
         rows.withColumn("_sealed", evaluated_once(F.from_json(sealed, layout, _STRICT)))
         .withColumn(name, evaluated_once(F.when(intact, F.get("_sealed.items", 0))))

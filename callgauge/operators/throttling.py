@@ -1,14 +1,15 @@
-"""A sliding-log rate limit: which calls would be accepted, and which denied."""
+"""Rules in which each decision depends on the ones before: rate limits and alert cooldowns."""
 
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import micros
+from callgauge.functions.clock import micros, micros_between
 from callgauge.operators.rates import RateRule
 
 _RECORD = ["msg_partition", "msg_offset"]
@@ -16,6 +17,33 @@ _RECORD = ["msg_partition", "msg_offset"]
 _Batches = Iterator[pa.RecordBatch]
 
 
+def with_notification(alerts: DataFrame, pause: timedelta) -> DataFrame:
+    """Add ``notified_at``: the window of the notification that covers the alert.
+
+    An alert is notified itself unless the user's last notification is less than ``pause`` old.
+    A user has at most one alert per window, however many calls they make.
+    """
+
+    def notify_if_due(notified: Column, start: Column) -> Column:
+        due = micros_between(F.element_at(notified, -1), start) >= micros(pause)
+        return F.when(due, F.array_append(notified, start)).otherwise(notified)
+
+    notified = F.aggregate("starts", F.array(F.get("starts", 0)), notify_if_due)
+    notifications = (
+        alerts.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("window_start")).alias("starts"))
+        .select("user_id", F.explode(notified).alias("window_start"))
+        .withColumn("_notified", F.col("window_start"))
+    )
+    latest = F.max("_notified").over(Window.partitionBy("user_id").orderBy("window_start"))
+    return (
+        alerts.unionByName(notifications, allowMissingColumns=True)
+        .withColumn("notified_at", latest)
+        .where(F.col("_notified").isNull())
+        .drop("_notified")
+    )
+
+
 def with_verdicts(calls: DataFrame, rule: RateRule) -> DataFrame:
     """Split the ``copies`` of each log record into ``accepted_count`` and ``denied_count``.
 

@@ -42,8 +42,8 @@ def parse_user_rows(lines: DataFrame) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def valid_user_rows(lines: DataFrame) -> DataFrame:

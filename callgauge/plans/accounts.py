@@ -9,7 +9,7 @@ from callgauge.functions.text import ascii_lower
 from callgauge.operators.graph import connected_groups, nearest_sources
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.overlap import find_overlaps
-from callgauge.operators.rates import DEFAULT_RULE, RateRule
+from callgauge.operators.rates import DEFAULT_RULE, RateRule, window_counts
 from callgauge.operators.user_rows import valid_user_rows
 from callgauge.operators.users import readable_users
 from callgauge.operators.verdicts import latest_verdicts
@@ -52,6 +52,29 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_groups(edges).withColumnRenamed("node", "user_id")
 
 
+def linked_group_traffic(
+    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE
+) -> DataFrame:
+    """The calls and alerts of each group of linked accounts, taken as if it were one caller.
+
+    ``hidden_alerts`` are the windows in which the group was over the limit and no member was.
+    """
+    over_together = rule.exceeded_by("calls")
+    return (
+        window_counts(read_table(spark, data_dir, "call_history"), rule)
+        .join(linked_accounts(spark, data_dir), "user_id")
+        .groupBy("group_id", "group_size", "window_start")
+        .agg(F.sum("request_count").alias("calls"), F.bool_or(rule.exceeded_by()).alias("seen"))
+        .groupBy("group_id", "group_size")
+        .agg(
+            F.sum("calls").alias("call_count"),
+            F.max("calls").alias("peak_count"),
+            F.count_if(over_together).alias("alert_count"),
+            F.count_if(over_together & ~F.col("seen")).alias("hidden_alerts"),
+        )
+    )
+
+
 def abuse_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed abusers and the accounts linked to them, with the number of links in between."""
     # A link is two edges, from an account through an address to the next account.

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.calls import name_or_unknown
-from callgauge.operators.enrichment import (
-    ENRICHED,
-    FAILURE,
-    NO_USER,
-    in_lanes,
-    route_frames,
-    user_lookup,
-)
+from callgauge.operators.enrichment import ENRICHED, NO_USER, in_lanes, route_frames, user_lookup
 from callgauge.operators.frames import parse_frames, valid_frames
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages

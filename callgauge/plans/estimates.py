@@ -91,6 +91,6 @@ def approx_rate_quantiles(
             F.count("*").alias("window_count"),
             F.percentile_approx("count", shares, _QUANTILE_ACCURACY).alias("quantiles"),
         )
-        .select("user_role", "window_count", F.explode(quantiles).alias("permille", "request_count"))
+        .select("*", F.explode(quantiles).alias("permille", "request_count"))
         .select("user_role", "permille", "window_count", "request_count")
     )

@@ -1,14 +1,19 @@
-"""Audits of the logs themselves: lost and re-read records, and how long publishing takes."""
+"""Audits of the logs themselves: lost, re-read, slow and late records."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import MILLISECOND, floor_div, period_start
+from callgauge.functions.clock import MILLISECOND, SECOND, floor_div, micros, period_start
+from callgauge.operators.lateness import closing_marks, closing_offsets, is_late
+from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages
 from callgauge.operators.ordering import cumulative_counts, percentile_of, with_previous
+from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.sources.datasets import read_table
+from callgauge.sources.scratch import materialize
 
 _WORD_BITS = 64
 _WORDS_PER_SLICE = 1 << 16
@@ -90,3 +95,34 @@ def publish_lag_report(
             F.sum(slow_ones).alias("slow_count"),
         )
     )
+
+
+def lateness_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    rule: RateRule = DEFAULT_RULE,
+    lateness_seconds: Sequence[int] = (0, 30, 120, 600, 1800, 3600),
+) -> DataFrame:
+    """How many messages would be too late, and how many alerts lost, at each allowed lateness."""
+    calls = valid_messages(read_table(spark, data_dir, "enriched_messages")).select(
+        "msg_partition", "msg_offset", "user_id", "enriched_at", rule.window_start("enriched_at")
+    )
+    each_lateness = F.explode(F.lit(list(lateness_seconds)))
+    calls = materialize(calls, "calls").withColumn("lateness_seconds", each_lateness)
+    lateness = F.col("lateness_seconds").cast("bigint") * micros(SECOND)
+    keys = "lateness_seconds", "msg_partition"
+    closed = closing_offsets(closing_marks(calls, rule, lateness, *keys), *keys)
+    alerts = F.count_if(rule.exceeded_by("calls"))
+    return (
+        Lookup(materialize(closed, "closing-offsets"), *keys, "window_start")
+        .attach(calls)
+        .groupBy("lateness_seconds", "window_start", "user_id")
+        .agg(F.count("*").alias("calls"), F.count_if(~is_late()).alias("on_time"))
+        .groupBy("lateness_seconds")
+        .agg(
+            F.sum("calls").alias("message_count"),
+            (F.sum("calls") - F.sum("on_time")).alias("late_count"),
+            alerts.alias("alert_count"),
+            (alerts - F.count_if(rule.exceeded_by("on_time"))).alias("lost_alerts"),
+        )
+    )

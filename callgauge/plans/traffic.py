@@ -62,8 +62,8 @@ def route_traffic_spikes(
         .orderBy(day)
         .rangeBetween(-_DAYS_COMPARED, -1)
     )
-    usual_count = _largest_after(F.collect_list("call_count").over(week_before), _DAYS_COMPARED // 2)
     count = F.col("call_count")
+    usual_count = _largest_after(F.collect_list(count).over(week_before), _DAYS_COMPARED // 2)
     return (
         calls.withColumns({"route": route(), "hour_start": period_start("called_at", HOUR)})
         .groupBy("route", "hour_start", "user_id")

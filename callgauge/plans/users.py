@@ -1,9 +1,10 @@
 """Audits of the user store and the user files, against each other and against the calls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import HOUR, period_index, utc_date
+from callgauge.functions.text import ANY_UUID
 from callgauge.functions.validation import first_fault
 from callgauge.operators.frames import valid_frames
 from callgauge.operators.lookup import Lookup
@@ -18,9 +19,10 @@ from callgauge.operators.user_rows import (
     with_file_refused,
     with_load_outcome,
 )
-from callgauge.operators.users import parse_store, readable_users, user_entries
+from callgauge.operators.users import parse_store, readable_users, store_key, user_entries
 from callgauge.schemas import USER_DETAILS
 from callgauge.sources.datasets import read_table
+from callgauge.sources.scratch import materialize
 
 
 def scan_user_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +118,25 @@ def unknown_caller_report(
     )
 
 
+def misfiled_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store keys that hold a UUID but that no lookup finds, and the calls that go without a user.
+
+    A key counts only if its user has no proper entry, so correcting it would recover those calls.
+    """
+    store = read_table(spark, data_dir, "user_store")
+    calls = valid_frames(read_table(spark, data_dir, "api_frames"))
+    frame_counts = calls.groupBy("user_id").agg(F.count("*").alias("frame_count"))
+    return (
+        store.where(F.col("store_key").rlike(ANY_UUID))
+        .withColumn("user_id", F.lower(F.regexp_extract("store_key", ANY_UUID, 0)))
+        .where(F.col("store_key") != store_key())
+        .join(user_entries(store), "user_id", "left_anti")
+        .join(frame_counts, "user_id", "left")
+        .fillna({"frame_count": 0})
+        .select("store_key", store_key().alias("proper_key"), "frame_count")
+    )
+
+
 def dormant_users(spark: SparkSession, data_dir: str, idle_days: int = 14) -> DataFrame:
     """Stored accounts that never called, or not in the archive's last ``idle_days`` days."""
     calls = read_table(spark, data_dir, "call_history")
@@ -132,30 +153,38 @@ def dormant_users(spark: SparkSession, data_dir: str, idle_days: int = 14) -> Da
 
 def user_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each user's name, email or role changed, going by the details on their calls."""
-    calls = (
-        read_table(spark, data_dir, "call_history")
-        .where(F.col("user_role").isNotNull())
-        .select("user_id", "called_at", "call_id", *USER_DETAILS)
-        .distinct()
+    runs = materialize(_hourly_runs(read_table(spark, data_dir, "call_history")), "detail-runs")
+    timeline = ["user_id"], ["hour", "run"], F.col("hour")
+    changed = (~F.col("previous").eqNullSafe(F.struct(*USER_DETAILS))).cast("int")
+    runs = with_previous(runs, *timeline, USER_DETAILS)
+    versions = (
+        with_running_totals(runs, *timeline, version_no=changed)
+        .groupBy("user_id", "version_no", *USER_DETAILS)
+        .agg(F.min("started_at").alias("valid_from"), F.sum("calls").alias("call_count"))
     )
-    timeline = ["user_id"], ["called_at", "call_id"], period_index("called_at", HOUR)
-    changed = ~F.col("previous").eqNullSafe(F.struct(*USER_DETAILS))
-    calls = with_previous(calls, *timeline, USER_DETAILS).withColumn("changed", changed)
-    numbered = with_running_totals(
-        calls.drop("previous"), *timeline, version_no=F.col("changed").cast("int")
+    versions = materialize(versions, "detail-versions")
+    # A join on the number finds the next version without ordering all of a user's versions.
+    ends = versions.select(
+        "user_id",
+        (F.col("version_no") - 1).alias("version_no"),
+        F.col("valid_from").alias("valid_to"),
     )
-    versions = numbered.groupBy("user_id", "version_no", *USER_DETAILS).agg(
-        F.min("called_at").alias("valid_from"), F.count("*").alias("call_count")
+    return versions.join(ends, ["user_id", "version_no"], "left").select(
+        "user_id", "version_no", *USER_DETAILS, "valid_from", "valid_to", "call_count"
     )
-    # Each version also hands its start to the one before, however many versions the user has.
-    own = F.col("back") == 0
+
+
+def _hourly_runs(calls: DataFrame) -> DataFrame:
+    """The runs of calls with equal details within each hour of a user."""
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("called_at", "call_id")
+    details = F.struct(*USER_DETAILS)
     return (
-        versions.withColumn("back", F.explode(F.lit([0, 1])))
-        .groupBy("user_id", (F.col("version_no") - F.col("back")).alias("version_no"))
-        .agg(
-            *(F.max(F.when(own, F.col(name))).alias(name) for name in (*USER_DETAILS, "valid_from")),
-            F.max(F.when(~own, F.col("valid_from"))).alias("valid_to"),
-            F.max(F.when(own, F.col("call_count"))).alias("call_count"),
-        )
-        .where(F.col("version_no") > 0)
+        calls.where(F.col("user_role").isNotNull())
+        .select("user_id", "called_at", "call_id", *USER_DETAILS)
+        .distinct()
+        .withColumn("hour", period_index("called_at", HOUR))
+        .withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_hour)))
+        .withColumn("run", F.count_if("changed").over(in_hour))
+        .groupBy("user_id", "hour", "run", *USER_DETAILS)
+        .agg(F.min("called_at").alias("started_at"), F.count("*").alias("calls"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge import schemas
+from callgauge.sources.logs import FileLog
 
 TABLE_SCHEMAS = {
     "api_frames": schemas.FRAME_LOG,
@@ -19,4 +20,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    path, schema = table_path(data_dir, table), TABLE_SCHEMAS[table]
+    if schema in (schemas.FRAME_LOG, schemas.MESSAGE_LOG):
+        return FileLog(path).read(spark, schema)
+    return spark.read.schema(schema).parquet(path)

@@ -23,6 +23,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def file_size(self) -> int:
+        """The size in bytes if this is a file, and otherwise 0."""
+        return self._fs.getFileStatus(self._path).getLen() if self.is_file() else 0
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

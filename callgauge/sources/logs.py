@@ -18,6 +18,12 @@ KAFKA_COLUMNS = {
     "value": "msg_value",
 }
 
+# A busy Kafka partition is read by as many tasks as it takes to stay below this.
+_RECORDS_PER_TASK = 500_000
+
+# Sizes of a Parquet file that takes a while to decode but has too few row groups to split.
+_WORTH_SPREADING = range(1 << 20, 1 << 26)
+
 
 @dataclass(frozen=True)
 class FileLog:
@@ -26,6 +32,17 @@ class FileLog:
     path: str
     batch_limit: int | None = None
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.spread(spark.read.schema(schema).parquet(self.path))
+
+    def spread(self, records: DataFrame) -> DataFrame:
+        """Deal a log that is one modest file out to all cores; it would be decoded on just one."""
+        spark = records.sparkSession
+        if Location(spark, self.path).file_size() not in _WORTH_SPREADING:
+            return records
+        record_number = records.columns[0]
+        return records.repartition(spark.sparkContext.defaultParallelism, record_number)
+
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if self.batch_limit:
@@ -51,6 +68,7 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.topics),
             "startingOffsets": self.starting_offsets,
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
         if self.batch_limit:
             options["maxOffsetsPerTrigger"] = str(self.batch_limit)

@@ -68,10 +68,10 @@ class Table:
         """The rows that the newest version added."""
         return self.read(version=[self.version])
 
-    def partitions(self, column: str) -> set[str]:
-        """The values of a partition column that hold rows, as text."""
-        names = (name.partition("=") for folder in self._folders for name in folder.split("/"))
-        return {value for key, _, value in names if key == column}
+    def partitions(self, column: str, **partitions: Collection) -> set[str]:
+        """The values, as text, that a partition column has in the chosen partitions."""
+        names = (name for folder in self._matching(partitions) for name in folder.split("/"))
+        return {name.partition("=")[2] for name in names if name.startswith(f"{column}=")}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._change(rows, [], batch_id)

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callgauge.functions.calls import name_or_unknown
-from callgauge.functions.clock import interval_text, shifted
-from callgauge.operators.messages import parse_messages, quarantined_messages
-from callgauge.operators.parsing import accepted, fail_on_rejected
+from callgauge.functions.clock import interval_text, micros, micros_between, shifted
+from callgauge.functions.validation import first_fault
+from callgauge.operators.messages import parse_messages
+from callgauge.operators.parsing import accepted, fail_on_rejected, rejected
 from callgauge.operators.rates import DEFAULT_RULE, RateRule, alert_line, usual_peaks
 from callgauge.sources.console import console_writer
 from callgauge.sources.datasets import read_table
 from callgauge.sources.table import Table
 from callgauge.streaming.job import Stages, WatermarkedJob
 
+# How far the clock of an enricher may run ahead of the broker's.
+_CLOCK_SKEW = timedelta(minutes=1)
+
 _COUNT = ["window_start", "window_end", "user_id", "request_count"]
 _NAMED_COUNT = ["window_start", "user_id", "request_count", "user_name"]
 
@@ -43,13 +47,23 @@ class RateJob(WatermarkedJob):
     reads = "enriched_messages"
 
     def calls(self) -> DataFrame:
-        messages = parse_messages(self.records(), self.keep_unknown)
+        messages = self._messages
         calls = fail_on_rejected(messages) if self.on_invalid == "fail" else accepted(messages)
         return calls.where(F.col("user_role").isin(*self.roles)) if self.roles else calls
 
+    @cached_property
+    def _messages(self) -> DataFrame:
+        messages = parse_messages(self.records(), self.keep_unknown)
+        if self.lateness is None:
+            return messages
+        # One message from the far future would move the watermark past all that follow it.
+        ahead = micros_between("msg_time", "enriched_at") > micros(self.lateness + _CLOCK_SKEW)
+        reason = F.coalesce("reason", first_fault(future_timestamp=ahead))
+        return messages.withColumn("reason", reason)
+
     @cached_property
     def _rejects(self) -> DataFrame:
-        return quarantined_messages(self.records(), self.keep_unknown)
+        return rejected(self._messages).select(*self.records().columns, "reason")
 
     def side_writers(self) -> dict[str, DataStreamWriter]:
         if self.on_invalid != "quarantine":
@@ -124,7 +138,8 @@ class WallClockAlertJob(RateAlertJob):
 
     def calls(self) -> DataFrame:
         # One row without a user per micro-batch keeps the watermark moving, and counts for nobody.
-        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        clock = self.spark.readStream.format("rate-micro-batch")
+        ticks = clock.load(rowsPerBatch=1, numPartitions=1)
         calls = super().calls().unionByName(ticks, allowMissingColumns=True)
         return calls.withColumn("enriched_at", F.current_timestamp())
 

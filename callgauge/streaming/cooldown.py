@@ -1,64 +1,22 @@
 """Notify once per offender, and hold back their further alerts for a while."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from callgauge.functions.clock import MILLISECOND
+from callgauge.functions.clock import shifted
+from callgauge.operators.throttling import with_notification
+from callgauge.sources.table import Table
 from callgauge.streaming.alerts import RateJob
-from callgauge.streaming.job import Stages, event_time
+from callgauge.streaming.job import Stages, state_writer
 
-
-def with_notification(alerts: DataFrame, pause: timedelta) -> DataFrame:
-    """Add ``notified_at`` to a stream of alerts: the window of the notification that covers each.
-
-    Later micro-batches must hold later windows. A user has at most one alert per window however
-    many calls they make, and their state is a single number that expires with the pause.
-    """
-    pause_ms = pause // MILLISECOND
-
-    def decide(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(parts).sort_values("start_ms")
-        notified = state.get[0] if state.exists else None
-        covered_by = np.empty(len(rows), "int64")
-        for index, start in enumerate(rows["start_ms"].tolist()):
-            if notified is None or start - notified >= pause_ms:
-                notified = start
-            covered_by[index] = notified
-        state.update((notified,))
-        state.setTimeoutTimestamp(max(notified + pause_ms, state.getCurrentWatermarkMs() + 1))
-        yield rows[["user_id", "start_ms", "request_count"]].assign(notified_ms=covered_by)
-
-    start_ms = F.unix_millis("window_start").alias("start_ms")
-    return (
-        alerts.select("user_id", start_ms, "request_count", event_time("window_start"))
-        .withWatermark("event_time", "0 seconds")
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            decide,
-            "user_id string, start_ms bigint, request_count bigint, notified_ms bigint",
-            "notified_ms bigint",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select(
-            "user_id",
-            F.timestamp_millis("start_ms").alias("window_start"),
-            "request_count",
-            F.timestamp_millis("notified_ms").alias("notified_at"),
-            (F.col("start_ms") != F.col("notified_ms")).alias("suppressed"),
-        )
-    )
+_DECISION = """
+    user_id string, window_start timestamp, request_count bigint, notified_at timestamp,
+    suppressed boolean
+"""
 
 
 @dataclass(kw_only=True)
@@ -66,31 +24,31 @@ class CooldownJob(RateJob):
     """Decide for each alert whether to notify or to suppress it.
 
     A notification is written as soon as its window closes. It starts a ``pause`` in which the
-    user's alerts are recorded as suppressed; those do not prolong the pause.
+    user's alerts are recorded as suppressed. Only the pauses that are still running are kept from
+    one micro-batch to the next.
     """
 
     pause: timedelta = timedelta(minutes=5)
 
     @cached_property
-    def alerts(self) -> DataFrame:
-        calls = self.calls().select(self.rule.window_start("enriched_at"), "user_id")
-        request_count = F.count("*").alias("request_count")
-        counts = self.closed_windows(calls, self.rule.window, ["user_id"], request_count)
-        return counts.where(self.rule.exceeded_by())
+    def decisions(self) -> Table:
+        return Table(self.spark, self.path("decisions"), _DECISION, partition_by=["suppressed"])
 
     @cached_property
-    def decisions(self) -> DataFrame:
-        alerts = self.spark.readStream.schema(self.alerts.schema).parquet(self.path("alerts"))
-        return with_notification(alerts, self.pause)
+    def pauses(self) -> Table:
+        return Table(self.spark, self.path("pauses"), "user_id string, window_start timestamp")
 
     def stages(self) -> Stages:
-        yield {"alerts": self.folder_writer(self.alerts, "alerts"), **self.side_writers()}
-        yield {"decisions": self.folder_writer(self.decisions, "decisions")}
+        calls = self.calls().select(self.rule.window_start("enriched_at"), "user_id")
+        request_count = F.count("*").alias("request_count")
+        counts = self.closed_windows(calls, self.rule.window, ["user_id"], request_count)
+        alerts = counts.where(self.rule.exceeded_by())
+        yield {"decisions": state_writer(alerts, self._decide), **self.side_writers()}
 
     def result(self) -> DataFrame:
         """Each notification, with the number of alerts held back during its pause so far."""
         return (
-            self.read_folder(self.decisions, "decisions")
+            self.decisions.read()
             .groupBy("user_id", F.col("notified_at").alias("window_start"))
             .agg(
                 F.max(F.when(~F.col("suppressed"), F.col("request_count"))).alias("request_count"),
@@ -98,6 +56,21 @@ class CooldownJob(RateJob):
             )
         )
 
+    def _decide(self, alerts: DataFrame, batch_id: int) -> None:
+        running = self.pauses.read()
+        decided = (
+            with_notification(alerts.unionByName(running, allowMissingColumns=True), self.pause)
+            .where(F.col("request_count").isNotNull())
+            .withColumn("suppressed", F.col("window_start") != F.col("notified_at"))
+        )
+        self.decisions.append(decided, batch_id)
+
+        # Written last, so that a batch that is replayed starts from the same pauses.
+        started = self.decisions.last_written().where("not suppressed").select(running.columns)
+        now = alerts.select(F.max("window_start")).scalar()
+        still_running = running.union(started).where(shifted("window_start", self.pause) > now)
+        self.pauses.replace(still_running, batch_id)
+
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications at least five minutes apart per user, and the alerts that each held back."""

@@ -40,13 +40,14 @@ class ArchiveJob(MergingJob):
         return Table(self.spark, self.path("quarantine"), f"{MESSAGE_LOG}, reason string")
 
     def stages(self) -> Stages:
-        yield {"archive": self.records().writeStream.foreachBatch(self._archive)}
+        yield {"archive": parse_messages(self.records()).writeStream.foreachBatch(self._archive)}
 
     def result(self) -> DataFrame:
         return self.archive.read().drop("time_slice")
 
-    def _archive(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_messages(batch)) as messages:
+    def _archive(self, messages: DataFrame, batch_id: int) -> None:
+        payload_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        with cached(messages.withColumn("msg_value", payload_if_rejected)) as messages:
             self.quarantine.append(rejected(messages), batch_id)
             record = ["msg_partition", "msg_offset"]
             self.insert_new(self.archive, accepted(messages), "enriched_at", record, batch_id)
@@ -65,15 +66,15 @@ class FrameDedupJob(MergingJob):
         return self.sliced_table("frames", "topic string, msg_time timestamp, msg_value binary")
 
     def stages(self) -> Stages:
-        yield {"frames": self.records().writeStream.foreachBatch(self._keep_new)}
+        frames = valid_frames(self.records(), self.topics).select("topic", "msg_time", "msg_value")
+        yield {"frames": frames.writeStream.foreachBatch(self._keep_new)}
 
     def result(self) -> DataFrame:
         fields = (field.alias(name) for name, field in call_fields(F.col("msg_value")).items())
         return self.frames.read().select(F.col("topic").alias("api_version"), "msg_time", *fields)
 
-    def _keep_new(self, batch: DataFrame, batch_id: int) -> None:
-        call = ["topic", "msg_time", "msg_value"]
-        self.insert_new(self.frames, valid_frames(batch, self.topics), "msg_time", call, batch_id)
+    def _keep_new(self, frames: DataFrame, batch_id: int) -> None:
+        self.insert_new(self.frames, frames, "msg_time", frames.columns, batch_id)
 
 
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ class EarlyAlertJob(MergingJob):
         return self.sliced_table("windows", _WINDOW, "alerted")
 
     def stages(self) -> Stages:
-        yield {"windows": self.records().writeStream.foreachBatch(self._count)}
+        calls = valid_messages(self.records()).select("user_id", "enriched_at")
+        yield {"windows": calls.writeStream.foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
         triggered_at = F.get("earliest", self.rule.threshold).alias("triggered_at")
@@ -42,12 +43,11 @@ class EarlyAlertJob(MergingJob):
             "window_start", "user_id", "request_count", triggered_at, "last_at"
         )
 
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
+    def _count(self, calls: DataFrame, batch_id: int) -> None:
         # One row per millisecond at most goes on to a window's group, whatever the traffic.
         repeats = F.least("request_count", F.lit(self.rule.threshold + 1)).cast("int")
         instants = (
-            valid_messages(batch)
-            .groupBy("user_id", F.col("enriched_at").alias("last_at"))
+            calls.groupBy("user_id", F.col("enriched_at").alias("last_at"))
             .agg(F.count("*").alias("request_count"))
             .withColumn("window_start", self.rule.window_start("last_at"))
             .withColumn("earliest", F.array_repeat("last_at", repeats))

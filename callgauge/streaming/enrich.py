@@ -52,12 +52,14 @@ class EnrichJob(StreamJob):
 
     Every micro-batch is looked up in the store as it is then, so a new user is recognised without
     a restart. Messages carry the time of enrichment or, with ``frame_clock``, their frame's time,
-    which makes a replay repeatable.
+    which makes a replay repeatable. ``keep_unknown`` publishes the calls of unknown users too,
+    without a user, instead of leaving them in the no-user lane.
     """
 
     store: str
     topics: tuple[str, ...] = API_TOPICS
     frame_clock: bool = False
+    keep_unknown: bool = False
     log_calls: bool = False
     fail_on_invalid: bool = False
     publish_to: KafkaLog | None = None
@@ -73,7 +75,10 @@ class EnrichJob(StreamJob):
         return LiveUsers(self.spark, self.store)
 
     def stages(self) -> Stages:
-        yield {"enrich": self.records().writeStream.foreachBatch(self._route)}
+        frames = parse_frames(self.records(), self.topics)
+        if self.fail_on_invalid:
+            frames = fail_on_rejected(frames)
+        yield {"enrich": frames.writeStream.foreachBatch(self._route)}
         if self.publish_to:
             messages = published_log(self.output).stream(self.spark, MESSAGE_LOG)
             yield {"publish": self.publish_to.writer(messages)}
@@ -96,13 +101,12 @@ class EnrichJob(StreamJob):
             )
         )
 
-    def _route(self, batch: DataFrame, batch_id: int) -> None:
-        frames = parse_frames(batch, self.topics)
-        if self.fail_on_invalid:
-            frames = fail_on_rejected(frames)
+    def _route(self, frames: DataFrame, batch_id: int) -> None:
         if self.log_calls:
             print_lines(accepted(frames), _call_line())
         routed = route_frames(frames, self.users.current())
+        if self.keep_unknown:
+            routed = routed.replace(NO_USER, ENRICHED, "lane")
         self.lanes.append(lane_records(routed, self.frame_clock, self.topics), batch_id)
 
 

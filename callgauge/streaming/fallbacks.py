@@ -22,7 +22,7 @@ _REACHES_PER_WINDOW = 12
 
 @dataclass(kw_only=True)
 class VersionFallbackJob(WatermarkedJob):
-    """Match each frame of the new API to the next equal frame of the old, if it is ``within`` reach.
+    """Match each frame of the new API to the next equal frame of the old ``within`` a short time.
 
     A stream-stream join would pair all equal frames of a client that repeats one call. Instead
     both streams wait in short windows, old frames also in the window before if they are within

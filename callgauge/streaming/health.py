@@ -44,19 +44,22 @@ class LaneHealthJob(MergingJob):
         return LiveUsers(self.spark, self.store)
 
     def stages(self) -> Stages:
-        yield {"health": self.records().writeStream.foreachBatch(self._count)}
+        size = F.zeroifnull(F.length("msg_value")).alias("size")
+        frames = parse_frames(self.records(), self.topics)
+        frames = frames.select("topic", "msg_time", "user_id", "reason", size)
+        yield {"health": frames.writeStream.foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
         return self.health.read().drop("time_slice")
 
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
+    def _count(self, frames: DataFrame, batch_id: int) -> None:
         figures = (
-            route_frames(parse_frames(batch, self.topics), self.users.current())
+            route_frames(frames, self.users.current())
             .groupBy("topic", period_start("msg_time", self.period).alias("period_start"))
             .agg(
                 F.count("*").alias("frame_count"),
                 *(F.count_if(F.col("lane") == lane).alias(f"{lane}_count") for lane in LANES),
-                F.sum(F.zeroifnull(F.length("msg_value"))).alias("payload_bytes"),
+                F.sum("size").alias("payload_bytes"),
             )
         )
         self.upsert(self.health, figures, "period_start", self._combine, batch_id)
@@ -93,7 +96,8 @@ class SilentPartitionJob(StreamJob):
         return Table(self.spark, self.path("spans"), schema)
 
     def stages(self) -> Stages:
-        yield {"spans": self.records().writeStream.foreachBatch(self._extend)}
+        times = on_topics(self.records(), self.topics).select(*_PARTITION, "msg_time")
+        yield {"spans": times.writeStream.foreachBatch(self._extend)}
 
     def result(self) -> DataFrame:
         silences = self.spans.read().where(F.col("silent_until").isNotNull())
@@ -102,10 +106,9 @@ class SilentPartitionJob(StreamJob):
 
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside a period as long as the gap, so its two ends stand for all of it.
-        periods = (
-            on_topics(batch, self.topics)
-            .groupBy(*_PARTITION, period_index("msg_time", self.gap).alias("period"))
-            .agg(F.min("msg_time").alias("first_at"), F.max("msg_time").alias("last_at"))
+        period = period_index("msg_time", self.gap).alias("period")
+        periods = batch.groupBy(*_PARTITION, period).agg(
+            F.min("msg_time").alias("first_at"), F.max("msg_time").alias("last_at")
         )
         with cached(periods):
             self.spans.merge(periods, self._fuse, batch_id)

@@ -30,6 +30,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Saves a read before every write; the price is that progress reports no total of state rows.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Fuses a heavy user's calls into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -93,8 +95,11 @@ class StreamJob(ABC):
             **options,
         ).finish()
 
-    def records(self) -> DataFrame:
-        return self.source.stream(self.spark, TABLE_SCHEMAS[self.reads])
+    def records(self, in_order: bool = False) -> DataFrame:
+        records = self.source.stream(self.spark, TABLE_SCHEMAS[self.reads])
+        if isinstance(self.source, FileLog) and not in_order:
+            return self.source.spread(records)
+        return records
 
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"

@@ -1,36 +1,34 @@
 """Set aside messages that come after their window closed, and show the alerts lost that way."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import shifted
+from callgauge.functions.clock import micros
+from callgauge.operators.lateness import closing_marks, closing_offsets, is_late
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import MESSAGE_LOG
 from callgauge.sources.scratch import cached
-from callgauge.sources.table import Table, partition_values
+from callgauge.sources.table import Table
 from callgauge.streaming.job import MergingJob, Stages
 
 log = logging.getLogger(__name__)
 
-_PARTITION_WINDOW = ["msg_partition", "window_start"]
-
 
 @dataclass(kw_only=True)
 class LateDataJob(MergingJob):
     """Count on-time and late calls apart, and write the late messages to a side output.
 
     Spark's watermark moves between micro-batches, so what it calls late depends on their size.
-    Here a window closes, in each partition, at the first offset whose message is stamped
-    ``allowed_lateness`` or more after the window's end. Those offsets come from one aggregated
-    row per partition and window, so no partition is ever sorted, and a record that is read again
-    gets the verdict it had before.
+    This job stores the offset at which each window closed in each partition instead, so that even
+    a record that is read again much later gets the verdict it had before.
     """
 
     rule: RateRule = DEFAULT_RULE
@@ -39,9 +37,9 @@ class LateDataJob(MergingJob):
     reads = "enriched_messages"
 
     @cached_property
-    def closings(self) -> Table:
+    def marks(self) -> Table:
         schema = "msg_partition int, window_start timestamp, closed_at bigint"
-        return self.sliced_table("closings", schema)
+        return self.sliced_table("closing_marks", schema)
 
     @cached_property
     def counts(self) -> Table:
@@ -54,7 +52,10 @@ class LateDataJob(MergingJob):
         return Table(self.spark, self.path("late"), schema)
 
     def stages(self) -> Stages:
-        yield {"counts": self.records().writeStream.foreachBatch(self._count)}
+        records, window_start = self.records(), self.rule.window_start("enriched_at")
+        columns = [*records.columns, "user_id", "enriched_at", window_start]
+        calls = valid_messages(records).select(columns)
+        yield {"counts": calls.writeStream.foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
         alerted = self.rule.exceeded_by("on_time_count")
@@ -62,49 +63,26 @@ class LateDataJob(MergingJob):
         verdicts = {"alerted": alerted, "alert_lost": ~alerted & over_in_all}
         return self.counts.read().drop("time_slice").withColumns(verdicts)
 
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
-        window_start = self.rule.window_start("enriched_at")
-        calls = valid_messages(batch).select(*batch.columns, "user_id", "enriched_at", window_start)
-        with cached(self.sliced(calls, "window_start")) as calls:
-            touched = partition_values(calls, "time_slice")
-            if not touched:
-                return
-            self.closings.append(self._newest_closed(calls), batch_id)
-            with cached(self._closing_offsets(touched[0])) as closings:
-                is_late = F.coalesce(F.col("closed_at") < F.col("msg_offset"), F.lit(False))
-                judged = Lookup(closings, *_PARTITION_WINDOW).attach(calls)
-                self.late.append(judged.where(is_late), batch_id)
-                counts = judged.groupBy("window_start", "user_id").agg(
-                    F.count_if(~is_late).alias("on_time_count"),
-                    F.count_if(is_late).alias("late_count"),
-                )
-                self.upsert(self.counts, counts, "window_start", _add_counts, batch_id)
+    def _count(self, calls: DataFrame, batch_id: int) -> None:
+        with cached(calls), cached(self._close_windows(calls, batch_id)) as closed:
+            judged = Lookup(closed, "msg_partition", "window_start").attach(calls)
+            self.late.append(judged.where(is_late()), batch_id)
+            counts = judged.groupBy("window_start", "user_id").agg(
+                F.count_if(~is_late()).alias("on_time_count"),
+                F.count_if(is_late()).alias("late_count"),
+            )
+            self.upsert(self.counts, counts, "window_start", _add_counts, batch_id)
         log.info("batch %d had %d late messages", batch_id, self.late.last_written().count())
 
-    def _newest_closed(self, calls: DataFrame) -> DataFrame:
-        """For each window, the first offset that closes it and none later; null if none does."""
-        closes = shifted("enriched_at", -self.allowed_lateness - self.rule.window)
-        windows = F.array(
-            F.struct(self.rule.window_start(closes), F.col("msg_offset").alias("closed_at")),
-            F.struct("window_start", F.lit(None).alias("closed_at")),
-        )
-        firsts = (
-            calls.select("msg_partition", F.inline(windows))
-            .groupBy(_PARTITION_WINDOW)
-            .agg(F.min("closed_at").alias("closed_at"))
-        )
-        return self.sliced(firsts, "window_start")
-
-    def _closing_offsets(self, first_slice: int) -> DataFrame:
-        """The offset at which each window closed: whatever closes a later window closes it too."""
-        slices = [s for s in self.closings.partitions("time_slice") if int(s) >= first_slice]
-        from_here_on = Window.partitionBy("msg_partition").orderBy(F.desc("window_start"))
-        return (
-            self.closings.read(time_slice=slices)
-            .groupBy(_PARTITION_WINDOW)
-            .agg(F.min("closed_at").alias("closed_at"))
-            .withColumn("closed_at", F.min("closed_at").over(from_here_on))
-        )
+    def _close_windows(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's marks, and return the closing offsets from its oldest window on."""
+        lateness = F.lit(micros(self.allowed_lateness))
+        marks = closing_marks(calls, self.rule, lateness, "msg_partition")
+        self.marks.append(self.sliced(marks, "window_start"), batch_id)
+        touched = self.marks.partitions("time_slice", version=[self.marks.version])
+        oldest = min(map(int, touched), default=math.inf)
+        slices = [number for number in self.marks.partitions("time_slice") if int(number) >= oldest]
+        return closing_offsets(self.marks.read(time_slice=slices), "msg_partition")
 
 
 def _add_counts(parts: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ class TailJob(StreamJob):
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.records().select("msg_partition", "msg_offset", record_line().alias("line"))
+        line = record_line().alias("line")
+        return self.records(in_order=True).select("msg_partition", "msg_offset", line)
 
     def stages(self) -> Stages:
         if self.console:

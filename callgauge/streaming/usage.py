@@ -69,7 +69,9 @@ class RouteUsageJob(StreamJob):
         )
 
     def stages(self) -> Stages:
-        calls = self.records().withColumns({"call_date": utc_date("called_at"), "route": route()})
+        day, endpoint = utc_date("called_at").alias("call_date"), route().alias("route")
+        kept = ["api_version", "http_method", "user_id", "user_role"]
+        calls = self.records().select(day, endpoint, *kept)
         yield {"usage": calls.writeStream.foreachBatch(self.usage.add)}
 
     def result(self) -> DataFrame:
@@ -99,15 +101,15 @@ class TopResourceJob(MergingJob):
         return self.sliced_table("board", schema)
 
     def stages(self) -> Stages:
-        yield {"board": self.records().writeStream.foreachBatch(self._rank)}
+        period = period_start("enriched_at", self.period).alias("period_start")
+        messages = valid_messages(self.records())
+        calls = messages.select(period, resource().alias("resource"), "user_id")
+        yield {"board": calls.writeStream.foreachBatch(self._rank)}
 
     def result(self) -> DataFrame:
         return self.board.read().drop("time_slice")
 
-    def _rank(self, batch: DataFrame, batch_id: int) -> None:
-        calls = valid_messages(batch).withColumns(
-            {"period_start": period_start("enriched_at", self.period), "resource": resource()}
-        )
+    def _rank(self, calls: DataFrame, batch_id: int) -> None:
         touched = self.usage.add(self.sliced(calls, "period_start"), batch_id)
         # With a limit on the row number, each task forwards only its own best resources.
         best_first = Window.partitionBy("period_start").orderBy(

@@ -38,13 +38,13 @@ class UserTotalsJob(StreamJob):
     def stages(self) -> Stages:
         if not self.totals.version:
             self.totals.append(_add_up(_single_calls(self.history, "called_at", archived=True)))
-        yield {"totals": self.records().writeStream.foreachBatch(self._add)}
+        calls = _single_calls(valid_messages(self.records()), "enriched_at", archived=False)
+        yield {"totals": calls.writeStream.foreachBatch(self._add)}
 
     def result(self) -> DataFrame:
         return _add_up(self.totals.read())
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        calls = _single_calls(valid_messages(batch), "enriched_at", archived=False)
+    def _add(self, calls: DataFrame, batch_id: int) -> None:
         if batch_id % self.merge_every == 0:
             self.totals.merge(calls, _add_up, batch_id)
         else:

@@ -25,6 +25,7 @@ PATHS = [
     "review/9",
     'say "é"\t\\',
     "～",
+    "\U0001f6001/2",
     "\U0001f600",
 ]
 EDGES = [0, 0, 0, 0.001, 1, 5, 5.001, 10, 25, 29.999, 30, 30.001, 55, 59.999, 60]

@@ -4,12 +4,12 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from callgauge.jobs.backfill import backfill, open_enriched_calls
 from callgauge.jobs.history import archive_calls, fill_users, open_archive
 from callgauge.jobs.retry import retry_waiting
 from callgauge.jobs.users import load_users
+from callgauge.operators.messages import parse_messages
 from callgauge.sources.datasets import table_path
 from callgauge.sources.lanes import open_lanes
 from callgauge.sources.user_store import import_store, scratch_store
@@ -33,7 +33,8 @@ def test_messages_hold_the_call_its_user_and_the_time_of_the_run(spark, awkward_
         FROM routed_calls WHERE lane = 'enriched'
     """
     assert_same_rows(published.drop("enriched_at"), run_sql(expected, awkward_dir))
-    assert all(started < at.timestamp() < time.time() for (at,) in rows_of(published, "enriched_at"))
+    stamps = [stamp.timestamp() for (stamp,) in rows_of(published, "enriched_at")]
+    assert started < min(stamps) <= max(stamps) < time.time()
 
 
 def test_each_frame_lands_in_one_lane_despite_a_crash(spark, awkward_dir, tmp_path, no_broadcast):
@@ -87,6 +88,14 @@ def test_logging_calls_leaves_the_output_as_it_is(spark, tmp_path, store, capsys
     assert places == [("enriched", 0, 5, None), ("enriched", 1, 5, None)]
 
 
+def test_unknown_callers_can_be_published_without_a_user(spark, tmp_path, store):
+    inbox = Inbox(spark, tmp_path, EnrichJob, store=store.root.uri, keep_unknown=True)
+    inbox.deliver([make.frame(number, 0, make.payload(number)) for number in (1, 2, 9)])
+    published = inbox.job().catch_up().lanes.read(lane=["enriched"])
+    read = parse_messages(published, keep_unknown=True).select("msg_offset", "user_name", "reason")
+    assert rows_of(read) == [(1, "Tester 1", None), (2, None, None)]
+
+
 def test_a_strict_job_writes_nothing_of_a_batch_with_a_bad_frame(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, EnrichJob, store=store.root.uri, fail_on_invalid=True)
     inbox.deliver([make.frame(0, 0, make.payload(1)), make.frame(1, 0, b"short")])
@@ -103,7 +112,7 @@ def test_a_backfill_replaces_only_its_own_days(spark, tmp_path, store):
 
     def rerun(entry, **days):
         backfill(frames, make.dataframe(spark, "user_store", [entry]), target, **days)
-        return rows_of(target.read().withColumn("day", F.day("enriched_date")), "day", "user.user_name")
+        return rows_of(target.read().selectExpr("day(enriched_date) AS day", "user.user_name"))
 
     counts = backfill(frames, store.read(), target)
     assert counts == {"invalid": 2, "no_user": 2, "failure": 2, "enriched": 2}

@@ -67,7 +67,8 @@ def test_users_on_either_and_both_versions(spark, crowded_dir):
 def test_quantiles_of_calls_per_window(spark, crowded_dir):
     statement = """
         SELECT role, list(calls)
-        FROM (SELECT coalesce(user_role, 'Unknown') AS role, user_id, window_start, count(*) AS calls
+        FROM (SELECT coalesce(user_role, 'Unknown') AS role, user_id, window_start,
+                     count(*) AS calls
               FROM archived_calls GROUP BY ALL)
         GROUP BY ALL
     """

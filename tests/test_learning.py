@@ -75,7 +75,7 @@ def test_risk_predicts_the_last_week_without_seeing_it(spark, sample_dir, altere
 
 def test_roles_are_predicted_without_seeing_the_users_own(spark, sample_dir, tmp_path, altered):
     fits = role_fit(spark, sample_dir, model_dir=str(tmp_path)).toPandas().dropna()
-    correct = (fits["recorded_role"] == fits["predicted_role"]).groupby(fits["recorded_role"]).mean()
+    correct = fits.eval("recorded_role == predicted_role").groupby(fits["recorded_role"]).mean()
     assert correct.mean() >= 0.6
     assert quality(tmp_path)["share_correct"] == pytest.approx(correct.to_dict())
 

@@ -109,3 +109,13 @@ def test_late_messages_go_to_the_side_output(spark, tmp_path):
 def test_a_rule_must_make_sense(settings):
     with pytest.raises(ValueError):
         RateRule(**settings)
+
+
+def test_a_message_from_the_future_cannot_close_the_windows(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, RateAlertJob)
+    inbox.deliver([make.record(0, make.document(2, 10**9))])
+    inbox.job().catch_up()
+    inbox.deliver(make.messages(*[(1, 0)] * 6, first_offset=1))
+    job = inbox.job().finish()
+    assert rows_of(job.result(), "user_id") == [(uid(1),)]
+    assert rows_of(job.quarantine(), "reason") == [("future_timestamp",)]

@@ -17,7 +17,8 @@ def test_a_late_call_fuses_two_open_sessions(spark, tmp_path):
     inbox.deliver([make.call(1, 1, 0, "in"), make.call(2, 1, 3600, "out")])
     assert inbox.job().catch_up().result().isEmpty()
     inbox.deliver([make.call(3, 1, 1800, method="Put"), make.call(4, 2, 20_000)])
-    assert rows_of(inbox.job().catch_up().result()) == [(uid(1), at(0), at(3600), 3, 1, "in", "out")]
+    fused = (uid(1), at(0), at(3600), 3, 1, "in", "out")
+    assert rows_of(inbox.job().catch_up().result()) == [fused]
 
 
 def test_a_frame_waits_across_a_restart_for_its_earliest_match(spark, tmp_path):

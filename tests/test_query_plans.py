@@ -29,7 +29,7 @@ def test_enrichment_with_a_small_store_shuffles_nothing(plan, name):
         ("enriched_from_json", "from_json("),
         ("alerts_by_clock", "from_json("),
         ("scan_user_store", "from_json("),
-        ("users_first_wins", "from_csv("),
+        ("users_first_wins", "regexp_extract_all("),
     ],
 )
 def test_each_record_is_parsed_once(plan, name, parser):

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pytest
@@ -5,8 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from callgauge.schemas import FRAME_LOG
+from callgauge.sources.datasets import TABLE_SCHEMAS, table_path
 from callgauge.sources.files import Location
-from callgauge.sources.logs import KafkaLog, from_kafka
+from callgauge.sources.logs import FileLog, KafkaLog, from_kafka
 from callgauge.sources.scratch import materialize
 from callgauge.sources.table import ConcurrentChange, Table
 from tests import builders as make
@@ -75,12 +77,26 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(folder.removeprefix("file:"))
 
 
+@pytest.mark.parametrize("table", ["enriched_messages", "call_history"])
+def test_a_log_in_one_file_is_decoded_on_all_cores(spark, tmp_path, table):
+    noise = [random.Random(number).randbytes(2000) for number in range(1000)]
+    rows = {
+        "enriched_messages": [make.record(n, data) for n, data in enumerate(noise)],
+        "call_history": [make.call(n, 1, 0, data.hex()) for n, data in enumerate(noise)],
+    }
+    log = FileLog(table_path(make.write_tables(tmp_path, **rows), table))
+    records = log.read(spark, TABLE_SCHEMAS[table])
+    tasks = records.select(F.spark_partition_id()).distinct().count()
+    assert (tasks, records.count()) == (spark.sparkContext.defaultParallelism, len(noise))
+
+
 def test_kafka_options():
     log = KafkaLog("broker:9092", ("api-v1", "api-v2"), batch_limit=1000)
     assert log.read_options() == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "api-v1,api-v2",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "1000",
     }
     assert KafkaLog("broker:9092", ("out",)).write_options()["topic"] == "out"
