@@ -1,3 +1,3 @@
-"""API telemetry on Spark: load users, enrich calls, raise rate alerts and report on usage."""
+"""API usage monitoring on Spark: load users, enrich calls, raise rate alerts and run reports."""
 
 __version__ = "0.1.0"

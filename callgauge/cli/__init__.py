@@ -18,7 +18,7 @@ class _Parser(argparse.ArgumentParser):
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = _Parser(prog="callgauge", description="API telemetry on Spark.")
+    parser = _Parser(prog="callgauge", description="API usage monitoring on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     add_batch_commands(commands.add_parser)
     add_stream_commands(commands.add_parser)

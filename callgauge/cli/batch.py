@@ -4,7 +4,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.catalog import QUERIES
@@ -12,13 +12,17 @@ from callgauge.jobs.backfill import backfill, open_enriched_calls
 from callgauge.jobs.history import archive_calls, fill_users, open_archive, republish
 from callgauge.jobs.retry import retry_waiting
 from callgauge.jobs.users import load_users, repair_store
+from callgauge.operators.parsing import rejected
+from callgauge.operators.user_rows import parse_user_rows
 from callgauge.schemas import API_TOPICS, CALL_HISTORY, FRAME_LOG, STORE_DUMP
 from callgauge.sources.console import print_lines
 from callgauge.sources.lanes import open_lanes
+from callgauge.sources.scratch import save, scratch_folder
 from callgauge.sources.user_files import read_user_files
 from callgauge.sources.user_store import import_store, open_store, read_store
 
 INVALID_ROWS_EXIT_CODE = 2
+_LONGEST_PRINTED_LIST = 10_000
 
 _ARGUMENTS = {
     "files": {"nargs": "+", "metavar": "FILE", "help": "CSV files, folders or globs"},
@@ -31,7 +35,7 @@ _ARGUMENTS = {
     "--archive": {"required": True, "help": "folder of the call archive"},
     "--data": {"required": True, "help": "folder with a <table>.parquet for each table"},
     "--output": {"required": True, "help": "folder to write to"},
-    "--report": {"help": "new folder for each row's outcome, instead of the console"},
+    "--report": {"help": "new folder for the report on the rows; by default in scratch space"},
     "--skip-bad-rows": {"action": "store_true", "help": "load the good rows of faulty files"},
     "--frame-clock": {"action": "store_true", "help": "stamp messages with their frame's time"},
     "--topics": {"nargs": "+", "default": API_TOPICS, "help": "topics, as given to enrich"},
@@ -43,16 +47,34 @@ _ARGUMENTS = {
 def _load_users(spark: SparkSession, args: Namespace) -> int:
     """Add the users of CSV files to the store, never overwriting one."""
     lines, store = read_user_files(spark, *args.files), open_store(spark, args.store)
-    report = load_users(lines, store, not args.skip_bad_rows, args.report)
-    if not args.report:
-        print_lines(report.loaded().orderBy("file_id", "line_no"), "message")
+    report_path = args.report or scratch_folder(spark, "load-report")
+    report = load_users(lines, store, not args.skip_bad_rows, report_path)
+    _list_rows(report.loaded(), F.col("message"), report_path)
     verdict = "Skipped rows of" if args.skip_bad_rows else "Refused"
-    fault = ["file_path", "invalid_rows", "first_line", "first_reason"]
+    fault = ["file_path", "invalid_rows", "line_no", "reason"]
     line = F.format_string(f"{verdict} %s: %d invalid, the first in line %d (%s)", *fault)
-    print_lines(report.faulty_files().orderBy("file_id"), line)
+    _list_rows(report.faulty_files(), line, report_path)
     return INVALID_ROWS_EXIT_CODE if report.counts["invalid"] else 0
 
 
+def _check_users(spark: SparkSession, args: Namespace) -> int:
+    """List the rows that would make a load refuse their CSV file."""
+    report_path = args.report or scratch_folder(spark, "check-report")
+    invalid = save(rejected(parse_user_rows(read_user_files(spark, *args.files))), report_path)
+    line = F.format_string("%s:%d: %s: %s", "file_path", "line_no", "reason", "line_text")
+    _list_rows(invalid, line, report_path)
+    return 0 if invalid.isEmpty() else INVALID_ROWS_EXIT_CODE
+
+
+def _list_rows(rows: DataFrame, line: Column, report_path: str) -> None:
+    """Print a short list in file order; for a long one, say where all of it is stored."""
+    count = rows.count()
+    if count <= _LONGEST_PRINTED_LIST:
+        print_lines(rows.orderBy("file_id", "line_no"), line)
+    else:
+        print(f"{count} lines are too many to print; see the report in {report_path}")
+
+
 def _import_store(spark: SparkSession, args: Namespace) -> None:
     """Start a user store from the dump of a key-value database."""
     import_store(spark.read.schema(STORE_DUMP).parquet(args.dump), args.store)
@@ -105,6 +127,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     "load-users": (_load_users, "files", "--store", "--skip-bad-rows", "--report"),
+    "check-users": (_check_users, "files", "--report"),
     "import-store": (_import_store, "--dump", "--store"),
     "export-store": (_export_store, "--store", "--output"),
     "repair-store": (_repair_store, "files", "--store"),

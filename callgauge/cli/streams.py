@@ -179,9 +179,4 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     elif args.mode == "catch-up":
         job.catch_up()
     else:
-        queries = job.start(args.every)
-        try:
-            spark.streams.awaitAnyTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        job.follow(args.every)

@@ -36,12 +36,12 @@ class LoadReport:
         return rejected(self.rows)
 
     def faulty_files(self) -> DataFrame:
-        """The files with invalid rows, which a strict load refuses, and where to look first."""
+        """The files with invalid rows, which a strict load refuses, each with its first fault."""
         file = [column for column in ("file_id", "file_path") if column in self.rows.columns]
         return self.quarantine().groupBy(file).agg(
             F.count("*").alias("invalid_rows"),
-            F.min("line_no").alias("first_line"),
-            F.min_by("reason", "line_no").alias("first_reason"),
+            F.min("line_no").alias("line_no"),
+            F.min_by("reason", "line_no").alias("reason"),
         )
 
     def loaded(self) -> DataFrame:

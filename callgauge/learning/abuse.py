@@ -2,43 +2,58 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.learning.classifier import area_under_roc, train_classifier, with_probabilities
-from callgauge.learning.features import behaviour
-from callgauge.learning.quality import report_quality
+from callgauge.learning.features import behaviour, popular_routes, route_visits
+from callgauge.learning.model_folder import ModelFolder
 from callgauge.operators.verdicts import latest_verdicts
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize, scratch_folder
 
 
-def abuse_scores(
-    spark: SparkSession,
-    data_dir: str,
-    cutoff: datetime = datetime(2025, 4, 10, tzinfo=UTC),
-    model_dir: str | None = None,
+def score_abuse(
+    calls: DataFrame, reviews: DataFrame, cutoff: datetime, model_dir: str
 ) -> DataFrame:
     """Score every caller with a model of the verdicts before ``cutoff``; later ones test it."""
-    model_dir = model_dir or scratch_folder(spark, "abuse-model")
-    verdicts = latest_verdicts(read_table(spark, data_dir, "abuse_reviews"))
+    folder, visits = ModelFolder(calls.sparkSession, model_dir), route_visits(calls)
+    routes = popular_routes(visits)
+    folder.write_note("routes", routes)
     split = (
         F.when(F.col("abusive").isNull(), "unlabelled")
         .when(F.col("reviewed_at") < cutoff, "train")
         .otherwise("test")
     )
-    users = behaviour(read_table(spark, data_dir, "call_history")).join(verdicts, "user_id", "left")
+    users = behaviour(calls, visits, routes).join(latest_verdicts(reviews), "user_id", "left")
     users = materialize(users.withColumn("split", split), "abuse-features")
 
     label = F.when(F.col("split") == "train", F.col("abusive").cast("int"))
     examples = users.select("features", label.alias("label"), F.lit(1.0).alias("weight"))
-    model = train_classifier(examples, 2, f"{model_dir}/model")
-    scores = with_probabilities(users, model).select(
-        "user_id",
-        F.col("abusive").alias("label"),
-        "split",
-        F.col("probabilities")[1].alias("score"),
-    )
+    scored = with_probabilities(users, train_classifier(examples, 2, folder.model_path()))
+    scores = scored.select("user_id", F.col("abusive").alias("label"), "split", _score())
     tested = scores.where(F.col("split") == "test")
-    report_quality(spark, model_dir, area_under_roc=area_under_roc(tested, "label", "score"))
+    folder.report_quality(area_under_roc=area_under_roc(tested, "label", "score"))
     return scores
+
+
+def score_callers(calls: DataFrame, model_dir: str) -> DataFrame:
+    """``user_id, score`` for other calls, from the model that :func:`score_abuse` saved."""
+    folder = ModelFolder(calls.sparkSession, model_dir)
+    users = behaviour(calls, route_visits(calls), folder.read_note("routes"))
+    model = LogisticRegressionModel.load(folder.model_path())
+    return with_probabilities(users, model).select("user_id", _score())
+
+
+def _score() -> Column:
+    return F.col("probabilities")[1].alias("score")
+
+
+def abuse_scores(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 4, 10, tzinfo=UTC)
+) -> DataFrame:
+    """Each caller's likelihood of abuse, learned from the moderators' verdicts."""
+    calls = read_table(spark, data_dir, "call_history")
+    reviews = read_table(spark, data_dir, "abuse_reviews")
+    return score_abuse(calls, reviews, cutoff, scratch_folder(spark, "abuse-model"))

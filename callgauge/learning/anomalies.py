@@ -63,9 +63,7 @@ def _deviations(trait: str) -> tuple[Column, Column]:
     return (value - own_mean) / F.sqrt(own_variance), value / F.sqrt(peer_variance)
 
 
-def behaviour_anomalies(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE, cutoff: float = 4.0
-) -> DataFrame:
+def score_days(calls: DataFrame, rule: RateRule = DEFAULT_RULE, cutoff: float = 4.0) -> DataFrame:
     """Score each user's day by how far its traits exceed the user's and their role's usual ones.
 
     Each score is the length of the vector of excesses, in standard deviations; doing less than
@@ -73,7 +71,7 @@ def behaviour_anomalies(
     only if it is unusual by both. ``main_trait`` names the largest excess, and ``rate_alerted``
     tells whether the rate rule would have caught the day anyway.
     """
-    calls, traits = read_table(spark, data_dir, "call_history"), _traits()
+    traits = _traits()
     days = daily_activity(calls, rule).join(route_surprise(calls), ["user_id", "call_date"])
     days = materialize(days.withColumns(traits), "user-days")
     norms = days.groupBy("peer_role").agg(
@@ -108,3 +106,8 @@ def behaviour_anomalies(
         )
         .withColumn("anomalous", F.col("anomaly_score") >= cutoff)
     )
+
+
+def behaviour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike their own and their peers' usual calls each user's day is."""
+    return score_days(read_table(spark, data_dir, "call_history"))

@@ -10,6 +10,7 @@ from callgauge.operators.ordering import with_running_totals
 # Probabilities are rounded, because the order in which tasks finish moves their last digits.
 _DIGITS = 6
 _SCORE_SLICES = 1000
+_PRIOR_WEIGHT = 0.01
 
 
 def train_classifier(
@@ -18,12 +19,12 @@ def train_classifier(
     """Fit a logistic regression, save it to a new folder, and return the model read from there.
 
     ``examples`` has the array ``features``, a ``label`` from 0 and a ``weight``. Rows with a null
-    label are not learned from; there must be at least one row of either kind.
+    label are not learned from.
     """
     # One faint, featureless example of each class keeps the fit defined when a class is missing.
-    blank = F.array_repeat(F.lit(0.0), F.size("features")).alias("features")
-    every_class = F.explode(F.lit(list(range(classes)))).alias("label")
-    prior = examples.limit(1).select(blank, every_class, F.lit(0.01).alias("weight"))
+    [width] = examples.select(F.size("features")).first() or [1]
+    prior = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
+    prior = prior.withColumns({"features": F.lit([0.0] * width), "weight": F.lit(_PRIOR_WEIGHT)})
     training = (
         examples.where(F.col("label").isNotNull())
         .select(prior.columns)

@@ -1,5 +1,7 @@
 """Per-user features. They use the times, versions, methods and paths of calls, and nothing else."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,27 +60,29 @@ def pace_features() -> list[Column]:
     ]
 
 
-def route_mix(calls: DataFrame, named_routes: int = 40) -> DataFrame:
-    """Per user, the array ``route_mix``, which describes all of their calls.
-
-    It holds the share of each of the most widely used routes, the share of all others together,
-    and how evenly the calls are spread. Shares enter as square roots, so that a few calls to a
-    telling endpoint are not lost among many ordinary ones.
-    """
+def route_visits(calls: DataFrame) -> DataFrame:
+    """The number of ``calls`` per ``user_id`` and ``route``."""
     visits = calls.groupBy("user_id", route().alias("route")).agg(F.count("*").alias("calls"))
-    visits = materialize(visits, "route-visits")
-    popular = visits.groupBy("route").count().orderBy(F.desc("count"), "route").take(named_routes)
-    names = sorted(row.route for row in popular)
-    choices = [*(F.col("route") == name for name in names), ~F.col("route").isin(names)]
-    total = F.sum("calls")
-    counts = (F.sum(F.when(choice, F.col("calls")).otherwise(0)) for choice in choices)
-    shares = (F.sqrt(count / total) for count in counts)
-    spread = F.log(F.count("*")), F.max("calls") / total
-    return visits.groupBy("user_id").agg(F.array(*shares, *spread).alias("route_mix"))
+    return materialize(visits, "route-visits")
+
 
+def popular_routes(visits: DataFrame, count: int = 40) -> list[str]:
+    """The routes with the most users. Each gets a feature of its own, and the rest share one."""
+    popular = visits.groupBy("route").count().orderBy(F.desc("count"), "route").take(count)
+    return sorted(row.route for row in popular)
 
-def behaviour(calls: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
-    """``user_id`` and the array ``features``: how fast a user calls, and what they call."""
-    users = user_activity(daily_activity(calls, rule)).join(route_mix(calls), "user_id")
-    features = F.concat(F.array(*pace_features()), "route_mix")
-    return users.select("user_id", features.alias("features"))
+
+def behaviour(calls: DataFrame, visits: DataFrame, routes: Sequence[str]) -> DataFrame:
+    """``user_id`` and the array ``features``: how fast a user calls, and what they call.
+
+    The shares of the routes enter as square roots, so that a few calls to a telling endpoint are
+    not lost among many ordinary ones.
+    """
+    choices = [*(F.col("route") == name for name in routes), ~F.col("route").isin(list(routes))]
+    counts = (F.sum(F.when(choice, F.col("calls")).otherwise(0)) for choice in choices)
+    shares = (F.sqrt(count / F.sum("calls")) for count in counts)
+    spread = F.log(F.count("*")), F.max("calls") / F.sum("calls")
+    route_mix = visits.groupBy("user_id").agg(F.array(*shares, *spread).alias("route_mix"))
+    features = F.concat(F.array(*pace_features()), "route_mix").alias("features")
+    users = user_activity(daily_activity(calls)).join(route_mix, "user_id")
+    return users.select("user_id", features)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import DAY, HOUR, WEEK, micros, period_index, utc_date, utc_hour
-from callgauge.learning.quality import report_quality
+from callgauge.learning.model_folder import ModelFolder
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize, scratch_folder
 
@@ -54,12 +54,12 @@ def train_forecast(hours: DataFrame, model_path: str) -> LinearRegressionModel:
     return LinearRegressionModel.load(model_path)
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def forecast_last_week(calls: DataFrame, model_dir: str) -> DataFrame:
     """The archive's last week by hour: the load, the load a week earlier and the forecast."""
-    model_dir = model_dir or scratch_folder(spark, "forecast-model")
+    folder = ModelFolder(calls.sparkSession, model_dir)
     same_hour = Window.partitionBy(F.col("hours_left") % _HOURS_PER_WEEK).orderBy("hour_start")
     hours = (
-        hourly_load(read_table(spark, data_dir, "call_history"))
+        hourly_load(calls)
         .withColumn("naive_count", F.lag("actual_count", 1, 0).over(same_hour))
         .withColumn("features", calendar_features())
     )
@@ -69,13 +69,29 @@ def traffic_forecast(spark: SparkSession, data_dir: str, model_dir: str | None =
     if past.isEmpty():
         week = week.withColumn("prediction", F.lit(0.0))
     else:
-        week = train_forecast(past, f"{model_dir}/model").transform(week)
-    forecast_count = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("forecast_count")
-    forecast = week.select("hour_start", "actual_count", "naive_count", forecast_count)
+        week = train_forecast(past, folder.model_path()).transform(week)
+    forecast = week.select("hour_start", "actual_count", "naive_count", _forecast_count())
 
     errors = (
         F.sum(F.abs(F.col(f"{kind}_count") - F.col("actual_count"))).alias(f"{kind}_error")
         for kind in ("forecast", "naive")
     )
-    report_quality(spark, model_dir, **forecast.select(*errors).first().asDict())
+    folder.report_quality(**forecast.select(*errors).first().asDict())
     return forecast
+
+
+def forecast_hours(hours: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``forecast_count`` to any ``hour_start``, by the model of :func:`forecast_last_week`."""
+    model = LinearRegressionModel.load(ModelFolder(hours.sparkSession, model_dir).model_path())
+    predicted = model.transform(hours.withColumn("features", calendar_features()))
+    return predicted.select(*hours.columns, _forecast_count())
+
+
+def _forecast_count() -> Column:
+    return F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("forecast_count")
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast of a week of hourly load, tested against the archive's last week."""
+    calls = read_table(spark, data_dir, "call_history")
+    return forecast_last_week(calls, scratch_folder(spark, "forecast-model"))

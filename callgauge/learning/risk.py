@@ -1,11 +1,12 @@
 """Predict which known callers will break the rate limit in the coming week."""
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.learning.classifier import area_under_roc, train_classifier, with_probabilities
 from callgauge.learning.features import daily_activity, share, user_activity
-from callgauge.learning.quality import report_quality
+from callgauge.learning.model_folder import ModelFolder
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize, scratch_folder
@@ -16,8 +17,12 @@ _HALF_LIFE_DAYS = 5
 _LONGEST_ABSENCE = 14
 
 
-def week_examples(days: DataFrame, week_start: Column) -> DataFrame:
-    """For each user seen before the week: ``features`` from before it, and ``alerted`` in it."""
+def week_examples(days: DataFrame, weeks_back: int) -> DataFrame:
+    """For each user seen before a week: ``features`` from before it, and ``alerted`` in it.
+
+    The week starts ``weeks_back`` weeks before the end of the last of the ``days``.
+    """
+    week_start = F.date_add(days.select(F.max("call_date")).scalar(), 1 - 7 * weeks_back)
     days = days.withColumn("age", F.datediff(week_start, "call_date"))
     fading = F.pow(F.lit(0.5), F.col("age") / _HALF_LIFE_DAYS)
     amounts = F.col("calls"), F.col("alerts"), F.signum("alerts"), F.lit(1)
@@ -42,35 +47,42 @@ def week_examples(days: DataFrame, week_start: Column) -> DataFrame:
     )
 
 
-def next_week_alert_risk(
-    spark: SparkSession,
-    data_dir: str,
-    rule: RateRule = DEFAULT_RULE,
-    model_dir: str | None = None,
-) -> DataFrame:
+def predict_alerts(calls: DataFrame, model_dir: str, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """Each caller's risk of an alert in the archive's last week, and whether they had one.
 
     The model learns from the week before that one, so the last week is a fair test.
     """
-    model_dir = model_dir or scratch_folder(spark, "risk-model")
-    days = materialize(daily_activity(read_table(spark, data_dir, "call_history"), rule), "days")
-    last_day = days.select(F.max("call_date")).scalar()
-
-    examples = week_examples(days, F.date_sub(last_day, 13)).select(
-        "features", F.col("alerted").cast("int").alias("label"), F.lit(1.0).alias("weight")
+    folder = ModelFolder(calls.sparkSession, model_dir)
+    days = materialize(daily_activity(calls, rule), "days")
+    training, testing = (
+        week_examples(days, weeks_back).withColumn("tested", F.lit(weeks_back == 1))
+        for weeks_back in (2, 1)
     )
-    users = materialize(week_examples(days, F.date_sub(last_day, 6)), "risk-features")
-    examples = examples.unionByName(users.select("features"), allowMissingColumns=True)
-    model = train_classifier(materialize(examples, "risk-examples"), 2, f"{model_dir}/model")
-    risk = F.col("probabilities")[1].alias("risk")
-    risks = with_probabilities(users, model).select("user_id", "alerted", risk)
+    users = materialize(training.union(testing), "risk-features")
+
+    label = F.when(~F.col("tested"), F.col("alerted").cast("int"))
+    examples = users.select("features", label.alias("label"), F.lit(1.0).alias("weight"))
+    model = train_classifier(examples, 2, folder.model_path())
+    risks = with_probabilities(users.where("tested"), model).select("user_id", "alerted", _risk())
 
     mean_risk, alerted = risks.select(F.avg("risk"), F.avg(F.col("alerted").cast("int"))).first()
-    report_quality(
-        spark,
-        model_dir,
-        area_under_roc=area_under_roc(risks, "alerted", "risk"),
-        mean_risk=mean_risk,
-        share_alerted=alerted,
-    )
+    area = area_under_roc(risks, "alerted", "risk")
+    folder.report_quality(area_under_roc=area, mean_risk=mean_risk, share_alerted=alerted)
     return risks
+
+
+def coming_week_risk(calls: DataFrame, model_dir: str, rule: RateRule = DEFAULT_RULE) -> DataFrame:
+    """``user_id, risk`` for the week after the calls, from the model of :func:`predict_alerts`."""
+    model = LogisticRegressionModel.load(ModelFolder(calls.sparkSession, model_dir).model_path())
+    users = week_examples(materialize(daily_activity(calls, rule), "days"), weeks_back=0)
+    return with_probabilities(users, model).select("user_id", _risk())
+
+
+def _risk() -> Column:
+    return F.col("probabilities")[1].alias("risk")
+
+
+def next_week_alert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each known caller is to break the rate limit in the coming week."""
+    calls = read_table(spark, data_dir, "call_history")
+    return predict_alerts(calls, scratch_folder(spark, "risk-model"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.learning.classifier import train_classifier, with_probabilities
-from callgauge.learning.features import behaviour
-from callgauge.learning.quality import report_quality
+from callgauge.learning.features import behaviour, popular_routes, route_visits
+from callgauge.learning.model_folder import ModelFolder
 from callgauge.schemas import ROLES
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize, scratch_folder
@@ -22,30 +22,30 @@ def recorded_roles(calls: DataFrame) -> DataFrame:
     return with_role.groupBy("user_id").agg(latest["user_role"].alias("recorded_role"))
 
 
-def role_fit(
-    spark: SparkSession, data_dir: str, folds: int = 3, model_dir: str | None = None
-) -> DataFrame:
+def fit_roles(calls: DataFrame, model_dir: str, folds: int = 3) -> DataFrame:
     """Each caller's recorded role next to the role that their calls suggest.
 
     Users are dealt into folds by their id, and each fold is judged by a model of the others, so
     no model is asked about an account whose role it has seen.
     """
-    model_dir = model_dir or scratch_folder(spark, "role-models")
-    calls = read_table(spark, data_dir, "call_history")
+    folder, visits = ModelFolder(calls.sparkSession, model_dir), route_visits(calls)
+    routes = popular_routes(visits)
+    folder.write_note("routes", routes)
     roles = F.lit(list(ROLES))
     users = (
-        behaviour(calls)
+        behaviour(calls, visits, routes)
         .join(recorded_roles(calls), "user_id", "left")
         .withColumn("label", F.array_position(roles, F.col("recorded_role")) - 1)
         .withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds)))
     )
     users = materialize(users, "role-features")
 
-    @inheritable_thread_target(spark)
+    @inheritable_thread_target(calls.sparkSession)
     def judge(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         examples = _balanced(users.withColumn("label", F.when(~held_out, F.col("label"))))
-        model = train_classifier(examples, len(ROLES), f"{model_dir}/fold-{fold}", penalty=0.1)
+        path = folder.model_path(f"fold-{fold}")
+        model = train_classifier(examples, len(ROLES), path, penalty=0.1)
         return with_probabilities(users.where(held_out), model)
 
     with ThreadPoolExecutor(folds) as pool:
@@ -56,7 +56,7 @@ def role_fit(
         "user_id", "recorded_role", predicted.alias("predicted_role"), mismatch.alias("mismatch")
     )
     correct = fits.dropna().groupBy("recorded_role").agg(F.avg((~F.col("mismatch")).cast("int")))
-    report_quality(spark, model_dir, share_correct=dict(correct.collect()))
+    folder.report_quality(share_correct=dict(correct.collect()))
     return fits
 
 
@@ -65,3 +65,9 @@ def _balanced(examples: DataFrame) -> DataFrame:
     sizes = examples.select(*(F.count_if(F.col("label") == n) for n in range(len(ROLES)))).first()
     weights = [sum(sizes) / len(sizes) / max(size, 1) for size in sizes]
     return examples.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
+
+
+def role_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested roles for unknown callers, and the accounts that act like another role."""
+    calls = read_table(spark, data_dir, "call_history")
+    return fit_roles(calls, scratch_folder(spark, "role-models"))

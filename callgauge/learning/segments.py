@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.learning.features import daily_activity, share, user_activity
+from callgauge.learning.model_folder import ModelFolder
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize, scratch_folder
 
@@ -15,12 +16,9 @@ _COUNTS = ("call_count", "active_days", "peak_count")
 _SHARES = ("write_share", "v2_share")
 
 
-def user_segments(
-    spark: SparkSession, data_dir: str, segments: int = 6, model_dir: str | None = None
-) -> DataFrame:
+def segment_users(calls: DataFrame, model_dir: str, segments: int = 6) -> DataFrame:
     """Each caller's profile and segment. The scaling and the centres are saved as one model."""
-    model_dir = model_dir or scratch_folder(spark, "segment-model")
-    profiles = user_activity(daily_activity(read_table(spark, data_dir, "call_history"))).select(
+    profiles = user_activity(daily_activity(calls)).select(
         "user_id",
         F.col("calls").alias("call_count"),
         F.col("days").alias("active_days"),
@@ -36,5 +34,11 @@ def user_segments(
     scaling = StandardScaler(inputCol="point", outputCol="scaled", withMean=True)
     clustering = KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=1)
     model = Pipeline(stages=[scaling, clustering.setMaxIter(60).setTol(0.01)]).fit(points)
-    model.save(f"{model_dir}/model")
+    model.save(ModelFolder(calls.sparkSession, model_dir).model_path())
     return model.transform(points).select(*profiles.columns, "segment")
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers in six segments by volume, burstiness and kind of use."""
+    calls = read_table(spark, data_dir, "call_history")
+    return segment_users(calls, scratch_folder(spark, "segment-model"))

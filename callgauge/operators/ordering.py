@@ -2,8 +2,8 @@
 
 A window partitioned by user sorts a heavy user's entire history in one task. These operators cut
 each key's rows into slices, work on the slices in parallel, and connect them through one or two
-rows per slice. The ``slice_by`` expression must never fall as the order rises, like the hour of a
-time. Keys and slices must not be null.
+rows per slice. The ``slice_by`` expression must never fall as the order rises, like the minute
+of a time. Keys and slices must not be null.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import floor_div
+from callgauge.functions.clock import MINUTE, floor_div, period_index
 from callgauge.sources.scratch import materialize
 
 
+def time_slice(time: str) -> Column:
+    """Slices for ordering by time: even a third of 100 TB a month is under a gigabyte a minute."""
+    return period_index(time, MINUTE)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -20,13 +20,10 @@ from callgauge.sources.scratch import materialize
 _ACCOUNT, _ADDRESS = "u:", "e:"
 
 
-def email_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_uses(store: DataFrame, lines: DataFrame, calls: DataFrame) -> DataFrame:
     """Each ``user_id`` with each normalised ``email`` it has in the store, a file or a call."""
-    sources = (
-        readable_users(read_table(spark, data_dir, "user_store")),
-        valid_user_rows(read_table(spark, data_dir, "user_file_lines")),
-        read_table(spark, data_dir, "call_history").select("user_id", "user_email").distinct(),
-    )
+    on_calls = calls.select("user_id", "user_email").distinct()
+    sources = readable_users(store), valid_user_rows(lines), on_calls
     email = ascii_lower(F.trim("user_email")).alias("email")
     uses = (
         source.where(F.col("user_email").contains("@")).select("user_id", email)
@@ -45,24 +42,22 @@ def shared_uses(uses: DataFrame) -> DataFrame:
     return Lookup(shared, "email").attach(uses, "inner")
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_groups(uses: DataFrame) -> DataFrame:
     """Groups of accounts that chains of shared email addresses tie together."""
     # Tying each account to an address's first user connects what all pairs of its users would.
-    edges = shared_uses(email_uses(spark, data_dir)).select("user_id", "first_user").toDF("a", "b")
+    edges = shared_uses(uses).select("user_id", "first_user").toDF("a", "b")
     return connected_groups(edges).withColumnRenamed("node", "user_id")
 
 
-def linked_group_traffic(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE
-) -> DataFrame:
+def group_traffic(calls: DataFrame, groups: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """The calls and alerts of each group of linked accounts, taken as if it were one caller.
 
     ``hidden_alerts`` are the windows in which the group was over the limit and no member was.
     """
     over_together = rule.exceeded_by("calls")
     return (
-        window_counts(read_table(spark, data_dir, "call_history"), rule)
-        .join(linked_accounts(spark, data_dir), "user_id")
+        window_counts(calls, rule)
+        .join(groups, "user_id")
         .groupBy("group_id", "group_size", "window_start")
         .agg(F.sum("request_count").alias("calls"), F.bool_or(rule.exceeded_by()).alias("seen"))
         .groupBy("group_id", "group_size")
@@ -75,12 +70,12 @@ def linked_group_traffic(
     )
 
 
-def abuse_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def distances_to_abusers(uses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Confirmed abusers and the accounts linked to them, with the number of links in between."""
     # A link is two edges, from an account through an address to the next account.
     account, address = F.concat(F.lit(_ACCOUNT), "user_id"), F.concat(F.lit(_ADDRESS), "email")
-    edges = shared_uses(email_uses(spark, data_dir)).select(account.alias("a"), address.alias("b"))
-    abusers = latest_verdicts(read_table(spark, data_dir, "abuse_reviews")).where("abusive")
+    edges = shared_uses(uses).select(account.alias("a"), address.alias("b"))
+    abusers = latest_verdicts(reviews).where("abusive")
     after_prefix = F.lit(len(_ACCOUNT) + 1)
     return (
         nearest_sources(edges, abusers.select(account.alias("node")))
@@ -93,13 +88,12 @@ def abuse_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coordinated_callers(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE, min_targets: int = 2
+def flooding_groups(
+    calls: DataFrame, rule: RateRule = DEFAULT_RULE, min_targets: int = 2
 ) -> DataFrame:
     """Groups of accounts that flooded the same path in the same window, and did so repeatedly."""
     floods = (
-        read_table(spark, data_dir, "call_history")
-        .groupBy("user_id", "api_path", rule.window_start("called_at"))
+        calls.groupBy("user_id", "api_path", rule.window_start("called_at"))
         .agg(F.count_distinct("call_id").alias("request_count"))
         .where(rule.exceeded_by())
         .select("user_id", F.struct("api_path", "window_start"))
@@ -108,3 +102,30 @@ def coordinated_callers(
     overlaps = find_overlaps(materialize(floods, "floods"), min_targets)
     groups = connected_groups(overlaps.edges).withColumnRenamed("node", "user_id")
     return groups.join(overlaps.partners.withColumnRenamed("member", "user_id"), "user_id")
+
+
+def _read_email_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = "user_store", "user_file_lines", "call_history"
+    return email_uses(*(read_table(spark, data_dir, table) for table in tables))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts tied together by email addresses in the store, the user files or the archive."""
+    return account_groups(_read_email_uses(spark, data_dir))
+
+
+def linked_group_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group of linked accounts would have raised in alerts as a single caller."""
+    calls = read_table(spark, data_dir, "call_history")
+    return group_traffic(calls, linked_accounts(spark, data_dir))
+
+
+def abuse_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that shared addresses lead to from confirmed abusers, for moderators."""
+    reviews = read_table(spark, data_dir, "abuse_reviews")
+    return distances_to_abusers(_read_email_uses(spark, data_dir), reviews)
+
+
+def coordinated_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that together flooded the same path at the same time, twice or more."""
+    return flooding_groups(read_table(spark, data_dir, "call_history"))

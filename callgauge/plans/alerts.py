@@ -19,15 +19,15 @@ from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize
 
 
-def known_user_alerts(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE
+def alerts_of_stored_users(
+    frame_log: DataFrame, store: DataFrame, rule: RateRule = DEFAULT_RULE
 ) -> DataFrame:
     """Stored users over the limit in the raw log: enrichment and counting fused into one batch.
 
     Calls are counted first and only the alerts are looked up, so no JSON is written or read.
     """
-    calls = valid_frames(read_table(spark, data_dir, "api_frames"))
-    users = readable_users(read_table(spark, data_dir, "user_store"))
+    calls = valid_frames(frame_log)
+    users = readable_users(store)
     return (
         alerts(calls, rule, time="msg_time")
         .join(users, "user_id")
@@ -42,12 +42,11 @@ def known_user_alerts(
     )
 
 
-def alert_evidence(spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE) -> DataFrame:
+def evidence(calls: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """What the user was doing during each alert of the archive."""
     top = F.min(F.struct(-F.col("calls"), "api_path"))
     return (
-        read_table(spark, data_dir, "call_history")
-        .groupBy(rule.window_start("called_at"), "user_id", "api_path")
+        calls.groupBy(rule.window_start("called_at"), "user_id", "api_path")
         .agg(
             F.count("*").alias("calls"),
             F.count_if(is_write()).alias("writes"),
@@ -66,11 +65,11 @@ def alert_evidence(spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_
     )
 
 
-def alert_episodes(spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE) -> DataFrame:
+def episodes(calls: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """A user's alerts in adjacent windows, folded into one incident."""
     alert_no = F.row_number().over(Window.partitionBy("user_id").orderBy("window_start"))
     return (
-        alerts(read_table(spark, data_dir, "call_history"), rule)
+        alerts(calls, rule)
         .withColumn("episode", period_index("window_start", rule.window) - alert_no)
         .groupBy("user_id", "episode")
         .agg(
@@ -84,13 +83,13 @@ def alert_episodes(spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_
     )
 
 
-def repeat_offenders(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE, min_days: int = 3
+def ranked_offenders(
+    calls: DataFrame, rule: RateRule = DEFAULT_RULE, min_days: int = 3
 ) -> DataFrame:
     """Users with alerts on at least ``min_days`` days, ranked by their calls over the limit."""
     day_no = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
     offenders = (
-        alerts(read_table(spark, data_dir, "call_history"), rule)
+        alerts(calls, rule)
         .groupBy("user_id", utc_date("window_start").alias("day"))
         .agg(F.count("*").alias("alerts"), F.sum("request_count").alias("calls"))
         .withColumn("streak", F.unix_date("day") - day_no)
@@ -117,9 +116,8 @@ def repeat_offenders(
     return ranked.select(*offenders.columns, "offender_rank")
 
 
-def threshold_sweep(
-    spark: SparkSession,
-    data_dir: str,
+def alerts_by_rule(
+    calls: DataFrame,
     window_seconds: Sequence[int] = (10, 30, 60, 300),
     thresholds: Sequence[int] = (3, 5, 10, 20, 50),
 ) -> DataFrame:
@@ -138,7 +136,7 @@ def threshold_sweep(
     each_threshold = F.explode(F.lit(list(thresholds)))
     rule = ["window_seconds", "threshold"]
     per_user = (
-        window_counts(read_table(spark, data_dir, "call_history"), finest)
+        window_counts(calls, finest)
         .select("user_id", "request_count", F.inline(F.array(*windows)))
         .groupBy("window_seconds", "start", "user_id")
         .agg(F.sum("request_count").alias("calls"))
@@ -149,7 +147,7 @@ def threshold_sweep(
         .agg(F.count("*").alias("alerts"), F.sum("excess").alias("excess"))
     )
     every_rule = (
-        spark.range(1, numPartitions=1)
+        calls.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(window_seconds))).alias("window_seconds"))
         .withColumn("threshold", each_threshold)
     )
@@ -164,9 +162,7 @@ def threshold_sweep(
     )
 
 
-def rolling_peak_bursts(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE
-) -> DataFrame:
+def rolling_peaks(calls: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """Each user's true daily peak over any span as long as the window, where it is over the limit.
 
     A call enters the rolling count at its own time and leaves one window later. Within a fixed
@@ -179,8 +175,7 @@ def rolling_peak_bursts(
     whole = fixed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rolling = F.sum("leave").over(whole) + F.sum(F.col("enter") - F.col("leave")).over(fixed)
     return (
-        read_table(spark, data_dir, "call_history")
-        .groupBy("user_id", "called_at")
+        calls.groupBy("user_id", "called_at")
         .agg(F.count("*").alias("calls"))
         .select("user_id", F.stack(F.lit(2), *enters, *leaves).alias("at", "enter", "leave"))
         .withColumn("window_start", rule.window_start("at"))
@@ -197,12 +192,10 @@ def rolling_peak_bursts(
     )
 
 
-def alerts_from_redelivery(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE
-) -> DataFrame:
+def redelivered_alerts(message_log: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """The alerts of the enriched log, marked false where only re-read records raised them."""
     return (
-        valid_messages(read_table(spark, data_dir, "enriched_messages"))
+        valid_messages(message_log)
         .groupBy(rule.window_start("enriched_at"), "user_id")
         .agg(
             F.count("*").alias("request_count"),
@@ -213,13 +206,13 @@ def alerts_from_redelivery(
     )
 
 
-def alerts_by_clock(spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE) -> DataFrame:
+def compare_clocks(message_log: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """Alerts by message time next to alerts by arrival time, which a flushed backlog inflates."""
     clocks = F.create_map(F.lit("stamped"), "enriched_at", F.lit("arrival"), "msg_time")
     stamped, arrival = rule.exceeded_by("stamped_count"), rule.exceeded_by("arrival_count")
     raised_by = F.when(stamped & arrival, "both").when(stamped, "stamped").otherwise("arrival")
     return (
-        valid_messages(read_table(spark, data_dir, "enriched_messages"))
+        valid_messages(message_log)
         .select("user_id", F.explode(clocks).alias("clock", "time"))
         .groupBy(rule.window_start("time"), "user_id")
         .agg(
@@ -229,3 +222,45 @@ def alerts_by_clock(spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT
         .where(stamped | arrival)
         .withColumn("raised_by", raised_by)
     )
+
+
+def known_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored users with more than 5 calls in a 30-second window of the raw log."""
+    frame_log = read_table(spark, data_dir, "api_frames")
+    store = read_table(spark, data_dir, "user_store")
+    return alerts_of_stored_users(frame_log, store)
+
+
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writes, paths and role behind each alert of the archive."""
+    return evidence(read_table(spark, data_dir, "call_history"))
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's back-to-back alerts as episodes, so that one long burst is one incident."""
+    return episodes(read_table(spark, data_dir, "call_history"))
+
+
+def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of users who broke the rate limit on three days or more."""
+    return ranked_offenders(read_table(spark, data_dir, "call_history"))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's alerts under twenty other window lengths and thresholds, to tune the rule."""
+    return alerts_by_rule(read_table(spark, data_dir, "call_history"))
+
+
+def rolling_peak_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's daily peak over any 30 seconds, exposing bursts that fixed windows split."""
+    return rolling_peaks(read_table(spark, data_dir, "call_history"))
+
+
+def alerts_from_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alerts exist only because records of the enriched log were read twice."""
+    return redelivered_alerts(read_table(spark, data_dir, "enriched_messages"))
+
+
+def alerts_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched log's alerts by both of its clocks, to expose backlogs that look like bursts."""
+    return compare_clocks(read_table(spark, data_dir, "enriched_messages"))

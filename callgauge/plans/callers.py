@@ -9,17 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.calls import area, is_write, role_or_unknown, route
-from callgauge.functions.clock import (
-    HOUR,
-    SECOND,
-    floor_div,
-    micros,
-    micros_between,
-    period_index,
-    utc_date,
-)
+from callgauge.functions.clock import SECOND, floor_div, micros, micros_between, utc_date
 from callgauge.operators.lookup import Lookup
-from callgauge.operators.ordering import cumulative_counts, value_at, with_previous
+from callgauge.operators.ordering import cumulative_counts, time_slice, value_at, with_previous
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import API_TOPICS, NEW_VERSION, OLD_VERSION
 from callgauge.sources.datasets import read_table
@@ -29,13 +21,12 @@ from callgauge.sources.scratch import materialize
 ACCESS_RULES = MappingProxyType({"admin": ("SuperUser",), "review": ("Moderator", "SuperUser")})
 
 
-def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_with_subtotals(calls: DataFrame) -> DataFrame:
     """Calls and distinct users by version, method and role, with every subtotal as ``ALL``."""
     dimensions = ["api_version", "http_method", "user_role"]
     # The cube copies each row eight times, so it gets one row per user and not one per call.
     return (
-        read_table(spark, data_dir, "call_history")
-        .withColumn("user_role", role_or_unknown())
+        calls.withColumn("user_role", role_or_unknown())
         .groupBy(*dimensions, "user_id")
         .count()
         .cube(dimensions)
@@ -49,11 +40,10 @@ def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_users_per_day(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def heaviest_callers(calls: DataFrame, places: int = 10) -> DataFrame:
     """Each day's heaviest callers per role, with their share of the day's calls."""
     counts = (
-        read_table(spark, data_dir, "call_history")
-        .withColumns({"call_date": utc_date("called_at"), "user_role": role_or_unknown()})
+        calls.withColumns({"call_date": utc_date("called_at"), "user_role": role_or_unknown()})
         .groupBy("call_date", "user_role", "user_id")
         .agg(F.count("*").alias("call_count"))
     )
@@ -69,11 +59,8 @@ def top_users_per_day(spark: SparkSession, data_dir: str, places: int = 10) -> D
     )
 
 
-def user_usage_profile(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE
-) -> DataFrame:
+def usage_profiles(history: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """Each caller's volume, breadth and pace, to tell scripts from people."""
-    history = read_table(spark, data_dir, "call_history")
     calls = history.select("user_id", "called_at", "call_id", is_write().alias("write")).distinct()
     volume = (
         calls.groupBy("user_id", rule.window_start("called_at"))
@@ -98,7 +85,7 @@ def _median_gaps(calls: DataFrame) -> DataFrame:
     A user's gaps add up to the archive's span, so few of them can be distinct: at most eight
     million in a year of microseconds, however many calls there are.
     """
-    slice_by = period_index("called_at", HOUR)
+    slice_by = time_slice("called_at")
     gaps = (
         with_previous(calls, ["user_id"], ["called_at", "call_id"], slice_by, ["called_at"])
         .select("user_id", micros_between("previous.called_at", "called_at").alias("gap"))
@@ -113,13 +100,12 @@ def _active_days(calls: DataFrame) -> DataFrame:
     return calls.select("user_id", utc_date("called_at").alias("day")).distinct()
 
 
-def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_users(calls: DataFrame) -> DataFrame:
     """Daily, trailing-week and first-time users for every day of the archive.
 
     A day with a call keeps its user in the trailing week for seven days, or until their next such
     day takes over. So no user counts twice, and the distinct counts become plain sums.
     """
-    calls = read_table(spark, data_dir, "call_history")
     by_day = Window.partitionBy("user_id").orderBy("day")
     counts_until = F.least(F.date_add("day", 6), F.date_sub(F.lead("day").over(by_day), 1))
     presence = (
@@ -140,9 +126,8 @@ def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(users, "call_date", "left").fillna(0)
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention(calls: DataFrame) -> DataFrame:
     """How many of each day's first-time callers come back on each later day."""
-    calls = read_table(spark, data_dir, "call_history")
     returns = (
         _active_days(calls)
         .withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
@@ -163,9 +148,8 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def version_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_stages(calls: DataFrame) -> DataFrame:
     """How far each caller has moved from the old API version to the new."""
-    calls = read_table(spark, data_dir, "call_history")
     old, new = F.col("api_version") == OLD_VERSION, F.col("api_version") == NEW_VERSION
     users = (
         calls.where(F.col("api_version").isin(*API_TOPICS))
@@ -195,8 +179,8 @@ def version_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.join(relapses, "user_id", "left").fillna(0).withColumn("stage", stage)
 
 
-def role_access_audit(
-    spark: SparkSession, data_dir: str, rules: Mapping[str, Sequence[str]] = ACCESS_RULES
+def access_violations(
+    calls: DataFrame, rules: Mapping[str, Sequence[str]] = ACCESS_RULES
 ) -> DataFrame:
     """Callers who reached a restricted area of the API without a role that allows it."""
     role = F.col("user_role")
@@ -205,8 +189,7 @@ def role_access_audit(
         for name, allowed in rules.items()
     )
     return (
-        read_table(spark, data_dir, "call_history")
-        .withColumn("area", area())
+        calls.withColumn("area", area())
         .where(reduce(or_, violations, F.lit(False)))
         .groupBy("user_id", "area")
         .agg(
@@ -217,3 +200,38 @@ def role_access_audit(
             F.max("called_at").alias("last_at"),
         )
     )
+
+
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's calls and distinct users by version, method and role, with all subtotals."""
+    return usage_with_subtotals(read_table(spark, data_dir, "call_history"))
+
+
+def top_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten heaviest callers per role."""
+    return heaviest_callers(read_table(spark, data_dir, "call_history"))
+
+
+def user_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of each caller in the archive, to tell scripts from people."""
+    return usage_profiles(read_table(spark, data_dir, "call_history"))
+
+
+def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the number of daily, weekly and new users develops over the archive."""
+    return active_users(read_table(spark, data_dir, "call_history"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's daily cohorts of new callers, and the share that returns on each later day."""
+    return retention(read_table(spark, data_dir, "call_history"))
+
+
+def version_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who still depends on api-v1, before it is retired."""
+    return migration_stages(read_table(spark, data_dir, "call_history"))
+
+
+def role_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls to the admin and review areas by users without the role for them."""
+    return access_violations(read_table(spark, data_dir, "call_history"))

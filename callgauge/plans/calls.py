@@ -17,38 +17,36 @@ _RECORD = ["api_version", "msg_partition", "msg_offset"]
 _CALL = ["user_id", "http_method", "api_path"]
 
 
-def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded_calls(frame_log: DataFrame) -> DataFrame:
     """The valid frames of both API versions as one typed table of calls."""
-    calls = valid_frames(read_table(spark, data_dir, "api_frames"))
-    return calls.select(*_RECORD, "msg_time", *_CALL)
+    return valid_frames(frame_log).select(*_RECORD, "msg_time", *_CALL)
 
 
-def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_lane(frame_log: DataFrame, store: DataFrame) -> DataFrame:
     """The enriched lane: each call whose user is stored and readable, with that user."""
-    users = Lookup(readable_users(read_table(spark, data_dir, "user_store")), "user_id")
-    enriched = users.attach(decode_frames(spark, data_dir), "inner")
+    users = Lookup(readable_users(store), "user_id")
+    enriched = users.attach(decoded_calls(frame_log), "inner")
     return enriched.select(*_RECORD, "msg_time", *_CALL, *USER_DETAILS)
 
 
-def unknown_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_user_lane(frame_log: DataFrame, store: DataFrame) -> DataFrame:
     """The no-user lane: calls whose user has no key in the store. No stored value is read."""
-    keys = user_entries(read_table(spark, data_dir, "user_store")).select("user_id")
-    unknown = Lookup(keys, "user_id").attach(decode_frames(spark, data_dir), "left_anti")
+    keys = user_entries(store).select("user_id")
+    unknown = Lookup(keys, "user_id").attach(decoded_calls(frame_log), "left_anti")
     return unknown.select(*_RECORD, *_CALL)
 
 
-def enrichment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_lane(frame_log: DataFrame, store: DataFrame) -> DataFrame:
     """The failure lane: calls whose stored user cannot be read, with the reason."""
-    unreadable = rejected(parse_store(read_table(spark, data_dir, "user_store")))
+    unreadable = rejected(parse_store(store))
     reasons = Lookup(unreadable.select("user_id", "reason"), "user_id")
-    failures = reasons.attach(decode_frames(spark, data_dir), "inner")
+    failures = reasons.attach(decoded_calls(frame_log), "inner")
     return failures.select(*_RECORD, *_CALL, "reason")
 
 
-def enrich_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_or_unknown(frame_log: DataFrame, store: DataFrame) -> DataFrame:
     """Enriched calls together with those of unknown users, who get the name Unknown."""
-    frames = parse_frames(read_table(spark, data_dir, "api_frames"))
-    routed = route_frames(frames, user_lookup(read_table(spark, data_dir, "user_store")))
+    routed = route_frames(parse_frames(frame_log), user_lookup(store))
     return in_lanes(routed, ENRICHED, NO_USER).select(
         *_RECORD,
         *_CALL,
@@ -59,6 +57,39 @@ def enrich_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's calls, decoded."""
+    return decoded_calls(read_table(spark, data_dir, "api_frames"))
+
+
+def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's calls of stored users, with the user's details."""
+    frame_log = read_table(spark, data_dir, "api_frames")
+    store = read_table(spark, data_dir, "user_store")
+    return enriched_lane(frame_log, store)
+
+
+def unknown_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's calls whose user is not in the store."""
+    frame_log = read_table(spark, data_dir, "api_frames")
+    store = read_table(spark, data_dir, "user_store")
+    return no_user_lane(frame_log, store)
+
+
+def enrichment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's calls whose user has an unreadable entry in the store."""
+    frame_log = read_table(spark, data_dir, "api_frames")
+    store = read_table(spark, data_dir, "user_store")
+    return failure_lane(frame_log, store)
+
+
+def enrich_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's calls with their users, keeping those of unknown callers."""
+    frame_log = read_table(spark, data_dir, "api_frames")
+    store = read_table(spark, data_dir, "user_store")
+    return enriched_or_unknown(frame_log, store)
+
+
 def enriched_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of the enriched log as a typed table, repeats included."""
     messages = valid_messages(read_table(spark, data_dir, "enriched_messages"))

@@ -44,13 +44,7 @@ def route_users_by_period(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_route_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per endpoint by day, week and overall, from stored daily summaries."""
-    summaries = daily_route_summaries(read_table(spark, data_dir, "call_history"))
-    return route_users_by_period(save(summaries, scratch_folder(spark, "route-summaries")))
-
-
-def approx_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_overlap(calls: DataFrame) -> DataFrame:
     """How many users call each endpoint on the old version, on the new and on both."""
     old, new = (
         F.theta_sketch_agg(F.when(F.col("api_version") == version, F.col("user")), _LOG_SLOTS)
@@ -59,8 +53,7 @@ def approx_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     old_users, new_users = F.theta_sketch_estimate("old"), F.theta_sketch_estimate("new")
     overlap = F.theta_sketch_estimate(F.theta_intersection("old", "new"))
     return (
-        read_table(spark, data_dir, "call_history")
-        .where(F.col("api_version").isin(*API_TOPICS))
+        calls.where(F.col("api_version").isin(*API_TOPICS))
         .withColumn("user", F.xxhash64("user_id"))
         .groupBy(route().alias("route"))
         .agg(old.alias("old"), new.alias("new"))
@@ -73,18 +66,15 @@ def approx_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_rate_quantiles(
-    spark: SparkSession,
-    data_dir: str,
-    rule: RateRule = DEFAULT_RULE,
-    permilles: Sequence[int] = (500, 900, 990, 999),
+def rate_quantiles(
+    calls: DataFrame, rule: RateRule = DEFAULT_RULE, permilles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
     """Quantiles of the calls per user and window for each role, to set limits by role."""
     shares = [permille / 1000 for permille in permilles]
     quantiles = F.map_from_arrays(F.lit(list(permilles)), "quantiles")
     return (
-        read_table(spark, data_dir, "call_history")
-        .groupBy(role_or_unknown().alias("user_role"), "user_id", rule.window_start("called_at"))
+        calls.withColumn("user_role", role_or_unknown())
+        .groupBy("user_role", "user_id", rule.window_start("called_at"))
         .count()
         .groupBy("user_role")
         .agg(
@@ -94,3 +84,19 @@ def approx_rate_quantiles(
         .select("*", F.explode(quantiles).alias("permille", "request_count"))
         .select("user_role", "permille", "window_count", "request_count")
     )
+
+
+def approx_route_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per endpoint by day, week and overall, from stored daily summaries."""
+    summaries = daily_route_summaries(read_table(spark, data_dir, "call_history"))
+    return route_users_by_period(save(summaries, scratch_folder(spark, "route-summaries")))
+
+
+def approx_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users per endpoint on api-v1, on api-v2 and on both."""
+    return version_overlap(read_table(spark, data_dir, "call_history"))
+
+
+def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each role's estimated median and upper quantiles of calls in 30 seconds, to set its limit."""
+    return rate_quantiles(read_table(spark, data_dir, "call_history"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.calls import SESSION_GAP, route
-from callgauge.functions.clock import HOUR, micros, micros_between, period_index
+from callgauge.functions.clock import micros, micros_between
 from callgauge.operators.lookup import Lookup
-from callgauge.operators.ordering import with_previous, with_running_totals
+from callgauge.operators.ordering import time_slice, with_previous, with_running_totals
 from callgauge.operators.sequences import frequent_runs
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize
@@ -17,8 +17,8 @@ _CALL_ORDER = ["called_at", "call_id"]
 def route_steps(calls: DataFrame) -> DataFrame:
     """Each call once, with its ``route`` and the ``from_route`` before it in the same session."""
     calls = calls.select("user_id", *_CALL_ORDER, route().alias("route")).distinct()
-    hour = period_index("called_at", HOUR)
-    steps = with_previous(calls, ["user_id"], _CALL_ORDER, hour, ["called_at", "route"])
+    slice_by = time_slice("called_at")
+    steps = with_previous(calls, ["user_id"], _CALL_ORDER, slice_by, ["called_at", "route"])
     same_session = micros_between("previous.called_at", "called_at") <= micros(SESSION_GAP)
     from_route = F.when(same_session, F.col("previous.route"))
     return steps.withColumn("from_route", from_route).drop("previous")
@@ -31,7 +31,7 @@ def session_trails(calls: DataFrame) -> DataFrame:
         moves,
         ["user_id"],
         _CALL_ORDER,
-        period_index("called_at", HOUR),
+        time_slice("called_at"),
         session_no=F.col("from_route").isNull().cast("int"),
         position=F.lit(1),
     )
@@ -40,10 +40,10 @@ def session_trails(calls: DataFrame) -> DataFrame:
     return numbered.select(trail, "position", F.col("route").alias("item"), starts_session)
 
 
-def route_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_counts(calls: DataFrame) -> DataFrame:
     """Which endpoint callers go to next, how many do, and how likely the step is."""
     transitions = (
-        route_steps(read_table(spark, data_dir, "call_history"))
+        route_steps(calls)
         .where(F.col("from_route").isNotNull())
         .groupBy("from_route", F.col("route").alias("to_route"))
         .agg(
@@ -60,11 +60,9 @@ def route_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_route_sequences(
-    spark: SparkSession, data_dir: str, one_in: int = 100, min_sessions: int = 5
-) -> DataFrame:
+def common_chains(calls: DataFrame, one_in: int = 100, min_sessions: int = 5) -> DataFrame:
     """The chains of endpoints that at least ``one_in`` that many sessions follow."""
-    trails = materialize(session_trails(read_table(spark, data_dir, "call_history")), "trails")
+    trails = materialize(session_trails(calls), "trails")
     sessions = trails.where("starts_session").count()
     needed = max(min_sessions, (sessions + one_in - 1) // one_in)
     return frequent_runs(trails, needed).select(
@@ -72,3 +70,13 @@ def frequent_route_sequences(
         F.size("items").alias("route_count"),
         F.col("trails").alias("session_count"),
     )
+
+
+def route_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps from one endpoint to the next within the archive's sessions."""
+    return transition_counts(read_table(spark, data_dir, "call_history"))
+
+
+def frequent_route_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chains of endpoints in at least 1% of sessions, as candidates for combined endpoints."""
+    return common_chains(read_table(spark, data_dir, "call_history"))

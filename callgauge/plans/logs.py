@@ -55,25 +55,14 @@ def offset_gaps(records: DataFrame, partition: list[str]) -> DataFrame:
     )
 
 
-def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost and re-read records in each partition of both logs."""
-    frames, messages = (
-        read_table(spark, data_dir, table).withColumn("source_table", F.lit(table))
-        for table in ("api_frames", "enriched_messages")
-    )
-    records = frames.unionByName(messages.withColumn("topic", F.lit("")))
-    return offset_gaps(records, ["source_table", "topic", "msg_partition"])
-
-
-def publish_lag_report(
-    spark: SparkSession,
-    data_dir: str,
+def publish_lags(
+    message_log: DataFrame,
     period: timedelta = timedelta(minutes=10),
     slow: timedelta = timedelta(seconds=30),
 ) -> DataFrame:
     """Exact quantiles of the time from enrichment to the log, per partition and period."""
     lags = (
-        valid_messages(read_table(spark, data_dir, "enriched_messages"))
+        valid_messages(message_log)
         .select(
             "msg_partition",
             "msg_offset",
@@ -97,14 +86,13 @@ def publish_lag_report(
     )
 
 
-def lateness_sweep(
-    spark: SparkSession,
-    data_dir: str,
+def losses_by_lateness(
+    message_log: DataFrame,
     rule: RateRule = DEFAULT_RULE,
     lateness_seconds: Sequence[int] = (0, 30, 120, 600, 1800, 3600),
 ) -> DataFrame:
     """How many messages would be too late, and how many alerts lost, at each allowed lateness."""
-    calls = valid_messages(read_table(spark, data_dir, "enriched_messages")).select(
+    calls = valid_messages(message_log).select(
         "msg_partition", "msg_offset", "user_id", "enriched_at", rule.window_start("enriched_at")
     )
     each_lateness = F.explode(F.lit(list(lateness_seconds)))
@@ -126,3 +114,23 @@ def lateness_sweep(
             (alerts - F.count_if(rule.exceeded_by("on_time"))).alias("lost_alerts"),
         )
     )
+
+
+def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost and re-read records in each partition of both logs."""
+    frames, messages = (
+        read_table(spark, data_dir, table).withColumn("source_table", F.lit(table))
+        for table in ("api_frames", "enriched_messages")
+    )
+    records = frames.unionByName(messages.withColumn("topic", F.lit("")))
+    return offset_gaps(records, ["source_table", "topic", "msg_partition"])
+
+
+def publish_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long messages took to reach the enriched log, per partition and ten minutes."""
+    return publish_lags(read_table(spark, data_dir, "enriched_messages"))
+
+
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What waiting up to an hour for late messages would have saved, to choose that setting."""
+    return losses_by_lateness(read_table(spark, data_dir, "enriched_messages"))

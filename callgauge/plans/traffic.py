@@ -25,11 +25,10 @@ def _largest_after(counts: Column, skipped: int) -> Column:
     return F.zeroifnull(F.get(F.sort_array(counts, asc=False), skipped))
 
 
-def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peaks(calls: DataFrame) -> DataFrame:
     """Each API version's daily peak and near-peak load, for capacity planning."""
     return (
-        read_table(spark, data_dir, "call_history")
-        .groupBy("api_version", period_start("called_at", SECOND).alias("second"))
+        calls.groupBy("api_version", period_start("called_at", SECOND).alias("second"))
         .agg(F.count_distinct("call_id").alias("calls"))
         .groupBy("api_version", period_start("second", MINUTE).alias("minute"))
         .agg(
@@ -47,14 +46,11 @@ def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_traffic_spikes(
-    spark: SparkSession, data_dir: str, min_calls: int = 20, factor: int = 3
-) -> DataFrame:
+def traffic_spikes(calls: DataFrame, min_calls: int = 20, factor: int = 3) -> DataFrame:
     """Hours in which an endpoint got far more calls than usual, and who called it most.
 
     Usual is the median of the same hour on the seven days before, so the first week is not judged.
     """
-    calls = read_table(spark, data_dir, "call_history")
     day = period_index("hour_start", DAY)
     first_day = calls.select(period_index(F.min("called_at"), DAY)).scalar()
     week_before = (
@@ -79,3 +75,13 @@ def route_traffic_spikes(
         .where((count >= min_calls) & (count > F.col("usual_count") * factor))
         .select("route", "hour_start", "call_count", "usual_count", "top_user_id", "top_user_calls")
     )
+
+
+def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's peak load per day and API version, for capacity planning."""
+    return daily_peaks(read_table(spark, data_dir, "call_history"))
+
+
+def route_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which an endpoint got at least 20 calls and over three times its usual number."""
+    return traffic_spikes(read_table(spark, data_dir, "call_history"))

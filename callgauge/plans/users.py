@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import HOUR, period_index, utc_date
+from callgauge.functions.clock import utc_date
 from callgauge.functions.text import ANY_UUID
 from callgauge.functions.validation import first_fault
 from callgauge.operators.frames import valid_frames
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages
-from callgauge.operators.ordering import with_previous, with_running_totals
+from callgauge.operators.ordering import time_slice, with_previous, with_running_totals
 from callgauge.operators.parsing import accepted, rejected
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.operators.user_rows import (
@@ -25,33 +25,9 @@ from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize
 
 
-def scan_user_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key-value store as a typed user table, with a ``reason`` on each unreadable entry."""
-    entries = parse_store(read_table(spark, data_dir, "user_store"))
-    return entries.select("user_id", "stored_user_id", *USER_DETAILS, "reason")
-
-
-def validate_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that would make a load refuse its file, with the reason."""
-    invalid = rejected(parse_user_rows(read_table(spark, data_dir, "user_file_lines")))
-    return invalid.select("file_id", "line_no", "reason", "line_text")
-
-
-def users_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users that the files list, each with the details of their earliest valid row."""
-    return first_per_user(valid_user_rows(read_table(spark, data_dir, "user_file_lines")))
-
-
-def users_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: what a load would do with each row of the user files."""
-    rows = parse_user_rows(read_table(spark, data_dir, "user_file_lines"))
-    judged = with_load_outcome(rows, read_table(spark, data_dir, "user_store"))
-    return judged.select("file_id", "line_no", "user_id", "outcome")
-
-
-def user_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_fields(store: DataFrame, lines: DataFrame) -> DataFrame:
     """Changes in the user files that a load ignores because the user is stored already."""
-    users = readable_users(read_table(spark, data_dir, "user_store"))
+    users = readable_users(store)
     stored = Lookup(users.select("user_id", F.struct(*USER_DETAILS).alias("stored")), "user_id")
     fields = (
         F.struct(
@@ -62,16 +38,16 @@ def user_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in USER_DETAILS
     )
     return (
-        stored.attach(valid_user_rows(read_table(spark, data_dir, "user_file_lines")), "inner")
+        stored.attach(valid_user_rows(lines), "inner")
         .select("file_id", "line_no", "user_id", F.inline(F.array(*fields)))
         .where(F.col("stored_value") != F.col("file_value"))
         .select("file_id", "line_no", "field", "user_id", "stored_value", "file_value")
     )
 
 
-def stale_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_users(message_log: DataFrame, store: DataFrame) -> DataFrame:
     """Users whose published messages carry details that no longer match the store."""
-    entries = parse_store(read_table(spark, data_dir, "user_store"))
+    entries = parse_store(store)
     entry = F.struct(*USER_DETAILS, "reason").alias("stored")
     name, email, role = (F.col(detail) != F.col("stored")[detail] for detail in USER_DETAILS)
     finding = first_fault(
@@ -82,7 +58,7 @@ def stale_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         Lookup(entries.select("user_id", entry), "user_id")
-        .attach(valid_messages(read_table(spark, data_dir, "enriched_messages")))
+        .attach(valid_messages(message_log))
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
         .groupBy("user_id", "finding")
@@ -90,15 +66,15 @@ def stale_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unknown_caller_report(
-    spark: SparkSession, data_dir: str, rule: RateRule = DEFAULT_RULE
+def unknown_callers(
+    frame_log: DataFrame, store: DataFrame, lines: DataFrame, rule: RateRule = DEFAULT_RULE
 ) -> DataFrame:
     """Callers missing from the store, the alerts they escaped, and what would add them."""
-    rows = with_file_refused(parse_user_rows(read_table(spark, data_dir, "user_file_lines")))
+    rows = with_file_refused(parse_user_rows(lines))
     remedy = F.when(F.bool_and("file_refused"), "fix_file").otherwise("load").alias("remedy")
     remedies = accepted(rows).groupBy("user_id").agg(remedy)
     return (
-        valid_frames(read_table(spark, data_dir, "api_frames"))
+        valid_frames(frame_log)
         .groupBy("user_id", rule.window_start("msg_time"))
         .agg(
             F.count("*").alias("request_count"),
@@ -112,19 +88,18 @@ def unknown_caller_report(
             F.max("last_at").alias("last_at"),
             F.count_if(rule.exceeded_by()).alias("missed_alerts"),
         )
-        .join(user_entries(read_table(spark, data_dir, "user_store")), "user_id", "left_anti")
+        .join(user_entries(store), "user_id", "left_anti")
         .join(remedies, "user_id", "left")
         .fillna({"remedy": "not_listed"})
     )
 
 
-def misfiled_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def misfiled_keys(frame_log: DataFrame, store: DataFrame) -> DataFrame:
     """Store keys that hold a UUID but that no lookup finds, and the calls that go without a user.
 
     A key counts only if its user has no proper entry, so correcting it would recover those calls.
     """
-    store = read_table(spark, data_dir, "user_store")
-    calls = valid_frames(read_table(spark, data_dir, "api_frames"))
+    calls = valid_frames(frame_log)
     frame_counts = calls.groupBy("user_id").agg(F.count("*").alias("frame_count"))
     return (
         store.where(F.col("store_key").rlike(ANY_UUID))
@@ -137,13 +112,12 @@ def misfiled_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dormant_users(spark: SparkSession, data_dir: str, idle_days: int = 14) -> DataFrame:
+def idle_accounts(calls: DataFrame, store: DataFrame, idle_days: int = 14) -> DataFrame:
     """Stored accounts that never called, or not in the archive's last ``idle_days`` days."""
-    calls = read_table(spark, data_dir, "call_history")
     last_day = calls.select(utc_date(F.max("called_at"))).scalar()
     last_calls = calls.groupBy("user_id").agg(F.max("called_at").alias("last_called_at"))
     return (
-        readable_users(read_table(spark, data_dir, "user_store"))
+        readable_users(store)
         .select("user_id", "user_role")
         .join(last_calls, "user_id", "left")
         .withColumn("idle_days", F.datediff(last_day, utc_date("last_called_at")))
@@ -151,10 +125,10 @@ def dormant_users(spark: SparkSession, data_dir: str, idle_days: int = 14) -> Da
     )
 
 
-def user_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_versions(calls: DataFrame) -> DataFrame:
     """When each user's name, email or role changed, going by the details on their calls."""
-    runs = materialize(_hourly_runs(read_table(spark, data_dir, "call_history")), "detail-runs")
-    timeline = ["user_id"], ["hour", "run"], F.col("hour")
+    runs = materialize(_sliced_runs(calls), "detail-runs")
+    timeline = ["user_id"], ["slice", "run"], F.col("slice")
     changed = (~F.col("previous").eqNullSafe(F.struct(*USER_DETAILS))).cast("int")
     runs = with_previous(runs, *timeline, USER_DETAILS)
     versions = (
@@ -174,17 +148,82 @@ def user_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _hourly_runs(calls: DataFrame) -> DataFrame:
-    """The runs of calls with equal details within each hour of a user."""
-    in_hour = Window.partitionBy("user_id", "hour").orderBy("called_at", "call_id")
+def _sliced_runs(calls: DataFrame) -> DataFrame:
+    """The runs of calls with equal details within each slice of a user's time."""
+    in_slice = Window.partitionBy("user_id", "slice").orderBy("called_at", "call_id")
     details = F.struct(*USER_DETAILS)
     return (
         calls.where(F.col("user_role").isNotNull())
         .select("user_id", "called_at", "call_id", *USER_DETAILS)
         .distinct()
-        .withColumn("hour", period_index("called_at", HOUR))
-        .withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_hour)))
-        .withColumn("run", F.count_if("changed").over(in_hour))
-        .groupBy("user_id", "hour", "run", *USER_DETAILS)
+        .withColumn("slice", time_slice("called_at"))
+        .withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_slice)))
+        .withColumn("run", F.count_if("changed").over(in_slice))
+        .groupBy("user_id", "slice", "run", *USER_DETAILS)
         .agg(F.min("called_at").alias("started_at"), F.count("*").alias("calls"))
     )
+
+
+def scan_user_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key-value store as a typed user table, with a ``reason`` on each unreadable entry."""
+    entries = parse_store(read_table(spark, data_dir, "user_store"))
+    return entries.select("user_id", "stored_user_id", *USER_DETAILS, "reason")
+
+
+def validate_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that would make a load refuse its file, with the reason."""
+    invalid = rejected(parse_user_rows(read_table(spark, data_dir, "user_file_lines")))
+    return invalid.select("file_id", "line_no", "reason", "line_text")
+
+
+def users_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users that the files list, each with the details of their earliest valid row."""
+    return first_per_user(valid_user_rows(read_table(spark, data_dir, "user_file_lines")))
+
+
+def users_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: what a load would do with each row of the user files."""
+    rows = parse_user_rows(read_table(spark, data_dir, "user_file_lines"))
+    judged = with_load_outcome(rows, read_table(spark, data_dir, "user_store"))
+    return judged.select("file_id", "line_no", "user_id", "outcome")
+
+
+def user_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the waiting user files disagree with the store."""
+    store = read_table(spark, data_dir, "user_store")
+    lines = read_table(spark, data_dir, "user_file_lines")
+    return conflicting_fields(store, lines)
+
+
+def stale_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the enriched log's user details disagree with the store."""
+    message_log = read_table(spark, data_dir, "enriched_messages")
+    store = read_table(spark, data_dir, "user_store")
+    return stale_users(message_log, store)
+
+
+def unknown_caller_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's unknown callers, and whether loading the waiting files would add them."""
+    frame_log = read_table(spark, data_dir, "api_frames")
+    store = read_table(spark, data_dir, "user_store")
+    lines = read_table(spark, data_dir, "user_file_lines")
+    return unknown_callers(frame_log, store, lines)
+
+
+def misfiled_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users stored under a key that no lookup finds, and the calls that this affects."""
+    frame_log = read_table(spark, data_dir, "api_frames")
+    store = read_table(spark, data_dir, "user_store")
+    return misfiled_keys(frame_log, store)
+
+
+def dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored accounts, privileged ones included, that have not called for two weeks or ever."""
+    calls = read_table(spark, data_dir, "call_history")
+    store = read_table(spark, data_dir, "user_store")
+    return idle_accounts(calls, store)
+
+
+def user_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successive versions of each user's name, email and role in the archive."""
+    return detail_versions(read_table(spark, data_dir, "call_history"))

@@ -4,6 +4,8 @@
 OLD_VERSION = "api-v1"
 NEW_VERSION = "api-v2"
 API_TOPICS = (OLD_VERSION, NEW_VERSION)
+
+# Default topic of the enriched log.
 ENRICHED_TOPIC = "enriched-api-telemetry"
 
 # HTTP methods in the order of their wire codes, which start at 1.

@@ -10,6 +10,7 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from callgauge.functions.clock import HOUR, SECOND, interval_text, micros, period_index
 from callgauge.session import default_settings, is_local
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 Stages = Iterator[dict[str, DataStreamWriter]]
 
 DEFAULT_TRIGGER = 5 * SECOND
+_POLL_SECONDS = 30
 
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,17 +68,14 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval_text(every)}
         return [query for stage in self.stages() for query in self._launch(stage, trigger)]
 
+    def follow(self, every: timedelta = DEFAULT_TRIGGER) -> None:
+        """Follow the source and log the progress. If one query fails, the others are stopped."""
+        _supervise(self.start(every))
+
     def catch_up(self) -> Self:
         """Process what the source holds now, and stop. Open windows wait for the next run."""
         for stage in self.stages():
-            queries = self._launch(stage, {"availableNow": True})
-            try:
-                for query in queries:
-                    query.awaitTermination()
-                    _warn_of_dropped_rows(query)
-            finally:
-                for query in queries:
-                    query.stop()
+            _supervise(self._launch(stage, {"availableNow": True}))
         return self
 
     def finish(self) -> Self:
@@ -259,11 +258,27 @@ def event_time(time: str) -> Column:
     return F.greatest(time, F.timestamp_seconds(F.lit(1))).alias("event_time")
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+def _supervise(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended, logging each micro-batch once."""
+    logged = dict.fromkeys(queries, -1)
+    try:
+        while logged:
+            for query in list(logged):
+                ended = query.awaitTermination(_POLL_SECONDS)
+                for progress in query.recentProgress:
+                    if progress.numInputRows and progress.batchId > logged[query]:
+                        logged[query] = progress.batchId
+                        _log_progress(progress)
+                if ended:
+                    del logged[query]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _log_progress(progress: StreamingQueryProgress) -> None:
+    batch = f"batch {progress.batchId} for {progress.sink.description}"
+    log.info("%s read %d rows in %d ms", batch, progress.numInputRows, progress.batchDuration)
+    dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
     if dropped:
-        log.warning("at least %d records came after the allowed lateness", dropped)
+        log.warning("%s: at least %d records came after the allowed lateness", batch, dropped)

@@ -48,6 +48,8 @@ def test_from_user_files_and_frames_to_alerts_on_the_console(spark, tmp_path, ca
     make.write_tables(tmp_path, api_frames=frames)
     store, lanes = f"--store {tmp_path}/store", f"{tmp_path}/lanes"
 
+    assert run(f"check-users {tmp_path}/*.csv") == 2
+    assert capsys.readouterr().out.endswith("b.csv:3: malformed_row: oops\n")
     assert run(f"load-users {tmp_path}/*.csv {store}") == 2
     uploaded, exists, refused = capsys.readouterr().out.splitlines()
     assert uploaded == f"Uploaded user {make.uid(1)}"

@@ -9,16 +9,17 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from callgauge.learning.abuse import abuse_scores
+from callgauge.learning.abuse import abuse_scores, score_abuse, score_callers
 from callgauge.learning.anomalies import behaviour_anomalies
-from callgauge.learning.forecast import traffic_forecast
-from callgauge.learning.risk import next_week_alert_risk
-from callgauge.learning.roles import role_fit
-from callgauge.learning.segments import user_segments
+from callgauge.learning.forecast import forecast_hours, forecast_last_week, traffic_forecast
+from callgauge.learning.risk import coming_week_risk, next_week_alert_risk, predict_alerts
+from callgauge.learning.roles import fit_roles, role_fit
+from callgauge.learning.segments import segment_users, user_segments
 from callgauge.sources.datasets import read_table, table_path
 from tests import builders as make
 from tests.builders import rows_of
 
+CUTOFF = datetime(2025, 4, 10, tzinfo=UTC)
 LAST_WEEK = datetime(2025, 3, 24, tzinfo=UTC)
 
 
@@ -52,29 +53,37 @@ def last_week_squeezed():
 
 
 def test_abuse_scores_rank_later_verdicts_without_seeing_them(spark, sample_dir, tmp_path, altered):
-    scores = abuse_scores(spark, sample_dir, model_dir=str(tmp_path))
+    calls, reviews = (read_table(spark, sample_dir, t) for t in ("call_history", "abuse_reviews"))
+    scores = score_abuse(calls, reviews, CUTOFF, str(tmp_path))
     tested = scores.where("split = 'test'").toPandas()
     area = pairwise_auc(tested["label"], tested["score"])
     assert area >= 0.78
     assert quality(tmp_path)["area_under_roc"] == pytest.approx(area)
+    some = F.col("user_id") < "4"
+    again = score_callers(calls.where(some), str(tmp_path))
+    assert rows_of(again) == rows_of(scores.where(some), "user_id", "score")
 
-    later = F.col("reviewed_at") >= datetime(2025, 4, 10, tzinfo=UTC)
+    later = F.col("reviewed_at") >= CUTOFF
     flipped = abuse_scores(spark, altered(abuse_reviews={"abusive": F.col("abusive") != later}))
     assert rows_of(flipped, "user_id", "score") == rows_of(scores, "user_id", "score")
 
 
-def test_risk_predicts_the_last_week_without_seeing_it(spark, sample_dir, altered):
-    risks = next_week_alert_risk(spark, sample_dir)
+def test_risk_predicts_the_last_week_without_seeing_it(spark, sample_dir, tmp_path, altered):
+    calls = read_table(spark, sample_dir, "call_history")
+    risks = predict_alerts(calls, str(tmp_path))
     users = risks.toPandas()
     assert pairwise_auc(users["alerted"], users["risk"]) >= 0.68
     assert users["risk"].mean() == pytest.approx(users["alerted"].mean(), abs=0.1)
+    ahead = coming_week_risk(calls.where(F.col("called_at") < LAST_WEEK), str(tmp_path))
+    assert rows_of(ahead) == rows_of(risks, "user_id", "risk")
 
     squeezed = next_week_alert_risk(spark, altered(call_history=last_week_squeezed()))
     assert rows_of(squeezed, "user_id", "risk") == rows_of(risks, "user_id", "risk")
 
 
 def test_roles_are_predicted_without_seeing_the_users_own(spark, sample_dir, tmp_path, altered):
-    fits = role_fit(spark, sample_dir, model_dir=str(tmp_path)).toPandas().dropna()
+    calls = read_table(spark, sample_dir, "call_history")
+    fits = fit_roles(calls, str(tmp_path)).toPandas().dropna()
     correct = fits.eval("recorded_role == predicted_role").groupby(fits["recorded_role"]).mean()
     assert correct.mean() >= 0.6
     assert quality(tmp_path)["share_correct"] == pytest.approx(correct.to_dict())
@@ -87,7 +96,7 @@ def test_roles_are_predicted_without_seeing_the_users_own(spark, sample_dir, tmp
 
 
 def test_segments_are_compact_and_saved(spark, sample_dir, tmp_path):
-    users = user_segments(spark, sample_dir, model_dir=str(tmp_path)).toPandas()
+    users = segment_users(read_table(spark, sample_dir, "call_history"), str(tmp_path)).toPandas()
     points = np.column_stack([np.log(users.iloc[:, 1:4]), users.iloc[:, 4:6]])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = users["segment"].to_numpy()
@@ -99,8 +108,10 @@ def test_segments_are_compact_and_saved(spark, sample_dir, tmp_path):
     assert len(PipelineModel.load(str(tmp_path / "model")).stages[1].clusterCenters()) == 6
 
 
-def test_the_forecast_beats_last_weeks_counts_without_seeing_its_week(spark, sample_dir, altered):
-    forecast = traffic_forecast(spark, sample_dir)
+def test_the_forecast_beats_last_week_without_seeing_ahead(spark, sample_dir, tmp_path, altered):
+    forecast = forecast_last_week(read_table(spark, sample_dir, "call_history"), str(tmp_path))
+    again = forecast_hours(forecast.drop("forecast_count"), str(tmp_path))
+    assert rows_of(again) == rows_of(forecast)
     hours, actual, naive, predicted = map(np.array, zip(*rows_of(forecast)))
     assert (hours[0], len(hours)) == (LAST_WEEK, 168)
     assert np.abs(predicted - actual).sum() <= np.abs(naive - actual).sum()
