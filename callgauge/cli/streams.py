@@ -29,7 +29,7 @@ from callgauge.streaming.enrich import EnrichJob
 from callgauge.streaming.fallbacks import VersionFallbackJob
 from callgauge.streaming.health import LaneHealthJob, SilentPartitionJob
 from callgauge.streaming.heavy_hitters import HeavyHitterJob
-from callgauge.streaming.job import DEFAULT_TRIGGER, StreamJob
+from callgauge.streaming.job import StreamJob
 from callgauge.streaming.late_data import LateDataJob
 from callgauge.streaming.limiter import RateLimiterJob
 from callgauge.streaming.sessions import SessionJob
@@ -136,7 +136,7 @@ def _add_common_options(command: ArgumentParser) -> None:
         default="follow",
         help="keep running, stop when up to date, or also close all windows for good",
     )
-    add("--every", type=duration, default=DEFAULT_TRIGGER, help="time between micro-batches")
+    add("--every", type=duration, help="time between micro-batches")
     add("--batch-limit", type=int, help="the most files or Kafka records per micro-batch")
     add("--start-at", choices=("earliest", "latest"), default="earliest", help="for Kafka")
 
@@ -162,6 +162,8 @@ def build_job(spark: SparkSession, args: Namespace) -> StreamJob:
 
 
 def _source(args: Namespace, job: type[StreamJob]) -> Log:
+    if job.reads == "call_history" and args.source.startswith(("kafka://", "lanes:")):
+        raise ValueError(f"{args.command} reads typed calls, which come as Parquet files")
     if args.source.startswith("kafka://"):
         raw_topics = tuple(getattr(args, "topics", API_TOPICS))
         topics = raw_topics if job.reads == "api_frames" else (ENRICHED_TOPIC,)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.operators.ordering import with_running_totals
+from callgauge.operators.ordering import SlicedOrder
 
 # Probabilities are rounded, because the order in which tasks finish moves their last digits.
 _DIGITS = 6
@@ -52,8 +52,8 @@ def area_under_roc(rows: DataFrame, label: str, score: str) -> float | None:
     counts = rows.groupBy(score).agg(
         F.count_if(F.col(label)).alias("positive"), F.count_if(~F.col(label)).alias("negative")
     )
-    slice_by = F.floor(F.col(score) * _SCORE_SLICES)
-    ranked = with_running_totals(counts, [], [score], slice_by, not_above=F.col("negative"))
+    by_score = SlicedOrder([], [score], [F.floor(F.col(score) * _SCORE_SLICES)])
+    ranked = by_score.with_running_sums(counts, not_above=F.col("negative"))
     wins = F.sum(F.col("positive") * (F.col("not_above") - F.col("negative") / 2))
     matches = F.sum("positive").cast("double") * F.sum("negative")
     return ranked.select(F.try_divide(wins, matches)).first()[0]

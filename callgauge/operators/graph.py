@@ -1,6 +1,5 @@
-"""Connected groups and shortest distances, in graphs with huge hubs and chains of any length."""
+"""Connected groups, in graphs with huge hubs and chains of any length."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -10,16 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.operators.lookup import Lookup
-from callgauge.sources.scratch import materialize, save, scratch_folder
+from callgauge.sources.scratch import materialize
 
 # How many Arrow batches, of 10,000 edges by default, a task contracts at a time.
 _BATCHES_PER_CHUNK = 50
 
-# The most edges that a group may have for its distances to be found within one task.
-LOCAL_SEARCH_EDGES = 200_000
-
 _OFFERS = "node string, rank bigint, leader string"
-_FOUND = "node string, distance int, source string"
 
 _Frames = Iterator[pd.DataFrame]
 
@@ -77,79 +72,3 @@ def _local_leaders(seed: int) -> Callable[[_Frames], _Frames]:
             yield pd.DataFrame({"node": nodes, "rank": ranks[leader], "leader": nodes[leader]})
 
     return offers
-
-
-def nearest_sources(
-    edges: DataFrame, sources: DataFrame, local_edges: int = LOCAL_SEARCH_EDGES
-) -> DataFrame:
-    """``node, distance, source`` for the ``node``s of ``sources`` and all that they can reach.
-
-    Of equally near sources the smallest wins. Groups with up to ``local_edges`` edges are searched
-    inside tasks, in one pass however long their chains are. Larger ones are searched by joins.
-    """
-    edges = materialize(edges.select("a", "b"), "edges")
-    groups = materialize(connected_groups(edges).select("node", "group_id"), "groups")
-    # A source is written as a loop, so that it travels with the edges of its group.
-    loops = sources.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    edges = Lookup(groups.withColumnRenamed("node", "a"), "a").attach(
-        edges.where("a <> b").unionByName(loops)
-    )
-    edges = materialize(edges.withColumn("group_id", F.coalesce("group_id", "a")), "edges")
-    is_large = (F.count("*") > local_edges).alias("is_large")
-    has_source = F.bool_or(F.col("a") == F.col("b")).alias("has_source")
-    reached = edges.groupBy("group_id").agg(is_large, has_source).where("has_source")
-    edges = Lookup(reached, "group_id").attach(edges, "inner")
-    sizes = dict(edges.groupBy("is_large").count().collect())
-    bundle = F.pmod(F.xxhash64("group_id"), F.lit(sizes.get(False, 0) // max(local_edges, 1) + 1))
-    found = (
-        edges.where("not is_large")
-        .select("a", "b", bundle.alias("bundle"))
-        .groupBy("bundle")
-        .applyInPandas(_local_search(), _FOUND)
-    )
-    if sizes.get(True):
-        found = found.unionByName(_search_by_joins(edges.where("is_large")))
-    return found
-
-
-def _local_search() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def search(edges):
-        neighbours, frontier = defaultdict(list), {}
-        for a, b in zip(edges["a"], edges["b"]):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-            if a == b:
-                frontier[a] = a
-        # The frontier stays in the order of its sources, so the first claim on a node is the best.
-        frontier, found, distance = dict(sorted(frontier.items())), {}, 0
-        while frontier:
-            found.update((node, (node, distance, source)) for node, source in frontier.items())
-            claims = {}
-            for node, source in frontier.items():
-                for neighbour in neighbours[node]:
-                    if neighbour not in found:
-                        claims.setdefault(neighbour, source)
-            frontier, distance = claims, distance + 1
-        return pd.DataFrame(found.values(), columns=["node", "distance", "source"])
-
-    return search
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    """Breadth-first search, one level per pass. A level's neighbours lie at most one level back."""
-    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "levels")
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
-    steps = materialize(edges.where("a <> b").select(both_ways), "steps")
-    start = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("source"))
-    levels = [save(start.distinct(), f"{folder}/distance=0")]
-    while not levels[-1].isEmpty():
-        claims = (
-            Lookup(levels[-1], "node")
-            .attach(steps, "inner")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
-        )
-        for level in levels[-2:]:
-            claims = claims.join(level, "node", "left_anti")
-        levels.append(save(claims, f"{folder}/distance={len(levels)}"))
-    return spark.read.schema(_FOUND).parquet(folder)

@@ -1,115 +1,119 @@
 """Ordered computations per key that never send a whole key to one task.
 
-A window partitioned by user sorts a heavy user's entire history in one task. These operators cut
-each key's rows into slices, work on the slices in parallel, and connect them through one or two
-rows per slice. The ``slice_by`` expression must never fall as the order rises, like the minute
-of a time. Keys and slices must not be null.
+A window partitioned by user sorts a heavy user's entire history in one task. Here each key's rows
+are cut into slices, which are worked on in parallel and connected through a row or two each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import MINUTE, floor_div, period_index
-from callgauge.sources.scratch import materialize
-
-
-def time_slice(time: str) -> Column:
-    """Slices for ordering by time: even a third of 100 TB a month is under a gigabyte a minute."""
-    return period_index(time, MINUTE)
-
-
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    values: Sequence[str],
-) -> DataFrame:
-    """Add the struct ``previous``: the ``values`` of the key's row before, null for its first."""
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    row_before = F.lag(F.struct(*values))
-    local = rows.withColumn("_slice", slice_by).withColumns(
-        {
-            "previous": row_before.over(in_slice),
-            "_closes_slice": F.lead("_slice").over(in_slice).isNull(),
-        }
-    )
-    opens_slice = F.col("previous").isNull()
-    openers = (
-        local.where(opens_slice | F.col("_closes_slice"))
-        .withColumn("_across_slices", row_before.over(in_key))
-        .where(opens_slice)
-        .select(*rows.columns, F.col("_across_slices").alias("previous"))
-    )
-    return local.where(~opens_slice).select(*rows.columns, "previous").unionByName(openers)
-
-
-def with_running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    slice_by: Column,
-    **amounts: Column,
-) -> DataFrame:
-    """Add, under each amount's name, its sum over the key's rows up to and including this one."""
-    sliced = rows.withColumns({"_slice": slice_by, **amounts})
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(*keys, "_slice", *(F.sum(name).over(before).alias(f"_{name}") for name in amounts))
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = [(F.sum(name).over(so_far) + F.zeroifnull(f"_{name}")).alias(name) for name in amounts]
-    return sliced.join(carried, [*keys, "_slice"]).select(*rows.columns, *totals)
-
-
-def cumulative_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, sliced: bool = False
-) -> DataFrame:
-    """Each distinct ``value`` per key, with the counts that exact quantiles are read from.
-
-    ``frequency`` rows have the value, ``cumulative`` rows have it or less, and the key has
-    ``total`` rows. Ask for ``sliced`` unless the number of distinct values per key is bounded.
-    """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-    if not sliced:
-        return _accumulate(counts, keys, value)
-    counts = materialize(counts, "histogram").withColumn("_slice", _magnitude(F.col(value)))
-    slices = counts.groupBy(*keys, "_slice").agg(F.sum("frequency").alias("frequency"))
-    below = (F.col("cumulative") - F.col("frequency")).alias("_below")
-    starts = _accumulate(slices, keys, "_slice").select(*keys, "_slice", below, "total")
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(value)
-    return (
-        counts.join(starts, [*keys, "_slice"])
-        .withColumn("cumulative", F.col("_below") + F.sum("frequency").over(in_slice))
-        .drop("_slice", "_below")
-    )
+from callgauge.functions.clock import MILLISECOND, MINUTE, floor_div, period_index
+
+# A slice is cut further if it has more than a hundredth of all rows, within these limits.
+_SMALLEST_CUT, _LARGEST_UNCUT = 20_000, 10_000_000
+_SAMPLED_FOR_SIZING = 0.005
+
 
+@dataclass(frozen=True)
+class SlicedOrder:
+    """The ``order`` of each key's rows, and ever finer ``slices`` of it.
 
-def _accumulate(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    per_key, frequency = Window.partitionBy(*keys), F.sum("frequency")
-    sums = {"cumulative": frequency.over(per_key.orderBy(value)), "total": frequency.over(per_key)}
-    return counts.withColumns(sums)
+    A slice expression must never fall as the order rises, like the minute of a time. Keys and
+    slices must not be null.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    slices: Sequence[Column]
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that :meth:`place` and :meth:`in_slice` refer to."""
+        return rows.withColumns(dict(zip(self._cuts(), self.slices)))
+
+    def place(self, depth: int | None = None) -> list[str]:
+        """The columns that identify a finest slice, or one that the first ``depth`` cuts make."""
+        return [*self.keys, *self._cuts()[:depth]]
+
+    def in_slice(self, depth: int | None = None) -> WindowSpec:
+        return Window.partitionBy(*self.place(depth)).orderBy(*self.order)
+
+    def with_previous(self, rows: DataFrame, *values: str) -> DataFrame:
+        """Add the struct ``previous``: the ``values`` of the key's row before, or null."""
+        settled, edges = [], self.with_slices(rows).withColumn("_first", F.lit(True))
+        for depth in range(len(self.slices), -1, -1):
+            window = self.in_slice(depth)
+            previous, last = F.lag(F.struct(*values)), F.lead("_first").over(window).isNull()
+            edges = edges.withColumns({"previous": previous.over(window), "_last": last})
+            first = F.col("previous").isNull() & F.lit(depth > 0)
+            settled.append(edges.where(F.col("_first") & ~first).select(*rows.columns, "previous"))
+            edges = edges.where(first | F.col("_last")).withColumn("_first", first)
+        return reduce(DataFrame.union, settled)
+
+    def with_running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
+        """Add, under each amount's name, its sum up to and including the row."""
+        before = self._with_totals_before(rows, F.sum, _add, amounts)
+        return before.withColumns({name: _add(F.col(name), own) for name, own in amounts.items()})
+
+    def with_least_before(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add, under each value's name, its minimum over the key's earlier rows."""
+        return self._with_totals_before(rows, F.min, F.least, values)
+
+    def _cuts(self) -> list[str]:
+        return [f"_slice{depth}" for depth in range(len(self.slices))]
+
+    def _with_totals_before(
+        self,
+        rows: DataFrame,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+        amounts: dict[str, Column],
+    ) -> DataFrame:
+        sliced, cuts, place = self.with_slices(rows), self._cuts(), self.place()
+        earlier = self.in_slice().rowsBetween(Window.unboundedPreceding, -1)
+        totals = {name: aggregate(amount).over(earlier) for name, amount in amounts.items()}
+        if cuts:
+            # What the earlier slices hold is the same problem, on one row per slice.
+            parts = (aggregate(amount).alias(f"_part_{name}") for name, amount in amounts.items())
+            coarser = SlicedOrder(self.keys, cuts, [F.col(cut) for cut in cuts[:-1]])
+            carry = {f"_{name}": F.col(f"_part_{name}") for name in amounts}
+            per_slice = sliced.groupBy(place).agg(*parts)
+            carried = coarser._with_totals_before(per_slice, aggregate, combine, carry)
+            sliced = sliced.join(carried.select(*place, *carry), place)
+            totals = {name: combine(F.col(f"_{name}"), total) for name, total in totals.items()}
+        return sliced.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
+
+
+def timeline(rows: DataFrame, keys: Sequence[str], time: str, number: str) -> SlicedOrder:
+    """The order by ``time`` and then ``number``, cut as finely as the busiest key requires.
+
+    A heavy key is cut into minutes, a burst into milliseconds, and a flood at one instant into
+    ranges of numbers. Sizes are estimated from a sample; they affect the plan, never the result.
+    """
+    cuts = [
+        period_index(time, MINUTE),
+        period_index(time, MILLISECOND),
+        F.struct(time, floor_div(F.col(number), _SMALLEST_CUT)),
+    ]
+    sample, depth = rows.sample(_SAMPLED_FOR_SIZING, seed=0), 0
+    while depth < len(cuts) and _has_oversized_group(sample, [*keys, *cuts[:depth]]):
+        depth += 1
+    return SlicedOrder(keys, [time, number], cuts[:depth])
 
 
-def _magnitude(number: Column) -> Column:
-    """Slices for ordering by a number of any size: sixteen per doubling, some 2,000 in all."""
-    return (F.signum(number) * F.floor(F.log2(F.abs(number) + 1) * 16)).cast("int")
+def user_timeline(calls: DataFrame) -> SlicedOrder:
+    """The order of each user's archived calls."""
+    return timeline(calls, ["user_id"], "called_at", "call_id")
 
 
-def value_at(value: str, position: Column) -> Column:
-    """Aggregates :func:`cumulative_counts` to the value at a position, counted from 1."""
-    return F.min(F.when(F.col("cumulative") >= position, F.col(value)))
+def _has_oversized_group(sample: DataFrame, group: list[Column | str]) -> bool:
+    size = F.col("count") / _SAMPLED_FOR_SIZING
+    limit = F.least(F.greatest(F.sum(size) / 100, F.lit(_SMALLEST_CUT)), F.lit(_LARGEST_UNCUT))
+    return bool(sample.groupBy(group).count().select(F.max(size) > limit).first()[0])
 
 
-def percentile_of(value: str, percent: int) -> Column:
-    """Aggregates :func:`cumulative_counts` to a nearest-rank percentile, never interpolated."""
-    return value_at(value, floor_div(F.col("total") * percent + 99, 100))
+def _add(left: Column, right: Column) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import MILLISECOND, period_start
-from callgauge.operators.ordering import cumulative_counts, percentile_of
+from callgauge.operators.quantiles import cumulative_counts, percentile_of
 
 
 @dataclass(frozen=True)

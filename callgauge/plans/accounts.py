@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.text import ascii_lower
-from callgauge.operators.graph import connected_groups, nearest_sources
+from callgauge.operators.distances import nearest_sources
+from callgauge.operators.graph import connected_groups
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.overlap import find_overlaps
 from callgauge.operators.rates import DEFAULT_RULE, RateRule, window_counts

@@ -12,7 +12,7 @@ from callgauge.functions.clock import period_index, period_start, shifted, utc_d
 from callgauge.operators.frames import valid_frames
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages
-from callgauge.operators.ordering import cumulative_counts
+from callgauge.operators.quantiles import cumulative_counts
 from callgauge.operators.rates import DEFAULT_RULE, RateRule, alert_line, alerts, window_counts
 from callgauge.operators.users import readable_users
 from callgauge.sources.datasets import read_table

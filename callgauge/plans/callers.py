@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from callgauge.functions.calls import area, is_write, role_or_unknown, route
 from callgauge.functions.clock import SECOND, floor_div, micros, micros_between, utc_date
 from callgauge.operators.lookup import Lookup
-from callgauge.operators.ordering import cumulative_counts, time_slice, value_at, with_previous
+from callgauge.operators.ordering import SlicedOrder, user_timeline
+from callgauge.operators.quantiles import cumulative_counts, value_at
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import API_TOPICS, NEW_VERSION, OLD_VERSION
 from callgauge.sources.datasets import read_table
@@ -74,20 +75,20 @@ def usage_profiles(history: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFra
         )
     )
     breadth = history.groupBy("user_id").agg(F.count_distinct(route()).alias("route_count"))
-    profile = volume.join(breadth, "user_id").join(_median_gaps(calls), "user_id", "left")
+    pace = _median_gaps(calls, user_timeline(history))
+    profile = volume.join(breadth, "user_id").join(pace, "user_id", "left")
     figures = ["call_count", "active_days", "route_count", "write_share", "peak_count"]
     return profile.select("user_id", *figures, "median_gap_seconds")
 
 
-def _median_gaps(calls: DataFrame) -> DataFrame:
+def _median_gaps(calls: DataFrame, in_order: SlicedOrder) -> DataFrame:
     """The exact median time between a user's consecutive calls.
 
     A user's gaps add up to the archive's span, so few of them can be distinct: at most eight
     million in a year of microseconds, however many calls there are.
     """
-    slice_by = time_slice("called_at")
     gaps = (
-        with_previous(calls, ["user_id"], ["called_at", "call_id"], slice_by, ["called_at"])
+        in_order.with_previous(calls, "called_at")
         .select("user_id", micros_between("previous.called_at", "called_at").alias("gap"))
         .where(F.col("gap").isNotNull())
     )

@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 from callgauge.functions.calls import SESSION_GAP, route
 from callgauge.functions.clock import micros, micros_between
 from callgauge.operators.lookup import Lookup
-from callgauge.operators.ordering import time_slice, with_previous, with_running_totals
+from callgauge.operators.ordering import SlicedOrder, user_timeline
 from callgauge.operators.sequences import frequent_runs
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize
 
-_CALL_ORDER = ["called_at", "call_id"]
 
-
-def route_steps(calls: DataFrame) -> DataFrame:
+def route_steps(calls: DataFrame, in_order: SlicedOrder) -> DataFrame:
     """Each call once, with its ``route`` and the ``from_route`` before it in the same session."""
-    calls = calls.select("user_id", *_CALL_ORDER, route().alias("route")).distinct()
-    slice_by = time_slice("called_at")
-    steps = with_previous(calls, ["user_id"], _CALL_ORDER, slice_by, ["called_at", "route"])
+    calls = calls.select("user_id", "called_at", "call_id", route().alias("route")).distinct()
+    steps = in_order.with_previous(calls, "called_at", "route")
     same_session = micros_between("previous.called_at", "called_at") <= micros(SESSION_GAP)
     from_route = F.when(same_session, F.col("previous.route"))
     return steps.withColumn("from_route", from_route).drop("previous")
@@ -26,24 +23,26 @@ def route_steps(calls: DataFrame) -> DataFrame:
 
 def session_trails(calls: DataFrame) -> DataFrame:
     """Each session's routes by ``position``, with immediate repeats reduced to one."""
-    moves = route_steps(calls).where(~F.col("route").eqNullSafe(F.col("from_route")))
-    numbered = with_running_totals(
-        moves,
-        ["user_id"],
-        _CALL_ORDER,
-        time_slice("called_at"),
-        session_no=F.col("from_route").isNull().cast("int"),
+    in_order = user_timeline(calls)
+    moves = (
+        route_steps(calls, in_order)
+        .where(~F.col("route").eqNullSafe(F.col("from_route")))
+        .withColumn("starts_session", F.col("from_route").isNull())
+        .drop("from_route")
+    )
+    numbered = in_order.with_running_sums(
+        materialize(moves, "moves"),
+        session_no=F.col("starts_session").cast("int"),
         position=F.lit(1),
     )
     trail = F.struct("user_id", "session_no").alias("trail")
-    starts_session = F.col("from_route").isNull().alias("starts_session")
-    return numbered.select(trail, "position", F.col("route").alias("item"), starts_session)
+    return numbered.select(trail, "position", F.col("route").alias("item"), "starts_session")
 
 
 def transition_counts(calls: DataFrame) -> DataFrame:
     """Which endpoint callers go to next, how many do, and how likely the step is."""
     transitions = (
-        route_steps(calls)
+        route_steps(calls, user_timeline(calls))
         .where(F.col("from_route").isNotNull())
         .groupBy("from_route", F.col("route").alias("to_route"))
         .agg(

@@ -10,7 +10,8 @@ from callgauge.functions.clock import MILLISECOND, SECOND, floor_div, micros, pe
 from callgauge.operators.lateness import closing_marks, closing_offsets, is_late
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages
-from callgauge.operators.ordering import cumulative_counts, percentile_of, with_previous
+from callgauge.operators.ordering import SlicedOrder
+from callgauge.operators.quantiles import cumulative_counts, percentile_of
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize
@@ -34,13 +35,13 @@ def offset_gaps(records: DataFrame, partition: list[str]) -> DataFrame:
         .agg(F.bit_or(bit).alias("mask"), F.count("*").alias("rows"))
         .withColumns({"first": last - F.length(first_to_last) + 1, "last": last})
     )
-    slice_by = floor_div(F.col("word"), _WORDS_PER_SLICE)
+    in_order = SlicedOrder(partition, ["word"], [floor_div(F.col("word"), _WORDS_PER_SLICE)])
     zero_runs = F.regexp_extract_all(first_to_last, F.lit("0+"), 0)
     gaps_inside = F.transform(zero_runs, lambda run: F.length(run).cast("bigint"))
     gap_before = F.zeroifnull(F.col("first") - F.col("previous.last") - 1)
     record_count = F.sum(F.bit_count("mask"))
     return (
-        with_previous(masks, partition, ["word"], slice_by, ["last"])
+        in_order.with_previous(masks, "last")
         .withColumn("gaps", F.array_remove(F.array_append(gaps_inside, gap_before), 0))
         .groupBy(partition)
         .agg(

@@ -1,6 +1,6 @@
 """Audits of the user store and the user files, against each other and against the calls."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import utc_date
@@ -9,7 +9,7 @@ from callgauge.functions.validation import first_fault
 from callgauge.operators.frames import valid_frames
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages
-from callgauge.operators.ordering import time_slice, with_previous, with_running_totals
+from callgauge.operators.ordering import SlicedOrder, user_timeline
 from callgauge.operators.parsing import accepted, rejected
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.operators.user_rows import (
@@ -127,14 +127,13 @@ def idle_accounts(calls: DataFrame, store: DataFrame, idle_days: int = 14) -> Da
 
 def detail_versions(calls: DataFrame) -> DataFrame:
     """When each user's name, email or role changed, going by the details on their calls."""
-    runs = materialize(_sliced_runs(calls), "detail-runs")
-    timeline = ["user_id"], ["slice", "run"], F.col("slice")
+    in_order = user_timeline(calls)
+    runs = materialize(_runs_in_slices(calls, in_order), "detail-runs")
     changed = (~F.col("previous").eqNullSafe(F.struct(*USER_DETAILS))).cast("int")
-    runs = with_previous(runs, *timeline, USER_DETAILS)
     versions = (
-        with_running_totals(runs, *timeline, version_no=changed)
+        in_order.with_running_sums(in_order.with_previous(runs, *USER_DETAILS), version_no=changed)
         .groupBy("user_id", "version_no", *USER_DETAILS)
-        .agg(F.min("started_at").alias("valid_from"), F.sum("calls").alias("call_count"))
+        .agg(F.min("called_at").alias("valid_from"), F.sum("calls").alias("call_count"))
     )
     versions = materialize(versions, "detail-versions")
     # A join on the number finds the next version without ordering all of a user's versions.
@@ -148,19 +147,20 @@ def detail_versions(calls: DataFrame) -> DataFrame:
     )
 
 
-def _sliced_runs(calls: DataFrame) -> DataFrame:
-    """The runs of calls with equal details within each slice of a user's time."""
-    in_slice = Window.partitionBy("user_id", "slice").orderBy("called_at", "call_id")
-    details = F.struct(*USER_DETAILS)
+def _runs_in_slices(calls: DataFrame, in_order: SlicedOrder) -> DataFrame:
+    """One row for each run of equal details within a slice, in the place of its first call."""
+    details, in_slice = F.struct(*USER_DETAILS), in_order.in_slice()
+    start = (F.max(F.when(F.col("changed"), F.col(name))).alias(name) for name in in_order.order)
     return (
         calls.where(F.col("user_role").isNotNull())
-        .select("user_id", "called_at", "call_id", *USER_DETAILS)
+        .select("user_id", *in_order.order, *USER_DETAILS)
         .distinct()
-        .withColumn("slice", time_slice("called_at"))
+        .transform(in_order.with_slices)
         .withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_slice)))
         .withColumn("run", F.count_if("changed").over(in_slice))
-        .groupBy("user_id", "slice", "run", *USER_DETAILS)
-        .agg(F.min("called_at").alias("started_at"), F.count("*").alias("calls"))
+        .groupBy(*in_order.place(), "run", *USER_DETAILS)
+        .agg(*start, F.count("*").alias("calls"))
+        .select("user_id", *in_order.order, *USER_DETAILS, "calls")
     )
 
 

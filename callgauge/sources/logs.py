@@ -40,8 +40,7 @@ class FileLog:
         spark = records.sparkSession
         if Location(spark, self.path).file_size() not in _WORTH_SPREADING:
             return records
-        record_number = records.columns[0]
-        return records.repartition(spark.sparkContext.defaultParallelism, record_number)
+        return records.repartition(spark.sparkContext.defaultParallelism)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema)

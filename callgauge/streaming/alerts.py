@@ -22,7 +22,8 @@ from callgauge.operators.rates import DEFAULT_RULE, RateRule, alert_line, usual_
 from callgauge.sources.console import console_writer
 from callgauge.sources.datasets import read_table
 from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages, WatermarkedJob
+from callgauge.streaming.job import Stages
+from callgauge.streaming.watermarked import WatermarkedJob
 
 # How far the clock of an enricher may run ahead of the broker's.
 _CLOCK_SKEW = timedelta(minutes=1)

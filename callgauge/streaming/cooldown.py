@@ -11,7 +11,8 @@ from callgauge.functions.clock import shifted
 from callgauge.operators.throttling import with_notification
 from callgauge.sources.table import Table
 from callgauge.streaming.alerts import RateJob
-from callgauge.streaming.job import Stages, state_writer
+from callgauge.streaming.job import Stages
+from callgauge.streaming.watermarked import state_writer
 
 _DECISION = """
     user_id string, window_start timestamp, request_count bigint, notified_at timestamp,

@@ -16,7 +16,8 @@ from callgauge.operators.parsing import accepted, rejected
 from callgauge.schemas import API_TOPICS, MESSAGE_LOG
 from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
-from callgauge.streaming.job import MergingJob, Stages
+from callgauge.streaming.job import Stages
+from callgauge.streaming.merging import MergingJob
 
 _ARCHIVED_MESSAGE = """
     msg_partition int, msg_offset bigint, enriched_at timestamp, api_version string,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from callgauge.operators.messages import valid_messages
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.sources.table import Table
-from callgauge.streaming.job import MergingJob, Stages
+from callgauge.streaming.job import Stages, StreamJob
+from callgauge.streaming.merging import MergingJob
 
 _WINDOW = """
     window_start timestamp, user_id string, request_count bigint, earliest array<timestamp>,
@@ -28,6 +29,7 @@ class EarlyAlertJob(MergingJob):
     rule: RateRule = DEFAULT_RULE
 
     reads = "enriched_messages"
+    usual_interval = StreamJob.usual_interval
 
     @cached_property
     def windows(self) -> Table:

@@ -13,7 +13,8 @@ from callgauge.sources.lanes import published_log
 from callgauge.sources.user_store import open_store, scratch_store
 from callgauge.streaming.alerts import RateAlertJob
 from callgauge.streaming.enrich import EnrichJob
-from callgauge.streaming.job import Stages, WatermarkedJob
+from callgauge.streaming.job import Stages
+from callgauge.streaming.watermarked import WatermarkedJob
 
 
 @dataclass(kw_only=True)

@@ -4,20 +4,23 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import micros, micros_between, period_start, shifted
 from callgauge.operators.frames import call_fields, valid_frames
+from callgauge.operators.ordering import timeline
 from callgauge.schemas import NEW_VERSION, OLD_VERSION
 from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages, WatermarkedJob, state_writer
+from callgauge.streaming.job import Stages
+from callgauge.streaming.watermarked import WatermarkedJob, state_writer
 
 _FALLBACK = """
     msg_partition int, msg_offset bigint, user_id string, http_method string, api_path string,
     v2_at timestamp, v1_at timestamp
 """
 _REACHES_PER_WINDOW = 12
+_AFTER_ALL_OFFSETS = 2**63 - 1
 
 
 @dataclass(kw_only=True)
@@ -57,14 +60,18 @@ class VersionFallbackJob(WatermarkedJob):
         return self.fallbacks.read()
 
     def _match(self, frames: DataFrame, batch_id: int) -> None:
-        strictly_later = (
-            Window.partitionBy("window_start", "msg_value")
-            .orderBy(F.unix_micros("msg_time").desc())
-            .rangeBetween(Window.unboundedPreceding, -1)
+        # Going back in time, and old frames last at each instant, a new frame has passed exactly
+        # the old frames that are strictly later.
+        frames = frames.withColumns(
+            {
+                "backwards": F.timestamp_micros(-F.unix_micros("msg_time")),
+                "turn": F.coalesce("msg_offset", F.lit(_AFTER_ALL_OFFSETS)),
+            }
         )
+        latest_first = timeline(frames, ["window_start", "msg_value"], "backwards", "turn")
         old_time = F.when(F.col("topic") == OLD_VERSION, F.col("msg_time"))
         matches = (
-            frames.withColumn("v1_at", F.min(old_time).over(strictly_later))
+            latest_first.with_least_before(frames, v1_at=old_time)
             .where(F.col("topic") == NEW_VERSION)
             .where(micros_between("msg_time", "v1_at") <= micros(self.within))
             .withColumns({"v2_at": F.col("msg_time"), **call_fields(F.col("msg_value"))})

@@ -15,7 +15,8 @@ from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
 from callgauge.sources.user_store import scratch_store
 from callgauge.streaming.enrich import LiveUsers
-from callgauge.streaming.job import MergingJob, Stages, StreamJob
+from callgauge.streaming.job import Stages, StreamJob
+from callgauge.streaming.merging import MergingJob
 
 _FIGURES = ["frame_count", *(f"{lane}_count" for lane in LANES), "payload_bytes"]
 _PARTITION = ["topic", "msg_partition"]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from callgauge.operators.frames import valid_frames
 from callgauge.schemas import API_TOPICS
 from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages, StreamJob, state_writer
+from callgauge.streaming.job import Stages, StreamJob
+from callgauge.streaming.watermarked import state_writer
 
 _SKETCHES_PER_KIND = 16
 

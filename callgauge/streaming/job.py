@@ -1,32 +1,33 @@
 """What all streaming jobs share: how they start, catch up and come to an end."""
 
+import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from callgauge.functions.clock import HOUR, SECOND, interval_text, micros, period_index
+from callgauge.functions.clock import SECOND, interval_text
 from callgauge.session import default_settings, is_local
 from callgauge.sources.datasets import TABLE_SCHEMAS, table_path
 from callgauge.sources.files import Location
 from callgauge.sources.logs import FileLog, Log
-from callgauge.sources.scratch import cached, scratch_folder
-from callgauge.sources.table import Table, partition_values
+from callgauge.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 Stages = Iterator[dict[str, DataStreamWriter]]
 
-DEFAULT_TRIGGER = 5 * SECOND
 _POLL_SECONDS = 30
 
+# Settings that shape a job's state and tables, and so cannot change from one run to the next.
+_FIXED_SETTINGS = ("rule", "slide", "period", "gap", "within", "slice_length", "one_in")
+
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,9 +40,6 @@ _STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# Longer than the calendar of valid times, so that no record can be this late.
-_FOREVER = timedelta(days=366 * 10_000)
-
 
 @dataclass(kw_only=True)
 class StreamJob(ABC):
@@ -55,6 +53,9 @@ class StreamJob(ABC):
     # The table of a data folder whose layout the source has.
     reads: ClassVar[str]
 
+    # The time between micro-batches, unless the caller chooses another.
+    usual_interval: ClassVar[timedelta] = 5 * SECOND
+
     @abstractmethod
     def stages(self) -> Stages:
         """The job's queries by name, in groups; a group may read what earlier groups write."""
@@ -63,17 +64,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
-    def start(self, every: timedelta = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+    def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
         """Follow the source until the returned queries are stopped."""
-        trigger = {"processingTime": interval_text(every)}
+        self._check_checkpoint()
+        trigger = {"processingTime": interval_text(every or self.usual_interval)}
         return [query for stage in self.stages() for query in self._launch(stage, trigger)]
 
-    def follow(self, every: timedelta = DEFAULT_TRIGGER) -> None:
+    def follow(self, every: timedelta | None = None) -> None:
         """Follow the source and log the progress. If one query fails, the others are stopped."""
         _supervise(self.start(every))
 
     def catch_up(self) -> Self:
         """Process what the source holds now, and stop. Open windows wait for the next run."""
+        self._check_checkpoint()
         for stage in self.stages():
             _supervise(self._launch(stage, {"availableNow": True}))
         return self
@@ -110,6 +113,20 @@ class StreamJob(ABC):
     def read_folder(self, stream: DataFrame, name: str) -> DataFrame:
         return self.spark.read.schema(stream.schema).parquet(self.path(name))
 
+    def _check_checkpoint(self) -> None:
+        """Refuse to add to output that was written under another checkpoint or other rules."""
+        fixed = {name: repr(getattr(self, name)) for name in _FIXED_SETTINGS if hasattr(self, name)}
+        folder = Location(self.spark, self.checkpoint)
+        note = folder / "settings.json"
+        if not note.exists():
+            if Location(self.spark, self.output).glob("[^_]*"):
+                raise ValueError(f"{self.output} was not written under {self.checkpoint}")
+            draft = folder.draft()
+            draft.write_text(json.dumps(fixed))
+            draft.publish_as(note)
+        elif (first := json.loads(note.read_text())) != fixed:
+            raise ValueError(f"the job at {self.checkpoint} must keep its settings {first}")
+
     def _launch(self, stage: dict[str, DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
         settings = dict(_STREAM_SETTINGS)
         if is_local(self.spark):
@@ -122,142 +139,6 @@ class StreamJob(ABC):
             ]
 
 
-@dataclass(kw_only=True)
-class WatermarkedJob(StreamJob):
-    """A job that holds rows in Spark's state store and writes each result once, when it is final.
-
-    A result is final once the source has moved ``lateness`` past it; records that come later
-    still are counted in the query's progress, and not in the result. With a lateness of ``None``
-    nothing is final before :meth:`finish`, so no record is too late, in whatever order it comes.
-    """
-
-    lateness: timedelta | None = HOUR
-
-    def start(self, every: timedelta = DEFAULT_TRIGGER) -> list[StreamingQuery]:
-        self._require_open_input()
-        return super().start(every)
-
-    def catch_up(self) -> Self:
-        self._require_open_input()
-        return super().catch_up()
-
-    def finish(self) -> Self:
-        # The end marker must not overtake records, as it could if they came in several batches.
-        if self.source.batch_limit:
-            super().catch_up()
-        draft = self._control_folder().draft()
-        draft.write_text("end of input\n")
-        draft.publish_as(self._end_marker())
-        return super().catch_up()
-
-    @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str, **options) -> Self:
-        return super().replay(spark, data_dir, **{"lateness": None, **options})
-
-    def watermarked(self, rows: DataFrame, time: str, hold: timedelta = timedelta(0)) -> DataFrame:
-        """Add the watermarked ``event_time``, which trails ``time`` by ``hold`` plus the lateness.
-
-        Only data moves a watermark, so a second, tiny stream delivers one row from the far future
-        when the input ends. That row closes every window but its own, and is never written.
-        """
-        end = self.spark.readStream.text(self._control_folder().uri).select(
-            F.timestamp_micros(F.lit(micros(3 * _FOREVER))).alias("event_time")
-        )
-        delay = hold + (_FOREVER if self.lateness is None else self.lateness)
-        return (
-            rows.select("*", event_time(time))
-            .unionByName(end, allowMissingColumns=True)
-            .withWatermark("event_time", interval_text(delay))
-        )
-
-    def closed_windows(
-        self, rows: DataFrame, open_for: timedelta, keys: Sequence[str], *aggregates: Column
-    ) -> DataFrame:
-        """Aggregate by ``window_start`` and ``keys``; a window's groups all appear as it closes.
-
-        It closes with the first row of a window that starts ``open_for`` plus the lateness later.
-        """
-        return (
-            self.watermarked(rows, "window_start", hold=open_for)
-            .groupBy("event_time", "window_start", *keys)
-            .agg(*aggregates)
-            .drop("event_time")
-        )
-
-    def _control_folder(self) -> Location:
-        folder = Location(self.spark, f"{self.checkpoint}/control")
-        folder.make_folder()
-        return folder
-
-    def _end_marker(self) -> Location:
-        return self._control_folder() / "end-of-input"
-
-    def _require_open_input(self) -> None:
-        if self._end_marker().exists():
-            raise ValueError(f"the job at {self.checkpoint} is finished; use a new checkpoint")
-
-
-@dataclass(kw_only=True)
-class MergingJob(StreamJob):
-    """A job whose state is its own output, so that it can take in a record however late it is.
-
-    Its tables are divided into slices of time, and a micro-batch touches only the slices that its
-    rows fall in. Choose shorter slices for heavier traffic, before the first run.
-    """
-
-    slice_length: timedelta = HOUR
-
-    def sliced_table(self, name: str, schema: str, *partition_by: str) -> Table:
-        schema = f"{schema}, time_slice bigint"
-        return Table(self.spark, self.path(name), schema, ["time_slice", *partition_by])
-
-    def sliced(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("time_slice", period_index(time, self.slice_length))
-
-    def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        time: str,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int,
-    ) -> None:
-        """Merge ``rows`` into the slices of ``table`` in which their ``time`` falls."""
-        with cached(self.sliced(rows, time)) as changes:
-            touched = partition_values(changes, "time_slice")
-            table.merge(
-                changes, lambda both: self.sliced(combine(both), time), batch_id, time_slice=touched
-            )
-
-    def insert_new(
-        self, table: Table, rows: DataFrame, time: str, keys: Sequence[str], batch_id: int
-    ) -> None:
-        """Append one copy of each row whose ``keys`` are new. Copies are equal in all columns."""
-        with cached(self.sliced(rows, time).select(table.schema.names).distinct()) as arrivals:
-            stored = table.read(time_slice=partition_values(arrivals, "time_slice"))
-            table.append(arrivals.join(stored, list(keys), "left_anti"), batch_id)
-
-
-def state_writer(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Pass the micro-batches of a stateful stream to ``handle``, leaving out the empty ones.
-
-    Spark commits a batch's state when the batch is read, so it is read in full exactly once,
-    whatever ``handle`` does with it.
-    """
-
-    def read_then_handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count():
-                handle(batch, batch_id)
-
-    return stream.writeStream.foreachBatch(read_then_handle)
-
-
-def event_time(time: str) -> Column:
-    """The column to watermark. A watermark starts at the epoch and would discard older rows."""
-    return F.greatest(time, F.timestamp_seconds(F.lit(1))).alias("event_time")
-
-
 def _supervise(queries: list[StreamingQuery]) -> None:
     """Wait until all queries have ended, logging each micro-batch once."""
     logged = dict.fromkeys(queries, -1)

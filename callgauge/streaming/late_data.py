@@ -17,7 +17,8 @@ from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import MESSAGE_LOG
 from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
-from callgauge.streaming.job import MergingJob, Stages
+from callgauge.streaming.job import Stages
+from callgauge.streaming.merging import MergingJob
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,8 @@ from callgauge.operators.throttling import with_verdicts
 from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
 from callgauge.streaming.alerts import RateJob
-from callgauge.streaming.job import Stages, state_writer
+from callgauge.streaming.job import Stages
+from callgauge.streaming.watermarked import state_writer
 
 _CALL = """
     window_start timestamp, user_id string, enriched_at timestamp,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.calls import SESSION_GAP, is_write
 from callgauge.functions.clock import interval_text
-from callgauge.streaming.job import Stages, WatermarkedJob
+from callgauge.streaming.job import Stages
+from callgauge.streaming.watermarked import WatermarkedJob
 
 
 @dataclass(kw_only=True)

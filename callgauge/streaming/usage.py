@@ -12,7 +12,8 @@ from callgauge.functions.clock import period_start, utc_date
 from callgauge.operators.messages import valid_messages
 from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table, partition_values
-from callgauge.streaming.job import MergingJob, Stages, StreamJob
+from callgauge.streaming.job import Stages, StreamJob
+from callgauge.streaming.merging import MergingJob
 
 
 class UsageRollup:
@@ -56,6 +57,7 @@ class RouteUsageJob(StreamJob):
     """Keep calls and users per day and endpoint; a late call corrects its own day."""
 
     reads = "call_history"
+    usual_interval = timedelta(minutes=15)
 
     @cached_property
     def usage(self) -> UsageRollup:

@@ -1,0 +1,110 @@
+"""Jobs that wait for late records in Spark's state store, and then write final results."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from callgauge.functions.clock import HOUR, interval_text, micros
+from callgauge.sources.files import Location
+from callgauge.sources.scratch import cached
+from callgauge.streaming.job import StreamJob
+
+# Longer than the calendar of valid times, so that no record can be this late.
+_FOREVER = timedelta(days=366 * 10_000)
+
+
+@dataclass(kw_only=True)
+class WatermarkedJob(StreamJob):
+    """A job that holds rows in Spark's state store and writes each result once, when it is final.
+
+    A result is final once the source has moved ``lateness`` past it; records that come later
+    still are counted in the query's progress, and not in the result. With a lateness of ``None``
+    nothing is final before :meth:`finish`, so no record is too late, in whatever order it comes.
+    """
+
+    lateness: timedelta | None = HOUR
+
+    def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
+        self._require_open_input()
+        return super().start(every)
+
+    def catch_up(self) -> Self:
+        self._require_open_input()
+        return super().catch_up()
+
+    def finish(self) -> Self:
+        # The end marker must not overtake records, as it could if they came in several batches.
+        if self.source.batch_limit:
+            super().catch_up()
+        draft = self._control_folder().draft()
+        draft.write_text("end of input\n")
+        draft.publish_as(self._end_marker())
+        return super().catch_up()
+
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str, **options) -> Self:
+        return super().replay(spark, data_dir, **{"lateness": None, **options})
+
+    def watermarked(self, rows: DataFrame, time: str, hold: timedelta = timedelta(0)) -> DataFrame:
+        """Add ``event_time``, with a watermark that trails ``time`` by ``hold`` plus the lateness.
+
+        Only data moves a watermark, so a second, tiny stream delivers one row from the far future
+        when the input ends. That row closes every window but its own, and is never written.
+        """
+        end = self.spark.readStream.text(self._control_folder().uri).select(
+            F.timestamp_micros(F.lit(micros(3 * _FOREVER))).alias("event_time")
+        )
+        delay = hold + (_FOREVER if self.lateness is None else self.lateness)
+        # A watermark starts at the epoch, and would discard anything older from the outset.
+        event_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+        return (
+            rows.withColumn("event_time", event_time)
+            .unionByName(end, allowMissingColumns=True)
+            .withWatermark("event_time", interval_text(delay))
+        )
+
+    def closed_windows(
+        self, rows: DataFrame, open_for: timedelta, keys: Sequence[str], *aggregates: Column
+    ) -> DataFrame:
+        """Aggregate by ``window_start`` and ``keys``; a window's groups all appear as it closes.
+
+        It closes with the first row of a window that starts ``open_for`` plus the lateness later.
+        """
+        return (
+            self.watermarked(rows, "window_start", hold=open_for)
+            .groupBy("event_time", "window_start", *keys)
+            .agg(*aggregates)
+            .drop("event_time")
+        )
+
+    def _control_folder(self) -> Location:
+        folder = Location(self.spark, f"{self.checkpoint}/control")
+        folder.make_folder()
+        return folder
+
+    def _end_marker(self) -> Location:
+        return self._control_folder() / "end-of-input"
+
+    def _require_open_input(self) -> None:
+        if self._end_marker().exists():
+            raise ValueError(f"the job at {self.checkpoint} is finished; use a new checkpoint")
+
+
+def state_writer(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Pass the micro-batches of a stateful stream to ``handle``, leaving out the empty ones.
+
+    Spark commits a batch's state when the batch is read, so it is read in full exactly once,
+    whatever ``handle`` does with it.
+    """
+
+    def read_then_handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if batch.count():
+                handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(read_then_handle)

@@ -4,6 +4,7 @@ import pytest
 
 from callgauge.catalog import QUERIES
 from callgauge.definitions import sql_definitions
+from callgauge.operators import ordering
 from tests.compare import assert_same_rows, run_sql
 
 DEFINITIONS = sql_definitions()
@@ -16,5 +17,11 @@ def test_query_matches_its_definition(spark, awkward_dir, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["user_detail_history", "stream_version_fallbacks"])
+def test_query_is_exact_when_every_key_counts_as_hot(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ordering, "_has_oversized_group", lambda *_: True)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(DEFINITIONS[name], awkward_dir))
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -7,7 +7,8 @@ from itertools import pairwise, permutations
 import pandas as pd
 import pytest
 
-from callgauge.operators.graph import connected_groups, nearest_sources
+from callgauge.operators.distances import nearest_sources
+from callgauge.operators.graph import connected_groups
 from callgauge.operators.overlap import find_overlaps
 from callgauge.operators.sequences import frequent_runs
 from callgauge.session import default_settings
@@ -45,18 +46,19 @@ def test_groups_form_even_if_no_task_sees_more_than_a_few_edges(spark):
         assert rows_of(connected_groups(table(spark, edges, "a", "b"))) == groups(edges)
 
 
-@pytest.mark.parametrize("local_edges", [8, 1000])
-def test_the_nearest_source_wins_and_then_the_smallest(spark, local_edges):
+@pytest.mark.parametrize("small_group", [8, 60, 1000])
+def test_the_nearest_source_wins_and_then_the_smallest(spark, small_group):
     chance = random.Random(2)
     edges = [(f"n{chance.randrange(40)}", f"n{chance.randrange(40)}") for _ in range(70)]
     edges += [*pairwise("vwxyz"), ("far", "away")]
+    edges += pairwise(["n1", *(f"tail{n}" for n in range(min(small_group, 50)))])
     sources = ["n1", "n2", "n30", "z", "v", "alone"]
     offers = defaultdict(list)
     for source in sources:
         for node, distance in distances(edges, source).items():
             offers[node].append((distance, source))
     found = nearest_sources(
-        table(spark, edges, "a", "b"), table(spark, sources, "node"), local_edges
+        table(spark, edges, "a", "b"), table(spark, sources, "node"), small_group
     )
     assert rows_of(found) == sorted((node, *min(offered)) for node, offered in offers.items())
 

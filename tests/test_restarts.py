@@ -1,5 +1,6 @@
 """Each streaming job gives its exact result when fed in pieces, stopped and crashed on the way."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from callgauge.streaming.sessions import SessionJob
 from callgauge.streaming.tail import TailJob
 from callgauge.streaming.usage import RouteUsageJob, TopResourceJob
 from callgauge.streaming.user_totals import UserTotalsJob
-from tests.builders import Inbox
+from tests.builders import Inbox, messages
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = {
@@ -73,3 +74,13 @@ def test_result_survives_batches_and_a_crash(spark, awkward_dir, tmp_path: Path,
     inbox.deliver(records.slice(2 * third))
 
     assert_same_rows(inbox.job().finish().result(), run_sql(sql_definitions()[name], awkward_dir))
+
+
+def test_a_job_refuses_another_checkpoint_or_other_rules(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, EarlyAlertJob)
+    inbox.deliver(messages((1, 0)))
+    job = inbox.job().catch_up()
+    with pytest.raises(ValueError, match="was not written under"):
+        replace(job, checkpoint=str(tmp_path / "another")).catch_up()
+    with pytest.raises(ValueError, match="must keep its settings"):
+        replace(job, slice_length=timedelta(hours=2)).catch_up()

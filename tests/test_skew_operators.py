@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.clock import floor_div
 from callgauge.operators.lookup import Lookup
-from callgauge.operators.ordering import cumulative_counts, with_previous, with_running_totals
+from callgauge.operators.ordering import SlicedOrder, user_timeline
+from callgauge.operators.quantiles import cumulative_counts
 from tests.builders import rows_of
 
 
-def in_order():
-    return Window.partitionBy("key").orderBy("id")
-
-
 @pytest.fixture(scope="module")
 def rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.pmod(F.hash("id"), 1500))
@@ -36,18 +33,32 @@ def test_a_few_wide_rows_are_not_broadcast(spark):
     assert not Lookup(table.withColumn("text", F.repeat(F.lit("x"), 10**6)), "key").fits_broadcast
 
 
-@pytest.mark.parametrize("width", [1, 50, 10_000])
-def test_previous_rows_are_found_across_slices(rows, width):
-    sliced = with_previous(rows, ["key"], ["id"], floor_div(F.col("id"), width), ["value"])
-    plain = rows.select("id", F.lag("value").over(in_order()).alias("value"))
-    assert rows_of(sliced, "id", "previous.value") == rows_of(plain)
-
-
-@pytest.mark.parametrize("width", [1, 50, 10_000])
-def test_running_totals_carry_across_slices(rows, width):
-    slice_by = floor_div(F.col("id"), width)
-    sliced = with_running_totals(rows, ["key"], ["id"], slice_by, total=F.col("value"))
-    assert rows_of(sliced) == rows_of(rows.withColumn("total", F.sum("value").over(in_order())))
+@pytest.mark.parametrize("widths", [[], [1], [50], [1000, 100, 10]], ids=str)
+def test_slices_do_not_change_what_a_window_finds(rows, widths):
+    order = SlicedOrder(["key"], ["id"], [floor_div(F.col("id"), width) for width in widths])
+    window = Window.partitionBy("key").orderBy("id")
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    sliced_and_plain = [
+        (order.with_previous(rows, "value"), "previous.value", F.lag("value").over(window)),
+        (order.with_running_sums(rows, total=F.col("value")), "total", F.sum("value").over(window)),
+        (order.with_least_before(rows, low=F.col("value")), "low", F.min("value").over(earlier)),
+    ]
+    for sliced, column, plain in sliced_and_plain:
+        assert rows_of(sliced, "id", column) == rows_of(rows.select("id", plain.alias("plain")))
+
+
+@pytest.mark.parametrize(
+    ("users", "micros_apart", "cuts"), [(1000, 0, 0), (1, 10**6, 1), (1, 100, 2), (1, 0, 3)]
+)
+def test_a_timeline_is_cut_as_finely_as_its_bursts_require(spark, users, micros_apart, cuts):
+    calls = spark.range(200_000).select(
+        (F.col("id") % users).alias("user_id"),
+        F.timestamp_micros(F.col("id") * micros_apart).alias("called_at"),
+        F.col("id").alias("call_id"),
+    )
+    order = user_timeline(calls)
+    assert len(order.slices) == cuts
+    assert order.with_slices(calls).groupBy(order.place()).count().where("count > 20000").isEmpty()
 
 
 def test_cumulative_counts_do_not_depend_on_slicing(rows):
