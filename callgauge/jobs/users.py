@@ -15,7 +15,7 @@ from callgauge.operators.user_rows import (
     with_load_outcome,
 )
 from callgauge.operators.users import parse_store, to_entries
-from callgauge.schemas import USER_DETAILS
+from callgauge.schemas import EXISTING_LINE, UPLOADED_LINE, USER_DETAILS
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import cached, save, scratch_folder
 from callgauge.sources.table import Table
@@ -51,8 +51,8 @@ class LoadReport:
 
 
 def _load_message() -> Column:
-    uploaded = F.format_string("Uploaded user %s", "user_id")
-    exists = F.format_string("User %s already exists", "user_id")
+    uploaded = F.format_string(UPLOADED_LINE, "user_id")
+    exists = F.format_string(EXISTING_LINE, "user_id")
     return F.when(F.col("outcome") == "uploaded", uploaded).otherwise(exists)
 
 

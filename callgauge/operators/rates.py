@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.clock import MILLISECOND, period_start
 from callgauge.operators.quantiles import cumulative_counts, percentile_of
+from callgauge.schemas import ALERT_LINE
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def alerts(calls: DataFrame, rule: RateRule = DEFAULT_RULE, time: str = "called_
 
 
 def alert_line() -> Column:
-    return F.format_string("User ID: %s, Count: %d", "user_id", "request_count")
+    return F.format_string(ALERT_LINE, "user_id", "request_count")
 
 
 def usual_peaks(history: DataFrame, rule: RateRule = DEFAULT_RULE, percent: int = 95) -> DataFrame:

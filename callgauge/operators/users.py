@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from callgauge.functions.text import LOWER_UUID, is_uuid
 from callgauge.functions.validation import any_null, first_fault
 from callgauge.operators.parsing import accepted, with_json_object
-from callgauge.schemas import ROLES, USER_DETAILS, USER_JSON
+from callgauge.schemas import ROLES, STORE_KEY, USER_DETAILS, USER_JSON
 
-_KEY_PREFIX = "user:{"
+_KEY_PREFIX, _KEY_SUFFIX = STORE_KEY.split("%s")
+_USER_KEY = rf"\A\Q{_KEY_PREFIX}\E{LOWER_UUID}\Q{_KEY_SUFFIX}\E\z"
 _UUID_LENGTH = 36
 
 
 def store_key(user_id: str = "user_id") -> Column:
-    return F.concat(F.lit(_KEY_PREFIX), F.col(user_id), F.lit("}"))
+    return F.format_string(STORE_KEY, user_id)
 
 
 def user_object(user_id: str = "user_id") -> Column:
@@ -43,9 +44,8 @@ def lacks_member(user: Column) -> Column:
 def user_entries(store: DataFrame) -> DataFrame:
     """The entries that a lookup can find, readable or not, with the ``user_id`` of their key."""
     key = F.col("store_key")
-    return store.where(key.rlike(rf"\A\Q{_KEY_PREFIX}\E{LOWER_UUID}\}}\z")).withColumn(
-        "user_id", key.substr(len(_KEY_PREFIX) + 1, _UUID_LENGTH)
-    )
+    user_id = key.substr(len(_KEY_PREFIX) + 1, _UUID_LENGTH)
+    return store.where(key.rlike(_USER_KEY)).withColumn("user_id", user_id)
 
 
 def parse_store(store: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Record layouts and value domains. Nothing in the library infers a schema."""
+"""Record layouts, value domains and text formats. Nothing in the library infers a schema."""
 
 # Topics of the raw call log. A topic's name is the API version of its calls.
 OLD_VERSION = "api-v1"
@@ -41,3 +41,11 @@ USER_CSV_COLUMNS = ("user_id", *USER_DETAILS)
 USER_JSON = "userId string, name string, email string, role string"
 CALL_JSON = "apiVersion string, userId string, method string, path string"
 MESSAGE_JSON = f"apiUsageEvent struct<{CALL_JSON}>, user struct<{USER_JSON}>, timestamp bigint"
+
+# Text formats that other programs rely on: a user's key in the store, and the printed lines.
+STORE_KEY = "user:{%s}"
+ALERT_LINE = "User ID: %s, Count: %d"
+RECORD_LINE = "Key: %s, Value: %s"
+CALL_LINE = "Original message: %s %s %s %s"
+UPLOADED_LINE = "Uploaded user %s"
+EXISTING_LINE = "User %s already exists"

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.operators.enrichment import (
@@ -19,7 +19,7 @@ from callgauge.operators.frames import parse_frames
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import parse_messages
 from callgauge.operators.parsing import accepted, fail_on_rejected
-from callgauge.schemas import API_TOPICS, MESSAGE_LOG, USER_DETAILS
+from callgauge.schemas import API_TOPICS, CALL_LINE, MESSAGE_LOG, USER_DETAILS
 from callgauge.sources.console import print_lines
 from callgauge.sources.lanes import open_lanes, published_log
 from callgauge.sources.logs import KafkaLog
@@ -30,6 +30,8 @@ from callgauge.streaming.job import Stages, StreamJob
 
 log = logging.getLogger(__name__)
 
+_CALL = ["api_version", "user_id", "http_method", "api_path"]
+
 
 class LiveUsers:
     """The user store as a running job sees it: parsed once, and again after each change."""
@@ -85,9 +87,8 @@ class EnrichJob(StreamJob):
 
     def result(self) -> DataFrame:
         """The published messages as typed rows."""
-        return parse_messages(self.lanes.read(lane=[ENRICHED])).select(
-            "api_version", "user_id", "http_method", "api_path", *USER_DETAILS, "enriched_at"
-        )
+        messages = parse_messages(self.lanes.read(lane=[ENRICHED]))
+        return messages.select(*_CALL, *USER_DETAILS, "enriched_at")
 
     def lanes_by_user(self) -> DataFrame:
         """How many of each caller's frames went to which lane, and when."""
@@ -103,19 +104,13 @@ class EnrichJob(StreamJob):
 
     def _route(self, frames: DataFrame, batch_id: int) -> None:
         if self.log_calls:
-            print_lines(accepted(frames), _call_line())
+            print_lines(accepted(frames), F.format_string(CALL_LINE, *_CALL))
         routed = route_frames(frames, self.users.current())
         if self.keep_unknown:
             routed = routed.replace(NO_USER, ENRICHED, "lane")
         self.lanes.append(lane_records(routed, self.frame_clock, self.topics), batch_id)
 
 
-def _call_line() -> Column:
-    return F.format_string(
-        "Original message: %s %s %s %s", "api_version", "user_id", "http_method", "api_path"
-    )
-
-
 def job_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the raw call log and return the published messages."""
     return EnrichJob.replay(spark, data_dir, store=scratch_store(spark, data_dir).root.uri).result()

@@ -7,16 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.text import utf8_text
+from callgauge.schemas import RECORD_LINE
 from callgauge.sources.console import console_writer
 from callgauge.streaming.job import Stages, StreamJob
 
 
 def record_line() -> Column:
-    """``Key: <key>, Value: <value>``, with the word null for a part that is absent."""
-    key, value = (
-        F.coalesce(utf8_text(F.col(part)), F.lit("null")) for part in ("msg_key", "msg_value")
-    )
-    return F.concat(F.lit("Key: "), key, F.lit(", Value: "), value)
+    """A record's key and value as text, with the word null for a part that is absent."""
+    return F.format_string(RECORD_LINE, utf8_text(F.col("msg_key")), utf8_text(F.col("msg_value")))
 
 
 @dataclass(kw_only=True)

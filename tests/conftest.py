@@ -7,8 +7,6 @@ from callgauge.operators.lookup import BROADCAST_SETTING
 from callgauge.session import default_settings
 from tests.awkward import write_awkward_tables
 
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,10 +17,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Hundreds of tiny queries spend their time compiling, so compile less and share more.
-        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "2")
         # Half an hour off UTC, with a clock change in March: no result may depend on the zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")

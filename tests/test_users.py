@@ -4,13 +4,14 @@ import pytest
 
 from callgauge.jobs.users import load_users, repair_store
 from callgauge.operators.user_rows import parse_user_rows
-from callgauge.operators.users import readable_users
+from callgauge.operators.users import parse_store, readable_users
 from callgauge.session import default_settings
 from callgauge.sources.files import Location
 from callgauge.sources.table import ConcurrentChange
 from callgauge.sources.user_files import read_user_files
-from callgauge.sources.user_store import import_store, open_store, read_store
+from callgauge.sources.user_store import import_store, open_store, read_store, scratch_store
 from tests import builders as make
+from tests.compare import assert_same_rows, run_sql
 
 
 def split_fields(line):
@@ -46,7 +47,7 @@ def store(spark, tmp_path):
 
 def test_rows_split_as_a_character_reader_splits_them(spark):
     chance = random.Random(3)
-    soup = '""",,a \\\t#é\'\x00\r￿'
+    soup = '""",,a \\\t#é\'\x00\r\uffff'
     rows = [f"{make.uid(1)},{''.join(chance.choices(soup, k=n % 9))},User" for n in range(9000)]
     rows.append(make.csv_row(1, name='"' + 'a"",' * 50_000 + '"'))
     parsed = parse_user_rows(lines_of(spark, rows))
@@ -69,6 +70,17 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     ]
 
 
+def test_real_files_load_as_their_lines_do(spark, sample_dir, tmp_path):
+    lines = run_sql("SELECT * FROM user_file_lines ORDER BY ALL", sample_dir).to_pandas()
+    for file_id, texts in lines.groupby("file_id")["line_text"]:
+        (tmp_path / f"{file_id:020}.csv").write_text("\n".join(texts) + "\n", encoding="utf-8")
+    store = scratch_store(spark, sample_dir)
+    load_users(read_user_files(spark, str(tmp_path)), store)
+    columns = "user_id, user_name, user_email, user_role, line_no"
+    expected = run_sql(f"SELECT {columns} FROM loaded_entries", sample_dir)
+    assert_same_rows(parse_store(store.read()).select(columns.split(", ")), expected)
+
+
 def test_a_load_refuses_faulty_files_and_never_overwrites(spark, store):
     faulty = [make.csv_row(3, name="Refused"), "oops"]
     good = [make.csv_row(number, name=name) for number, name in zip([1, 2, 3, 3], "ABCD")]
