@@ -17,7 +17,7 @@ from callgauge.operators.user_rows import (
 from callgauge.operators.users import parse_store, to_entries
 from callgauge.schemas import EXISTING_LINE, UPLOADED_LINE, USER_DETAILS
 from callgauge.sources.datasets import read_table
-from callgauge.sources.scratch import cached, save, scratch_folder
+from callgauge.sources.scratch import cached, materialize, save, scratch_folder
 from callgauge.sources.table import Table
 from callgauge.sources.user_store import scratch_store
 
@@ -84,10 +84,10 @@ def repair_store(lines: DataFrame, store: Table) -> DataFrame:
     before = store.read()
     unreadable = rejected(parse_store(before)).select("user_id", "store_key")
     replacements = first_per_user(valid_user_rows(lines)).join(unreadable, "user_id", "left_semi")
-    with cached(to_entries(replacements)) as repairs:
-        repaired = repairs.count()
-        if repaired:
-            store.replace(before.join(repairs, "store_key", "left_anti").unionByName(repairs))
+    repairs = materialize(to_entries(replacements), "repairs")
+    repaired = repairs.count()
+    if repaired:
+        store.replace(before.join(repairs, "store_key", "left_anti").unionByName(repairs))
     log.info("repaired %d user entries", repaired)
     return parse_store(store.read().join(unreadable, "store_key", "left_semi")).select(
         "user_id", F.col("reason").isNull().alias("repaired"), *USER_DETAILS, "file_id", "line_no"

@@ -7,15 +7,16 @@ BROADCAST_SETTING = "spark.callgauge.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_HASH_ENTRY = 48
 _HOT_KEYS = 1000
+_SAMPLED_FOR_HOT_KEYS = 0.02
 
 
 class Lookup:
     """A table with at most one row per key, measured once and joined to any number of inputs.
 
     A table within ``spark.callgauge.broadcastBytes`` is broadcast, so the input is not shuffled
-    at all. Of a larger one, only the rows for the input's thousand most frequent keys are
-    broadcast. The remaining input, in which no key has more than a thousandth of all rows, goes
-    through an ordinary shuffle join.
+    at all. Of a larger one, only the rows for the thousand keys that are most frequent in a sample
+    of the input are broadcast. The remaining input, in which no key has much more than a
+    thousandth of all rows, goes through an ordinary shuffle join.
     """
 
     def __init__(self, table: DataFrame, *keys: str):
@@ -30,7 +31,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         schema = self.table.schema
         key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in self.keys))
-        counts = rows.groupBy(key_hash.alias("key_hash")).count()
+        sample = rows.sample(_SAMPLED_FOR_HOT_KEYS, seed=0)
+        counts = sample.groupBy(key_hash.alias("key_hash")).count()
         hot = key_hash.isin([top.key_hash for top in counts.sort(F.desc("count")).take(_HOT_KEYS)])
         frequent = rows.where(hot).join(F.broadcast(self.table.where(hot)), self.keys, how)
         return frequent.unionByName(rows.where(~hot).join(self.table, self.keys, how))

@@ -12,6 +12,7 @@ from callgauge.sources.scratch import materialize
 CROWD_SIZE = 32
 
 _COHORTS_PER_BLOCK = 1000
+_COHORT_PAIR = ["cohort_a", "cohort_b"]
 
 
 @dataclass(frozen=True)
@@ -32,18 +33,16 @@ def find_overlaps(holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_
     size. Pairs of members come only from the other items, at most ``crowd_size`` per holding, and
     add the links that crowded items alone do not make. Together the two parts are exact.
     """
-    crowds = holdings.groupBy("item").count().where(F.col("count") > 1)
-    crowds = crowds.select("item", (F.col("count") > crowd_size).alias("crowded"))
-    holdings = materialize(Lookup(crowds, "item").attach(holdings, "inner"), "holdings")
-    pairs, crowded = _pairs(holdings.where("not crowded")), holdings.where("crowded")
+    if min_shared < 2:
+        raise ValueError("a link takes at least two shared items")
+    popularity = holdings.groupBy("item").agg(F.count("*").alias("members")).where("members > 1")
+    holdings = materialize(Lookup(popularity, "item").attach(holdings, "inner"), "holdings")
+    is_crowded = F.col("members") > crowd_size
+    pairs, crowded = _pairs(holdings.where(~is_crowded)), holdings.where(is_crowded)
     if crowded.isEmpty():
         links = pairs.where(F.col("shared") >= min_shared).withColumn("links", F.lit(1))
     else:
-        cohorts = materialize(_cohorts(crowded), "cohorts")
-        cohort_pairs = materialize(_cohort_pairs(crowded, cohorts), "cohort-pairs")
-        links = _crowd_links(cohorts, cohort_pairs, min_shared).unionByName(
-            _further_links(pairs, cohorts, cohort_pairs, min_shared)
-        )
+        links = _links_with_crowds(pairs, crowded, min_shared)
     links = materialize(links.select("a", "b", "links"), "links")
     counts = links.groupBy(F.col("a").alias("member")).agg(F.sum("links").alias("link_count"))
     return Overlaps(partners=counts.where(F.col("link_count") > 0), edges=links.drop("links"))
@@ -60,6 +59,31 @@ def _pairs(uncrowded: DataFrame) -> DataFrame:
     )
 
 
+def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
+    """Edges ``a, b``, each with the number of ``links`` of ``a`` that it stands for."""
+    cohorts = materialize(_cohorts(crowded), "cohorts")
+    for end in ("a", "b"):
+        cohort_of = cohorts.select("member", "cohort").toDF(end, f"cohort_{end}")
+        pairs = Lookup(cohort_of, end).attach(pairs)
+    pairs = materialize(pairs, "pairs")
+    held = Lookup(cohorts.where("member = cohort"), "member").attach(crowded, "inner")
+    cohort_pairs = _cohort_pairs(materialize(held, "held"), pairs.select(_COHORT_PAIR).dropna())
+
+    linked = cohort_pairs.where(F.col("in_crowds") >= min_shared)
+    reach = linked.groupBy("cohort_a").agg(F.sum("size_b") - 1).toDF("cohort", "links")
+    to_cohort = Lookup(reach, "cohort").attach(cohorts, "inner").select("member", "cohort", "links")
+    between_cohorts = linked.select(*_COHORT_PAIR, F.lit(0))
+
+    in_crowds = F.zeroifnull("in_crowds")
+    further = (
+        Lookup(cohort_pairs, *_COHORT_PAIR)
+        .attach(pairs)
+        .where((in_crowds < min_shared) & (in_crowds + F.col("shared") >= min_shared))
+        .select("a", "b", F.lit(1).alias("links"))
+    )
+    return further.union(to_cohort).union(between_cohorts)
+
+
 def _cohorts(crowded: DataFrame) -> DataFrame:
     """``member, cohort, size``; a cohort goes by its smallest member.
 
@@ -74,48 +98,40 @@ def _cohorts(crowded: DataFrame) -> DataFrame:
     return Lookup(cohorts, "items").attach(members).drop("items")
 
 
-def _cohort_pairs(crowded: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """How many crowded items two cohorts share, each cohort and itself included.
+def _cohort_pairs(held: DataFrame, also: DataFrame) -> DataFrame:
+    """The items ``in_crowds`` that cohorts share, if several or if the pair is in ``also``.
 
-    An item with many different cohorts is compared in blocks, which go to different tasks.
+    Of the items that two cohorts share, only the most popular can be the most popular of either.
+    So each cohort's top item stays out of the search for pairs, and is looked up afterwards. An
+    item that everybody has thus makes no pairs at all.
     """
-    held = Lookup(cohorts.where("member = cohort"), "member").attach(crowded, "inner")
+    top = F.max(F.struct("members", "item"))["item"].alias("top")
+    tops = held.groupBy("cohort", "size").agg(top)
+    lesser = Lookup(tops.drop("size"), "cohort").attach(held).where("item <> top")
+    pairs = (
+        _matches(lesser)
+        .unionByName(also, allowMissingColumns=True)
+        .groupBy(_COHORT_PAIR)
+        .agg(F.count("item").alias("in_crowds"))
+    )
+    for own, other in ("ab", "ba"):
+        own_top = Lookup(tops.toDF(f"cohort_{own}", f"size_{own}", "item"), f"cohort_{own}")
+        found = F.lit(1).alias(f"has_top_of_{own}")
+        others = held.select(F.col("cohort").alias(f"cohort_{other}"), "item", found)
+        pairs = own_top.attach(materialize(pairs, "cohort-pairs"))
+        pairs = Lookup(others, f"cohort_{other}", "item").attach(pairs).drop("item")
+    shared_top = F.coalesce("has_top_of_a", "has_top_of_b", F.lit(0))
+    in_crowds = (F.col("in_crowds") + shared_top).alias("in_crowds")
+    return materialize(pairs.select(*_COHORT_PAIR, "size_b", in_crowds), "cohort-pairs")
+
+
+def _matches(held: DataFrame) -> DataFrame:
+    """``cohort_a, cohort_b, item``. An item with many cohorts is compared in separate blocks."""
     blocks = F.ceil(F.count("*") / _COHORTS_PER_BLOCK).alias("blocks")
     held = Lookup(held.groupBy("item").agg(blocks), "item").attach(held)
     own = F.pmod(F.xxhash64("cohort"), "blocks")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     block = ["item", "block_a", "block_b"]
     left = held.select("item", own, every, "cohort").toDF(*block, "cohort_a")
-    right = held.select("item", every, own, "cohort", "size").toDF(*block, "cohort_b", "size_b")
-    return (
-        left.join(right.hint("shuffle_merge"), block)
-        .groupBy("cohort_a", "cohort_b", "size_b")
-        .agg(F.count("*").alias("shared_crowded"))
-    )
-
-
-def _crowd_links(cohorts: DataFrame, cohort_pairs: DataFrame, min_shared: int) -> DataFrame:
-    """Edges for the links that crowded items make, with the number of ``links`` each stands for.
-
-    A member's one edge to their cohort stands for all of theirs. Edges between cohorts add none.
-    """
-    linked = cohort_pairs.where(F.col("shared_crowded") >= min_shared)
-    reach = linked.groupBy("cohort_a").agg(F.sum("size_b") - 1).toDF("cohort", "links")
-    to_cohort = Lookup(reach, "cohort").attach(cohorts, "inner").select("member", "cohort", "links")
-    return to_cohort.union(linked.select("cohort_a", "cohort_b", F.lit(0))).toDF("a", "b", "links")
-
-
-def _further_links(
-    pairs: DataFrame, cohorts: DataFrame, cohort_pairs: DataFrame, min_shared: int
-) -> DataFrame:
-    """The pairs that need their uncrowded items to be linked."""
-    for end in ("a", "b"):
-        cohort_of = cohorts.select("member", "cohort").toDF(end, f"cohort_{end}")
-        pairs = Lookup(cohort_of, end).attach(pairs)
-    in_crowds = F.zeroifnull("shared_crowded")
-    return (
-        Lookup(cohort_pairs, "cohort_a", "cohort_b")
-        .attach(pairs)
-        .where((in_crowds < min_shared) & (in_crowds + F.col("shared") >= min_shared))
-        .select("a", "b", F.lit(1).alias("links"))
-    )
+    right = held.select("item", every, own, "cohort").toDF(*block, "cohort_b")
+    return left.join(right.hint("shuffle_merge"), block).select(*_COHORT_PAIR, "item")

@@ -48,6 +48,6 @@ def value_at(value: str, position: Column) -> Column:
     return F.min(F.when(F.col("cumulative") >= position, F.col(value)))
 
 
-def percentile_of(value: str, percent: int) -> Column:
-    """Aggregates :func:`cumulative_counts` to a nearest-rank percentile, never interpolated."""
-    return value_at(value, floor_div(F.col("total") * percent + 99, 100))
+def quantile_of(value: str, permille: int | Column) -> Column:
+    """Aggregates :func:`cumulative_counts` to a nearest-rank quantile, never interpolated."""
+    return value_at(value, floor_div(F.col("total") * permille + 999, 1000))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import MILLISECOND, period_start
-from callgauge.operators.quantiles import cumulative_counts, percentile_of
+from callgauge.operators.quantiles import cumulative_counts, quantile_of
 from callgauge.schemas import ALERT_LINE
 
 
@@ -58,5 +58,5 @@ def alert_line() -> Column:
 def usual_peaks(history: DataFrame, rule: RateRule = DEFAULT_RULE, percent: int = 95) -> DataFrame:
     """Each user's ``usual_peak``: a percentile of their counts in windows with a call."""
     counts = cumulative_counts(window_counts(history, rule), ["user_id"], "request_count")
-    usual_peak = percentile_of("request_count", percent).alias("usual_peak")
+    usual_peak = quantile_of("request_count", percent * 10).alias("usual_peak")
     return counts.groupBy("user_id").agg(usual_peak)

@@ -140,6 +140,7 @@ def alerts_by_rule(
         .select("user_id", "request_count", F.inline(F.array(*windows)))
         .groupBy("window_seconds", "start", "user_id")
         .agg(F.sum("request_count").alias("calls"))
+        .where(F.col("calls") > min(thresholds))
         .withColumn("threshold", each_threshold)
         .withColumn("excess", F.col("calls") - F.col("threshold"))
         .where(F.col("excess") > 0)

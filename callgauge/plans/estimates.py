@@ -1,4 +1,4 @@
-"""Estimates from sketches, whose size does not depend on the number of users."""
+"""Figures from small summaries, whose size does not follow the number of users."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.calls import role_or_unknown, route
 from callgauge.functions.clock import utc_date, week_start
+from callgauge.operators.quantiles import cumulative_counts, quantile_of
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import API_TOPICS
 from callgauge.sources.datasets import read_table
@@ -15,8 +16,8 @@ from callgauge.sources.scratch import save, scratch_folder
 # Sketches have 2 ** 14 slots, for a standard error of 0.8%.
 _LOG_SLOTS = 14
 
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 20_000
+# Theta sketches are large, so the tasks' sketches of a route are merged in two steps.
+_MERGE_GROUPS = 1000
 
 
 def daily_route_summaries(calls: DataFrame) -> DataFrame:
@@ -55,8 +56,10 @@ def version_overlap(calls: DataFrame) -> DataFrame:
     return (
         calls.where(F.col("api_version").isin(*API_TOPICS))
         .withColumn("user", F.xxhash64("user_id"))
-        .groupBy(route().alias("route"))
+        .groupBy(route().alias("route"), F.spark_partition_id() % _MERGE_GROUPS)
         .agg(old.alias("old"), new.alias("new"))
+        .groupBy("route")
+        .agg(*(F.theta_union_agg(name, _LOG_SLOTS).alias(name) for name in ("old", "new")))
         .select(
             "route",
             old_users.alias("v1_users"),
@@ -69,20 +72,24 @@ def version_overlap(calls: DataFrame) -> DataFrame:
 def rate_quantiles(
     calls: DataFrame, rule: RateRule = DEFAULT_RULE, permilles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
-    """Quantiles of the calls per user and window for each role, to set limits by role."""
-    shares = [permille / 1000 for permille in permilles]
-    quantiles = F.map_from_arrays(F.lit(list(permilles)), "quantiles")
-    return (
+    """Quantiles of the calls per user and window for each role, to set limits by role.
+
+    Counts that add up to n calls have at most sqrt(2n) distinct values. Their histogram is thus
+    smaller than the quantile sketches of many tasks would be, and it is exact.
+    """
+    counts = (
         calls.withColumn("user_role", role_or_unknown())
         .groupBy("user_role", "user_id", rule.window_start("called_at"))
         .count()
-        .groupBy("user_role")
+    )
+    return (
+        cumulative_counts(counts, ["user_role"], "count")
+        .withColumn("permille", F.explode(F.lit(list(permilles))))
+        .groupBy("user_role", "permille")
         .agg(
-            F.count("*").alias("window_count"),
-            F.percentile_approx("count", shares, _QUANTILE_ACCURACY).alias("quantiles"),
+            F.max("total").alias("window_count"),
+            quantile_of("count", F.col("permille")).alias("request_count"),
         )
-        .select("*", F.explode(quantiles).alias("permille", "request_count"))
-        .select("user_role", "permille", "window_count", "request_count")
     )
 
 
@@ -98,5 +105,5 @@ def approx_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each role's estimated median and upper quantiles of calls in 30 seconds, to set its limit."""
+    """Each role's median and upper quantiles of calls in 30 seconds, to set its limit."""
     return rate_quantiles(read_table(spark, data_dir, "call_history"))

@@ -11,7 +11,7 @@ from callgauge.operators.lateness import closing_marks, closing_offsets, is_late
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import valid_messages
 from callgauge.operators.ordering import SlicedOrder
-from callgauge.operators.quantiles import cumulative_counts, percentile_of
+from callgauge.operators.quantiles import cumulative_counts, quantile_of
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize
@@ -79,8 +79,8 @@ def publish_lags(
         .groupBy(keys)
         .agg(
             F.sum("frequency").alias("message_count"),
-            percentile_of("lag", 50).alias("p50_lag_ms"),
-            percentile_of("lag", 99).alias("p99_lag_ms"),
+            quantile_of("lag", 500).alias("p50_lag_ms"),
+            quantile_of("lag", 990).alias("p99_lag_ms"),
             F.max("lag").alias("max_lag_ms"),
             F.sum(slow_ones).alias("slow_count"),
         )

@@ -46,6 +46,7 @@ class RateJob(WatermarkedJob):
     on_invalid: Literal["quarantine", "skip", "fail"] = "quarantine"
 
     reads = "enriched_messages"
+    goes_by_message_time: ClassVar[bool] = True
 
     def calls(self) -> DataFrame:
         messages = self._messages
@@ -55,7 +56,7 @@ class RateJob(WatermarkedJob):
     @cached_property
     def _messages(self) -> DataFrame:
         messages = parse_messages(self.records(), self.keep_unknown)
-        if self.lateness is None:
+        if self.lateness is None or not self.goes_by_message_time:
             return messages
         # One message from the far future would move the watermark past all that follow it.
         ahead = micros_between("msg_time", "enriched_at") > micros(self.lateness + _CLOCK_SKEW)
@@ -137,6 +138,8 @@ class WallClockAlertJob(RateAlertJob):
 
     lateness: timedelta | None = timedelta(0)
 
+    goes_by_message_time = False
+
     def calls(self) -> DataFrame:
         # One row without a user per micro-batch keeps the watermark moving, and counts for nobody.
         clock = self.spark.readStream.format("rate-micro-batch")

@@ -1,6 +1,8 @@
 """Decode call frames, attach the stored user and publish each call as a JSON message."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,7 +25,7 @@ from callgauge.schemas import API_TOPICS, CALL_LINE, MESSAGE_LOG, USER_DETAILS
 from callgauge.sources.console import print_lines
 from callgauge.sources.lanes import open_lanes, published_log
 from callgauge.sources.logs import KafkaLog
-from callgauge.sources.scratch import materialize
+from callgauge.sources.scratch import cached, materialize
 from callgauge.sources.table import Table
 from callgauge.sources.user_store import open_store, scratch_store
 from callgauge.streaming.job import Stages, StreamJob
@@ -42,10 +44,14 @@ class LiveUsers:
         if not self._store.version:
             log.warning("no users have been loaded into %s yet", path)
 
-    def current(self) -> Lookup:
+    @contextmanager
+    def routed(self, frames: DataFrame) -> Iterator[DataFrame]:
+        """A micro-batch of parsed frames with their users and lanes, by the store as it is now."""
         if self._store.refresh() or self._lookup is None:
             self._lookup = Lookup(materialize(store_users(self._store.read()), "users"), "user_id")
-        return self._lookup
+        # A large lookup passes over its input three times, which the source should be spared.
+        with nullcontext() if self._lookup.fits_broadcast else cached(frames):
+            yield route_frames(frames, self._lookup)
 
 
 @dataclass(kw_only=True)
@@ -105,10 +111,10 @@ class EnrichJob(StreamJob):
     def _route(self, frames: DataFrame, batch_id: int) -> None:
         if self.log_calls:
             print_lines(accepted(frames), F.format_string(CALL_LINE, *_CALL))
-        routed = route_frames(frames, self.users.current())
-        if self.keep_unknown:
-            routed = routed.replace(NO_USER, ENRICHED, "lane")
-        self.lanes.append(lane_records(routed, self.frame_clock, self.topics), batch_id)
+        with self.users.routed(frames) as routed:
+            if self.keep_unknown:
+                routed = routed.replace(NO_USER, ENRICHED, "lane")
+            self.lanes.append(lane_records(routed, self.frame_clock, self.topics), batch_id)
 
 
 def job_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import DAY, micros, micros_between, period_index, period_start
-from callgauge.operators.enrichment import LANES, route_frames
+from callgauge.operators.enrichment import LANES
 from callgauge.operators.frames import on_topics, parse_frames
 from callgauge.schemas import API_TOPICS
 from callgauge.sources.scratch import cached
@@ -54,16 +54,14 @@ class LaneHealthJob(MergingJob):
         return self.health.read().drop("time_slice")
 
     def _count(self, frames: DataFrame, batch_id: int) -> None:
-        figures = (
-            route_frames(frames, self.users.current())
-            .groupBy("topic", period_start("msg_time", self.period).alias("period_start"))
-            .agg(
+        period = period_start("msg_time", self.period).alias("period_start")
+        with self.users.routed(frames) as routed:
+            figures = routed.groupBy("topic", period).agg(
                 F.count("*").alias("frame_count"),
                 *(F.count_if(F.col("lane") == lane).alias(f"{lane}_count") for lane in LANES),
                 F.sum("size").alias("payload_bytes"),
             )
-        )
-        self.upsert(self.health, figures, "period_start", self._combine, batch_id)
+            self.upsert(self.health, figures, "period_start", self._combine, batch_id)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         unhealthy = F.col("invalid_count") * 100 > F.col("frame_count") * self.invalid_percent

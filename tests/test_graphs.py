@@ -63,7 +63,7 @@ def test_the_nearest_source_wins_and_then_the_smallest(spark, small_group):
     assert rows_of(found) == sorted((node, *min(offered)) for node, offered in offers.items())
 
 
-@pytest.mark.parametrize("crowd_size", [1, 6, 1000])
+@pytest.mark.parametrize("crowd_size", [1, 3, 6, 1000])
 def test_overlaps_are_exact_wherever_crowds_begin(spark, crowd_size):
     chance = random.Random(4)
     items = {
@@ -85,6 +85,14 @@ def test_a_crowd_is_counted_without_pairing_its_members(spark):
     assert overlaps.edges.count() <= members + 1
 
 
+def test_an_item_that_everybody_has_makes_no_pairs(spark):
+    members, team = 200_000, 4
+    items = f"explode(array(-1, id div {team})) item"
+    holdings = spark.range(members).selectExpr("string(id) member", items)
+    partners = find_overlaps(holdings, 2, crowd_size=team - 1).partners
+    assert rows_of(partners.groupBy("link_count").count()) == [(team - 1, members)]
+
+
 def test_frequent_runs_of_every_length(spark):
     chance = random.Random(6)
     trails = ["".join(chance.choices("abc", k=chance.randint(1, 12))) for _ in range(60)]
