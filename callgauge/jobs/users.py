@@ -32,8 +32,8 @@ class LoadReport:
     counts: dict[str, int]
 
     def quarantine(self) -> DataFrame:
-        """The invalid rows, each with its text and the ``reason``."""
-        return rejected(self.rows)
+        """The invalid rows with their text and ``reason``, stored under ``outcome=invalid``."""
+        return self.rows.where(F.col("outcome") == "invalid")
 
     def faulty_files(self) -> DataFrame:
         """The files with invalid rows, which a strict load refuses, each with its first fault."""
@@ -68,7 +68,7 @@ def load_users(
     counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES)
     with cached(parse_user_rows(lines)) as rows:
         judged = with_load_outcome(rows, store.read(), refuse_files).observe(tally, *counts)
-        judged = save(judged, report_path or scratch_folder(store.spark, "load-report"))
+        judged = save(judged, report_path or scratch_folder(store.spark, "load-report"), "outcome")
     report = LoadReport(judged, tally.get)
     if report.counts["uploaded"]:
         store.append(to_entries(judged.where(F.col("outcome") == "uploaded")))

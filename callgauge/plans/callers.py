@@ -109,15 +109,15 @@ def active_users(calls: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy("user_id").orderBy("day")
     counts_until = F.least(F.date_add("day", 6), F.date_sub(F.lead("day").over(by_day), 1))
-    presence = (
+    stays = (
         _active_days(calls)
         .select("day", counts_until.alias("until"), F.lag("day").over(by_day).isNull().alias("new"))
         .groupBy("day", "until", "new")
         .count()
-        .withColumn("call_date", F.explode(F.sequence("day", "until")))
     )
-    first_day, last_day = utc_date(F.min("called_at")), utc_date(F.max("called_at"))
-    calendar = calls.select(F.explode(F.sequence(first_day, last_day)).alias("call_date"))
+    stays = materialize(stays, "stays")
+    calendar = stays.select(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("call_date"))
+    presence = stays.withColumn("call_date", F.explode(F.sequence("day", "until")))
     same_day = F.col("call_date") == F.col("day")
     users = presence.groupBy("call_date").agg(
         F.sum(F.when(same_day, F.col("count"))).alias("daily_users"),
@@ -135,7 +135,8 @@ def retention(calls: DataFrame) -> DataFrame:
         .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_since"))
         .count()
     )
-    last_day = calls.select(utc_date(F.max("called_at"))).scalar()
+    returns = materialize(returns, "returns")
+    last_day = returns.select(F.max(F.date_add("cohort_date", "days_since"))).scalar()
     by_day = F.map_from_entries(F.collect_list(F.struct("days_since", "count")))
     active = F.zeroifnull(F.try_element_at("by_day", "days_since"))
     return (

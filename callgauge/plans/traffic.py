@@ -15,6 +15,7 @@ from callgauge.functions.clock import (
     utc_hour,
 )
 from callgauge.sources.datasets import read_table
+from callgauge.sources.scratch import materialize
 
 _MINUTES_ABOVE_P95 = (DAY // MINUTE) * 5 // 100
 _DAYS_COMPARED = 7
@@ -51,15 +52,23 @@ def traffic_spikes(calls: DataFrame, min_calls: int = 20, factor: int = 3) -> Da
 
     Usual is the median of the same hour on the seven days before, so the first week is not judged.
     """
-    day = period_index("hour_start", DAY)
-    first_day = calls.select(period_index(F.min("called_at"), DAY)).scalar()
+    hourly = materialize(_hourly_route_calls(calls), "route-hours")
+    day, count = period_index("hour_start", DAY), F.col("call_count")
     week_before = (
         Window.partitionBy("route", utc_hour("hour_start"))
         .orderBy(day)
         .rangeBetween(-_DAYS_COMPARED, -1)
     )
-    count = F.col("call_count")
     usual_count = _largest_after(F.collect_list(count).over(week_before), _DAYS_COMPARED // 2)
+    return (
+        hourly.withColumn("usual_count", usual_count)
+        .where(day >= hourly.select(F.min(day)).scalar() + _DAYS_COMPARED)
+        .where((count >= min_calls) & (count > F.col("usual_count") * factor))
+        .select("route", "hour_start", "call_count", "usual_count", "top_user_id", "top_user_calls")
+    )
+
+
+def _hourly_route_calls(calls: DataFrame) -> DataFrame:
     return (
         calls.withColumns({"route": route(), "hour_start": period_start("called_at", HOUR)})
         .groupBy("route", "hour_start", "user_id")
@@ -70,10 +79,6 @@ def traffic_spikes(calls: DataFrame, min_calls: int = 20, factor: int = 3) -> Da
             F.min(F.struct(-F.col("count"), "user_id"))["user_id"].alias("top_user_id"),
             F.max("count").alias("top_user_calls"),
         )
-        .withColumn("usual_count", usual_count)
-        .where(day >= first_day + _DAYS_COMPARED)
-        .where((count >= min_calls) & (count > F.col("usual_count") * factor))
-        .select("route", "hour_start", "call_count", "usual_count", "top_user_id", "top_user_calls")
     )
 
 

@@ -70,7 +70,8 @@ def unknown_callers(
     frame_log: DataFrame, store: DataFrame, lines: DataFrame, rule: RateRule = DEFAULT_RULE
 ) -> DataFrame:
     """Callers missing from the store, the alerts they escaped, and what would add them."""
-    rows = with_file_refused(parse_user_rows(lines))
+    rows = parse_user_rows(lines).select("file_id", "user_id", "reason")
+    rows = with_file_refused(materialize(rows, "user-rows"))
     remedy = F.when(F.bool_and("file_refused"), "fix_file").otherwise("load").alias("remedy")
     remedies = accepted(rows).groupBy("user_id").agg(remedy)
     return (
@@ -114,8 +115,9 @@ def misfiled_keys(frame_log: DataFrame, store: DataFrame) -> DataFrame:
 
 def idle_accounts(calls: DataFrame, store: DataFrame, idle_days: int = 14) -> DataFrame:
     """Stored accounts that never called, or not in the archive's last ``idle_days`` days."""
-    last_day = calls.select(utc_date(F.max("called_at"))).scalar()
     last_calls = calls.groupBy("user_id").agg(F.max("called_at").alias("last_called_at"))
+    last_calls = materialize(last_calls, "last-calls")
+    last_day = last_calls.select(utc_date(F.max("last_called_at"))).scalar()
     return (
         readable_users(store)
         .select("user_id", "user_role")
@@ -184,6 +186,7 @@ def users_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what a load would do with each row of the user files."""
     rows = parse_user_rows(read_table(spark, data_dir, "user_file_lines"))
+    rows = materialize(rows.drop("line_text"), "user-rows")
     judged = with_load_outcome(rows, read_table(spark, data_dir, "user_store"))
     return judged.select("file_id", "line_no", "user_id", "outcome")
 

@@ -17,9 +17,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/callgauge/{label}-{uuid.uuid4().hex}"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must be new, and return them read back."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(list(partition_by)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,11 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from callgauge.definitions import sql_definitions
+from callgauge.functions.clock import DAY
 from callgauge.sources.datasets import read_table, table_path
+from callgauge.sources.files import Location
 from callgauge.sources.user_store import scratch_store
-from callgauge.streaming.alerts import BaselineAlertJob, RateAlertJob, WindowCountJob
+from callgauge.streaming.alerts import BaselineAlertJob, RateAlertJob, RateJob, WindowCountJob
 from callgauge.streaming.cooldown import CooldownJob
 from callgauge.streaming.dedup import ArchiveJob, FrameDedupJob
 from callgauge.streaming.early_alerts import EarlyAlertJob
@@ -76,6 +79,35 @@ def test_result_survives_batches_and_a_crash(spark, awkward_dir, tmp_path: Path,
     assert_same_rows(inbox.job().finish().result(), run_sql(sql_definitions()[name], awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["stream_alert_cooldown", "stream_rate_limiter", "stream_late_data", "stream_top_resources"],
+)
+def test_result_survives_a_crash_between_tables(spark, sample_dir, tmp_path, monkeypatch, name):
+    job_class = JOBS[name]
+    settings = {"on_invalid": "skip"} if issubclass(job_class, RateJob) else {"slice_length": DAY}
+    inbox = Inbox(spark, tmp_path, job_class, **settings)
+    records = pq.read_table(table_path(sample_dir, job_class.reads))
+    inbox.deliver(records.slice(0, 2500))
+    inbox.job().catch_up()
+    inbox.deliver(records.slice(2500))
+
+    # Each of two attempts at the next batch gets one more of its tables written, and then dies.
+    publish = Location.publish_as
+
+    def publish_and_die(draft, target):
+        publish(draft, target)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "publish_as", publish_and_die)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                inbox.job().catch_up()
+
+    assert_same_rows(inbox.job().finish().result(), run_sql(sql_definitions()[name], sample_dir))
+
+
 def test_a_job_refuses_another_checkpoint_or_other_rules(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, EarlyAlertJob)
     inbox.deliver(messages((1, 0)))
