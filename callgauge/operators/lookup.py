@@ -22,8 +22,7 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         self.table = table
         self.keys = list(keys)
-        limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        self.fits_broadcast = _size_in_bytes(table) <= int(limit)
+        self.fits_broadcast = _fits_broadcast(table)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
@@ -38,7 +37,13 @@ class Lookup:
         return frequent.unionByName(rows.where(~hot).join(self.table, self.keys, how))
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The table's uncompressed size, counted from its rows, since file sizes can mislead."""
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcasting if it measures up; else it will be shuffled."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Goes by the uncompressed size, counted from the rows, since file sizes can mislead."""
+    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASH_ENTRY
-    return table.select(F.sum(row_bytes)).first()[0] or 0
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= int(limit)

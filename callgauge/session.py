@@ -20,7 +20,7 @@ def get_session(app_name: str = "callgauge") -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgauge.session import is_local
+from callgauge.session import default_settings, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing will read the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nobody has used yet, inside the folder named by ``spark.checkpoint.dir``."""
@@ -28,6 +33,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like :func:`materialize` for tables that are needed only during a block.
+
+    They go to a new folder with a random name, which is removed when the block ends.
+    """
+    folder = scratch_folder(spark, label)
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{uuid.uuid4().hex}"
+        with default_settings(spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(table)
+        return spark.read.schema(rows.schema).parquet(table)
+
+    try:
+        yield store
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. Lost parts are computed again."""
