@@ -75,7 +75,7 @@ class BallTree:
                 return
             left, right = ball.children
             to_left, to_right = (
-                real[active] @ child.centre + norms[active] * child.radius for child in ball.children
+                real[active] @ half.centre + norms[active] * half.radius for half in ball.children
             )
             left_first = to_left >= to_right
             visit(left, active[left_first], to_left[left_first])

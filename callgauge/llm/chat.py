@@ -1,9 +1,9 @@
 """Format conversations with typed content parts as training text, in the JVM.
 
-A turn becomes ``<s>[INST]role[/INST]content</s>``. Its content is its parts in order, one to a line:
-text as it is, and ``<image>``, ``<audio>`` or ``<document>`` in place of an attachment. A control
-string inside a text or a role gets a backslash after its first character, and one more if it has
-some there already. So it cannot be mistaken for markup, and the original can be restored.
+A turn becomes ``<s>[INST]role[/INST]content</s>``. Its content is its parts in order, one to a
+line: text as it is, and ``<image>``, ``<audio>`` or ``<document>`` in place of an attachment. A
+control string inside a text or a role gets a backslash after its first character, and one more if
+it has some there already. So it cannot be mistaken for markup, and the original can be restored.
 """
 
 import re
@@ -70,7 +70,9 @@ def text_parts(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), loss_roles: Sequence[str] = ("assistant",)
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    loss_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
     """One row per conversation, from the rows ``conv_id, turn, role, parts``.
 
@@ -93,16 +95,14 @@ def format_conversations(
     )
     attachments = F.transform(
         F.filter("parts", lambda part: part["tokens"].isNotNull()),
-        lambda part: F.struct("turn", *(part[name].alias(name) for name in ("type", "uri", "tokens"))),
+        lambda part: F.struct("turn", *(part[key].alias(key) for key in ("type", "uri", "tokens"))),
     )
     content = F.array_join("parts.text", "\n").alias("content")
     rendered = flat.select("conv_id", "turn", "role", content, attachments.alias("attachments"))
 
-    conversations = (
-        _with_places(rendered, loss_roles)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "text", "span", "attachments"))).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("end", "text", "span", "attachments")))
+    placed = _with_places(rendered, loss_roles)
+    conversations = placed.groupBy("conv_id").agg(in_order.alias("turns"))
     all_attachments = F.flatten("turns.attachments")
     tokens = F.aggregate(all_attachments["tokens"], F.lit(0).cast("bigint"), lambda a, b: a + b)
     return conversations.select(
@@ -146,7 +146,8 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    within = (rf"(?<={re.escape(word[0])}\\)(?=\\*{re.escape(word[1:])})" for word in _CONTROL_STRINGS)
+    halves = ((re.escape(word[0]), re.escape(word[1:])) for word in _CONTROL_STRINGS)
+    within = (rf"(?<={head}\\)(?=\\*{rest})" for head, rest in halves)
     return F.regexp_replace(text, rf"\\(?:{'|'.join(within)})", "")
 
 

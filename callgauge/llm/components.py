@@ -25,7 +25,8 @@ def star_components(links: DataFrame, store: Store) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest in its neighbourhood."""
     lowest = _lowest_neighbours(edges).toDF("lowest", "low")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = F.coalesce("lowest", "low").alias("low")
+    return edges.join(lowest, "low", "left").select("high", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

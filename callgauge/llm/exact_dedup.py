@@ -122,14 +122,16 @@ class DedupStream:
         with workspace(self.spark, "arrivals") as store:
             batch = store(batch)
             anchors = batch.where(F.col("anchor").isNotNull()).select(
-                "digest", F.col("anchor.doc_id").alias("anchor_id"), F.col("anchor.locator").alias("anchor")
+                "digest",
+                F.col("anchor.doc_id").alias("anchor_id"),
+                F.col("anchor.locator").alias("anchor"),
             )
             arrivals = batch.where(F.col("arrival").isNotNull()).select("digest", "arrival.*")
             arrivals = store(arrivals.drop("read_at", "rank").join(anchors, "digest"))
             is_hit = F.col("locator") != F.col("anchor")
             firsts = arrivals.where(~is_hit).withColumn("variant", F.lit(""))
-            draft = self._sightings.draft()
-            firsts.unionByName(self._compare(arrivals.where(is_hit), store)).write.parquet(draft.uri)
+            hits, draft = self._compare(arrivals.where(is_hit), store), self._sightings.draft()
+            firsts.unionByName(hits).write.parquet(draft.uri)
             draft.publish_as(self._sightings / f"batch={batch_id}")
 
     def _compare(self, hits: DataFrame, store: Store) -> DataFrame:

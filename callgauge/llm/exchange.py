@@ -67,8 +67,8 @@ def _context_rows(bigrams: DataFrame, symbols_per_row: int = 64) -> DataFrame:
         *("right", "left", F.lit(0).cast("bigint"), "count"),
     )
     entries = counts.select(both_ends.alias(*_Contexts._fields))
-    group = F.floor(F.col("symbol") / symbols_per_row)
-    return entries.groupBy(group).agg(F.collect_list(F.struct("*")).alias("entries")).select("entries")
+    groups = entries.groupBy(F.floor(F.col("symbol") / symbols_per_row))
+    return groups.agg(F.collect_list(F.struct("*")).alias("entries")).select("entries")
 
 
 def _groups(batches: Batches) -> Iterator[list[_Contexts]]:

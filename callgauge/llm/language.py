@@ -52,7 +52,7 @@ class LanguageModel:
 
         ``score`` is the winner's share of the evidence, from 0 to 1; ties go to the first language
         by name. A text that is null or has no letter gets ``und`` and 0, and so does every text if
-        no language was learned. Nothing is shuffled, so repeated rows and null ids stay as they are.
+        no language was learned. Nothing is shuffled; repeated rows and null ids stay as they are.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, n_words bigint"
@@ -89,7 +89,9 @@ class LanguageModel:
         return gains
 
 
-def fit_languages(docs: DataFrame, max_order: int = 4, max_entries: int = 4_000_000) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, max_order: int = 4, max_entries: int = 4_000_000
+) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of all rows that have both, repeated rows included.
 
     Words and n-grams are counted over all of them. Each language and order then gets an equal part
@@ -97,7 +99,7 @@ def fit_languages(docs: DataFrame, max_order: int = 4, max_entries: int = 4_000_
     This bounds the model; words that fall below it are still scored, by their n-grams.
     """
     orders = [_WHOLE_WORD, *range(max_order, 0, -1)]
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text())
+    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), valid_text())
     total = F.sum("count").alias("count")
 
     def count_features(batches: Batches) -> Batches:
@@ -105,7 +107,8 @@ def fit_languages(docs: DataFrame, max_order: int = 4, max_entries: int = 4_000_
 
     words = map_batches(labelled, _count_words, "lang string, word string, count bigint")
     words = words.groupBy("lang", "word").agg(total).select("lang", "count", "word")
-    features = map_batches(words, count_features, "lang string, order int, key bigint, count bigint")
+    schema = "lang string, order int, key bigint, count bigint"
+    features = map_batches(words, count_features, schema)
     with workspace(docs.sparkSession, "languages") as store:
         features = store(features.groupBy("lang", "order", "key").agg(total))
         totals = store(features.groupBy("lang", "order").agg(F.sum("count").alias("total")))
@@ -141,7 +144,8 @@ def _count_words(batches: Batches) -> Batches:
     def count(lang: pa.Scalar, texts: pa.Array) -> pa.Table:
         tokens, words = _split(texts)
         counts = np.bincount(words.codes, np.bincount(tokens.codes)[words.owners]).astype(np.int64)
-        return pa.table({"lang": pa.repeat(lang, len(counts)), "word": words.distinct, "count": counts})
+        langs = pa.repeat(lang, len(counts))
+        return pa.table({"lang": langs, "word": words.distinct, "count": counts})
 
     return summed(
         count(lang, chunk[1])

@@ -70,7 +70,9 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _widespread(occurrences: DataFrame, min_sites: int, sketch_bits: int, store: Store) -> DataFrame:
+def _widespread(
+    occurrences: DataFrame, min_sites: int, sketch_bits: int, store: Store
+) -> DataFrame:
     """The ``line_hash`` of each line that is on at least ``min_sites`` sites."""
     margin = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     sightings = occurrences.where(F.col("site").isNotNull()).select("line_hash", "site")

@@ -40,7 +40,7 @@ class MinHash:
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("need at least one word per shingle, and 0 < threshold <= 1")
         if self.n_hashes < 1 or self.n_hashes % _LANES:
             raise ValueError(f"n_hashes must be a multiple of {_LANES}")
 
@@ -72,10 +72,11 @@ class MinHash:
         """Whether two structs with ``n_shingles, signature`` are worth an exact comparison."""
         sizes = a["n_shingles"], b["n_shingles"]
         mismatches = F.lit(0)
-        for first in range(0, self.n_hashes // _LANES * _BITS, _BITS):
-            planes = [a["signature"][i].bitwiseXOR(b["signature"][i]) for i in range(first, first + _BITS)]
+        for at in range(0, self.n_hashes // _LANES * _BITS, _BITS):
+            planes = [a.signature[i].bitwiseXOR(b.signature[i]) for i in range(at, at + _BITS)]
             mismatches += F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
-        return self.reaches(F.least(*sizes), F.greatest(*sizes)) & (mismatches <= self.max_mismatches)
+        sizes_allow = self.reaches(F.least(*sizes), F.greatest(*sizes))
+        return sizes_allow & (mismatches <= self.max_mismatches)
 
     def is_similar(self, a: set, b: set) -> bool:
         shared = len(a & b)
@@ -117,12 +118,13 @@ class MinHash:
             sizes,
             pa.array(digests, pa.binary()),
             as_lists(buckets.ravel().view(np.int64), (sizes > 0) * len(bands)),
-            as_lists(np.packbits(bits).view(np.int64), (sizes > 0) * self.n_hashes // _LANES * _BITS),
+            as_lists(np.packbits(bits).view(np.int64), (sizes > 0) * lanes.shape[1] * _BITS),
         ]
 
     def _minima(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """One row per function of the universal multiply-add-shift family (Dietzfelbinger, 1996)."""
-        functions = np.random.default_rng(self.seed).integers(0, 2**64, (self.n_hashes, 2), np.uint64)
+        """A row for each of the universal multiply-add-shift functions (Dietzfelbinger, 1996)."""
+        chance = np.random.default_rng(self.seed)
+        functions = chance.integers(0, 2**64, (self.n_hashes, 2), np.uint64)
         keys, values = hashes >> np.uint64(32), np.empty_like(hashes)
         minima = np.empty((self.n_hashes, len(starts)), np.uint64)
         for row, (factor, shift) in zip(minima, functions):

@@ -31,7 +31,9 @@ from callgauge.sources.scratch import Store, materialize, workspace
 _CROWDED_BLOCKS = 8
 
 
-def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 512) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 512
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, doc`` for each row.
 
     ``component_id`` is the smallest id that chains of similar documents lead to, and ``kept`` marks
@@ -48,16 +50,18 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: in
         members = _shared_buckets(sets, store)
         involved = store(members.select("doc").distinct())
         texts = keyed_texts(docs).join(broadcast_if_small(involved), "doc", "left_semi")
+        texts = store(texts.dropDuplicates(["doc"]))
         signatures = sets.select("doc", F.struct("n_shingles", "signature").alias("sketch"))
-        linker = _Linker(minhash, signatures, store(texts.dropDuplicates(["doc"])), tile_rows, store)
+        linker = _Linker(minhash, signatures, texts, tile_rows, store)
         roots = linker.components(members).toDF("doc", "root")
 
         root = F.coalesce("root", "doc")
         set_roots = sets.join(roots, "doc", "left").select("set_digest", root.alias("root"))
+        root_id = F.when(root["id"] == F.col("doc.id"), F.col("doc_id")).otherwise(root["id"])
         result = sketches.join(set_roots, "set_digest", "left").select(
             "doc_id",
             "n_shingles",
-            F.when(root["id"] == F.col("doc.id"), F.col("doc_id")).otherwise(root["id"]).alias("component_id"),
+            root_id.alias("component_id"),
             (root == F.col("doc")).alias("kept"),
             "doc",
         )
@@ -106,7 +110,7 @@ class _Linker:
         firsts = self.store(members.groupBy("bucket").agg(F.min("doc").alias("a")))
         pairs = members.join(firsts, "bucket").select("a", F.col("doc").alias("b")).where("a <> b")
         pairs = _with_both(pairs.distinct(), self.signatures)
-        return pairs.where(self.minhash.may_be_similar(F.col("of_a"), F.col("of_b"))).select("a", "b")
+        return pairs.where(self.minhash.may_be_similar(pairs.of_a, pairs.of_b)).select("a", "b")
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several components, and how each bucket divides into blocks.
@@ -142,8 +146,8 @@ class _Linker:
         def list_shingles(batches: Batches) -> Batches:
             for chunk in chunks(batches):
                 hashes, offsets = minhash.shingle_hashes(chunk["text"])
-                owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
-                yield pa.record_batch({"doc": chunk["doc"].take(owners), "hash": hashes.view(np.int64)})
+                owners = chunk["doc"].take(np.repeat(np.arange(len(chunk)), np.diff(offsets)))
+                yield pa.record_batch({"doc": owners, "hash": hashes.view(np.int64)})
 
         texts = self.texts.join(crowd.select("doc"), "doc", "left_semi")
         size = F.col("sketch.n_shingles")

@@ -83,7 +83,8 @@ class TextEncoder:
         return TokenCache(self._word_ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [text.ids for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [text.ids for text in encoded]
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         lines = [_WORD_END.join(some) + _WORD_END for some in batched(as_objects(words), 64)]
@@ -161,9 +162,9 @@ def pack_documents(
     """``doc_id, start, length, doc_tokens, sequence_id, offset, token_ids`` for each piece.
 
     ``start`` is the piece's place in its document and ``offset`` that in its sequence, both from 0.
-    ``token_ids`` holds little-endian unsigned 32-bit integers. Every id of every row lies in exactly
-    one piece: a null or empty text is the end id alone, and repeated rows and rows without an id
-    are packed like any other. Sequence ids are unique, but not consecutive.
+    ``token_ids`` holds little-endian unsigned 32-bit integers. Every id of every row lies in
+    exactly one piece: a null or empty text is the end id alone, and repeated rows and rows without
+    an id are packed like any other. Sequence ids are unique, but not consecutive.
 
     A sequence is made by one task from its own partition, so a task that is run again on the same
     files makes the same sequences. Write a shuffled input to files first to get that guarantee.

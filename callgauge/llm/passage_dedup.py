@@ -35,7 +35,9 @@ _MAX_HOT_ANCHORS = 2_000_000
 
 _IN_WORD = ~np.isin(np.arange(256), list(SPACES.encode()))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_CUT = pa.schema({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": _SPANS})
+_CUT = pa.schema(
+    {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": _SPANS}
+)
 
 
 def remove_repeated_passages(
@@ -53,27 +55,13 @@ def remove_repeated_passages(
     """
     if window < 1 or hot_count < 1:
         raise ValueError("window and hot_count must be positive")
-    spark, texts, windows = docs.sparkSession, keyed_texts(docs), _Windows(window)
-    with workspace(spark, "passages") as store:
-        with workspace(spark, "anchors") as store_anchors:
-            anchors = store_anchors(_unique_and_hot_anchors(texts, windows, hot_count))
-            hot = anchors.where("count > 1").sort(F.desc("count"), "anchor").limit(_MAX_HOT_ANCHORS)
-            hot = spark.sparkContext.broadcast(np.sort(hot.select("anchor").toArrow()[0].to_numpy()))
-            unique = store(_runs_by_document(anchors.where("count = 1")))
-
-        def route_stretches(batches: Batches) -> Batches:
-            return (windows.route(chunk, hot) for chunk in chunks(batches))
-
-        known = texts.join(unique, "doc", "left").select("doc", "runs", "text")
-        routed = map_batches(known, route_stretches, STRETCH).repartition("route")
-        found = map_batches(routed.sortWithinPartitions("route"), windows.locate, _Windows.RUN)
-        firsts = unique.union(_runs_by_document(found)).groupBy("doc")
-        firsts = materialize(store(firsts.agg(F.flatten(F.collect_list("runs")).alias("runs"))), "firsts")
-
-    carried = F.struct(*carry).alias("carried")
-    rows = docs.select(document_key(), carried, F.col("text").cast("string").cast("binary").alias("text"))
+    windows = _Windows(window)
+    firsts = _first_windows(keyed_texts(docs), windows, hot_count)
+    content = F.col("text").cast("string").cast("binary").alias("text")
+    rows = docs.select(document_key(), F.struct(*carry).alias("carried"), content)
     rows = rows.join(firsts, "doc", "left").select("carried", "runs", "text")
-    cut = map_batches(rows, windows.cut, StructType([rows.schema["carried"], *from_arrow_schema(_CUT)]))
+    schema = StructType([rows.schema["carried"], *from_arrow_schema(_CUT)])
+    cut = map_batches(rows, windows.cut, schema)
     return cut.select("carried.*", F.col("text").cast("string"), *_CUT.names[1:])
 
 
@@ -169,7 +157,8 @@ class _Windows:
         is_head = np.diff(words.owners[places], prepend=-1) > 0
         is_head[1:] |= (anchors[1:] != anchors[:-1]) | (hashes[places] == anchors)[:-1]
         heads = np.flatnonzero(is_head)
-        return _Stretches(anchors[heads].view(np.int64), places[heads], np.diff(heads, append=len(places)))
+        counts = np.diff(heads, append=len(places))
+        return _Stretches(anchors[heads].view(np.int64), places[heads], counts)
 
     def _cut_text(self, text: bytes | None, firsts: np.ndarray | None) -> tuple:
         in_word = _IN_WORD.take(np.frombuffer(b" %b " % (text or b""), np.uint8))
@@ -196,6 +185,28 @@ class _Windows:
         return spans
 
 
+def _first_windows(texts: DataFrame, windows: _Windows, hot_count: int) -> DataFrame:
+    """``doc, runs``: the windows of each document that start nowhere earlier."""
+    spark = texts.sparkSession
+    with workspace(spark, "passages") as store:
+        with workspace(spark, "anchors") as store_anchors:
+            anchors = store_anchors(_unique_and_hot_anchors(texts, windows, hot_count))
+            hottest = anchors.where("count > 1").sort(F.desc("count")).limit(_MAX_HOT_ANCHORS)
+            hot = spark.sparkContext.broadcast(np.sort(hottest.select("anchor").toArrow()[0]))
+            unique = store(_runs_by_document(anchors.where("count = 1")))
+
+        def route_stretches(batches: Batches) -> Batches:
+            return (windows.route(chunk, hot) for chunk in chunks(batches))
+
+        known = texts.join(unique, "doc", "left").select("doc", "runs", "text")
+        routed = map_batches(known, route_stretches, STRETCH).repartition("route")
+        found = map_batches(routed.sortWithinPartitions("route"), windows.locate, _Windows.RUN)
+        runs = F.flatten(F.collect_list("runs")).alias("runs")
+        # Going through the workspace frees the large shuffles before the texts are cut.
+        firsts = store(unique.union(_runs_by_document(found)).groupBy("doc").agg(runs))
+        return materialize(firsts, "first-windows")
+
+
 def _origins(chunk: pa.RecordBatch, words: Words, places: np.ndarray) -> tuple[dict, np.ndarray]:
     """The ``id`` and ``version`` of the document at each place, and the word's number in it."""
     owners = words.owners[places]
@@ -204,12 +215,13 @@ def _origins(chunk: pa.RecordBatch, words: Words, places: np.ndarray) -> tuple[d
 
 
 def _unique_and_hot_anchors(texts: DataFrame, windows: _Windows, hot_count: int) -> DataFrame:
-    """The ``count`` of each such anchor, with the only stretch if it is 1 and else the ``anchor``."""
+    """Each such anchor's ``count``, with its only stretch if that is 1, and else the ``anchor``."""
     is_unique = F.col("count") == 1
+    stretch = (F.min(name).alias(name) for name in ("id", "version", "run"))
     return (
         map_batches(texts, windows.list_anchors, f"anchor bigint, {_Windows.RUN}")
         .groupBy("anchor")
-        .agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in ("id", "version", "run")))
+        .agg(F.count("*").alias("count"), *stretch)
         .where(is_unique | (F.col("count") > hot_count))
         .withColumn("anchor", F.when(~is_unique, F.col("anchor")))
     )
@@ -217,5 +229,6 @@ def _unique_and_hot_anchors(texts: DataFrame, windows: _Windows, hot_count: int)
 
 def _runs_by_document(runs: DataFrame) -> DataFrame:
     # A task holds a random few of each document's runs, so there is nothing to combine beforehand.
-    lists = runs.repartition("id", "version").groupBy("id", "version").agg(F.collect_list("run").alias("runs"))
-    return lists.select(F.struct("id", "version").alias("doc"), "runs")
+    doc = ["id", "version"]
+    lists = runs.repartition(*doc).groupBy(doc).agg(F.collect_list("run").alias("runs"))
+    return lists.select(F.struct(doc).alias("doc"), "runs")

@@ -60,7 +60,7 @@ def first_occurrences(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     rows = shard.select(["id", "version", "start"]).take(owners[heads])
     start = rows["start"].to_numpy() + places[heads] - words.offsets[owners[heads]]
     count = np.diff(heads, append=len(places))
-    return pa.record_batch({"id": rows["id"], "version": rows["version"], "start": start, "count": count})
+    return pa.record_batch([*rows.columns[:2], start, count], [*rows.column_names, "count"])
 
 
 def _recurring_passages(words: Words, window: int) -> Iterator[tuple[int, int]]:
@@ -78,9 +78,9 @@ def _recurring_passages(words: Words, window: int) -> Iterator[tuple[int, int]]:
     is_adjacent = (np.diff(places) == 1) & (np.diff(words.owners[places]) == 0)
     steps = np.where(is_adjacent, kinds[:-1] * len(counts) + kinds[1:], -1)
     _, step_kinds, step_counts = np.unique(steps, return_inverse=True, return_counts=True)
-    together = step_counts[step_kinds]
+    always = step_counts[step_kinds] == np.maximum(counts[kinds[:-1]], counts[kinds[1:]])
     is_border = np.ones(len(places) + 1, bool)
-    is_border[1:-1] = ~is_adjacent | (together != counts[kinds[:-1]]) | (together != counts[kinds[1:]])
+    is_border[1:-1] = ~(is_adjacent & always)
 
     heads, tails = np.flatnonzero(is_border[:-1]), np.flatnonzero(is_border[1:])
     is_new = firsts[kinds[heads]] == recurring[heads]

@@ -52,7 +52,8 @@ class _Segmenter:
         matches, may_follow = self._automaton.iter(word), self._may_follow
         if not self._alphabet.issuperset(word):
             unknown = ((end, c) for end, c in enumerate(word) if c not in self._alphabet)
-            matches = heapq.merge(matches, ((end, (c, 1, self._unknown_score)) for end, c in unknown))
+            stand_ins = ((end, (c, 1, self._unknown_score)) for end, c in unknown)
+            matches = heapq.merge(matches, stand_ins)
 
         # Both are indexed by a prefix's last character, so index -1 is the empty prefix.
         best, last = [-math.inf] * len(word) + [0.0], [""] * (len(word) + 1)
@@ -88,7 +89,8 @@ class PieceModel:
         if self._spec.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise ValueError("only unigram and BPE models are supported")
         for entry in self._spec.pieces:
-            if entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED) or _SPACE in entry.piece.lstrip(_SPACE):
+            spans_words = _SPACE in entry.piece.lstrip(_SPACE)
+            if spans_words or entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED):
                 raise ValueError(f"the piece {entry.piece!r} is not supported")
 
     @classmethod
@@ -128,7 +130,7 @@ class PieceModel:
             is_cut[line_ends] = is_cut[line_ends + 1] = True
         is_cut[ends] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        words = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
         return words.dictionary_encode(), np.searchsorted(cuts, ends)
 
     @cached_property
@@ -140,7 +142,8 @@ class PieceModel:
     def _cache(self) -> TokenCache:
         entries, trainer = self._spec.pieces, self._spec.trainer_spec
         scores = {entry.piece: entry.score for entry in entries if entry.type == _Kind.NORMAL}
-        numbers, unknown = {entry.piece: n for n, entry in enumerate(entries)}, self._normalizer.unk_id()
+        numbers = {entry.piece: number for number, entry in enumerate(entries)}
+        unknown = self._normalizer.unk_id()
         segmenter = _Segmenter(scores, by_merging=trainer.model_type == TrainerSpec.BPE)
 
         def encode_word(word: str) -> list[int]:

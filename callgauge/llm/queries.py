@@ -46,10 +46,11 @@ def chat_digests(messages: DataFrame) -> DataFrame:
     The digests of the turns and of the text under the loss mask show whether anything was lost.
     """
     turns = messages.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
+    text, line_end = F.col("text"), F.lit("\n")
     read_back = format_conversations(turns).withColumns(
-        {"turns": parse_turns(F.col("text")), "loss": masked_text(F.col("text"), F.col("loss_spans"))}
+        {"turns": parse_turns(text), "loss": masked_text(text, F.col("loss_spans"))}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
@@ -68,11 +69,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where the tokens of each document lie in sequences of 4096, with a checksum of each piece."""
     pieces = pack_documents(read_documents(spark, data_dir), word_encoder(tokenizer_dir))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,9 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.catch_up().groups().select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sentencepiece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     model = PieceModel.from_file(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     encoded = encode_texts(read_documents(spark, data_dir), model)

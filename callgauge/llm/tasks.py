@@ -81,7 +81,8 @@ def summed(parts: Iterable[pa.Table], max_rows: int = 500_000) -> Batches:
 
     def combined(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         *keys, value = tables[0].column_names
-        sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([(value, "sum")])
+        groups = pa.concat_tables(tables).group_by(keys, use_threads=False)
+        sums = groups.aggregate([(value, "sum")])
         return sums.select([*keys, f"{value}_sum"]).rename_columns([*keys, value]).to_batches()
 
     held = []

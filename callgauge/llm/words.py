@@ -75,7 +75,8 @@ class TokenCache:
         places = self._places[slots]
         missing = np.flatnonzero(pc.not_equal(self._words.take(places), words))
         if len(missing):
-            self._places[slots[missing]] = places[missing] = len(self._words) + np.arange(len(missing))
+            places[missing] = len(self._words) + np.arange(len(missing))
+            self._places[slots[missing]] = places[missing]
             self._ids = pa.concat_arrays([self._ids, self._tokenize(words.take(missing))])
             self._words = pa.concat_arrays([self._words, words.take(missing).cast(pa.string())])
         return places

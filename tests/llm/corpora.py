@@ -57,7 +57,7 @@ def edited(rng: random.Random, words: list[str], n_edits: int) -> list[str]:
 
 
 def odd_corpus() -> list[Doc]:
-    """Prose with copies, near copies, shared lines and passages, and the odd texts. Ids are unique."""
+    """Prose with copies, near copies, shared lines and passages, and odd texts; ids are unique."""
     rng = random.Random(1)
     passage, labelled = prose(rng, 60), []
     for number in range(150):

@@ -34,7 +34,8 @@ def test_the_state_outlasts_a_restart_and_a_crash(spark, tmp_path):
 
 
 def test_texts_with_the_same_digest_are_told_apart_by_their_bytes(spark, tmp_path, no_broadcast):
-    documents(spark, enumerate(["ab", "cd", "a b", "c d", None, " "])).write.parquet(f"{tmp_path}/d")
+    texts = ["ab", "cd", "a b", "c d", None, " "]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/d")
     stream = DedupStream(
         spark=spark,
         source=f"{tmp_path}/d",

@@ -44,7 +44,8 @@ def test_odd_texts_with_a_model_of_bounded_size(spark, corpus):
 
     staying = [(1, "thing erly"), (1, "thing erly"), (None, "стно тона")]
     docs = with_clashing_columns(documents(spark, [*staying, (2, None), (3, "12"), (4, "日本語")]))
-    assert tally(drop_unidentified(docs, model)) == tally(with_clashing_columns(documents(spark, staying)))
+    expected = with_clashing_columns(documents(spark, staying))
+    assert tally(drop_unidentified(docs, model)) == tally(expected)
 
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):

@@ -75,4 +75,5 @@ def test_stars_connect_a_shuffled_chain_and_a_hub(spark):
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 600)), (5, 5), (999, 500)]
     with workspace(spark, "test") as store:
         roots = tally(star_components(spark.createDataFrame(links, "a int, b int"), store))
-    assert roots == Counter([(n, 100) for n in range(101, 160)] + [(n, 500) for n in [*range(501, 600), 999]])
+    expected = [(n, 100) for n in range(101, 160)] + [(n, 500) for n in [*range(501, 600), 999]]
+    assert roots == Counter(expected)

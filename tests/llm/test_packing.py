@@ -40,14 +40,17 @@ def test_odd_rows_with_a_tokenizer_that_keeps_white_space(spark, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     encoder, packer = TextEncoder.from_file(path, end_id=50256), HarmonicPacker(16, max_padding=0.5)
     rows = [(1, " a  b\n"), (1, " a  b\n"), (None, "é"), (2, None), (3, "")]
-    pieces = pack_documents(with_clashing_columns(documents(spark, rows)), encoder, packer).collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    pieces = pack_documents(docs, encoder, packer).collect()
     decode = Tokenizer.from_file(path).decode
     texts = Counter((piece.doc_id, decode(array("I", piece.token_ids))) for piece in pieces)
     assert texts == Counter((doc_id, text or "") for doc_id, text in rows)
     assert pack_documents(documents(spark, []), encoder).isEmpty()
 
 
-@pytest.mark.parametrize(("capacity", "max_padding"), [(4096, 0.03), (100, 0.1), (64, 0.5), (1, 0.03)])
+@pytest.mark.parametrize(
+    ("capacity", "max_padding"), [(4096, 0.03), (100, 0.1), (64, 0.5), (1, 0.03)]
+)
 def test_a_sequence_of_class_k_has_k_pieces_and_bounded_padding(capacity, max_padding):
     rng, packer = random.Random(0), HarmonicPacker(capacity, max_padding)
     lengths = [1 + int(rng.lognormvariate(-2, 1.5) * capacity) for _ in range(5000)]

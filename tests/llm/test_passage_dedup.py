@@ -34,7 +34,7 @@ def test_texts_of_two_words_agree_with_all_windows(spark, window, hot_count):
 
 
 def test_spans_white_space_and_odd_ids(spark):
-    rows = [(5, " a b\tc\n"), (5, " a b\tc\n"), (None, "x\n\na b c\ny  z a b c"), (6, None), (7, "")]
+    rows = [(5, " a b\tc\n")] * 2 + [(None, "x\n\na b c\ny  z a b c"), (6, None), (7, "")]
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), window=3)
     assert Counter((*row[:4], tuple(row.spans)) for row in found.collect()) == {
         (5, " a b\tc\n", 3, 0, ()): 2,

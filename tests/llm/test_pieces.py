@@ -12,7 +12,7 @@ from callgauge.llm.pieces import PieceModel, decode_ids, encode_texts
 from callgauge.llm.queries import sentencepiece_ids
 from tests.llm.corpora import documents, tally, with_clashing_columns
 
-FRAGMENTS = st.sampled_from([" ", "    ", "\n", "▁", "the", "ing", "a", "aaa", "==", "<s>", "<0x41>"])
+FRAGMENTS = st.sampled_from([" ", "    ", "\n", *"▁ the ing a aaa == <s> <0x41>".split()])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=4), max_size=20).map("".join)
 EXAMPLES = settings(max_examples=500, deadline=None, database=None, derandomize=True)
 
@@ -57,7 +57,9 @@ def test_a_corpus_survives_the_round_trip(spark, corpus, corpus_dir, tokenizer_d
 def test_odd_rows_and_ids(spark, bpe):
     model, _ = bpe
     docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (None, "a▁b")]))
-    assert tally(encode_texts(docs, model), "doc_id", "round_trip") == {(1, True): 2, (None, False): 1}
+    round_trips = tally(encode_texts(docs, model), "doc_id", "round_trip")
+    assert round_trips == {(1, True): 2, (None, False): 1}
     assert decode_ids(encode_texts(documents(spark, []), model), model).isEmpty()
-    ids = spark.createDataFrame([(1, [1, 264, None, 10**6, 258, 2])], "doc_id int, token_ids array<int>")
+    odd_ids = [1, 264, None, 10**6, 258, 2]
+    ids = spark.createDataFrame([(1, odd_ids)], "doc_id int, token_ids array<int>")
     assert decode_ids(ids, model).first().text == "a ⁇  ⁇ �"

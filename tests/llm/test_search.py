@@ -24,7 +24,8 @@ def by_all_pairs(queries, candidates, k):
 def test_matches_its_definition(spark, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(400, 6)).tolist()
     vectors[50], vectors[7] = None, None
-    vectors[100][0], vectors[8][1], vectors[150][2], vectors[9][3] = None, math.nan, math.inf, -math.inf
+    for row, component in {100: None, 8: math.nan, 150: math.inf, 9: -math.inf}.items():
+        vectors[row][1] = component
     table = spark.createDataFrame(enumerate(vectors), "vec_id bigint, embedding array<float>")
     table.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_matches_its_sql(spark, nearest_embeddings, str(tmp_path), "embeddings")
@@ -50,7 +51,8 @@ def test_fewer_candidates_than_asked_for(spark, rows):
 
 def test_bounds_skip_most_of_a_clustered_shard_and_a_high_floor_all(monkeypatch):
     rng = np.random.default_rng(2)
-    vectors = np.repeat(rng.integers(-999, 999, (32, 8)), 64, axis=0) + rng.integers(0, 9, (2048, 8))
+    centres = rng.integers(-999, 999, (32, 8))
+    vectors = np.repeat(centres, 64, axis=0) + rng.integers(0, 9, (2048, 8))
     tree, scored, offer = BallTree(np.arange(2048), vectors, leaf_size=16), [], Leaders.offer
 
     def counting(self, queries, scores, ids):
