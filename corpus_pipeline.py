@@ -35,7 +35,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id.
 
-    Texts without words are linked with nothing, a null id ranks last, and of repeated rows one stays.
+    A text without words is linked with nothing, a null id ranks last, and repeated rows become one.
     """
     return drop_near_duplicates(docs)
 
