@@ -20,15 +20,17 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: str) ->
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as
     the first of two array elements. The second is a seal that no record can know, and it is only
-    found in its place if nothing was left over.
+    found in its place if nothing was left over. The seal also names the array, so that a record
+    cannot close it and open it again.
     """
-    opening, closing = F.lit('{"items":['), F.lit(f',{{"{_SEAL}":true}}]}}')
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
     sealed = F.concat(opening, F.try_validate_utf8(text), closing)
-    layout = f"items array<struct<{members}, {_SEAL} boolean>>, corrupt string"
-    intact = F.col("_sealed.corrupt").isNull() & F.get("_sealed.items", 1)[_SEAL]
+    layout = f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>, corrupt string"
+    items = F.col("_sealed")[_SEAL]
+    intact = F.col("_sealed.corrupt").isNull() & F.get(items, 1)[_SEAL]
     return (
         rows.withColumn("_sealed", evaluated_once(F.from_json(sealed, layout, _STRICT)))
-        .withColumn(name, evaluated_once(F.when(intact, F.get("_sealed.items", 0))))
+        .withColumn(name, evaluated_once(F.when(intact, F.get(items, 0))))
         .drop("_sealed")
     )
 

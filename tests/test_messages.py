@@ -22,6 +22,7 @@ CASES = [
     (TEXT + b",", "malformed_json"),
     (TEXT + b"," + TEXT, "malformed_json"),
     (TEXT + b',{"#seal":"0"}]}', "malformed_json"),
+    (b'],"items":[' + TEXT, "malformed_json"),
     (TEXT[:-1] + b",}", "malformed_json"),
     (TEXT[:-1] + b',"x":NaN}', "malformed_json"),
     (TEXT[:-1] + b',"x":01}', "malformed_json"),

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from callgauge.catalog import QUERIES
 from callgauge.jobs.users import load_users, repair_store
 from callgauge.operators.user_rows import parse_user_rows
 from callgauge.operators.users import parse_store, readable_users
@@ -140,3 +141,12 @@ def test_a_store_is_neither_imported_twice_nor_assumed_empty(spark, store, tmp_p
         import_store(store.read(), store.root.uri)
     with pytest.raises(FileNotFoundError):
         read_store(spark, str(tmp_path / "elsewhere"))
+
+
+def test_a_value_that_reopens_its_surroundings_is_no_user(spark, tmp_path):
+    # Corrupted on purpose.
+    key, value = make.entry(1)
+    tables = {"user_store": [(key, '],"items":[' + value)]}
+    data = make.write_tables(tmp_path, api_frames=[make.frame(0, 0, make.payload(1))], **tables)
+    for name in ("scan_user_store", "enrichment_failures"):
+        assert make.rows_of(QUERIES[name](spark, data), "reason") == [("malformed_json",)]
