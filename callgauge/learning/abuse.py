@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.learning.classifier import area_under_roc, train_classifier, with_probabilities
-from callgauge.learning.features import behaviour, popular_routes, route_visits
+from callgauge.learning.features import behaviour
 from callgauge.learning.model_folder import ModelFolder
 from callgauge.operators.verdicts import latest_verdicts
 from callgauge.sources.datasets import read_table
@@ -18,15 +18,13 @@ def score_abuse(
     calls: DataFrame, reviews: DataFrame, cutoff: datetime, model_dir: str
 ) -> DataFrame:
     """Score every caller with a model of the verdicts before ``cutoff``; later ones test it."""
-    folder, visits = ModelFolder(calls.sparkSession, model_dir), route_visits(calls)
-    routes = popular_routes(visits)
-    folder.write_note("routes", routes)
+    folder = ModelFolder(calls.sparkSession, model_dir)
     split = (
         F.when(F.col("abusive").isNull(), "unlabelled")
         .when(F.col("reviewed_at") < cutoff, "train")
         .otherwise("test")
     )
-    users = behaviour(calls, visits, routes).join(latest_verdicts(reviews), "user_id", "left")
+    users = behaviour(calls).join(latest_verdicts(reviews), "user_id", "left")
     users = materialize(users.withColumn("split", split), "abuse-features")
 
     label = F.when(F.col("split") == "train", F.col("abusive").cast("int"))
@@ -41,9 +39,8 @@ def score_abuse(
 def score_callers(calls: DataFrame, model_dir: str) -> DataFrame:
     """``user_id, score`` for other calls, from the model that :func:`score_abuse` saved."""
     folder = ModelFolder(calls.sparkSession, model_dir)
-    users = behaviour(calls, route_visits(calls), folder.read_note("routes"))
     model = LogisticRegressionModel.load(folder.model_path())
-    return with_probabilities(users, model).select("user_id", _score())
+    return with_probabilities(behaviour(calls), model).select("user_id", _score())
 
 
 def _score() -> Column:

@@ -1,7 +1,5 @@
 """Per-user features. They use the times, versions, methods and paths of calls, and nothing else."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from callgauge.functions.calls import is_write, route
 from callgauge.functions.clock import utc_date, utc_hour
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import NEW_VERSION
-from callgauge.sources.scratch import materialize
 
 _NIGHT_ENDS_AT = 6
+_ROUTE_SLOTS = 512
 _ADDITIVE = ("calls", "writes", "v2_calls", "night_calls", "windows", "alerts")
 
 
@@ -60,29 +58,28 @@ def pace_features() -> list[Column]:
     ]
 
 
-def route_visits(calls: DataFrame) -> DataFrame:
-    """The number of ``calls`` per ``user_id`` and ``route``."""
-    visits = calls.groupBy("user_id", route().alias("route")).agg(F.count("*").alias("calls"))
-    return materialize(visits, "route-visits")
-
-
-def popular_routes(visits: DataFrame, count: int = 40) -> list[str]:
-    """The routes with the most users. Each gets a feature of its own, and the rest share one."""
-    popular = visits.groupBy("route").count().orderBy(F.desc("count"), "route").take(count)
-    return sorted(row.route for row in popular)
-
-
-def behaviour(calls: DataFrame, visits: DataFrame, routes: Sequence[str]) -> DataFrame:
+def behaviour(calls: DataFrame) -> DataFrame:
     """``user_id`` and the array ``features``: how fast a user calls, and what they call.
 
-    The shares of the routes enter as square roots, so that a few calls to a telling endpoint are
-    not lost among many ordinary ones.
+    Every route, however rare, is hashed to one of a fixed number of features. Their shares enter
+    as square roots, so that a few calls to a telling endpoint are not lost among ordinary ones.
     """
-    choices = [*(F.col("route") == name for name in routes), ~F.col("route").isin(list(routes))]
-    counts = (F.sum(F.when(choice, F.col("calls")).otherwise(0)) for choice in choices)
-    shares = (F.sqrt(count / F.sum("calls")) for count in counts)
-    spread = F.log(F.count("*")), F.max("calls") / F.sum("calls")
-    route_mix = visits.groupBy("user_id").agg(F.array(*shares, *spread).alias("route_mix"))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "visits"))).alias("by_slot")
+    spread = F.array(F.log(F.sum("routes")), F.max("most") / F.sum("visits")).alias("spread")
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(_ROUTE_SLOTS - 1)),
+        lambda slot: F.sqrt(F.zeroifnull(F.col("by_slot")[slot]) / F.col("visits")),
+    )
+    route_mix = (
+        calls.groupBy("user_id", route().alias("route"))
+        .count()
+        .groupBy("user_id", F.pmod(F.hash("route"), F.lit(_ROUTE_SLOTS)).alias("slot"))
+        .agg(F.sum("count"), F.max("count"), F.count("*"))
+        .toDF("user_id", "slot", "visits", "most", "routes")
+        .groupBy("user_id")
+        .agg(by_slot, spread, F.sum("visits").alias("visits"))
+        .select("user_id", F.concat(shares, "spread").alias("route_mix"))
+    )
     features = F.concat(F.array(*pace_features()), "route_mix").alias("features")
     users = user_activity(daily_activity(calls)).join(route_mix, "user_id")
     return users.select("user_id", features)

@@ -1,8 +1,7 @@
-"""What is kept beside a saved model: how to build its features, and how well it did."""
+"""Where a model is saved, together with how well it did."""
 
 import json
 import logging
-from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +11,7 @@ log = logging.getLogger(__name__)
 
 
 class ModelFolder:
-    """A folder with one or more Spark ML models and small JSON notes about them."""
+    """A folder with one or more Spark ML models and a small JSON note about them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
@@ -20,13 +19,7 @@ class ModelFolder:
     def model_path(self, name: str = "model") -> str:
         return (self._root / name).uri
 
-    def write_note(self, name: str, content: Any) -> None:
-        (self._root / f"{name}.json").write_text(json.dumps(content, indent=2))
-
-    def read_note(self, name: str) -> Any:
-        return json.loads((self._root / f"{name}.json").read_text())
-
     def report_quality(self, **figures: object) -> None:
         """Log the figures and keep them as ``quality.json``."""
         log.info("quality of the model in %s: %s", self._root.uri, figures)
-        self.write_note("quality", figures)
+        (self._root / "quality.json").write_text(json.dumps(figures, indent=2))

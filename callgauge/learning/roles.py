@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.learning.classifier import train_classifier, with_probabilities
-from callgauge.learning.features import behaviour, popular_routes, route_visits
+from callgauge.learning.features import behaviour
 from callgauge.learning.model_folder import ModelFolder
 from callgauge.schemas import ROLES
 from callgauge.sources.datasets import read_table
@@ -28,12 +28,10 @@ def fit_roles(calls: DataFrame, model_dir: str, folds: int = 3) -> DataFrame:
     Users are dealt into folds by their id, and each fold is judged by a model of the others, so
     no model is asked about an account whose role it has seen.
     """
-    folder, visits = ModelFolder(calls.sparkSession, model_dir), route_visits(calls)
-    routes = popular_routes(visits)
-    folder.write_note("routes", routes)
+    folder = ModelFolder(calls.sparkSession, model_dir)
     roles = F.lit(list(ROLES))
     users = (
-        behaviour(calls, visits, routes)
+        behaviour(calls)
         .join(recorded_roles(calls), "user_id", "left")
         .withColumn("label", F.array_position(roles, F.col("recorded_role")) - 1)
         .withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from callgauge.learning.abuse import abuse_scores, score_abuse, score_callers
 from callgauge.learning.anomalies import behaviour_anomalies
+from callgauge.learning.features import behaviour
 from callgauge.learning.forecast import forecast_hours, forecast_last_week, traffic_forecast
 from callgauge.learning.risk import coming_week_risk, next_week_alert_risk, predict_alerts
 from callgauge.learning.roles import fit_roles, role_fit
@@ -68,6 +69,14 @@ def test_abuse_scores_rank_later_verdicts_without_seeing_them(spark, sample_dir,
     assert rows_of(flipped, "user_id", "score") == rows_of(scores, "user_id", "score")
 
 
+def test_even_the_rarest_routes_tell_users_apart(spark):
+    calls = [make.call(0, user, 0, f"common{n}") for user in (1, 2) for n in range(60)]
+    calls += [make.call(0, 3, 0, "rare"), make.call(0, 4, 0, "seldom")]
+    features = dict(rows_of(behaviour(make.dataframe(spark, "call_history", calls))))
+    assert features[make.uid(1)] == features[make.uid(2)]
+    assert features[make.uid(3)] != features[make.uid(4)]
+
+
 def test_risk_predicts_the_last_week_without_seeing_it(spark, sample_dir, tmp_path, altered):
     calls = read_table(spark, sample_dir, "call_history")
     risks = predict_alerts(calls, str(tmp_path))
