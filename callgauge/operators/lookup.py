@@ -1,6 +1,6 @@
 """A many-to-one join that no hot key can overload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.callgauge.broadcastBytes"
@@ -14,15 +14,15 @@ class Lookup:
     """A table with at most one row per key, measured once and joined to any number of inputs.
 
     A table within ``spark.callgauge.broadcastBytes`` is broadcast, so the input is not shuffled
-    at all. Of a larger one, only the rows for the thousand keys that are most frequent in a sample
-    of the input are broadcast. The remaining input, in which no key has much more than a
-    thousandth of all rows, goes through an ordinary shuffle join.
+    at all. A larger one is joined in one shuffle, in which the keys that make up a thousandth of a
+    sample of the input are salted: each task sends its rows with such a key to a copy of its own.
+    ``is_small`` stands in for the measurement if the caller has already made it.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, is_small: bool = False):
         self.table = table
         self.keys = list(keys)
-        self.fits_broadcast = _fits_broadcast(table)
+        self.fits_broadcast = is_small or fits_broadcast(table)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
@@ -30,20 +30,26 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         schema = self.table.schema
         key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in self.keys))
-        sample = rows.sample(_SAMPLED_FOR_HOT_KEYS, seed=0)
-        counts = sample.groupBy(key_hash.alias("key_hash")).count()
-        hot = key_hash.isin([top.key_hash for top in counts.sort(F.desc("count")).take(_HOT_KEYS)])
-        frequent = rows.where(hot).join(F.broadcast(self.table.where(hot)), self.keys, how)
-        return frequent.unionByName(rows.where(~hot).join(self.table, self.keys, how))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        copies = F.when(key_hash.isin(_hot_values(rows, key_hash)), tasks).otherwise(1)
+        table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
+        return salted.join(table, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcasting if it measures up; else it will be shuffled."""
-    return F.broadcast(table) if _fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Goes by the uncompressed size, counted from the rows, since file sizes can mislead."""
     limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASH_ENTRY
     return (table.select(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    counts = rows.sample(_SAMPLED_FOR_HOT_KEYS, seed=0).groupBy(value.alias("value")).count()
+    total = counts.select(F.sum("count")).scalar()
+    return [row.value for row in counts.where(F.col("count") * _HOT_KEYS >= total).collect()]

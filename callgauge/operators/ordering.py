@@ -6,12 +6,12 @@ are cut into slices, which are worked on in parallel and connected through a row
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import MILLISECOND, MINUTE, floor_div, period_index
+from callgauge.sources.scratch import cached
 
 # A slice is cut further if it has more than a hundredth of all rows, within these limits.
 _SMALLEST_CUT, _LARGEST_UNCUT = 20_000, 10_000_000
@@ -43,15 +43,15 @@ class SlicedOrder:
 
     def with_previous(self, rows: DataFrame, *values: str) -> DataFrame:
         """Add the struct ``previous``: the ``values`` of the key's row before, or null."""
-        settled, edges = [], self.with_slices(rows).withColumn("_first", F.lit(True))
-        for depth in range(len(self.slices), -1, -1):
-            window = self.in_slice(depth)
-            previous, last = F.lag(F.struct(*values)), F.lead("_first").over(window).isNull()
-            edges = edges.withColumns({"previous": previous.over(window), "_last": last})
-            first = F.col("previous").isNull() & F.lit(depth > 0)
-            settled.append(edges.where(F.col("_first") & ~first).select(*rows.columns, "previous"))
-            edges = edges.where(first | F.col("_last")).withColumn("_first", first)
-        return reduce(DataFrame.union, settled)
+        sliced, cuts, place = self.with_slices(rows), self._cuts(), self.place()
+        previous = F.lag(F.struct(*values)).over(self.in_slice())
+        if cuts:
+            # A slice's first row follows the last row of the slice before, which is joined to it.
+            last = F.max_by(F.struct(*values), F.struct(*self.order)).alias("_last")
+            edges = self._coarser().with_previous(sliced.groupBy(place).agg(last), "_last")
+            carried = edges.select(*place, F.col("previous._last").alias("_carried"))
+            sliced, previous = sliced.join(carried, place), F.coalesce(previous, "_carried")
+        return sliced.select(*rows.columns, previous.alias("previous"))
 
     def with_running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, under each amount's name, its sum up to and including the row."""
@@ -65,6 +65,11 @@ class SlicedOrder:
     def _cuts(self) -> list[str]:
         return [f"_slice{depth}" for depth in range(len(self.slices))]
 
+    def _coarser(self) -> "SlicedOrder":
+        """The order of the slices themselves."""
+        cuts = self._cuts()
+        return SlicedOrder(self.keys, cuts, [F.col(cut) for cut in cuts[:-1]])
+
     def _with_totals_before(
         self,
         rows: DataFrame,
@@ -78,10 +83,9 @@ class SlicedOrder:
         if cuts:
             # What the earlier slices hold is the same problem, on one row per slice.
             parts = (aggregate(amount).alias(f"_part_{name}") for name, amount in amounts.items())
-            coarser = SlicedOrder(self.keys, cuts, [F.col(cut) for cut in cuts[:-1]])
             carry = {f"_{name}": F.col(f"_part_{name}") for name in amounts}
             per_slice = sliced.groupBy(place).agg(*parts)
-            carried = coarser._with_totals_before(per_slice, aggregate, combine, carry)
+            carried = self._coarser()._with_totals_before(per_slice, aggregate, combine, carry)
             sliced = sliced.join(carried.select(*place, *carry), place)
             totals = {name: combine(F.col(f"_{name}"), total) for name, total in totals.items()}
         return sliced.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
@@ -98,9 +102,10 @@ def timeline(rows: DataFrame, keys: Sequence[str], time: str, number: str) -> Sl
         period_index(time, MILLISECOND),
         F.struct(time, floor_div(F.col(number), _SMALLEST_CUT)),
     ]
-    sample, depth = rows.sample(_SAMPLED_FOR_SIZING, seed=0), 0
-    while depth < len(cuts) and _has_oversized_group(sample, [*keys, *cuts[:depth]]):
-        depth += 1
+    depth = 0
+    with cached(rows.select(*keys, time, number).sample(_SAMPLED_FOR_SIZING, seed=0)) as sample:
+        while depth < len(cuts) and _has_oversized_group(sample, [*keys, *cuts[:depth]]):
+            depth += 1
     return SlicedOrder(keys, [time, number], cuts[:depth])
 
 

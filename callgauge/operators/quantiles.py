@@ -20,7 +20,12 @@ def cumulative_counts(
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
     if not sliced:
         return _accumulate(counts, keys, value)
-    counts = materialize(counts, "histogram").withColumn("_slice", _magnitude(F.col(value)))
+    return accumulate_in_slices(materialize(counts, "histogram"), keys, value)
+
+
+def accumulate_in_slices(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """:func:`cumulative_counts` from the stored ``frequency`` of any number of values."""
+    counts = counts.withColumn("_slice", _magnitude(F.col(value)))
     slices = counts.groupBy(*keys, "_slice").agg(F.sum("frequency").alias("frequency"))
     below = (F.col("cumulative") - F.col("frequency")).alias("_below")
     starts = _accumulate(slices, keys, "_slice").select(*keys, "_slice", below, "total")

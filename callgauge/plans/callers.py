@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from callgauge.functions.calls import area, is_write, role_or_unknown, route
 from callgauge.functions.clock import SECOND, floor_div, micros, micros_between, utc_date
 from callgauge.operators.lookup import Lookup
-from callgauge.operators.ordering import SlicedOrder, user_timeline
-from callgauge.operators.quantiles import cumulative_counts, value_at
+from callgauge.operators.ordering import user_timeline
+from callgauge.operators.quantiles import accumulate_in_slices, value_at
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import API_TOPICS, NEW_VERSION, OLD_VERSION
 from callgauge.sources.datasets import read_table
@@ -62,39 +62,34 @@ def heaviest_callers(calls: DataFrame, places: int = 10) -> DataFrame:
 
 def usage_profiles(history: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """Each caller's volume, breadth and pace, to tell scripts from people."""
-    calls = history.select("user_id", "called_at", "call_id", is_write().alias("write")).distinct()
-    volume = (
-        calls.groupBy("user_id", rule.window_start("called_at"))
-        .agg(F.count("*").alias("calls"), F.count_if("write").alias("writes"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("calls").alias("call_count"),
-            F.count_distinct(utc_date("window_start")).alias("active_days"),
-            (F.sum("writes") / F.sum("calls")).alias("write_share"),
-            F.max("calls").alias("peak_count"),
-        )
+    kept = ["user_id", "called_at", "call_id", is_write().alias("write"), route().alias("route")]
+    calls = materialize(history.select(kept).distinct(), "calls")
+    gap = micros_between("previous.called_at", "called_at").alias("gap")
+    steps = user_timeline(calls).with_previous(calls, "called_at")
+    steps = steps.select("user_id", rule.window_start("called_at"), "route", gap, "write")
+    # One pass counts each user's calls by window, by route and by the gap before them.
+    facets = ["window_start", "route", "gap"]
+    tallies = steps.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+        F.count("*").alias("frequency"), F.count_if("write").alias("writes")
     )
-    breadth = history.groupBy("user_id").agg(F.count_distinct(route()).alias("route_count"))
-    pace = _median_gaps(calls, user_timeline(history))
-    profile = volume.join(breadth, "user_id").join(pace, "user_id", "left")
-    figures = ["call_count", "active_days", "route_count", "write_share", "peak_count"]
-    return profile.select("user_id", *figures, "median_gap_seconds")
-
+    tallies = materialize(tallies, "tallies")
+    is_window = F.isnotnull("window_start")
+    in_window, writes = (F.when(is_window, F.col(name)) for name in ("frequency", "writes"))
+    profile = tallies.groupBy("user_id").agg(
+        F.sum(in_window).alias("call_count"),
+        F.size(F.collect_set(utc_date("window_start"))).cast("bigint").alias("active_days"),
+        F.count("route").alias("route_count"),
+        (F.sum(writes) / F.sum(in_window)).alias("write_share"),
+        F.max(in_window).alias("peak_count"),
+    )
+    return profile.join(_median_gaps(tallies.where(F.isnotnull("gap"))), "user_id", "left")
 
-def _median_gaps(calls: DataFrame, in_order: SlicedOrder) -> DataFrame:
-    """The exact median time between a user's consecutive calls.
 
-    A user's gaps add up to the archive's span, so few of them can be distinct: at most eight
-    million in a year of microseconds, however many calls there are.
-    """
-    gaps = (
-        in_order.with_previous(calls, "called_at")
-        .select("user_id", micros_between("previous.called_at", "called_at").alias("gap"))
-        .where(F.col("gap").isNotNull())
-    )
+def _median_gaps(gaps: DataFrame) -> DataFrame:
+    """The exact median time between a user's consecutive calls, from each gap's ``frequency``."""
     lower, upper = (value_at("gap", floor_div(F.col("total") + step, 2)) for step in (1, 2))
     median = ((lower + upper) / (2 * micros(SECOND))).alias("median_gap_seconds")
-    return cumulative_counts(gaps, ["user_id"], "gap").groupBy("user_id").agg(median)
+    return accumulate_in_slices(gaps, ["user_id"], "gap").groupBy("user_id").agg(median)
 
 
 def _active_days(calls: DataFrame) -> DataFrame:

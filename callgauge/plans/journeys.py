@@ -12,10 +12,15 @@ from callgauge.sources.datasets import read_table
 from callgauge.sources.scratch import materialize
 
 
-def route_steps(calls: DataFrame, in_order: SlicedOrder) -> DataFrame:
-    """Each call once, with its ``route`` and the ``from_route`` before it in the same session."""
-    calls = calls.select("user_id", "called_at", "call_id", route().alias("route")).distinct()
-    steps = in_order.with_previous(calls, "called_at", "route")
+def route_visits(calls: DataFrame) -> DataFrame:
+    """Each call once, with its ``route``. This is the only pass over the archive."""
+    visits = calls.select("user_id", "called_at", "call_id", route().alias("route"))
+    return materialize(visits.distinct(), "visits")
+
+
+def route_steps(visits: DataFrame, in_order: SlicedOrder) -> DataFrame:
+    """Add the ``from_route`` before each visit in the same session."""
+    steps = in_order.with_previous(visits, "called_at", "route")
     same_session = micros_between("previous.called_at", "called_at") <= micros(SESSION_GAP)
     from_route = F.when(same_session, F.col("previous.route"))
     return steps.withColumn("from_route", from_route).drop("previous")
@@ -23,9 +28,10 @@ def route_steps(calls: DataFrame, in_order: SlicedOrder) -> DataFrame:
 
 def session_trails(calls: DataFrame) -> DataFrame:
     """Each session's routes by ``position``, with immediate repeats reduced to one."""
-    in_order = user_timeline(calls)
+    visits = route_visits(calls)
+    in_order = user_timeline(visits)
     moves = (
-        route_steps(calls, in_order)
+        route_steps(visits, in_order)
         .where(~F.col("route").eqNullSafe(F.col("from_route")))
         .withColumn("starts_session", F.col("from_route").isNull())
         .drop("from_route")
@@ -41,8 +47,9 @@ def session_trails(calls: DataFrame) -> DataFrame:
 
 def transition_counts(calls: DataFrame) -> DataFrame:
     """Which endpoint callers go to next, how many do, and how likely the step is."""
+    visits = route_visits(calls)
     transitions = (
-        route_steps(calls, user_timeline(calls))
+        route_steps(visits, user_timeline(visits))
         .where(F.col("from_route").isNotNull())
         .groupBy("from_route", F.col("route").alias("to_route"))
         .agg(

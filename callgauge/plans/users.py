@@ -56,13 +56,17 @@ def stale_users(message_log: DataFrame, store: DataFrame) -> DataFrame:
         role_changed=role,
         details_changed=name | email,
     )
+    sightings = (
+        valid_messages(message_log)
+        .groupBy("user_id", *USER_DETAILS)
+        .agg(F.count("*").alias("messages"), F.max("enriched_at").alias("last_at"))
+    )
     return (
-        Lookup(entries.select("user_id", entry), "user_id")
-        .attach(valid_messages(message_log))
+        sightings.join(entries.select("user_id", entry), "user_id", "left")
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
         .groupBy("user_id", "finding")
-        .agg(F.count("*").alias("message_count"), F.max("enriched_at").alias("last_at"))
+        .agg(F.sum("messages").alias("message_count"), F.max("last_at").alias("last_at"))
     )
 
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from callgauge.catalog import QUERIES
+from callgauge.plans import callers, journeys
+from callgauge.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -36,6 +38,25 @@ def test_each_record_is_parsed_once(plan, name, parser):
     assert plan(name).count(parser) == 1
 
 
+@pytest.mark.parametrize(("name", "parsers"), [("enrich_events", 1), ("stale_user_audit", 2)])
+def test_a_large_lookup_reads_and_parses_each_side_once(plan, no_broadcast, name, parsers):
+    text = plan(name)
+    assert (text.count("ReadSchema"), text.count("from_json(")) == (2, parsers)
+    assert "BroadcastHashJoin" not in text
+
+
+@pytest.mark.parametrize(
+    ("module", "name"), [(journeys, "route_transitions"), (callers, "user_usage_profile")]
+)
+def test_ordered_reports_scan_the_archive_once(plan, monkeypatch, module, name):
+    def explain_and_materialize(rows, label):
+        rows.explain("formatted")
+        return materialize(rows, label)
+
+    monkeypatch.setattr(module, "materialize", explain_and_materialize)
+    assert plan(name).count("call_history.parquet") == 1
+
+
 def test_alert_reports_read_only_user_and_time(plan):
     assert "ReadSchema: struct<called_at:timestamp,user_id:string>" in plan("threshold_sweep")
 

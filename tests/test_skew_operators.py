@@ -8,6 +8,7 @@ from callgauge.functions.clock import floor_div
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.ordering import SlicedOrder, user_timeline
 from callgauge.operators.quantiles import cumulative_counts
+from callgauge.session import default_settings
 from tests.builders import rows_of
 
 
@@ -27,6 +28,13 @@ def test_a_large_lookup_equals_a_join(spark, rows, no_broadcast, how):
     assert rows_of(lookup.attach(rows, how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_hot_key_of_a_large_lookup_is_joined_by_several_tasks(spark, no_broadcast):
+    rows = spark.range(0, 40_000, numPartitions=8).select((F.col("id") % 10).alias("key"))
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup(spark.range(100).toDF("key"), "key").attach(rows, "inner")
+        assert joined.select("key", F.spark_partition_id()).distinct().count() > 10
+
+
 def test_a_few_wide_rows_are_not_broadcast(spark):
     table = spark.range(100).withColumnRenamed("id", "key")
     assert Lookup(table, "key").fits_broadcast
