@@ -21,8 +21,9 @@ def nearest_sources(
     """``node, distance, source`` for each ``node`` of ``sources`` and all that they can reach.
 
     Of equally near sources the smallest wins. Small connected groups are searched inside tasks,
-    in one pass however long their chains are. In large ones the search advances by joins. That
-    uses up their hubs, so after a few levels the rest is checked for having fallen apart.
+    in one pass however long their chains are. In large ones each level joins its frontier to the
+    stored edges, and writes only the next frontier. That uses up their hubs, so whenever the
+    distance has doubled the rest is checked for having fallen apart.
     """
     edges = materialize(edges.select("a", "b").where("a <> b"), "edges")
     frontier = sources.select("node", F.col("node").alias("source")).distinct()
@@ -39,11 +40,15 @@ def nearest_sources(
         large = rows.where("not is_small")
         edges = large.where("b is not null").select("a", "b")
         frontier = large.where("b is null").select(F.col("a").alias("node"), "source")
-        next_check = 2 * distance + 4
+        levels, next_check = [], 2 * distance + 4
         while distance < next_check and not frontier.isEmpty():
-            found.append(frontier.withColumn("distance", F.lit(distance)))
-            edges, frontier = _advance(edges, frontier)
+            levels.append(frontier.withColumn("distance", F.lit(distance)))
+            frontier = _next_level(edges, levels[-2:])
             distance += 1
+        found += levels
+        visited = reduce(DataFrame.union, levels).select("node")
+        for end in ("a", "b"):
+            edges = Lookup(visited.toDF(end), end).attach(edges, "left_anti")
 
 
 def _reached_groups(edges: DataFrame, frontier: DataFrame, small_group: int) -> DataFrame:
@@ -60,17 +65,17 @@ def _reached_groups(edges: DataFrame, frontier: DataFrame, small_group: int) ->
     return Lookup(reached, "group_id").attach(rows, "inner")
 
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One level of the search: the edges that it has not touched yet, and the next frontier."""
-    sources = Lookup(frontier, "node")
-    for end in ("a", "b"):
-        edges = sources.attach(edges.withColumnRenamed(end, "node"))
-        edges = edges.withColumnsRenamed({"node": end, "source": f"{end}_source"})
-    edges = materialize(edges.where("a_source is null or b_source is null"), "edges")
-    source = F.coalesce("a_source", "b_source")
-    far_end = F.when(F.col("a_source").isNull(), F.col("a")).otherwise(F.col("b")).alias("node")
-    claims = edges.where(source.isNotNull()).groupBy(far_end).agg(F.min(source).alias("source"))
-    return edges.where(source.isNull()).select("a", "b"), materialize(claims, "frontier")
+def _next_level(edges: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The next frontier. A neighbour of the last level is new unless it is in the last two."""
+    steps = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    claims = (
+        Lookup(levels[-1], "node")
+        .attach(steps, "inner")
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(F.min("source").alias("source"))
+    )
+    visited = reduce(DataFrame.union, levels)
+    return materialize(claims.join(visited, "node", "left_anti"), "frontier")
 
 
 def _search_in_tasks(rows: DataFrame, tasks: int, first_distance: int) -> DataFrame:

@@ -1,16 +1,21 @@
 """Which members have several items in common, without pairing up the members of a crowd."""
 
 from dataclasses import dataclass
+from itertools import combinations
+from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.operators.lookup import Lookup
-from callgauge.sources.scratch import materialize
+from callgauge.sources.scratch import cached, materialize
 
 # Items with more members than this are crowded, and their members are never paired.
 CROWD_SIZE = 32
 
+# A cohort with at most this many items is counted through their subsets, and is not paired either.
+FEW_ITEMS = 8
+
 _COHORTS_PER_BLOCK = 1000
 _COHORT_PAIR = ["cohort_a", "cohort_b"]
 
@@ -26,12 +31,16 @@ class Overlaps:
     edges: DataFrame
 
 
-def find_overlaps(holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_SIZE) -> Overlaps:
+def find_overlaps(
+    holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_SIZE, few_items: int = FEW_ITEMS
+) -> Overlaps:
     """Link the members who share at least ``min_shared`` items, given distinct ``member, item``.
 
     Members with the same crowded items form a cohort, and are compared as one and counted by its
-    size. Pairs of members come only from the other items, at most ``crowd_size`` per holding, and
-    add the links that crowded items alone do not make. Together the two parts are exact.
+    size. Cohorts with few items find each other by the subsets that they share; only one with many
+    is paired with others. Pairs of members come only from the uncrowded items, at most
+    ``crowd_size`` per holding, and add the links that crowded items alone do not make. Together
+    these parts are exact.
     """
     if min_shared < 2:
         raise ValueError("a link takes at least two shared items")
@@ -42,7 +51,7 @@ def find_overlaps(holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_
     if crowded.isEmpty():
         links = pairs.where(F.col("shared") >= min_shared).withColumn("links", F.lit(1))
     else:
-        links = _links_with_crowds(pairs, crowded, min_shared)
+        links = _links_with_crowds(pairs, crowded, min_shared, few_items)
     links = materialize(links.select("a", "b", "links"), "links")
     counts = links.groupBy(F.col("a").alias("member")).agg(F.sum("links").alias("link_count"))
     return Overlaps(partners=counts.where(F.col("link_count") > 0), edges=links.drop("links"))
@@ -59,47 +68,89 @@ def _pairs(uncrowded: DataFrame) -> DataFrame:
     )
 
 
-def _links_with_crowds(pairs: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
+def _links_with_crowds(
+    pairs: DataFrame, crowded: DataFrame, min_shared: int, few_items: int
+) -> DataFrame:
     """Edges ``a, b``, each with the number of ``links`` of ``a`` that it stands for."""
-    cohorts = materialize(_cohorts(crowded), "cohorts")
+    cohorts = materialize(_cohorts(crowded, few_items), "cohorts")
+    held = Lookup(cohorts.where("member = cohort"), "member").attach(crowded, "inner")
+    held = materialize(held, "held")
+    digests = F.sort_array(F.collect_list(F.unhex(_digest()))).alias("items")
+    listed = materialize(held.where("has_few").groupBy("cohort", "size").agg(digests), "item-lists")
     for end in ("a", "b"):
         cohort_of = cohorts.select("member", "cohort").toDF(end, f"cohort_{end}")
-        pairs = Lookup(cohort_of, end).attach(pairs)
-    pairs = materialize(pairs, "pairs")
-    held = Lookup(cohorts.where("member = cohort"), "member").attach(crowded, "inner")
-    cohort_pairs = _cohort_pairs(materialize(held, "held"), pairs.select(_COHORT_PAIR).dropna())
+        pairs = materialize(Lookup(cohort_of, end).attach(pairs), "pairs")
+        items_of = listed.drop("size").toDF(f"cohort_{end}", f"items_{end}")
+        pairs = Lookup(items_of, f"cohort_{end}").attach(pairs)
+
+    linked = _subset_links(listed, min_shared, few_items)
+    in_crowds = F.array_size(F.array_intersect("items_a", "items_b"))
+    if not held.where("not has_few").isEmpty():
+        also = pairs.where(in_crowds.isNull()).select(_COHORT_PAIR).dropna()
+        cohort_pairs = _cohort_pairs(held, also, min_shared)
+        enough = cohort_pairs.where(F.col("in_crowds") >= min_shared)
+        linked = linked.union(enough.drop("in_crowds"))
+        pairs = Lookup(cohort_pairs, *_COHORT_PAIR).attach(pairs)
+        in_crowds = F.coalesce(in_crowds, "in_crowds")
 
-    linked = cohort_pairs.where(F.col("in_crowds") >= min_shared)
     reach = linked.groupBy("cohort_a").agg(F.sum("size_b") - 1).toDF("cohort", "links")
     to_cohort = Lookup(reach, "cohort").attach(cohorts, "inner").select("member", "cohort", "links")
     between_cohorts = linked.select(*_COHORT_PAIR, F.lit(0))
+    in_crowds = F.zeroifnull(in_crowds)
+    further = pairs.where((in_crowds < min_shared) & (in_crowds + F.col("shared") >= min_shared))
+    return further.select("a", "b", F.lit(1).alias("links")).union(to_cohort).union(between_cohorts)
+
 
-    in_crowds = F.zeroifnull("in_crowds")
-    further = (
-        Lookup(cohort_pairs, *_COHORT_PAIR)
-        .attach(pairs)
-        .where((in_crowds < min_shared) & (in_crowds + F.col("shared") >= min_shared))
-        .select("a", "b", F.lit(1).alias("links"))
+def _subset_links(listed: DataFrame, min_shared: int, few_items: int) -> DataFrame:
+    """``cohort_a, cohort_b, size_b``: a star around the first holder of each ``min_shared`` items.
+
+    A cohort's ``size_b`` add up to the members that it shares that many items with, its own among
+    them. They come by inclusion and exclusion from the members who hold each subset of its items.
+    """
+    sizes = range(few_items + 1)
+    choices = [list(c) for size in sizes[min_shared:] for c in combinations(range(few_items), size)]
+    weights = [(-1) ** (n + min_shared) * comb(max(n - 1, 0), min_shared - 1) for n in sizes]
+    fitting = F.filter(
+        F.from_json(F.lit(str(choices)), "array<array<int>>"),
+        lambda choice: F.array_max(choice) < F.size("items"),
+    )
+    subsets = listed.withColumn("choice", F.explode(fitting)).select(
+        "cohort", "size", F.transform("choice", lambda place: F.col("items")[place]).alias("subset")
     )
-    return further.union(to_cohort).union(between_cohorts)
+    holders = subsets.groupBy("subset").agg(
+        F.sum("size").alias("members"), F.min("cohort").alias("first")
+    )
+    centre = F.when(F.size("subset") == min_shared, F.col("first")).otherwise(F.col("cohort"))
+    stars = (
+        Lookup(holders, "subset")
+        .attach(subsets)
+        .groupBy(F.col("cohort").alias("cohort_a"), centre.alias("cohort_b"))
+        .agg(F.sum(F.col("members") * F.lit(weights)[F.size("subset")]).alias("size_b"))
+    )
+    return materialize(stars, "stars")
+
+
+def _digest() -> Column:
+    return F.sha2(F.to_json(F.struct("item")), 256)
 
 
-def _cohorts(crowded: DataFrame) -> DataFrame:
-    """``member, cohort, size``; a cohort goes by its smallest member.
+def _cohorts(crowded: DataFrame, few_items: int) -> DataFrame:
+    """``member, cohort, size, has_few``; a cohort goes by its smallest member.
 
     A member's items are compared by a 192-bit fingerprint, since a list of them has no bound.
     """
-    digest = F.sha2(F.to_json(F.struct("item")), 256)
-    words = [F.conv(digest.substr(start, 12), 16, 10).cast("bigint") for start in (1, 13, 25, 37)]
-    members = crowded.groupBy("member").agg(F.array(*map(F.bit_xor, words)).alias("items"))
+    words = [F.conv(_digest().substr(at, 12), 16, 10).cast("bigint") for at in (1, 13, 25, 37)]
+    members = crowded.groupBy("member").agg(
+        F.array(*map(F.bit_xor, words)).alias("items"), (F.count("*") <= few_items).alias("has_few")
+    )
     cohorts = members.groupBy("items").agg(
         F.min("member").alias("cohort"), F.count("*").alias("size")
     )
     return Lookup(cohorts, "items").attach(members).drop("items")
 
 
-def _cohort_pairs(held: DataFrame, also: DataFrame) -> DataFrame:
-    """The items ``in_crowds`` that cohorts share, if several or if the pair is in ``also``.
+def _cohort_pairs(held: DataFrame, also: DataFrame, min_shared: int) -> DataFrame:
+    """The items ``in_crowds`` that a cohort with many shares with others, if enough or in ``also``.
 
     Of the items that two cohorts share, only the most popular can be the most popular of either.
     So each cohort's top item stays out of the search for pairs, and is looked up afterwards. An
@@ -112,17 +163,19 @@ def _cohort_pairs(held: DataFrame, also: DataFrame) -> DataFrame:
         _matches(lesser)
         .unionByName(also, allowMissingColumns=True)
         .groupBy(_COHORT_PAIR)
-        .agg(F.count("item").alias("in_crowds"))
+        .agg(F.count("item").alias("in_crowds"), F.bool_or(F.isnull("item")).alias("is_asked"))
     )
-    for own, other in ("ab", "ba"):
-        own_top = Lookup(tops.toDF(f"cohort_{own}", f"size_{own}", "item"), f"cohort_{own}")
-        found = F.lit(1).alias(f"has_top_of_{own}")
-        others = held.select(F.col("cohort").alias(f"cohort_{other}"), "item", found)
-        pairs = own_top.attach(materialize(pairs, "cohort-pairs"))
-        pairs = Lookup(others, f"cohort_{other}", "item").attach(pairs).drop("item")
-    shared_top = F.coalesce("has_top_of_a", "has_top_of_b", F.lit(0))
-    in_crowds = (F.col("in_crowds") + shared_top).alias("in_crowds")
-    return materialize(pairs.select(*_COHORT_PAIR, "size_b", in_crowds), "cohort-pairs")
+    with cached(pairs):
+        for own, other in ("ab", "ba"):
+            own_top = Lookup(tops.toDF(f"cohort_{own}", f"size_{own}", "item"), f"cohort_{own}")
+            found = F.lit(1).alias(f"has_top_of_{own}")
+            others = held.select(F.col("cohort").alias(f"cohort_{other}"), "item", found)
+            pairs = own_top.attach(pairs)
+            pairs = Lookup(others, f"cohort_{other}", "item").attach(pairs).drop("item")
+        in_crowds = F.col("in_crowds") + F.coalesce("has_top_of_a", "has_top_of_b", F.lit(0))
+        wanted = pairs.where(F.col("is_asked") | (in_crowds >= min_shared))
+        wanted = wanted.select(*_COHORT_PAIR, "size_b", in_crowds.alias("in_crowds"))
+        return materialize(wanted, "cohort-pairs")
 
 
 def _matches(held: DataFrame) -> DataFrame:
@@ -132,6 +185,12 @@ def _matches(held: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("cohort"), "blocks")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     block = ["item", "block_a", "block_b"]
-    left = held.select("item", own, every, "cohort").toDF(*block, "cohort_a")
-    right = held.select("item", every, own, "cohort").toDF(*block, "cohort_b")
-    return left.join(right.hint("shuffle_merge"), block).select(*_COHORT_PAIR, "item")
+    left = held.where("not has_few").select("item", own, every, "cohort").toDF(*block, "many")
+    right = held.select("item", every, own, "cohort", "has_few").toDF(*block, "other", "has_few")
+    there, back = F.array("many", "other"), F.when(F.col("has_few"), F.array("other", "many"))
+    return (
+        left.join(right.hint("shuffle_merge"), block)
+        .select(F.explode(F.array_compact(F.array(there, back))).alias("pair"), "item")
+        .select(F.col("pair")[0], F.col("pair")[1], "item")
+        .toDF(*_COHORT_PAIR, "item")
+    )

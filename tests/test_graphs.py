@@ -63,8 +63,8 @@ def test_the_nearest_source_wins_and_then_the_smallest(spark, small_group):
     assert rows_of(found) == sorted((node, *min(offered)) for node, offered in offers.items())
 
 
-@pytest.mark.parametrize("crowd_size", [1, 3, 6, 1000])
-def test_overlaps_are_exact_wherever_crowds_begin(spark, crowd_size):
+@pytest.mark.parametrize(("crowd_size", "few_items"), [(1, 8), (3, 2), (6, 0), (1000, 8)])
+def test_overlaps_are_exact_wherever_crowds_begin(spark, crowd_size, few_items):
     chance = random.Random(4)
     items = {
         f"m{member}": {item for item in range(40) if chance.random() < (0.35 if item < 3 else 0.05)}
@@ -72,11 +72,22 @@ def test_overlaps_are_exact_wherever_crowds_begin(spark, crowd_size):
     }
     links = [(a, b) for a, b in permutations(items, 2) if len(items[a] & items[b]) >= 2]
     holdings = [(member, item) for member, held in items.items() for item in held]
-    overlaps = find_overlaps(table(spark, holdings, "member", "item"), 2, crowd_size)
+    overlaps = find_overlaps(table(spark, holdings, "member", "item"), 2, crowd_size, few_items)
     assert dict(rows_of(overlaps.partners)) == Counter(a for a, _ in links)
     assert groups(rows_of(overlaps.edges)) == groups(links)
 
 
+@pytest.mark.parametrize("min_shared", [2, 3])
+def test_many_different_cohorts_are_linked_by_stars(spark, min_shared):
+    chance = random.Random(5)
+    items = {f"m{member}": set(chance.sample(range(30), 4)) for member in range(1000)}
+    links = Counter(a for a, b in permutations(items, 2) if len(items[a] & items[b]) >= min_shared)
+    holdings = [(member, item) for member, held in items.items() for item in held]
+    overlaps = find_overlaps(table(spark, holdings, "member", "item"), min_shared)
+    assert dict(rows_of(overlaps.partners)) == links
+    assert overlaps.edges.count() <= 8 * len(items)
+
+
 def test_a_crowd_is_counted_without_pairing_its_members(spark):
     members = 20_000
     holdings = spark.range(members).selectExpr("string(id) member", "explode(array(1, 2)) item")
