@@ -80,7 +80,7 @@ from callgauge.streaming.alerts import (
 from callgauge.streaming.cooldown import stream_alert_cooldown
 from callgauge.streaming.dedup import stream_archive_messages, stream_dedup_frames
 from callgauge.streaming.early_alerts import stream_early_alerts
-from callgauge.streaming.end_to_end import job_load_enrich_alert
+from callgauge.streaming.end_to_end import job_live_monitor, job_load_enrich_alert
 from callgauge.streaming.enrich import job_enrich
 from callgauge.streaming.fallbacks import stream_version_fallbacks
 from callgauge.streaming.health import stream_lane_health, stream_silent_partitions
@@ -165,6 +165,7 @@ _ALL = (
     stream_dedup_frames,
     stream_early_alerts,
     job_load_enrich_alert,
+    job_live_monitor,
     job_enrich,
     stream_version_fallbacks,
     stream_lane_health,

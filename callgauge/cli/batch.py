@@ -22,7 +22,6 @@ from callgauge.sources.user_files import read_user_files
 from callgauge.sources.user_store import import_store, open_store, read_store
 
 INVALID_ROWS_EXIT_CODE = 2
-_LONGEST_PRINTED_LIST = 10_000
 
 _ARGUMENTS = {
     "files": {"nargs": "+", "metavar": "FILE", "help": "CSV files, folders or globs"},
@@ -36,6 +35,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder with a <table>.parquet for each table"},
     "--output": {"required": True, "help": "folder to write to"},
     "--report": {"help": "new folder for the report on the rows; by default in scratch space"},
+    "--print-rows": {"action": "store_true", "help": "also print the report, line by line"},
     "--skip-bad-rows": {"action": "store_true", "help": "load the good rows of faulty files"},
     "--frame-clock": {"action": "store_true", "help": "stamp messages with their frame's time"},
     "--topics": {"nargs": "+", "default": API_TOPICS, "help": "topics, as given to enrich"},
@@ -49,30 +49,35 @@ def _load_users(spark: SparkSession, args: Namespace) -> int:
     lines, store = read_user_files(spark, *args.files), open_store(spark, args.store)
     report_path = args.report or scratch_folder(spark, "load-report")
     report = load_users(lines, store, not args.skip_bad_rows, report_path)
-    _list_rows(report.loaded(), F.col("message"), report_path)
-    verdict = "Skipped rows of" if args.skip_bad_rows else "Refused"
-    fault = ["file_path", "invalid_rows", "line_no", "reason"]
-    line = F.format_string(f"{verdict} %s: %d invalid, the first in line %d (%s)", *fault)
-    _list_rows(report.faulty_files(), line, report_path)
+    if args.print_rows:
+        _list_rows(report.loaded(), F.col("message"))
+        verdict = "Skipped rows of" if args.skip_bad_rows else "Refused"
+        fault = ["file_path", "invalid_rows", "line_no", "reason"]
+        line = F.format_string(f"{verdict} %s: %d invalid, the first in line %d (%s)", *fault)
+        _list_rows(report.faulty_files(), line)
+    _print_summary(report.counts, report_path)
     return INVALID_ROWS_EXIT_CODE if report.counts["invalid"] else 0
 
 
 def _check_users(spark: SparkSession, args: Namespace) -> int:
-    """List the rows that would make a load refuse their CSV file."""
+    """Report the rows that would make a load refuse their CSV file."""
     report_path = args.report or scratch_folder(spark, "check-report")
     invalid = save(rejected(parse_user_rows(read_user_files(spark, *args.files))), report_path)
-    line = F.format_string("%s:%d: %s: %s", "file_path", "line_no", "reason", "line_text")
-    _list_rows(invalid, line, report_path)
-    return 0 if invalid.isEmpty() else INVALID_ROWS_EXIT_CODE
+    if args.print_rows:
+        fields = ["file_path", "line_no", "reason", "line_text"]
+        _list_rows(invalid, F.format_string("%s:%d: %s: %s", *fields))
+    count = invalid.count()
+    _print_summary({"invalid": count}, report_path)
+    return INVALID_ROWS_EXIT_CODE if count else 0
 
 
-def _list_rows(rows: DataFrame, line: Column, report_path: str) -> None:
-    """Print a short list in file order; for a long one, say where all of it is stored."""
-    count = rows.count()
-    if count <= _LONGEST_PRINTED_LIST:
-        print_lines(rows.orderBy("file_id", "line_no"), line)
-    else:
-        print(f"{count} lines are too many to print; see the report in {report_path}")
+def _list_rows(rows: DataFrame, line: Column) -> None:
+    print_lines(rows.orderBy("file_id", "line_no"), line)
+
+
+def _print_summary(counts: dict[str, int], report_path: str) -> None:
+    figures = ", ".join(f"{count} {outcome}" for outcome, count in counts.items())
+    print(f"Rows: {figures}. The report is in {report_path}")
 
 
 def _import_store(spark: SparkSession, args: Namespace) -> None:
@@ -126,8 +131,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "load-users": (_load_users, "files", "--store", "--skip-bad-rows", "--report"),
-    "check-users": (_check_users, "files", "--report"),
+    "load-users": (_load_users, "files", "--store", "--skip-bad-rows", "--report", "--print-rows"),
+    "check-users": (_check_users, "files", "--report", "--print-rows"),
     "import-store": (_import_store, "--dump", "--store"),
     "export-store": (_export_store, "--store", "--output"),
     "repair-store": (_repair_store, "files", "--store"),

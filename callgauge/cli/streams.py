@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 from dataclasses import MISSING, fields
 from datetime import timedelta
@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 from callgauge.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import API_TOPICS, CALL_HISTORY, ENRICHED_TOPIC, ROLES
-from callgauge.sources.lanes import published_log
-from callgauge.sources.logs import FileLog, KafkaLog, Log
+from callgauge.sources.lanes import LaneLog
+from callgauge.sources.logs import FileLog, KafkaLog
 from callgauge.sources.user_files import read_user_files
 from callgauge.streaming.alerts import (
     BaselineAlertJob,
@@ -24,12 +24,12 @@ from callgauge.streaming.alerts import (
 from callgauge.streaming.cooldown import CooldownJob
 from callgauge.streaming.dedup import ArchiveJob, FrameDedupJob
 from callgauge.streaming.early_alerts import EarlyAlertJob
-from callgauge.streaming.end_to_end import LoadEnrichAlertJob
+from callgauge.streaming.end_to_end import LoadEnrichAlertJob, MonitorJob
 from callgauge.streaming.enrich import EnrichJob
 from callgauge.streaming.fallbacks import VersionFallbackJob
 from callgauge.streaming.health import LaneHealthJob, SilentPartitionJob
 from callgauge.streaming.heavy_hitters import HeavyHitterJob
-from callgauge.streaming.job import StreamJob
+from callgauge.streaming.job import Job, Log
 from callgauge.streaming.late_data import LateDataJob
 from callgauge.streaming.limiter import RateLimiterJob
 from callgauge.streaming.sessions import SessionJob
@@ -37,10 +37,11 @@ from callgauge.streaming.tail import TailJob
 from callgauge.streaming.usage import RouteUsageJob, TopResourceJob
 from callgauge.streaming.user_totals import UserTotalsJob
 
-JOBS: dict[str, type[StreamJob]] = {
+JOBS: dict[str, type[Job]] = {
     "enrich": EnrichJob,
     "alerts": RateAlertJob,
     "tail": TailJob,
+    "monitor": MonitorJob,
     "run-all": LoadEnrichAlertJob,
     "window-counts": WindowCountJob,
     "early-alerts": EarlyAlertJob,
@@ -87,8 +88,9 @@ _SETTINGS = {
     "user_lines": {"nargs": "+", "metavar": "FILE", "help": "user CSV files to load first"},
     "topics": {"nargs": "+", "help": "topics of the API versions"},
     "publish_to": {"type": _kafka, "help": "also publish to kafka://SERVERS[/TOPIC]"},
-    "frame_clock": {"action": "store_true", "help": "stamp messages with their frame's time"},
+    "frame_clock": {"action": BooleanOptionalAction, "help": "go by the frames' own times"},
     "log_calls": {"action": "store_true", "help": "print each decoded call"},
+    "call_log": {"help": "folder for a line on each decoded call"},
     "fail_on_invalid": {"action": "store_true", "help": "stop at a frame that cannot be decoded"},
     "on_invalid": {"choices": ("quarantine", "skip", "fail"), "help": "fate of invalid messages"},
     "console": {"action": "store_true", "help": "print the lines instead of storing them"},
@@ -96,6 +98,7 @@ _SETTINGS = {
     "keep_unknown": {"action": "store_true", "help": "keep calls that have no user"},
     "with_names": {"action": "store_true", "help": "add the user's name"},
     "lateness": {"type": _lateness, "help": "how long to wait for late records, or 'any'"},
+    "witnesses": {"type": int, "help": "users who must reach a time for windows to close"},
     "allowed_lateness": {"type": duration, "help": "how long a window outlasts its end"},
     "slide": {"type": duration, "help": "time between the starts of overlapping windows"},
     "pause": {"type": duration, "help": "how long to hold back a user's further alerts"},
@@ -106,7 +109,8 @@ _SETTINGS = {
     "invalid_percent": {"type": int, "help": "share of bad frames above which to flag a period"},
     "one_in": {"type": int, "help": "list items with more than one in this many frames"},
     "places": {"type": int, "help": "length of the board"},
-    "merge_every": {"type": int, "help": "micro-batches between rewrites of the table"},
+    "buckets": {"type": int, "help": "parts of the table that can be rewritten on their own"},
+    "offsets_per_range": {"type": int, "help": "offsets covered by one partition of the archive"},
 }
 
 
@@ -147,7 +151,7 @@ def _add_rule_options(command: ArgumentParser) -> None:
     add("--threshold", type=int, default=DEFAULT_RULE.threshold, help="calls allowed in it (5)")
 
 
-def build_job(spark: SparkSession, args: Namespace) -> StreamJob:
+def build_job(spark: SparkSession, args: Namespace) -> Job:
     job = JOBS[args.command]
     settings = {name: value for name, value in vars(args).items() if name in _SETTINGS}
     if "window" in args:
@@ -161,7 +165,7 @@ def build_job(spark: SparkSession, args: Namespace) -> StreamJob:
     return job(spark=spark, source=source, output=args.output, checkpoint=checkpoint, **settings)
 
 
-def _source(args: Namespace, job: type[StreamJob]) -> Log:
+def _source(args: Namespace, job: type[Job]) -> Log:
     if job.reads == "call_history" and args.source.startswith(("kafka://", "lanes:")):
         raise ValueError(f"{args.command} reads typed calls, which come as Parquet files")
     if args.source.startswith("kafka://"):
@@ -170,7 +174,9 @@ def _source(args: Namespace, job: type[StreamJob]) -> Log:
         options = {"batch_limit": args.batch_limit, "starting_offsets": args.start_at}
         return _kafka(args.source, topics, **options)
     if args.source.startswith("lanes:"):
-        return published_log(args.source.removeprefix("lanes:"), args.batch_limit)
+        if job.reads == "api_frames":
+            raise ValueError(f"{args.command} reads frames, and the lanes hold messages")
+        return LaneLog(args.source.removeprefix("lanes:"))
     return FileLog(args.source, args.batch_limit)
 
 

@@ -5,6 +5,7 @@ time zone.
 """
 
 from datetime import timedelta
+from time import time_ns
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,10 +23,21 @@ def micros(span: timedelta) -> int:
 
 
 def interval_text(span: timedelta) -> str:
-    """The span as windows, watermarks and triggers want it."""
+    """The span as windows and triggers want it."""
     return f"{span // MILLISECOND} milliseconds"
 
 
+def wall_clock() -> int:
+    """The application's own time in epoch microseconds."""
+    return time_ns() // 1000
+
+
+def record_clock() -> Column:
+    """The time at which a row is worked on; ``current_timestamp`` is one for a whole query."""
+    millis = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return F.timestamp_millis(millis.cast("bigint"))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division that rounds down, exact for every bigint."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.functions.clock import MILLISECOND, period_start
+from callgauge.functions.clock import MILLISECOND, period_start, record_clock
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.messages import message_value
 from callgauge.operators.users import parse_store
@@ -53,11 +53,12 @@ def lane_records(
 ) -> DataFrame:
     """What each lane stores: a keyless message, or else the original frame.
 
-    A message is stamped with the current time or, with ``frame_clock``, with its frame's. It keeps
-    the frame's offset, and each topic's partitions get numbers of their own, so partition and
+    A message is stamped with the time it is made or, with ``frame_clock``, with its frame's. It
+    keeps the frame's offset, and each topic's partitions get numbers of their own, so partition and
     offset identify a message as they would in a broker's log.
     """
-    clock = F.col("msg_time") if frame_clock else F.current_timestamp()
+    routed = routed.withColumn("_clock", F.col("msg_time") if frame_clock else record_clock())
+    clock = F.col("_clock")
     topic_index = F.array_position(F.lit(list(topics)), F.col("topic")).cast("int") - 1
     message = {
         "msg_partition": F.col("msg_partition") * len(topics) + topic_index,

@@ -4,15 +4,22 @@ from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import timedelta
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from callgauge.functions.clock import micros, micros_between
+from callgauge.functions.clock import floor_div, micros
 from callgauge.operators.rates import RateRule
+from callgauge.sources.scratch import Store
+
+# A user who never pauses is followed through this many windows at a time: a day of 30 seconds.
+WINDOWS_PER_LEG = 2880
 
 _RECORD = ["msg_partition", "msg_offset"]
+_RUN = ["user_id", "run"]
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -21,54 +28,50 @@ def with_notification(alerts: DataFrame, pause: timedelta) -> DataFrame:
     """Add ``notified_at``: the window of the notification that covers the alert.
 
     An alert is notified itself unless the user's last notification is less than ``pause`` old.
-    A user has at most one alert per window, however many calls they make.
+    This is one pass that remembers one notification. A user has at most one alert per window,
+    however many calls they make.
     """
+    span = micros(pause)
 
-    def notify_if_due(notified: Column, start: Column) -> Column:
-        due = micros_between(F.element_at(notified, -1), start) >= micros(pause)
-        return F.when(due, F.array_append(notified, start)).otherwise(notified)
+    def notify(batches: _Batches) -> _Batches:
+        current_user, notified_at = None, 0
+        for batch in batches:
+            starts, covers = batch["window_start"], []
+            for user, start in zip(batch["user_id"].to_pylist(), starts.cast("int64").to_pylist()):
+                if user != current_user or start - notified_at >= span:
+                    current_user, notified_at = user, start
+                covers.append(notified_at)
+            yield batch.append_column("notified_at", pa.array(covers, starts.type))
 
-    notified = F.aggregate("starts", F.array(F.get("starts", 0)), notify_if_due)
-    notifications = (
-        alerts.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("window_start")).alias("starts"))
-        .select("user_id", F.explode(notified).alias("window_start"))
-        .withColumn("_notified", F.col("window_start"))
-    )
-    latest = F.max("_notified").over(Window.partitionBy("user_id").orderBy("window_start"))
-    return (
-        alerts.unionByName(notifications, allowMissingColumns=True)
-        .withColumn("notified_at", latest)
-        .where(F.col("_notified").isNull())
-        .drop("_notified")
-    )
+    in_order = alerts.repartition("user_id").sortWithinPartitions("user_id", "window_start")
+    return in_order.mapInArrow(notify, StructType([*alerts.schema]).add("notified_at", "timestamp"))
 
 
-def with_verdicts(calls: DataFrame, rule: RateRule) -> DataFrame:
+def with_verdicts(
+    calls: DataFrame, rule: RateRule, store: Store, windows_per_leg: int = WINDOWS_PER_LEG
+) -> DataFrame:
     """Split the ``copies`` of each log record into ``accepted_count`` and ``denied_count``.
 
     A call is accepted if the user has fewer than ``threshold`` accepted calls in the ``window``
-    before it. Each verdict depends on the earlier ones, so one step has to follow a user through
-    time. Its work depends on the length of that time and not on the user's traffic: the calls
-    that can win a place at an instant are picked and sorted in parallel, a window to a row, and
-    the step makes at most ``threshold`` binary searches in each row.
+    before it, so each verdict depends on the earlier ones. A pause as long as the window ends that
+    dependence, and the *runs* between such pauses are judged in parallel. A long run is judged leg
+    by leg, each starting from the last accepted calls of the one before. What is judged is only how
+    many calls can win a place at each instant; the records themselves are picked afterwards.
     """
     if rule.threshold < 1:
         raise ValueError("a rate limit must accept at least one call")
     calls = calls.withColumn("at", F.unix_micros("enriched_at"))
-    turn = F.row_number().over(Window.partitionBy("user_id", "at").orderBy(*_RECORD))
-    tries = F.least("copies", F.lit(rule.threshold)).cast("int")
+    places = _places(_runs(calls, rule, store, windows_per_leg), rule, store)
+
+    # With a limit on the row number, each task forwards only its own first records of an instant.
+    in_turn = Window.partitionBy("user_id", "at").orderBy(*_RECORD)
+    left_over = F.col("places") - (F.sum("copies").over(in_turn) - F.col("copies"))
     accepted = (
-        calls.withColumn("turn", turn)
+        calls.withColumn("turn", F.row_number().over(in_turn))
         .where(F.col("turn") <= rule.threshold)
-        .withColumn("call", F.explode(F.array_repeat(F.struct("at", *_RECORD), tries)))
-        .groupBy("user_id", rule.window_start("enriched_at"))
-        .agg(F.sort_array(F.collect_list("call")).alias("calls"))
-        .repartition("user_id")
-        .sortWithinPartitions("user_id", "window_start")
-        .mapInArrow(_admit(rule), "at bigint, msg_partition int, msg_offset bigint")
-        .groupBy("at", *_RECORD)
-        .agg(F.count("*").alias("accepted_count"))
+        .join(places, ["user_id", "at"])
+        .select("at", *_RECORD, F.least("copies", left_over).alias("accepted_count"))
+        .where(F.col("accepted_count") > 0)
     )
     return (
         calls.join(accepted, ["at", *_RECORD], "left")
@@ -78,27 +81,69 @@ def with_verdicts(calls: DataFrame, rule: RateRule) -> DataFrame:
     )
 
 
+def _runs(calls: DataFrame, rule: RateRule, store: Store, windows_per_leg: int) -> DataFrame:
+    """The sorted ``times`` of each user's window, with the ``run`` and ``leg`` that it is in."""
+    tries = F.least(F.sum("copies"), F.lit(rule.threshold)).cast("int")
+    windows = store(
+        calls.groupBy("user_id", rule.window_start("enriched_at"), "at")
+        .agg(F.array_repeat("at", tries).alias("times"))
+        .groupBy("user_id", "window_start")
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("times"))).alias("times"),
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
+        )
+    )
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    after_pause = F.col("first") - F.lag("last").over(in_order) >= micros(rule.window)
+    position = F.row_number().over(Window.partitionBy(_RUN).orderBy("first")) - 1
+    legs = (
+        windows.select("user_id", "first", after_pause.alias("after_pause"))
+        .withColumn("run", F.count_if("after_pause").over(in_order))
+        .select(*_RUN, "first", floor_div(position, windows_per_leg).alias("leg"))
+    )
+    return store(windows.join(legs, ["user_id", "first"]).sortWithinPartitions("leg"))
+
+
+def _places(windows: DataFrame, rule: RateRule, store: Store) -> DataFrame:
+    """How many ``places`` each user gets ``at`` each instant."""
+    schema, legs = "user_id string, run bigint, at bigint", []
+    for leg in range((windows.select(F.max("leg")).first()[0] or 0) + 1):
+        rows = windows.where(F.col("leg") == leg).select(*_RUN, "first", "times")
+        if legs:
+            # Calls that were accepted are accepted again, which restores the allowance in use.
+            going_on = legs[-1].join(rows, _RUN, "left_semi").groupBy(_RUN)
+            latest = F.slice(F.sort_array(F.collect_list("at"), asc=False), 1, rule.threshold)
+            rows = rows.union(going_on.agg(F.min("at"), F.reverse(latest)))
+        in_order = rows.repartition(*_RUN).sortWithinPartitions(*_RUN, "first")
+        legs.append(store(in_order.mapInArrow(_admit(rule), schema)))
+    counts = reduce(DataFrame.union, (leg.groupBy("user_id", "at").count() for leg in legs))
+    return counts.groupBy("user_id", "at").agg(F.max("count").alias("places"))
+
+
 def _admit(rule: RateRule) -> Callable[[_Batches], _Batches]:
+    """Makes at most ``threshold`` binary searches in each window, however full it is."""
     limit, span = rule.threshold, micros(rule.window)
 
     def accepted_calls(batches):
-        current_user, recent = None, deque(maxlen=limit)
+        current_run, recent = None, deque(maxlen=limit)
         for batch in batches:
-            calls = batch["calls"].values
-            bounds = batch["calls"].offsets.to_pylist()
-            times = calls.field("at").to_numpy()
-            accepted = []
-            for user, position, end in zip(batch["user_id"].to_pylist(), bounds, bounds[1:]):
-                if user != current_user:
-                    current_user = user
+            times, bounds = batch["times"].values.to_numpy(), batch["times"].offsets.to_pylist()
+            runs = zip(batch["user_id"].to_pylist(), batch["run"].to_pylist())
+            rows, accepted = [], []
+            for row, (run, position, end) in enumerate(zip(runs, bounds, bounds[1:])):
+                if run != current_run:
+                    current_run = run
                     recent.clear()
                 while position < end:
                     if len(recent) == limit:
                         position = bisect_left(times, recent[0] + span, position, end)
                     if position < end:
                         recent.append(times[position])
-                        accepted.append(position)
+                        rows.append(row)
+                        accepted.append(times[position])
                         position += 1
-            yield pa.RecordBatch.from_struct_array(calls.take(pa.array(accepted, pa.int64())))
+            owners = batch.select(["user_id", "run"]).take(pa.array(rows, pa.int64()))
+            yield owners.append_column("at", pa.array(accepted, pa.int64()))
 
     return accepted_calls

@@ -1,15 +1,9 @@
 """Lines for a person to read. Meant for watching a job; bulk output belongs in a folder."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 
 def print_lines(rows: DataFrame, line: Column | str) -> None:
     """Print every line in full, fetching one partition at a time."""
     for (text,) in rows.select(line).toLocalIterator():
         print(text)
-
-
-def console_writer(stream: DataFrame, line: Column | str) -> DataStreamWriter:
-    """Unlike Spark's console sink, this neither cuts lines nor stops after twenty of them."""
-    return stream.writeStream.foreachBatch(lambda batch, _: print_lines(batch, line))

@@ -23,10 +23,6 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def file_size(self) -> int:
-        """The size in bytes if this is a file, and otherwise 0."""
-        return self._fs.getFileStatus(self._path).getLen() if self.is_file() else 0
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -43,12 +39,11 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(text.encode(), overwrite)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create the file; it must not exist yet."""
-        stream = self._fs.create(self._path, False)
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._path, overwrite)
         try:
             stream.write(content)
         finally:

@@ -4,12 +4,14 @@ A single change covers all four lanes, so a frame cannot end up in two of them e
 store changes between a crash and the restart.
 """
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from callgauge.operators.enrichment import ENRICHED
-from callgauge.schemas import FRAME_LOG
-from callgauge.sources.logs import FileLog
-from callgauge.sources.table import Table
+from callgauge.schemas import FRAME_LOG, MESSAGE_LOG
+from callgauge.sources.table import Table, Versions
 
 _LANE_RECORD = f"""
     {FRAME_LOG}, frame_partition int, user_id string, http_method string, api_path string,
@@ -22,6 +24,30 @@ def open_lanes(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _LANE_RECORD, partition_by=["lane"], shared=True)
 
 
-def published_log(path: str, batch_limit: int | None = None) -> FileLog:
-    """The enriched lane at ``path``, as a message log for the next job to stream."""
-    return FileLog(f"{path}/version=*/lane={ENRICHED}", batch_limit)
+@dataclass(frozen=True)
+class LaneLog:
+    """The enriched lane at ``path``, as a message log for the next job to follow."""
+
+    path: str
+
+
+class LaneReader:
+    """Follows a :class:`LaneLog` by the numbers of its versions, so that nothing is ever listed."""
+
+    def __init__(self, spark: SparkSession, log: LaneLog, checkpoint: str):
+        self._lanes = open_lanes(spark, log.path)
+        self._taken = Versions(spark, checkpoint)
+
+    def claim(self, batch_id: int) -> range:
+        """The versions that are new for a micro-batch. One that is replayed gets the same again."""
+        taken = self._taken.note
+        if taken.get("batch_id") == batch_id:
+            return range(taken["start"], taken["stop"])
+        self._lanes.refresh()
+        new = range(taken.get("stop", 1), self._lanes.version + 1)
+        if new:
+            self._taken.publish({"batch_id": batch_id, "start": new.start, "stop": new.stop})
+        return new
+
+    def messages(self, versions: range) -> DataFrame:
+        return self._lanes.read(versions, lane=[ENRICHED]).to(StructType.fromDDL(MESSAGE_LOG))

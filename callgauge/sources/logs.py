@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from callgauge.sources.files import Location
@@ -21,9 +20,6 @@ KAFKA_COLUMNS = {
 # A busy Kafka partition is read by as many tasks as it takes to stay below this.
 _RECORDS_PER_TASK = 500_000
 
-# Sizes of a Parquet file that takes a while to decode but has too few row groups to split.
-_WORTH_SPREADING = range(1 << 20, 1 << 26)
-
 
 @dataclass(frozen=True)
 class FileLog:
@@ -32,16 +28,6 @@ class FileLog:
     path: str
     batch_limit: int | None = None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self.spread(spark.read.schema(schema).parquet(self.path))
-
-    def spread(self, records: DataFrame) -> DataFrame:
-        """Deal a log that is one modest file out to all cores; it would be decoded on just one."""
-        spark = records.sparkSession
-        if Location(spark, self.path).file_size() not in _WORTH_SPREADING:
-            return records
-        return records.repartition(spark.sparkContext.defaultParallelism)
-
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if self.batch_limit:
@@ -82,13 +68,10 @@ class KafkaLog:
         records = spark.readStream.format("kafka").options(**self.read_options()).load()
         return from_kafka(records, schema)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """Publish the values of a stream without keys. Kafka gets each at least once."""
+    def publish(self, messages: DataFrame) -> None:
+        """Send the values of a batch of messages, without keys."""
         values = messages.select(F.col("msg_value").alias("value"))
-        return values.writeStream.format("kafka").options(**self.write_options())
-
-
-Log = FileLog | KafkaLog
+        values.write.format("kafka").options(**self.write_options()).save()
 
 
 def from_kafka(records: DataFrame, schema: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Spark's own append and overwrite can leave half a change behind, and repeat it when a micro-batch
 is replayed. Here Spark writes each change to a hidden folder, which one rename turns into
-``version=<n>``. A note inside names the micro-batch it came from and the older folders it
-replaces. Nothing is deleted, so a reader is never cut off. The file system must rename folders
-atomically, as HDFS and hierarchical cloud stores do.
+``version=<n>``. A note inside names the micro-batch it came from and the range of versions that
+each partition now consists of, so only the newest note is ever read. Nothing is deleted, so a
+reader is never cut off. The file system must rename folders atomically, as HDFS and hierarchical
+cloud stores do.
 """
 
 import json
@@ -23,7 +24,40 @@ class ConcurrentChange(RuntimeError):
     """Another writer changed the table first. Nothing was written; run the job again."""
 
 
-class Table:
+class Versions:
+    """Numbered folders at ``path``, and the JSON ``note`` in the newest of them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Location(spark, path)
+        self.version = 0
+        self.note: dict = {}
+        self.refresh()
+
+    def refresh(self) -> bool:
+        """Find the newest version in doubling steps, and tell whether there was a newer one."""
+        known, step = self.version, 1
+        while step:
+            if self._note_of(self.version + step).exists():
+                self.version, step = self.version + step, step * 2
+            else:
+                step //= 2
+        if self.version > known:
+            self.note = json.loads(self._note_of(self.version).read_text())
+        return self.version > known
+
+    def publish(self, note: dict, draft: Location | None = None) -> None:
+        """Add the next version, which holds ``note`` and what is in ``draft``."""
+        draft = draft or self.root.draft()
+        (draft / _NOTE).write_text(json.dumps(note), overwrite=True)
+        if not draft.publish_as(self.root / f"version={self.version + 1}"):
+            raise ConcurrentChange(f"{self.root.uri} was changed by another writer")
+        self.version, self.note = self.version + 1, note
+
+    def _note_of(self, version: int) -> Location:
+        return self.root / f"version={version}/{_NOTE}"
+
+
+class Table(Versions):
     """The table at ``path``, as of its opening, its last own change or the last ``refresh``.
 
     Partitions are chosen with keywords, as in ``read(day=[monday, tuesday])``. A change fails if
@@ -38,26 +72,19 @@ class Table:
         partition_by: Sequence[str] = (),
         shared: bool = False,
     ):
+        super().__init__(spark, path)
         self.spark = spark
-        self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.shared = shared
-        self.version = 0
-        self.last_batch = -1
-        self.superseded: list[str] = []
-        self._folders: list[str] = []
-        self.refresh()
 
-    def refresh(self) -> bool:
-        """Catch up with the newest version, and tell whether there was a newer one."""
-        known = self.version
-        while (note := self.root / f"version={self.version + 1}/{_NOTE}").exists():
-            self._apply(json.loads(note.read_text()))
-        return self.version > known
+    @property
+    def last_batch(self) -> int:
+        return self.note.get("batch_id", -1)
 
-    def read(self, **partitions: Collection) -> DataFrame:
-        folders = [f"{self.root.uri}/{folder}" for folder in self._matching(partitions)]
+    def read(self, versions: range | None = None, **partitions: Collection) -> DataFrame:
+        """The rows of the chosen partitions, or only those that some ``versions`` added."""
+        folders = [f"{self.root.uri}/{folder}" for folder in self._folders(versions, partitions)]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
@@ -66,13 +93,21 @@ class Table:
 
     def last_written(self) -> DataFrame:
         """The rows that the newest version added."""
-        return self.read(version=[self.version])
+        return self.read(range(self.version, self.version + 1))
 
-    def partitions(self, column: str, **partitions: Collection) -> set[str]:
-        """The values, as text, that a partition column has in the chosen partitions."""
-        names = (name for folder in self._matching(partitions) for name in folder.split("/"))
+    def partitions(self, column: str, newest_only: bool = False) -> set[str]:
+        """The values, as text, that a partition column has, or got from the newest version."""
+        since = self.version if newest_only else 0
+        parts = (part for part, (_, last) in self._live.items() if last >= since)
+        names = (name for part in parts for name in part.split("/"))
         return {name.partition("=")[2] for name in names if name.startswith(f"{column}=")}
 
+    @property
+    def superseded(self) -> list[str]:
+        """The folders whose Parquet files are no longer part of the table."""
+        written = self.root.glob("/".join(f"{name}=*" for name in ["version", *self.partition_by]))
+        return sorted(set(written) - {folder.rstrip("/") for folder in self._folders(None, {})})
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._change(rows, [], batch_id)
 
@@ -93,17 +128,32 @@ class Table:
         both = self.read(**partitions).unionByName(rows, allowMissingColumns=True)
         self.replace(combine(both), batch_id, **partitions)
 
+    @property
+    def _live(self) -> dict[str, list[int]]:
+        """The first and last version that count for each partition; the last one wrote to it."""
+        return self.note["live"] if self.version else {}
+
     def _matching(self, partitions: dict[str, Collection]) -> list[str]:
         choices = [
             {f"{column}={_folder_value(value)}" for value in values}
             for column, values in partitions.items()
         ]
         return [
-            folder
-            for folder in self._folders
-            if all(names.intersection(folder.split("/")) for names in choices)
+            part
+            for part in self._live
+            if all(names.intersection(part.split("/")) for names in choices)
         ]
 
+    def _folders(self, versions: range | None, partitions: dict[str, Collection]) -> list[str]:
+        versions, folders = range(self.version + 1) if versions is None else versions, []
+        for part in self._matching(partitions):
+            first, last = self._live[part]
+            for version in range(max(first, versions.start), min(last + 1, versions.stop)):
+                folder = f"version={version}/{part}"
+                if version == last or not part or (self.root / folder).exists():
+                    folders.append(folder)
+        return folders
+
     def _change(self, rows: DataFrame, replaces: list[str], batch_id: int | None) -> None:
         if batch_id == self.last_batch:
             return
@@ -112,22 +162,31 @@ class Table:
         draft = self.root.draft()
         rows.to(self.schema).write.partitionBy(self.partition_by).parquet(draft.uri)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        partitions = draft.glob(pattern) if pattern else [""]
-        note = {"batch_id": batch_id, "partitions": partitions, "replaces": replaces}
-        (draft / _NOTE).write_text(json.dumps(note))
-        while not draft.publish_as(self.root / f"version={self.version + 1}"):
-            if not (self.shared and self.refresh() and set(replaces) <= set(self._folders)):
-                raise ConcurrentChange(f"{self.root.uri} was changed by another writer")
-        self._apply(note)
-
-    def _apply(self, note: dict) -> None:
-        replaced = set(note["replaces"])
-        self.version += 1
-        self._folders = [folder for folder in self._folders if folder not in replaced]
-        self._folders += [f"version={self.version}/{part}" for part in note["partitions"]]
-        self.superseded += note["replaces"]
-        if note["batch_id"] is not None:
-            self.last_batch = note["batch_id"]
+        written = draft.glob(pattern) if pattern else [""]
+
+        def starts_of_replaced() -> list[int | None]:
+            return [self._live.get(part, [None])[0] for part in replaces]
+
+        seen, starts = self.version, starts_of_replaced()
+        while True:
+            try:
+                return self.publish(self._next_note(written, replaces, seen, batch_id), draft)
+            except ConcurrentChange:
+                if not (self.shared and self.refresh() and starts_of_replaced() == starts):
+                    raise
+
+    def _next_note(
+        self, written: list[str], replaces: list[str], seen: int, batch_id: int | None
+    ) -> dict:
+        """What another writer added to a partition after version ``seen`` is not replaced."""
+        live, version = dict(self._live), self.version + 1
+        for part in replaces:
+            _, last = live.pop(part)
+            if last > seen:
+                live[part] = [seen + 1, last]
+        for part in written:
+            live[part] = [live.get(part, [version])[0], version]
+        return {"batch_id": self.last_batch if batch_id is None else batch_id, "live": live}
 
 
 def partition_values(rows: DataFrame, column: str) -> list:

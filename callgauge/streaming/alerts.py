@@ -1,7 +1,7 @@
 """Count each user's calls per window of the enriched log, and alert on those over the limit.
 
-Counts are combined in each task before the shuffle, so a heavy user costs the state store one
-row per window like anybody else.
+Counts are combined in each task before the shuffle, so a heavy user costs one row per window and
+micro-batch like anybody else.
 """
 
 from dataclasses import dataclass
@@ -9,31 +9,25 @@ from datetime import timedelta
 from functools import cached_property
 from typing import ClassVar, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from callgauge.functions.calls import name_or_unknown
-from callgauge.functions.clock import interval_text, micros, micros_between, shifted
-from callgauge.functions.validation import first_fault
+from callgauge.functions.clock import interval_text, micros, shifted, wall_clock
 from callgauge.operators.messages import parse_messages
-from callgauge.operators.parsing import accepted, fail_on_rejected, rejected
+from callgauge.operators.parsing import accepted, fail_on_rejected
 from callgauge.operators.rates import DEFAULT_RULE, RateRule, alert_line, usual_peaks
-from callgauge.sources.console import console_writer
+from callgauge.sources.console import print_lines
 from callgauge.sources.datasets import read_table
 from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages
-from callgauge.streaming.watermarked import WatermarkedJob
-
-# How far the clock of an enricher may run ahead of the broker's.
-_CLOCK_SKEW = timedelta(minutes=1)
+from callgauge.streaming.settling import SettlingJob
 
 _COUNT = ["window_start", "window_end", "user_id", "request_count"]
 _NAMED_COUNT = ["window_start", "user_id", "request_count", "user_name"]
 
 
 @dataclass(kw_only=True)
-class RateJob(WatermarkedJob):
+class RateJob(SettlingJob):
     """A job that applies a rate rule to the enriched log.
 
     ``roles`` limits it to messages sent under those roles; ``keep_unknown`` extends it to
@@ -46,34 +40,32 @@ class RateJob(WatermarkedJob):
     on_invalid: Literal["quarantine", "skip", "fail"] = "quarantine"
 
     reads = "enriched_messages"
-    goes_by_message_time: ClassVar[bool] = True
-
-    def calls(self) -> DataFrame:
-        messages = self._messages
-        calls = fail_on_rejected(messages) if self.on_invalid == "fail" else accepted(messages)
-        return calls.where(F.col("user_role").isin(*self.roles)) if self.roles else calls
-
-    @cached_property
-    def _messages(self) -> DataFrame:
-        messages = parse_messages(self.records(), self.keep_unknown)
-        if self.lateness is None or not self.goes_by_message_time:
-            return messages
-        # One message from the far future would move the watermark past all that follow it.
-        ahead = micros_between("msg_time", "enriched_at") > micros(self.lateness + _CLOCK_SKEW)
-        reason = F.coalesce("reason", first_fault(future_timestamp=ahead))
-        return messages.withColumn("reason", reason)
-
-    @cached_property
-    def _rejects(self) -> DataFrame:
-        return rejected(self._messages).select(*self.records().columns, "reason")
-
-    def side_writers(self) -> dict[str, DataStreamWriter]:
-        if self.on_invalid != "quarantine":
-            return {}
-        return {"quarantine": self.folder_writer(self._rejects, "quarantine")}
-
-    def quarantine(self) -> DataFrame:
-        return self.read_folder(self._rejects, "quarantine")
+    time_column = "enriched_at"
+
+    @property
+    def step(self) -> timedelta:
+        return self.rule.window
+
+    def trusted_time(self) -> Column:
+        """No message was enriched after the broker took it, whatever its stamp says."""
+        return F.least("enriched_at", "msg_time")
+
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        messages, is_rejected = parse_messages(records, self.keep_unknown), F.isnotnull("reason")
+        if self.roles:
+            messages = messages.where(is_rejected | F.col("user_role").isin(*self.roles))
+        if self.lateness is None:
+            messages = messages.withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))
+        needed = ["enriched_at", "user_id", "user_name", "reason"]
+        messages = messages.select(*records.columns, *needed)
+        if self.on_invalid == "fail":
+            return fail_on_rejected(messages).drop("reason")
+        return messages if self.on_invalid == "quarantine" else accepted(messages)
+
+    def window(self) -> list[Column]:
+        """``window_start`` and ``closes_at`` for a message."""
+        start = self.rule.window_start("enriched_at")
+        return [start, shifted(start, self.rule.window).alias("closes_at")]
 
 
 @dataclass(kw_only=True)
@@ -89,33 +81,51 @@ class WindowCountJob(RateJob):
     console: bool = False
 
     folder: ClassVar[str] = "counts"
+    part_schema = """
+        window_start timestamp, user_id string, request_count bigint,
+        latest struct<enriched_at timestamp, msg_partition int, msg_offset bigint, name string>
+    """
+
+    @property
+    def step(self) -> timedelta:
+        return self.slide or self.rule.window
+
+    @cached_property
+    def rows(self) -> Table:
+        columns = self._final_rows(self.spark.createDataFrame([], self.part_schema)).dtypes
+        return Table(self.spark, self.path(self.folder), ", ".join(map(" ".join, columns)))
 
     def select(self, counts: DataFrame) -> DataFrame:
         """The rows to write, out of the final counts."""
         return counts
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        length = self.rule.window
-        window = F.window("enriched_at", interval_text(length), interval_text(self.slide or length))
-        aggregates = [F.count("user_id").alias("request_count")]
-        if self.with_names:
-            name = name_or_unknown().alias("user_name")
-            latest = F.max(F.struct("enriched_at", "msg_partition", "msg_offset", name))
-            aggregates.append(latest["user_name"].alias("user_name"))
-        calls = self.calls().withColumn("window_start", window["start"])
-        counts = self.closed_windows(calls, length, ["user_id"], *aggregates)
-        window_end = shifted("window_start", length).alias("window_end")
-        return self.select(counts.select("window_start", window_end, *counts.columns[1:]))
-
-    def stages(self) -> Stages:
+    def summarize(self, records: DataFrame) -> DataFrame:
+        window = F.window("enriched_at", interval_text(self.rule.window), interval_text(self.step))
+        name = name_or_unknown().alias("name")
+        named = F.struct("enriched_at", "msg_partition", "msg_offset", name)
+        latest = F.max(named) if self.with_names else F.lit(None)
+        return (
+            records.groupBy(window, "user_id")
+            .agg(F.count("*").alias("request_count"), latest.alias("latest"))
+            .withColumns({"window_start": F.col("window.start"), "closes_at": F.col("window.end")})
+        )
+
+    def settle(self, parts: DataFrame, cut: Column, batch_id: int) -> None:
         if self.console:
-            yield {"console": console_writer(self.rows, alert_line()), **self.side_writers()}
+            print_lines(self._final_rows(parts), alert_line())
         else:
-            yield {self.folder: self.folder_writer(self.rows, self.folder), **self.side_writers()}
+            self.rows.append(self._final_rows(parts), batch_id)
 
     def result(self) -> DataFrame:
-        return self.read_folder(self.rows, self.folder)
+        return self.rows.read()
+
+    def _final_rows(self, parts: DataFrame) -> DataFrame:
+        window_end = shifted("window_start", self.rule.window).alias("window_end")
+        counts = parts.groupBy("window_start", window_end, "user_id").agg(
+            F.sum("request_count").alias("request_count"),
+            F.max("latest")["name"].alias("user_name"),
+        )
+        return self.select(counts if self.with_names else counts.drop("user_name"))
 
 
 @dataclass(kw_only=True)
@@ -138,14 +148,19 @@ class WallClockAlertJob(RateAlertJob):
 
     lateness: timedelta | None = timedelta(0)
 
-    goes_by_message_time = False
+    runs_when_idle = True
+
+    def __post_init__(self) -> None:
+        if self.lateness is None:
+            raise ValueError("windows of the job's own clock cannot wait for the input to end")
+
+    def time_reached(self, leaders: dict[str, int]) -> int:
+        return wall_clock()
 
-    def calls(self) -> DataFrame:
-        # One row without a user per micro-batch keeps the watermark moving, and counts for nobody.
-        clock = self.spark.readStream.format("rate-micro-batch")
-        ticks = clock.load(rowsPerBatch=1, numPartitions=1)
-        calls = super().calls().unionByName(ticks, allowMissingColumns=True)
-        return calls.withColumn("enriched_at", F.current_timestamp())
+    def on_time(self, records: DataFrame, cut: Column, batch_id: int) -> DataFrame:
+        # The stored cut tells when the batch was first read, also if it is being replayed.
+        read_at = self.cuts[1] + micros(self.lateness)
+        return records.withColumn("enriched_at", F.timestamp_micros(F.lit(read_at)))
 
 
 @dataclass(kw_only=True)

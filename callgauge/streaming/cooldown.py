@@ -4,15 +4,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import shifted
 from callgauge.operators.throttling import with_notification
 from callgauge.sources.table import Table
 from callgauge.streaming.alerts import RateJob
-from callgauge.streaming.job import Stages
-from callgauge.streaming.watermarked import state_writer
 
 _DECISION = """
     user_id string, window_start timestamp, request_count bigint, notified_at timestamp,
@@ -31,6 +29,8 @@ class CooldownJob(RateJob):
 
     pause: timedelta = timedelta(minutes=5)
 
+    part_schema = "window_start timestamp, user_id string, count bigint"
+
     @cached_property
     def decisions(self) -> Table:
         return Table(self.spark, self.path("decisions"), _DECISION, partition_by=["suppressed"])
@@ -39,12 +39,8 @@ class CooldownJob(RateJob):
     def pauses(self) -> Table:
         return Table(self.spark, self.path("pauses"), "user_id string, window_start timestamp")
 
-    def stages(self) -> Stages:
-        calls = self.calls().select(self.rule.window_start("enriched_at"), "user_id")
-        request_count = F.count("*").alias("request_count")
-        counts = self.closed_windows(calls, self.rule.window, ["user_id"], request_count)
-        alerts = counts.where(self.rule.exceeded_by())
-        yield {"decisions": state_writer(alerts, self._decide), **self.side_writers()}
+    def summarize(self, records: DataFrame) -> DataFrame:
+        return records.groupBy(*self.window(), "user_id").count()
 
     def result(self) -> DataFrame:
         """Each notification, with the number of alerts held back during its pause so far."""
@@ -57,8 +53,9 @@ class CooldownJob(RateJob):
             )
         )
 
-    def _decide(self, alerts: DataFrame, batch_id: int) -> None:
-        running = self.pauses.read()
+    def settle(self, parts: DataFrame, cut: Column, batch_id: int) -> None:
+        counts = parts.groupBy("window_start", "user_id").agg(F.sum("count").alias("request_count"))
+        alerts, running = counts.where(self.rule.exceeded_by()), self.pauses.read()
         decided = (
             with_notification(alerts.unionByName(running, allowMissingColumns=True), self.pause)
             .where(F.col("request_count").isNotNull())
@@ -68,8 +65,7 @@ class CooldownJob(RateJob):
 
         # Written last, so that a batch that is replayed starts from the same pauses.
         started = self.decisions.last_written().where("not suppressed").select(running.columns)
-        now = alerts.select(F.max("window_start")).scalar()
-        still_running = running.union(started).where(shifted("window_start", self.pause) > now)
+        still_running = running.union(started).where(shifted("window_start", self.pause) > cut)
         self.pauses.replace(still_running, batch_id)
 
 

@@ -1,6 +1,6 @@
 """Keep one copy of each record, however far apart the copies arrive.
 
-Copies share their time, so a record is compared only with the stored slice in which it falls.
+A record is compared only with the stored range of offsets or of time in which its copies fall.
 Nothing piles up in a state store, and no watermark limits how late a copy may be.
 """
 
@@ -10,48 +10,63 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import floor_div
 from callgauge.operators.frames import call_fields, valid_frames
 from callgauge.operators.messages import parse_messages
 from callgauge.operators.parsing import accepted, rejected
 from callgauge.schemas import API_TOPICS, MESSAGE_LOG
 from callgauge.sources.scratch import cached
-from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages
+from callgauge.sources.table import Table, partition_values
+from callgauge.streaming.job import StreamJob
 from callgauge.streaming.merging import MergingJob
 
 _ARCHIVED_MESSAGE = """
     msg_partition int, msg_offset bigint, enriched_at timestamp, api_version string,
     user_id string, http_method string, api_path string, stored_user_id string,
-    user_name string, user_email string, user_role string
+    user_name string, user_email string, user_role string, offset_range bigint
 """
+_RECORD = ["msg_partition", "msg_offset"]
+_RANGE = ["msg_partition", "offset_range"]
 
 
 @dataclass(kw_only=True)
-class ArchiveJob(MergingJob):
-    """Turn the enriched log into a typed archive that holds each partition and offset once."""
+class ArchiveJob(StreamJob):
+    """Turn the enriched log into a typed archive that holds each partition and offset once.
 
+    Copies differ in their time if a frame was enriched twice. The first to arrive is kept, and of
+    those that arrive together the earliest.
+    """
+
+    offsets_per_range: int = 10_000_000
+
+    usual_interval = MergingJob.usual_interval
     reads = "enriched_messages"
 
     @cached_property
     def archive(self) -> Table:
-        return self.sliced_table("archive", _ARCHIVED_MESSAGE)
+        return Table(self.spark, self.path("archive"), _ARCHIVED_MESSAGE, _RANGE)
 
     @cached_property
     def quarantine(self) -> Table:
         return Table(self.spark, self.path("quarantine"), f"{MESSAGE_LOG}, reason string")
 
-    def stages(self) -> Stages:
-        yield {"archive": parse_messages(self.records()).writeStream.foreachBatch(self._archive)}
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        payload_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        offset_range = floor_div(F.col("msg_offset"), self.offsets_per_range)
+        columns = {"msg_value": payload_if_rejected, "offset_range": offset_range}
+        return parse_messages(records).withColumns(columns)
 
     def result(self) -> DataFrame:
-        return self.archive.read().drop("time_slice")
+        return self.archive.read().drop("offset_range")
 
-    def _archive(self, messages: DataFrame, batch_id: int) -> None:
-        payload_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        with cached(messages.withColumn("msg_value", payload_if_rejected)) as messages:
-            self.quarantine.append(rejected(messages), batch_id)
-            record = ["msg_partition", "msg_offset"]
-            self.insert_new(self.archive, accepted(messages), "enriched_at", record, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.quarantine.append(rejected(batch), batch_id)
+            earliest = F.min(F.struct(self.archive.schema.names)).alias("copy")
+            records = accepted(batch).groupBy(_RECORD).agg(earliest)
+            stored = self.archive.read(**{name: partition_values(batch, name) for name in _RANGE})
+            new = records.join(stored, _RECORD, "left_anti")
+            self.archive.append(new.select("copy.*"), batch_id)
 
 
 @dataclass(kw_only=True)
@@ -66,16 +81,17 @@ class FrameDedupJob(MergingJob):
     def frames(self) -> Table:
         return self.sliced_table("frames", "topic string, msg_time timestamp, msg_value binary")
 
-    def stages(self) -> Stages:
-        frames = valid_frames(self.records(), self.topics).select("topic", "msg_time", "msg_value")
-        yield {"frames": frames.writeStream.foreachBatch(self._keep_new)}
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        return valid_frames(records, self.topics).select("topic", "msg_time", "msg_value")
 
     def result(self) -> DataFrame:
         fields = (field.alias(name) for name, field in call_fields(F.col("msg_value")).items())
         return self.frames.read().select(F.col("topic").alias("api_version"), "msg_time", *fields)
 
-    def _keep_new(self, frames: DataFrame, batch_id: int) -> None:
-        self.insert_new(self.frames, frames, "msg_time", frames.columns, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.sliced(batch, "msg_time").distinct()) as frames:
+            stored = self.frames.read(time_slice=partition_values(frames, "time_slice"))
+            self.frames.append(frames.join(stored, batch.columns, "left_anti"), batch_id)
 
 
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,72 +1,84 @@
 """Alert as soon as a user passes the limit, without waiting for the window to close."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import MINUTE
 from callgauge.operators.messages import valid_messages
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
-from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages, StreamJob
+from callgauge.sources.scratch import cached
+from callgauge.sources.table import Table, partition_values
+from callgauge.streaming.job import StreamJob
 from callgauge.streaming.merging import MergingJob
 
 _WINDOW = """
     window_start timestamp, user_id string, request_count bigint, earliest array<timestamp>,
-    last_at timestamp, alerted boolean
+    last_at timestamp
 """
+_KEY = ["window_start", "user_id"]
 
 
 @dataclass(kw_only=True)
 class EarlyAlertJob(MergingJob):
     """Keep each alert current from the call that raises it, upserting by window and user.
 
-    A window remembers only its count, its last time and as many of its earliest times as it takes
-    to alert. Windows that have alerted lie in partitions of their own.
+    Each micro-batch appends, once, what it adds to a user's window: a count, the last time and as
+    many of the earliest times as it takes to alert. Only the windows that it touched are added up,
+    and the table of alerts changes only in the slices where an alert did.
     """
 
     rule: RateRule = DEFAULT_RULE
+    slice_length: timedelta = MINUTE
 
     reads = "enriched_messages"
     usual_interval = StreamJob.usual_interval
 
     @cached_property
-    def windows(self) -> Table:
-        return self.sliced_table("windows", _WINDOW, "alerted")
+    def parts(self) -> Table:
+        return self.sliced_table("parts", _WINDOW)
 
-    def stages(self) -> Stages:
-        calls = valid_messages(self.records()).select("user_id", "enriched_at")
-        yield {"windows": calls.writeStream.foreachBatch(self._count)}
+    @cached_property
+    def alerts(self) -> Table:
+        return self.sliced_table("alerts", _WINDOW)
+
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        return valid_messages(records).select("user_id", "enriched_at")
 
     def result(self) -> DataFrame:
         triggered_at = F.get("earliest", self.rule.threshold).alias("triggered_at")
-        return self.windows.read(alerted=[True]).select(
-            "window_start", "user_id", "request_count", triggered_at, "last_at"
-        )
-
-    def _count(self, calls: DataFrame, batch_id: int) -> None:
+        return self.alerts.read().select(*_KEY, "request_count", triggered_at, "last_at")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.parts.append(self._combine(self._instants(batch)), batch_id)
+        parts = self.parts.read(time_slice=self.parts.partitions("time_slice", newest_only=True))
+        windows = self._combine(parts.join(self.parts.last_written(), _KEY, "left_semi"))
+        with cached(windows.where(self.rule.exceeded_by())) as changed:
+            if touched := partition_values(changed, "time_slice"):
+                others = self.alerts.read(time_slice=touched).join(changed, _KEY, "left_anti")
+                self.alerts.replace(others.unionByName(changed), batch_id, time_slice=touched)
+
+    def _instants(self, calls: DataFrame) -> DataFrame:
         # One row per millisecond at most goes on to a window's group, whatever the traffic.
         repeats = F.least("request_count", F.lit(self.rule.threshold + 1)).cast("int")
-        instants = (
+        return (
             calls.groupBy("user_id", F.col("enriched_at").alias("last_at"))
             .agg(F.count("*").alias("request_count"))
             .withColumn("window_start", self.rule.window_start("last_at"))
             .withColumn("earliest", F.array_repeat("last_at", repeats))
         )
-        self.upsert(self.windows, instants, "window_start", self._combine, batch_id)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        return (
-            parts.groupBy("window_start", "user_id")
-            .agg(
-                F.sum("request_count").alias("request_count"),
-                F.slice(times, 1, self.rule.threshold + 1).alias("earliest"),
-                F.max("last_at").alias("last_at"),
-            )
-            .withColumn("alerted", self.rule.exceeded_by())
+        windows = parts.groupBy(_KEY).agg(
+            F.sum("request_count").alias("request_count"),
+            F.slice(times, 1, self.rule.threshold + 1).alias("earliest"),
+            F.max("last_at").alias("last_at"),
         )
+        return self.sliced(windows, "window_start")
 
 
 def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

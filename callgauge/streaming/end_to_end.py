@@ -1,30 +1,64 @@
 """The whole system in one job, each part reading what the one before wrote."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callgauge.functions.clock import record_clock
 from callgauge.jobs.users import load_users
+from callgauge.operators.lookup import Lookup
 from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import API_TOPICS
 from callgauge.sources.datasets import read_table
-from callgauge.sources.lanes import published_log
+from callgauge.sources.lanes import LaneLog
 from callgauge.sources.user_store import open_store, scratch_store
 from callgauge.streaming.alerts import RateAlertJob
 from callgauge.streaming.enrich import EnrichJob
-from callgauge.streaming.job import Stages
-from callgauge.streaming.watermarked import WatermarkedJob
+from callgauge.streaming.job import Job, StreamJob
+
+# How far the clock of an executor may run behind that of the application.
+_CLOCK_SKEW = timedelta(seconds=2)
 
 
 @dataclass(kw_only=True)
-class LoadEnrichAlertJob(WatermarkedJob):
-    """Load user files, enrich the raw log by the frames' own times, and raise rate alerts."""
+class _PromptAlertJob(RateAlertJob):
+    """Closes each window as soon as ``enricher`` has published all that it stamped in it."""
+
+    enricher: EnrichJob
+    _complete_before: int = field(default=0, init=False)
+
+    runs_when_idle = True
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        # All that is published by now will be in the next batch at the latest.
+        self._complete_before = self.enricher.published_until()
+
+    def time_reached(self, leaders: dict[str, int]) -> int:
+        return self._complete_before
+
+    def select(self, counts: DataFrame) -> DataFrame:
+        return super().select(counts).withColumn("alerted_at", record_clock())
+
+
+@dataclass(kw_only=True)
+class MonitorJob(Job):
+    """Enrich the raw log and raise rate alerts side by side, as each window closes.
+
+    Each call is stamped with the time at which it is enriched, so no message is late and windows
+    close on a quiet stream too. With ``frame_clock`` calls go by their frames' own times instead,
+    and windows stay open until the input ends or, with a ``lateness``, moves past them.
+    """
 
-    user_lines: DataFrame
     store: str
     topics: tuple[str, ...] = API_TOPICS
     rule: RateRule = DEFAULT_RULE
+    frame_clock: bool = False
+    lateness: timedelta | None = None
+    witnesses: int = 2
 
     reads = "api_frames"
 
@@ -34,34 +68,62 @@ class LoadEnrichAlertJob(WatermarkedJob):
             spark=self.spark,
             source=self.source,
             output=self.path("lanes"),
-            checkpoint=self.checkpoint,
+            checkpoint=f"{self.checkpoint}/enrich",
             store=self.store,
             topics=self.topics,
-            frame_clock=True,
+            frame_clock=self.frame_clock,
         )
 
     @cached_property
     def counter(self) -> RateAlertJob:
-        return RateAlertJob(
-            spark=self.spark,
-            source=published_log(self.enricher.output),
-            output=self.output,
-            checkpoint=self.checkpoint,
-            lateness=self.lateness,
-            rule=self.rule,
-            with_names=True,
-            on_invalid="fail",
-        )
+        settings = {
+            "spark": self.spark,
+            "source": LaneLog(self.enricher.output),
+            "output": self.output,
+            "checkpoint": f"{self.checkpoint}/count",
+            "rule": self.rule,
+            "with_names": True,
+            "on_invalid": "fail",
+        }
+        if self.frame_clock:
+            return RateAlertJob(lateness=self.lateness, witnesses=self.witnesses, **settings)
+        lateness = _CLOCK_SKEW if self.lateness is None else self.lateness
+        return _PromptAlertJob(enricher=self.enricher, lateness=lateness, **settings)
+
+    def stages(self) -> Iterator[StreamJob]:
+        yield self.enricher
+        yield self.counter
+
+    def result(self) -> DataFrame:
+        """Each published message, with the count and the time of its window's alert, if any."""
+        alerts = self.counter.result().drop("user_name")
+        messages = self.enricher.result().select("*", self.rule.window_start("enriched_at"))
+        call = ["api_version", "user_id", "http_method", "api_path", "user_name", "enriched_at"]
+        alerted = Lookup(alerts, "user_id", "window_start").attach(messages)
+        return alerted.select(*call, "request_count", "alerted_at")
+
+
+@dataclass(kw_only=True)
+class LoadEnrichAlertJob(MonitorJob):
+    """Load user files, enrich the raw log and raise rate alerts, by default on frame times."""
+
+    user_lines: DataFrame
+    frame_clock: bool = True
 
-    def stages(self) -> Stages:
+    def stages(self) -> Iterator[StreamJob]:
         load_users(self.user_lines, open_store(self.spark, self.store))
-        yield from self.enricher.stages()
-        yield from self.counter.stages()
+        yield from super().stages()
 
     def result(self) -> DataFrame:
         return self.counter.result().select("window_start", "user_id", "user_name", "request_count")
 
 
+def job_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's calls, stamped as they are enriched, with the alerts that they raised."""
+    store = scratch_store(spark, data_dir).root.uri
+    return MonitorJob.replay(spark, data_dir, store=store).result()
+
+
 def job_load_enrich_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-user alerts from the raw log, after the waiting user files have been loaded."""
     lines = read_table(spark, data_dir, "user_file_lines")

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import wall_clock
 from callgauge.operators.enrichment import (
     ENRICHED,
     FAILURE,
@@ -18,17 +19,18 @@ from callgauge.operators.enrichment import (
     store_users,
 )
 from callgauge.operators.frames import parse_frames
-from callgauge.operators.lookup import Lookup
+from callgauge.operators.lookup import Lookup, broadcast_if_small, fits_broadcast
 from callgauge.operators.messages import parse_messages
 from callgauge.operators.parsing import accepted, fail_on_rejected
-from callgauge.schemas import API_TOPICS, CALL_LINE, MESSAGE_LOG, USER_DETAILS
+from callgauge.operators.users import store_key
+from callgauge.schemas import API_TOPICS, CALL_LINE, USER_DETAILS
 from callgauge.sources.console import print_lines
-from callgauge.sources.lanes import open_lanes, published_log
+from callgauge.sources.lanes import LaneLog, open_lanes
 from callgauge.sources.logs import KafkaLog
-from callgauge.sources.scratch import cached, materialize
+from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
 from callgauge.sources.user_store import open_store, scratch_store
-from callgauge.streaming.job import Stages, StreamJob
+from callgauge.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -36,22 +38,56 @@ _CALL = ["api_version", "user_id", "http_method", "api_path"]
 
 
 class LiveUsers:
-    """The user store as a running job sees it: parsed once, and again after each change."""
+    """The user store as a running job sees it.
+
+    A small store is broadcast. Of a large one, a micro-batch picks out its callers' entries where
+    they lie, so the store is neither shuffled nor parsed as a whole, and a load copies nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = open_store(spark, path)
-        self._lookup: Lookup | None = None
+        self._small_store = self._lookup_if_small()
         if not self._store.version:
             log.warning("no users have been loaded into %s yet", path)
 
     @contextmanager
     def routed(self, frames: DataFrame) -> Iterator[DataFrame]:
         """A micro-batch of parsed frames with their users and lanes, by the store as it is now."""
-        if self._store.refresh() or self._lookup is None:
-            self._lookup = Lookup(materialize(store_users(self._store.read()), "users"), "user_id")
-        # A large lookup passes over its input three times, which the source should be spared.
-        with nullcontext() if self._lookup.fits_broadcast else cached(frames):
-            yield route_frames(frames, self._lookup)
+        if self._store.refresh():
+            self._small_store = self._lookup_if_small()
+        if self._small_store:
+            yield route_frames(frames, self._small_store)
+            return
+        with cached(frames):
+            callers = broadcast_if_small(frames.select(store_key().alias("store_key")).distinct())
+            entries = self._store.read().join(callers, "store_key", "left_semi")
+            with cached(store_users(entries)) as users:
+                yield route_frames(frames, Lookup(users, "user_id"))
+
+    def _lookup_if_small(self) -> Lookup | None:
+        entries = self._store.read()
+        if not fits_broadcast(entries):
+            return None
+        return Lookup(store_users(entries), "user_id", is_small=True)
+
+
+@dataclass(kw_only=True)
+class PublishJob(StreamJob):
+    """Send the enriched lane on to a topic, which gets each message at least once."""
+
+    source: LaneLog
+    target: KafkaLog
+
+    reads = "enriched_messages"
+
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        return records.select("msg_value")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.target.publish(batch)
+
+    def result(self) -> DataFrame:
+        return self.arrivals(open_lanes(self.spark, self.source.path).read(lane=[ENRICHED]))
 
 
 @dataclass(kw_only=True)
@@ -61,7 +97,8 @@ class EnrichJob(StreamJob):
     Every micro-batch is looked up in the store as it is then, so a new user is recognised without
     a restart. Messages carry the time of enrichment or, with ``frame_clock``, their frame's time,
     which makes a replay repeatable. ``keep_unknown`` publishes the calls of unknown users too,
-    without a user, instead of leaving them in the no-user lane.
+    without a user, instead of leaving them in the no-user lane. ``log_calls`` prints a line for
+    each decoded call, and ``call_log`` names a folder for these lines, for any volume.
     """
 
     store: str
@@ -69,8 +106,10 @@ class EnrichJob(StreamJob):
     frame_clock: bool = False
     keep_unknown: bool = False
     log_calls: bool = False
+    call_log: str | None = None
     fail_on_invalid: bool = False
     publish_to: KafkaLog | None = None
+    _busy_since: int | None = field(default=None, init=False)
 
     reads = "api_frames"
 
@@ -82,14 +121,42 @@ class EnrichJob(StreamJob):
     def users(self) -> LiveUsers:
         return LiveUsers(self.spark, self.store)
 
-    def stages(self) -> Stages:
-        frames = parse_frames(self.records(), self.topics)
-        if self.fail_on_invalid:
-            frames = fail_on_rejected(frames)
-        yield {"enrich": frames.writeStream.foreachBatch(self._route)}
+    @cached_property
+    def call_lines(self) -> Table:
+        return Table(self.spark, self.call_log, "line string")
+
+    def stages(self) -> Iterator[StreamJob]:
+        yield self
         if self.publish_to:
-            messages = published_log(self.output).stream(self.spark, MESSAGE_LOG)
-            yield {"publish": self.publish_to.writer(messages)}
+            yield PublishJob(
+                spark=self.spark,
+                source=LaneLog(self.output),
+                output=self.output,
+                checkpoint=f"{self.checkpoint}/publish",
+                target=self.publish_to,
+            )
+
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        frames = parse_frames(records, self.topics)
+        return fail_on_rejected(frames) if self.fail_on_invalid else frames
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._busy_since = wall_clock()
+        line = F.format_string(CALL_LINE, *_CALL).alias("line")
+        if self.log_calls:
+            print_lines(accepted(batch), line)
+        if self.call_log:
+            self.call_lines.append(accepted(batch).select(line), batch_id)
+        with self.users.routed(batch) as routed:
+            if self.keep_unknown:
+                routed = routed.replace(NO_USER, ENRICHED, "lane")
+            self.lanes.append(lane_records(routed, self.frame_clock, self.topics), batch_id)
+        self._busy_since = None
+
+    def published_until(self) -> int:
+        """A time, in epoch microseconds, before which this job will stamp no further message."""
+        now = wall_clock()
+        return min(now, self._busy_since or now)
 
     def result(self) -> DataFrame:
         """The published messages as typed rows."""
@@ -108,14 +175,6 @@ class EnrichJob(StreamJob):
             )
         )
 
-    def _route(self, frames: DataFrame, batch_id: int) -> None:
-        if self.log_calls:
-            print_lines(accepted(frames), F.format_string(CALL_LINE, *_CALL))
-        with self.users.routed(frames) as routed:
-            if self.keep_unknown:
-                routed = routed.replace(NO_USER, ENRICHED, "lane")
-            self.lanes.append(lane_records(routed, self.frame_clock, self.topics), batch_id)
-
 
 def job_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the raw call log and return the published messages."""

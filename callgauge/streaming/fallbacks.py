@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import micros, micros_between, period_start, shifted
@@ -12,8 +12,7 @@ from callgauge.operators.frames import call_fields, valid_frames
 from callgauge.operators.ordering import timeline
 from callgauge.schemas import NEW_VERSION, OLD_VERSION
 from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages
-from callgauge.streaming.watermarked import WatermarkedJob, state_writer
+from callgauge.streaming.settling import SettlingJob
 
 _FALLBACK = """
     msg_partition int, msg_offset bigint, user_id string, http_method string, api_path string,
@@ -24,7 +23,7 @@ _AFTER_ALL_OFFSETS = 2**63 - 1
 
 
 @dataclass(kw_only=True)
-class VersionFallbackJob(WatermarkedJob):
+class VersionFallbackJob(SettlingJob):
     """Match each frame of the new API to the next equal frame of the old ``within`` a short time.
 
     A stream-stream join would pair all equal frames of a client that repeats one call. Instead
@@ -33,36 +32,44 @@ class VersionFallbackJob(WatermarkedJob):
     """
 
     within: timedelta = timedelta(seconds=5)
+    witnesses: int = 2
 
     reads = "api_frames"
+    time_column = "msg_time"
+    part_schema = """
+        window_start timestamp, topic string, msg_value binary, msg_time timestamp,
+        msg_partition int, msg_offset bigint
+    """
+
+    @property
+    def step(self) -> timedelta:
+        return self.within
 
     @cached_property
     def fallbacks(self) -> Table:
         return Table(self.spark, self.path("fallbacks"), _FALLBACK)
 
-    def stages(self) -> Stages:
-        records, length = self.records(), self.within * _REACHES_PER_WINDOW
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        return valid_frames(records, [OLD_VERSION, NEW_VERSION]).select(*records.columns, "user_id")
+
+    def summarize(self, records: DataFrame) -> DataFrame:
+        length, is_new = self.within * _REACHES_PER_WINDOW, F.col("topic") == NEW_VERSION
         own_window = period_start("msg_time", length)
-        reached = F.array(own_window, period_start(shifted("msg_time", -self.within), length))
-        frame, place = ["topic", "msg_value", "msg_time"], ["msg_partition", "msg_offset"]
-        new = valid_frames(records, [NEW_VERSION]).select(
-            own_window.alias("window_start"), *frame, *place
-        )
-        old = valid_frames(records, [OLD_VERSION]).select(
-            F.explode(F.array_distinct(reached)).alias("window_start"), *frame
+        reach = period_start(shifted("msg_time", -self.within), length)
+        windows = F.array_distinct(F.array(own_window, F.when(is_new, own_window).otherwise(reach)))
+        place = (F.when(is_new, F.col(key)).alias(key) for key in ("msg_partition", "msg_offset"))
+        frames = records.select(
+            F.explode(windows).alias("window_start"), "topic", "msg_value", "msg_time", *place
         )
-        both = new.unionByName(old, allowMissingColumns=True)
-        copies = F.count("*").alias("copies")
-        settled = self.closed_windows(both, length + self.within, frame + place, copies)
-        yield {"fallbacks": state_writer(settled, self._match)}
+        return frames.withColumn("closes_at", shifted("window_start", length + self.within))
 
     def result(self) -> DataFrame:
         return self.fallbacks.read()
 
-    def _match(self, frames: DataFrame, batch_id: int) -> None:
+    def settle(self, parts: DataFrame, cut: Column, batch_id: int) -> None:
         # Going back in time, and old frames last at each instant, a new frame has passed exactly
         # the old frames that are strictly later.
-        frames = frames.withColumns(
+        frames = parts.distinct().withColumns(
             {
                 "backwards": F.timestamp_micros(-F.unix_micros("msg_time")),
                 "turn": F.coalesce("msg_offset", F.lit(_AFTER_ALL_OFFSETS)),

@@ -15,7 +15,7 @@ from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
 from callgauge.sources.user_store import scratch_store
 from callgauge.streaming.enrich import LiveUsers
-from callgauge.streaming.job import Stages, StreamJob
+from callgauge.streaming.job import StreamJob
 from callgauge.streaming.merging import MergingJob
 
 _FIGURES = ["frame_count", *(f"{lane}_count" for lane in LANES), "payload_bytes"]
@@ -44,18 +44,17 @@ class LaneHealthJob(MergingJob):
     def users(self) -> LiveUsers:
         return LiveUsers(self.spark, self.store)
 
-    def stages(self) -> Stages:
+    def arrivals(self, records: DataFrame) -> DataFrame:
         size = F.zeroifnull(F.length("msg_value")).alias("size")
-        frames = parse_frames(self.records(), self.topics)
-        frames = frames.select("topic", "msg_time", "user_id", "reason", size)
-        yield {"health": frames.writeStream.foreachBatch(self._count)}
+        frames = parse_frames(records, self.topics)
+        return frames.select("topic", "msg_time", "user_id", "reason", size)
 
     def result(self) -> DataFrame:
         return self.health.read().drop("time_slice")
 
-    def _count(self, frames: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         period = period_start("msg_time", self.period).alias("period_start")
-        with self.users.routed(frames) as routed:
+        with self.users.routed(batch) as routed:
             figures = routed.groupBy("topic", period).agg(
                 F.count("*").alias("frame_count"),
                 *(F.count_if(F.col("lane") == lane).alias(f"{lane}_count") for lane in LANES),
@@ -94,16 +93,15 @@ class SilentPartitionJob(StreamJob):
         """
         return Table(self.spark, self.path("spans"), schema)
 
-    def stages(self) -> Stages:
-        times = on_topics(self.records(), self.topics).select(*_PARTITION, "msg_time")
-        yield {"spans": times.writeStream.foreachBatch(self._extend)}
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        return on_topics(records, self.topics).select(*_PARTITION, "msg_time")
 
     def result(self) -> DataFrame:
         silences = self.spans.read().where(F.col("silent_until").isNotNull())
         silent_from = F.col("last_at").alias("silent_from")
         return silences.select(*_PARTITION, silent_from, "silent_until", "ongoing")
 
-    def _extend(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside a period as long as the gap, so its two ends stand for all of it.
         period = period_index("msg_time", self.gap).alias("period")
         periods = batch.groupBy(*_PARTITION, period).agg(

@@ -5,12 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from callgauge.operators.frames import valid_frames
 from callgauge.schemas import API_TOPICS
+from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages, StreamJob
-from callgauge.streaming.watermarked import state_writer
+from callgauge.streaming.job import StreamJob
 
 _SKETCHES_PER_KIND = 16
 
@@ -37,11 +38,11 @@ class HeavyHitterJob(StreamJob):
         schema = "kind string, item string, count_estimate bigint, frame_total bigint"
         return Table(self.spark, self.path("hitters"), schema)
 
-    def stages(self) -> Stages:
+    def arrivals(self, records: DataFrame) -> DataFrame:
         items = F.create_map(F.lit("user"), "user_id", F.lit("path"), "api_path")
         sizes = F.lit(self.one_in), F.lit(self.one_in * _TRACKED_PER_HITTER)
-        sketches = (
-            valid_frames(self.records(), self.topics)
+        return (
+            valid_frames(records, self.topics)
             .select(F.explode(items).alias("kind", "item"))
             .groupBy("kind", F.pmod(F.hash("item"), F.lit(_SKETCHES_PER_KIND)).alias("sketch"))
             .agg(
@@ -49,7 +50,15 @@ class HeavyHitterJob(StreamJob):
                 F.count("*").alias("frames"),
             )
         )
-        yield {"hitters": state_writer(sketches, self._publish).outputMode("complete")}
+
+    def writer(self) -> DataStreamWriter:
+        return super().writer().outputMode("complete")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark commits a batch's state when the batch is read, so it is read in full exactly once.
+        with cached(batch):
+            if batch.count():
+                self._publish(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.hitters.read()

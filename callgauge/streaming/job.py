@@ -16,17 +16,21 @@ from callgauge.functions.clock import SECOND, interval_text
 from callgauge.session import default_settings, is_local
 from callgauge.sources.datasets import TABLE_SCHEMAS, table_path
 from callgauge.sources.files import Location
-from callgauge.sources.logs import FileLog, Log
+from callgauge.sources.lanes import LaneLog, LaneReader
+from callgauge.sources.logs import FileLog, KafkaLog
 from callgauge.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-Stages = Iterator[dict[str, DataStreamWriter]]
+Log = FileLog | KafkaLog | LaneLog
 
 _POLL_SECONDS = 30
 
 # Settings that shape a job's state and tables, and so cannot change from one run to the next.
-_FIXED_SETTINGS = ("rule", "slide", "period", "gap", "within", "slice_length", "one_in")
+_FIXED_SETTINGS = """
+    rule slide period gap within slice_length one_in roles keep_unknown topics pause lateness
+    allowed_lateness with_names frame_clock buckets offsets_per_range
+""".split()
 
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,14 +39,12 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Saves a read before every write; the price is that progress reports no total of state rows.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Fuses a heavy user's calls into sessions before the shuffle.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 @dataclass(kw_only=True)
-class StreamJob(ABC):
+class Job(ABC):
     """Streaming queries that read ``source``, write under ``output`` and share ``checkpoint``."""
 
     spark: SparkSession
@@ -57,8 +59,8 @@ class StreamJob(ABC):
     usual_interval: ClassVar[timedelta] = 5 * SECOND
 
     @abstractmethod
-    def stages(self) -> Stages:
-        """The job's queries by name, in groups; a group may read what earlier groups write."""
+    def stages(self) -> Iterator["StreamJob"]:
+        """The job's queries; one may read what earlier ones write."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -66,9 +68,11 @@ class StreamJob(ABC):
 
     def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
         """Follow the source until the returned queries are stopped."""
-        self._check_checkpoint()
-        trigger = {"processingTime": interval_text(every or self.usual_interval)}
-        return [query for stage in self.stages() for query in self._launch(stage, trigger)]
+        stages = self._open_stages()
+        for stage in stages:
+            stage.check_can_follow()
+        interval = interval_text(every or self.usual_interval)
+        return [stage.launch(processingTime=interval) for stage in stages]
 
     def follow(self, every: timedelta | None = None) -> None:
         """Follow the source and log the progress. If one query fails, the others are stopped."""
@@ -76,14 +80,18 @@ class StreamJob(ABC):
 
     def catch_up(self) -> Self:
         """Process what the source holds now, and stop. Open windows wait for the next run."""
-        self._check_checkpoint()
-        for stage in self.stages():
-            _supervise(self._launch(stage, {"availableNow": True}))
+        for stage in self._open_stages():
+            _supervise([stage.launch(availableNow=True)])
         return self
 
     def finish(self) -> Self:
         """Process the rest of a source that has ended, and write all that is still open."""
-        return self.catch_up()
+        self._check_checkpoint()
+        for stage in self.stages():
+            if not stage.has_ended:
+                _supervise([stage.launch(availableNow=True)])
+            stage.close()
+        return self
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, **options) -> Self:
@@ -97,21 +105,15 @@ class StreamJob(ABC):
             **options,
         ).finish()
 
-    def records(self, in_order: bool = False) -> DataFrame:
-        records = self.source.stream(self.spark, TABLE_SCHEMAS[self.reads])
-        if isinstance(self.source, FileLog) and not in_order:
-            return self.source.spread(records)
-        return records
-
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
-    def folder_writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        """Spark's file sink, which writes each row exactly once."""
-        return stream.writeStream.format("parquet").option("path", self.path(name))
-
-    def read_folder(self, stream: DataFrame, name: str) -> DataFrame:
-        return self.spark.read.schema(stream.schema).parquet(self.path(name))
+    def _open_stages(self) -> list["StreamJob"]:
+        self._check_checkpoint()
+        stages = list(self.stages())
+        if any(stage.has_ended for stage in stages):
+            raise ValueError(f"the job at {self.checkpoint} is finished; use a new checkpoint")
+        return stages
 
     def _check_checkpoint(self) -> None:
         """Refuse to add to output that was written under another checkpoint or other rules."""
@@ -127,16 +129,62 @@ class StreamJob(ABC):
         elif (first := json.loads(note.read_text())) != fixed:
             raise ValueError(f"the job at {self.checkpoint} must keep its settings {first}")
 
-    def _launch(self, stage: dict[str, DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
+
+class StreamJob(Job):
+    """A job that is one streaming query."""
+
+    # Whether there is a micro-batch at every trigger, even if nothing has arrived.
+    runs_when_idle: ClassVar[bool] = False
+
+    @abstractmethod
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        """What the job needs of its source's records."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch of arrivals. After a crash, the last one comes again."""
+
+    def stages(self) -> Iterator["StreamJob"]:
+        yield self
+
+    @property
+    def has_ended(self) -> bool:
+        return False
+
+    def check_can_follow(self) -> None:
+        """Raise an error if the job would never write anything while its input goes on."""
+
+    def close(self) -> None:
+        """Write what has waited for the end of the input."""
+
+    def writer(self) -> DataStreamWriter:
+        if isinstance(self.source, LaneLog):
+            reader = LaneReader(self.spark, self.source, f"{self.checkpoint}/versions")
+
+            def read_lane(_: DataFrame, batch_id: int) -> None:
+                if (versions := reader.claim(batch_id)) or self.runs_when_idle:
+                    self.process(self.arrivals(reader.messages(versions)), batch_id)
+
+            return self._ticks().writeStream.foreachBatch(read_lane)
+        records = self.source.stream(self.spark, TABLE_SCHEMAS[self.reads])
+        if self.runs_when_idle:
+            no_rows = self._ticks().where("value < 0").select()
+            records = records.unionByName(no_rows, allowMissingColumns=True)
+        return self.arrivals(records).writeStream.foreachBatch(self.process)
+
+    def launch(self, **trigger) -> StreamingQuery:
         settings = dict(_STREAM_SETTINGS)
         if is_local(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
+        name = f"{type(self).__name__} {self.checkpoint}"
+        writer = self.writer().trigger(**trigger).queryName(name)
         with default_settings(self.spark, settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
-                for name, writer in stage.items()
-            ]
+            return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
+
+    def _ticks(self) -> DataFrame:
+        clock = self.spark.readStream.format("rate-micro-batch")
+        return clock.load(rowsPerBatch=1, numPartitions=1)
 
 
 def _supervise(queries: list[StreamingQuery]) -> None:
@@ -158,8 +206,5 @@ def _supervise(queries: list[StreamingQuery]) -> None:
 
 
 def _log_progress(progress: StreamingQueryProgress) -> None:
-    batch = f"batch {progress.batchId} for {progress.sink.description}"
-    log.info("%s read %d rows in %d ms", batch, progress.numInputRows, progress.batchDuration)
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    if dropped:
-        log.warning("%s: at least %d records came after the allowed lateness", batch, dropped)
+    figures = progress.batchId, progress.numInputRows, progress.batchDuration
+    log.info("%s: batch %d read %d rows in %d ms", progress.name, *figures)

@@ -17,7 +17,6 @@ from callgauge.operators.rates import DEFAULT_RULE, RateRule
 from callgauge.schemas import MESSAGE_LOG
 from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages
 from callgauge.streaming.merging import MergingJob
 
 log = logging.getLogger(__name__)
@@ -52,11 +51,9 @@ class LateDataJob(MergingJob):
         schema = f"{MESSAGE_LOG}, user_id string, enriched_at timestamp"
         return Table(self.spark, self.path("late"), schema)
 
-    def stages(self) -> Stages:
-        records, window_start = self.records(), self.rule.window_start("enriched_at")
-        columns = [*records.columns, "user_id", "enriched_at", window_start]
-        calls = valid_messages(records).select(columns)
-        yield {"counts": calls.writeStream.foreachBatch(self._count)}
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        columns = [*records.columns, "user_id", "enriched_at"]
+        return valid_messages(records).select(*columns, self.rule.window_start("enriched_at"))
 
     def result(self) -> DataFrame:
         alerted = self.rule.exceeded_by("on_time_count")
@@ -64,9 +61,9 @@ class LateDataJob(MergingJob):
         verdicts = {"alerted": alerted, "alert_lost": ~alerted & over_in_all}
         return self.counts.read().drop("time_slice").withColumns(verdicts)
 
-    def _count(self, calls: DataFrame, batch_id: int) -> None:
-        with cached(calls), cached(self._close_windows(calls, batch_id)) as closed:
-            judged = Lookup(closed, "msg_partition", "window_start").attach(calls)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(self._close_windows(batch, batch_id)) as closed:
+            judged = Lookup(closed, "msg_partition", "window_start").attach(batch)
             self.late.append(judged.where(is_late()), batch_id)
             counts = judged.groupBy("window_start", "user_id").agg(
                 F.count_if(~is_late()).alias("on_time_count"),
@@ -80,7 +77,7 @@ class LateDataJob(MergingJob):
         lateness = F.lit(micros(self.allowed_lateness))
         marks = closing_marks(calls, self.rule, lateness, "msg_partition")
         self.marks.append(self.sliced(marks, "window_start"), batch_id)
-        touched = self.marks.partitions("time_slice", version=[self.marks.version])
+        touched = self.marks.partitions("time_slice", newest_only=True)
         oldest = min(map(int, touched), default=math.inf)
         slices = [number for number in self.marks.partitions("time_slice") if int(number) >= oldest]
         return closing_offsets(self.marks.read(time_slice=slices), "msg_partition")

@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import shifted
 from callgauge.operators.throttling import with_verdicts
-from callgauge.sources.scratch import cached
+from callgauge.sources.scratch import workspace
 from callgauge.sources.table import Table
 from callgauge.streaming.alerts import RateJob
-from callgauge.streaming.job import Stages
-from callgauge.streaming.watermarked import state_writer
 
+_RECORD = ["user_id", "enriched_at", "msg_partition", "msg_offset"]
 _CALL = """
     window_start timestamp, user_id string, enriched_at timestamp,
     msg_partition int, msg_offset bigint
@@ -27,11 +27,13 @@ _THROTTLED_WINDOW = """
 class RateLimiterJob(RateJob):
     """Deny each call that would exceed the threshold of accepted calls in a sliding window.
 
-    Calls wait in the state store until their window closes, so that late ones are judged in their
-    proper place. Only the calls accepted in the newest closed window can affect later verdicts;
-    they are stored as the allowance in use.
+    Calls wait in a table until their window closes, so that late ones are judged in their proper
+    place. Only the calls accepted in the newest closed window can affect later verdicts; they are
+    stored as the allowance in use.
     """
 
+    part_schema = f"{_CALL}, count bigint"
+
     @cached_property
     def denied(self) -> Table:
         return Table(self.spark, self.path("denied"), f"{_CALL}, denied_count bigint")
@@ -44,27 +46,24 @@ class RateLimiterJob(RateJob):
     def in_use(self) -> Table:
         return Table(self.spark, self.path("allowance_in_use"), f"{_CALL}, copies bigint")
 
-    def stages(self) -> Stages:
-        record = ["user_id", "enriched_at", "msg_partition", "msg_offset"]
-        calls = self.calls().select(self.rule.window_start("enriched_at"), *record)
-        settled = self.closed_windows(calls, self.rule.window, record, F.count("*").alias("copies"))
-        yield {"limiter": state_writer(settled, self._judge), **self.side_writers()}
+    def summarize(self, records: DataFrame) -> DataFrame:
+        return records.groupBy(*self.window(), *_RECORD).count()
 
     def result(self) -> DataFrame:
         """Each user and window with a denied call."""
         return self.throttled.read()
 
-    def _judge(self, batch: DataFrame, batch_id: int) -> None:
+    def settle(self, parts: DataFrame, cut: Column, batch_id: int) -> None:
+        new = parts.groupBy("window_start", *_RECORD).agg(F.sum("count").alias("copies"))
         earlier = self.in_use.read().withColumn("is_new", F.lit(False))
-        calls = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
-        with cached(with_verdicts(calls, self.rule).where("is_new")) as verdicts:
+        with workspace(self.spark, "limiter") as store:
+            calls = store(new.withColumn("is_new", F.lit(True)).unionByName(earlier))
+            verdicts = store(with_verdicts(calls, self.rule, store).where("is_new"))
             self.denied.append(verdicts.where(F.col("denied_count") > 0), batch_id)
             self.throttled.append(_throttled_windows(verdicts), batch_id)
-            newest = batch.select(F.max("window_start")).scalar()
-            in_use = (
-                verdicts.where((F.col("window_start") == newest) & (F.col("accepted_count") > 0))
-                .withColumn("copies", F.col("accepted_count"))
-            )
+            is_newest = shifted("window_start", self.rule.window) == cut
+            accepted = verdicts.where(is_newest & (F.col("accepted_count") > 0))
+            in_use = accepted.withColumn("copies", F.col("accepted_count"))
             # Written last, so that a batch that is replayed starts from the same allowance.
             self.in_use.replace(in_use, batch_id)
 

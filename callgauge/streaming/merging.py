@@ -1,13 +1,12 @@
 """Jobs that merge each micro-batch into stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from callgauge.functions.clock import DAY, MINUTE, period_index
+from callgauge.functions.clock import MINUTE, period_index
 from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table, partition_values
 from callgauge.streaming.job import StreamJob
@@ -25,11 +24,6 @@ class MergingJob(StreamJob):
 
     usual_interval = MINUTE
 
-    @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str, **options) -> Self:
-        # A stored log is read in one batch, for which short slices would only mean small files.
-        return super().replay(spark, data_dir, **{"slice_length": DAY, **options})
-
     def sliced_table(self, name: str, schema: str, *partition_by: str) -> Table:
         schema = f"{schema}, time_slice bigint"
         return Table(self.spark, self.path(name), schema, ["time_slice", *partition_by])
@@ -51,11 +45,3 @@ class MergingJob(StreamJob):
             table.merge(
                 changes, lambda both: self.sliced(combine(both), time), batch_id, time_slice=touched
             )
-
-    def insert_new(
-        self, table: Table, rows: DataFrame, time: str, keys: Sequence[str], batch_id: int
-    ) -> None:
-        """Append one copy of each row whose ``keys`` are new. Copies are equal in all columns."""
-        with cached(self.sliced(rows, time).select(table.schema.names).distinct()) as arrivals:
-            stored = table.read(time_slice=partition_values(arrivals, "time_slice"))
-            table.append(arrivals.join(stored, list(keys), "left_anti"), batch_id)

@@ -4,56 +4,83 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.calls import SESSION_GAP, is_write
-from callgauge.functions.clock import interval_text
-from callgauge.streaming.job import Stages
-from callgauge.streaming.watermarked import WatermarkedJob
+from callgauge.functions.clock import micros, micros_between, period_start, shifted
+from callgauge.sources.table import Table
+from callgauge.streaming.settling import SettlingJob
+
+_CALL = "struct<called_at: timestamp, call_id: bigint, api_path: string>"
 
 
 @dataclass(kw_only=True)
-class SessionJob(WatermarkedJob):
+class SessionJob(SettlingJob):
     """Write each session once it has been idle for more than ``gap`` and no late call can join it.
 
-    Each task fuses its own calls into partial sessions first, so a user who never pauses sends one
-    row per task through the shuffle and holds one row of state.
+    The calls within one period as long as the gap are in one session, and are added up before the
+    shuffle. So even a user who never pauses has only one row per period to be put in order.
     """
 
     gap: timedelta = SESSION_GAP
-    lateness: timedelta | None = timedelta(days=3)
+    witnesses: int = 2
 
     reads = "call_history"
+    time_column = "called_at"
+    part_schema = f"""
+        user_id string, entry {_CALL}, exit {_CALL}, call_count bigint, write_count bigint
+    """
+
+    @property
+    def step(self) -> timedelta:
+        return self.gap
 
     @cached_property
-    def sessions(self) -> DataFrame:
+    def sessions(self) -> Table:
+        schema = f"{self.part_schema}, ended boolean"
+        return Table(self.spark, self.path("sessions"), schema, partition_by=["ended"])
+
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        if self.lateness is not None:
+            return records
+        return records.select("user_id", "called_at", "call_id", "api_path", "http_method")
+
+    def summarize(self, records: DataFrame) -> DataFrame:
         call = F.struct("called_at", "call_id", "api_path")
-        return (
-            self.watermarked(self.records(), "called_at", hold=timedelta(milliseconds=1))
-            .groupBy("user_id", F.session_window("event_time", interval_text(self.gap)))
-            .agg(
-                F.min(call).alias("entry"),
-                F.max(call).alias("exit"),
-                F.count("*").alias("call_count"),
-                F.count_if(is_write()).alias("write_count"),
-            )
-            .select(
-                "user_id",
-                F.col("entry.called_at").alias("session_start"),
-                F.col("exit.called_at").alias("session_end"),
-                "call_count",
-                "write_count",
-                F.col("entry.api_path").alias("entry_path"),
-                F.col("exit.api_path").alias("exit_path"),
+        figures = {"call_count": F.lit(1), "write_count": F.when(is_write(), 1).otherwise(0)}
+        closes_at = shifted(period_start("called_at", self.gap), self.gap).alias("closes_at")
+        singles = records.withColumns({"entry": call, "exit": call, **figures})
+        return _fuse(singles.groupBy("user_id", closes_at))
+
+    def settle(self, parts: DataFrame, cut: Column, batch_id: int) -> None:
+        def combine(both: DataFrame) -> DataFrame:
+            in_order = Window.partitionBy("user_id").orderBy("entry.called_at")
+            earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            pause = micros_between(F.max("exit.called_at").over(earlier), "entry.called_at")
+            numbered = both.withColumn("starts", pause > micros(self.gap)).withColumn(
+                "session", F.count_if("starts").over(in_order)
             )
-        )
+            ended = micros_between("exit.called_at", cut) > micros(self.gap)
+            return _fuse(numbered.groupBy("user_id", "session")).withColumn("ended", ended)
 
-    def stages(self) -> Stages:
-        yield {"sessions": self.folder_writer(self.sessions, "sessions")}
+        self.sessions.merge(parts, combine, batch_id, ended=[False])
 
     def result(self) -> DataFrame:
-        return self.read_folder(self.sessions, "sessions")
+        return self.sessions.read(ended=[True]).select(
+            "user_id",
+            F.col("entry.called_at").alias("session_start"),
+            F.col("exit.called_at").alias("session_end"),
+            "call_count",
+            "write_count",
+            F.col("entry.api_path").alias("entry_path"),
+            F.col("exit.api_path").alias("exit_path"),
+        )
+
+
+def _fuse(parts: GroupedData) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("call_count", "write_count"))
+    return parts.agg(F.min("entry").alias("entry"), F.max("exit").alias("exit"), *sums)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.text import utf8_text
 from callgauge.schemas import RECORD_LINE
-from callgauge.sources.console import console_writer
-from callgauge.streaming.job import Stages, StreamJob
+from callgauge.sources.console import print_lines
+from callgauge.sources.table import Table
+from callgauge.streaming.job import StreamJob
 
 
 def record_line() -> Column:
@@ -26,18 +27,21 @@ class TailJob(StreamJob):
     reads = "enriched_messages"
 
     @cached_property
-    def lines(self) -> DataFrame:
-        line = record_line().alias("line")
-        return self.records(in_order=True).select("msg_partition", "msg_offset", line)
+    def lines(self) -> Table:
+        schema = "msg_partition int, msg_offset bigint, line string"
+        return Table(self.spark, self.path("lines"), schema)
 
-    def stages(self) -> Stages:
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        return records.select("msg_partition", "msg_offset", record_line().alias("line"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.console:
-            yield {"console": console_writer(self.lines, "line")}
+            print_lines(batch, "line")
         else:
-            yield {"lines": self.folder_writer(self.lines, "lines")}
+            self.lines.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.read_folder(self.lines, "lines")
+        return self.lines.read()
 
 
 def job_tail(spark: SparkSession, data_dir: str) -> DataFrame:

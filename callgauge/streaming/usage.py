@@ -12,7 +12,7 @@ from callgauge.functions.clock import period_start, utc_date
 from callgauge.operators.messages import valid_messages
 from callgauge.sources.scratch import cached
 from callgauge.sources.table import Table, partition_values
-from callgauge.streaming.job import Stages, StreamJob
+from callgauge.streaming.job import StreamJob
 from callgauge.streaming.merging import MergingJob
 
 
@@ -70,11 +70,12 @@ class RouteUsageJob(StreamJob):
             unknown_calls=F.count_if(F.col("user_role").isNull()),
         )
 
-    def stages(self) -> Stages:
+    def arrivals(self, records: DataFrame) -> DataFrame:
         day, endpoint = utc_date("called_at").alias("call_date"), route().alias("route")
-        kept = ["api_version", "http_method", "user_id", "user_role"]
-        calls = self.records().select(day, endpoint, *kept)
-        yield {"usage": calls.writeStream.foreachBatch(self.usage.add)}
+        return records.select(day, endpoint, "api_version", "http_method", "user_id", "user_role")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.usage.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         keys = ["call_date", "api_version", "http_method", "route"]
@@ -102,17 +103,15 @@ class TopResourceJob(MergingJob):
         """
         return self.sliced_table("board", schema)
 
-    def stages(self) -> Stages:
+    def arrivals(self, records: DataFrame) -> DataFrame:
         period = period_start("enriched_at", self.period).alias("period_start")
-        messages = valid_messages(self.records())
-        calls = messages.select(period, resource().alias("resource"), "user_id")
-        yield {"board": calls.writeStream.foreachBatch(self._rank)}
+        return valid_messages(records).select(period, resource().alias("resource"), "user_id")
 
     def result(self) -> DataFrame:
         return self.board.read().drop("time_slice")
 
-    def _rank(self, calls: DataFrame, batch_id: int) -> None:
-        touched = self.usage.add(self.sliced(calls, "period_start"), batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self.usage.add(self.sliced(batch, "period_start"), batch_id)
         # With a limit on the row number, each task forwards only its own best resources.
         best_first = Window.partitionBy("period_start").orderBy(
             F.desc("user_count"), F.desc("call_count"), "resource"

@@ -1,19 +1,22 @@
 """Each user's lifetime calls and latest call: the archive's totals plus the live log."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import MINUTE
 from callgauge.operators.messages import valid_messages
 from callgauge.sources.datasets import read_table
-from callgauge.sources.table import Table
-from callgauge.streaming.job import Stages, StreamJob
+from callgauge.sources.scratch import cached
+from callgauge.sources.table import Table, partition_values
+from callgauge.streaming.job import StreamJob
 
 _TOTALS = """
     user_id string, history_calls bigint, stream_calls bigint, first_at timestamp,
-    last_at timestamp, last_path string
+    last_at timestamp, last_path string, bucket int
 """
 
 
@@ -21,34 +24,49 @@ _TOTALS = """
 class UserTotalsJob(StreamJob):
     """Start a table of totals from ``history``, then merge the enriched log into it.
 
-    The table has a row for every user there ever was, too many to rewrite for each micro-batch.
-    A batch therefore adds only its own totals, which every ``merge_every``-th batch folds in.
-    :meth:`result` includes those that are still waiting.
+    The table has one row per user after every micro-batch. It is divided into ``buckets`` by a hash
+    of the user, and a batch rewrites only the buckets of its own callers.
     """
 
     history: DataFrame
-    merge_every: int = 100
+    buckets: int = 32
 
     reads = "enriched_messages"
+    usual_interval = 5 * MINUTE
 
     @cached_property
     def totals(self) -> Table:
-        return Table(self.spark, self.path("totals"), _TOTALS)
+        return Table(self.spark, self.path("totals"), _TOTALS, ["bucket"])
 
-    def stages(self) -> Stages:
+    def stages(self) -> Iterator[StreamJob]:
         if not self.totals.version:
-            self.totals.append(_add_up(_single_calls(self.history, "called_at", archived=True)))
-        calls = _single_calls(valid_messages(self.records()), "enriched_at", archived=False)
-        yield {"totals": calls.writeStream.foreachBatch(self._add)}
+            calls = _single_calls(self.history, "called_at", archived=True)
+            self.totals.append(self._add_up(calls))
+        yield self
 
-    def result(self) -> DataFrame:
-        return _add_up(self.totals.read())
+    def arrivals(self, records: DataFrame) -> DataFrame:
+        return _single_calls(valid_messages(records), "enriched_at", archived=False)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._add_up(batch)) as changes:
+            touched = partition_values(changes, "bucket")
+            self.totals.merge(changes, self._add_up, batch_id, bucket=touched)
 
-    def _add(self, calls: DataFrame, batch_id: int) -> None:
-        if batch_id % self.merge_every == 0:
-            self.totals.merge(calls, _add_up, batch_id)
-        else:
-            self.totals.append(_add_up(calls), batch_id)
+    def result(self) -> DataFrame:
+        return self.totals.read().drop("bucket")
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash("user_id"), F.lit(self.buckets)).alias("bucket")
+        return (
+            parts.groupBy("user_id")
+            .agg(
+                F.sum("history_calls").alias("history_calls"),
+                F.sum("stream_calls").alias("stream_calls"),
+                F.min("first_at").alias("first_at"),
+                F.max(F.struct("last_at", "last_path")).alias("latest"),
+            )
+            .select("user_id", "history_calls", "stream_calls", "first_at", "latest.*", bucket)
+        )
 
 
 def _single_calls(calls: DataFrame, time: str, archived: bool) -> DataFrame:
@@ -62,19 +80,6 @@ def _single_calls(calls: DataFrame, time: str, archived: bool) -> DataFrame:
     )
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy("user_id")
-        .agg(
-            F.sum("history_calls").alias("history_calls"),
-            F.sum("stream_calls").alias("stream_calls"),
-            F.min("first_at").alias("first_at"),
-            F.max(F.struct("last_at", "last_path")).alias("latest"),
-        )
-        .select("user_id", "history_calls", "stream_calls", "first_at", "latest.*")
-    )
-
-
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's calls in the archive and in the live log, with their first and latest call."""
     history = read_table(spark, data_dir, "call_history")

@@ -140,7 +140,7 @@ class Inbox:
 
     def crash(self) -> None:
         """Leave the checkpoint as if the job had died just after writing its last batch."""
-        for commits in Path(self._settings["checkpoint"]).glob("*/commits"):
+        for commits in Path(self._settings["checkpoint"]).rglob("commits"):
             batches = [int(file.name) for file in commits.iterdir() if file.name.isdigit()]
             if batches:
                 (commits / str(max(batches))).unlink()

@@ -26,7 +26,7 @@ def test_every_setting_of_a_job_is_an_option(name, capsys):
     with pytest.raises(SystemExit):
         run(f"{name} --help")
     usage = capsys.readouterr().out
-    settings = {field.name for field in fields(JOBS[name])} - {"spark", "rule"}
+    settings = {field.name for field in fields(JOBS[name]) if field.init} - {"spark", "rule"}
     assert [s for s in settings if f"--{s.replace('_', '-')}" not in usage] == []
 
 
@@ -49,9 +49,12 @@ def test_from_user_files_and_frames_to_alerts_on_the_console(spark, tmp_path, ca
     store, lanes = f"--store {tmp_path}/store", f"{tmp_path}/lanes"
 
     assert run(f"check-users {tmp_path}/*.csv") == 2
-    assert capsys.readouterr().out.endswith("b.csv:3: malformed_row: oops\n")
-    assert run(f"load-users {tmp_path}/*.csv {store}") == 2
-    uploaded, exists, refused = capsys.readouterr().out.splitlines()
+    assert capsys.readouterr().out.startswith("Rows: 1 invalid. The report is in ")
+    run(f"check-users {tmp_path}/*.csv --print-rows")
+    assert "b.csv:3: malformed_row: oops\n" in capsys.readouterr().out
+    assert run(f"load-users {tmp_path}/*.csv {store} --print-rows") == 2
+    uploaded, exists, refused, summary = capsys.readouterr().out.splitlines()
+    assert "1 uploaded" in summary
     assert uploaded == f"Uploaded user {make.uid(1)}"
     assert exists == f"User {make.uid(1)} already exists"
     assert refused.startswith("Refused") and "b.csv: 1 invalid, the first in line 3" in refused

@@ -1,5 +1,7 @@
+import json
 import time
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,13 +11,19 @@ from callgauge.jobs.backfill import backfill, open_enriched_calls
 from callgauge.jobs.history import archive_calls, fill_users, open_archive
 from callgauge.jobs.retry import retry_waiting
 from callgauge.jobs.users import load_users
+from callgauge.operators.frames import parse_frames
+from callgauge.operators.lookup import BROADCAST_SETTING
 from callgauge.operators.messages import parse_messages
+from callgauge.operators.rates import RateRule
+from callgauge.session import default_settings
 from callgauge.sources.datasets import table_path
-from callgauge.sources.lanes import open_lanes
+from callgauge.sources.lanes import LaneLog, open_lanes
 from callgauge.sources.user_store import import_store, scratch_store
-from callgauge.streaming.enrich import EnrichJob, job_enrich
+from callgauge.streaming.dedup import ArchiveJob
+from callgauge.streaming.end_to_end import LoadEnrichAlertJob, MonitorJob, job_live_monitor
+from callgauge.streaming.enrich import EnrichJob, LiveUsers, job_enrich
 from tests import builders as make
-from tests.builders import Inbox, rows_of, uid
+from tests.builders import Inbox, at, rows_of, uid
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -88,6 +96,89 @@ def test_logging_calls_leaves_the_output_as_it_is(spark, tmp_path, store, capsys
     assert places == [("enriched", 0, 5, None), ("enriched", 1, 5, None)]
 
 
+def test_calls_can_be_logged_to_a_folder_and_tallied_by_lane(spark, tmp_path, store):
+    settings = {"frame_clock": True, "call_log": f"{tmp_path}/calls"}
+    inbox = Inbox(spark, tmp_path, EnrichJob, store=store.root.uri, **settings)
+    inbox.deliver([make.frame(n, n, make.payload(user)) for n, user in enumerate([1, 1, 2, 9])])
+    tallies = [(1, "enriched", 2, 0, 1), (2, "no_user", 1, 2, 2), (9, "failure", 1, 3, 3)]
+    assert rows_of(inbox.job().catch_up().lanes_by_user()) == sorted(
+        (uid(user), lane, count, at(first), at(last)) for user, lane, count, first, last in tallies
+    )
+    lines = rows_of(spark.read.parquet(f"{tmp_path}/calls"), "line")
+    assert lines == sorted((f"Original message: api-v1 {uid(n)} Get status",) for n in (1, 1, 2, 9))
+
+
+def test_a_restart_publishes_only_the_new_messages(spark, tmp_path, store):
+    sent = []
+    topic = SimpleNamespace(publish=lambda messages: sent.append(rows_of(messages, "msg_value")))
+    inbox = Inbox(spark, tmp_path, EnrichJob, store=store.root.uri, publish_to=topic)
+    for path in (b"first", b"second"):
+        inbox.deliver([make.frame(n, 0, make.payload(n, path=path)) for n in (1, 2)])
+        inbox.job().catch_up()
+    inbox.job().catch_up()
+    paths = [[json.loads(value)["apiUsageEvent"]["path"] for (value,) in batch] for batch in sent]
+    assert paths == [["first"], ["second"]]
+
+
+def test_a_frame_that_is_enriched_twice_is_archived_once(spark, tmp_path, store):
+    inbox = Inbox(spark, tmp_path, EnrichJob, store=store.root.uri)
+    places = {"output": f"{tmp_path}/archive", "checkpoint": f"{tmp_path}/archiving"}
+    for _ in range(2):
+        inbox.deliver([make.frame(7, 0, make.payload(1))] * 2)
+        lanes = LaneLog(inbox.job().catch_up().output)
+        archived = ArchiveJob(spark=spark, source=lanes, **places).catch_up().result()
+        assert rows_of(archived, "msg_partition", "msg_offset") == [(0, 7)]
+
+
+def test_a_micro_batch_does_not_shuffle_a_large_store(spark, tmp_path):
+    dump = make.dataframe(spark, "user_store", [make.entry(n) for n in range(300)])
+    path = import_store(dump, str(tmp_path / "large")).root.uri
+    frames = parse_frames(make.dataframe(spark, "api_frames", [make.frame(0, 0, make.payload(7))]))
+    settings = {BROADCAST_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, settings), LiveUsers(spark, path).routed(frames) as routed:
+        assert rows_of(routed, "user_name") == [("Tester 7",)]
+        plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan and "SortMergeJoin" not in plan
+
+
+def test_one_wrong_clock_silences_no_alert(spark, tmp_path, store):
+    lines = make.dataframe(spark, "user_file_lines", make.file_lines(1, make.csv_row(2)))
+    settings = {"store": store.root.uri, "user_lines": lines, "lateness": timedelta(minutes=1)}
+    inbox = Inbox(spark, tmp_path, LoadEnrichAlertJob, **settings)
+    inbox.deliver([make.frame(0, 86_400, make.payload(2))])
+    inbox.job().catch_up()
+    inbox.deliver([make.frame(n, n, make.payload(1)) for n in [*range(1, 21), 100]])
+    assert rows_of(inbox.job().catch_up().result()) == [(at(0), uid(1), "Tester 1", 20)]
+
+
+def test_the_monitor_alerts_on_a_quiet_stream_and_resumes(spark, tmp_path, store):
+    rule = RateRule(window=timedelta(seconds=1), threshold=0)
+    inbox = Inbox(spark, tmp_path, MonitorJob, store=store.root.uri, rule=rule)
+    inbox.deliver([make.frame(0, 0, make.payload(1))])
+    job, deadline = inbox.job(), time.time() + 120
+    queries = job.start(every=timedelta(milliseconds=200))
+    try:
+        while job.counter.result().isEmpty():
+            assert time.time() < deadline
+            for query in queries:
+                query.awaitTermination(0.25)
+    finally:
+        for query in queries:
+            query.stop()
+    inbox.deliver([make.frame(1, 0, make.payload(1))])
+    assert rows_of(inbox.job().finish().result(), "request_count") == [(1,), (1,)]
+
+
+def test_the_monitor_stamps_each_call_and_counts_by_those_stamps(spark, sample_dir):
+    calls = job_live_monitor(spark, sample_dir).toPandas()
+    assert len(calls) == len(run_sql("FROM routed_calls WHERE lane = 'enriched'", sample_dir))
+    assert calls.enriched_at.nunique() > 1
+    windows = calls.groupby(["user_id", calls.enriched_at.dt.floor("30s")])
+    counts = windows.user_id.transform("size")
+    assert calls.request_count.equals(counts.where(counts > 5))
+    assert (calls.alerted_at >= calls.enriched_at).equals(counts > 5)
+
+
 def test_unknown_callers_can_be_published_without_a_user(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, EnrichJob, store=store.root.uri, keep_unknown=True)
     inbox.deliver([make.frame(number, 0, make.payload(number)) for number in (1, 2, 9)])

@@ -6,8 +6,12 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from callgauge.operators.messages import valid_messages
 from callgauge.operators.rates import RateRule
+from callgauge.operators.throttling import with_notification, with_verdicts
+from callgauge.sources.scratch import workspace
 from callgauge.streaming.alerts import RateAlertJob, WallClockAlertJob
 from callgauge.streaming.cooldown import CooldownJob
 from callgauge.streaming.early_alerts import EarlyAlertJob
@@ -32,7 +36,7 @@ def test_an_alert_is_written_once_when_its_window_closes(spark, tmp_path, caplog
     job = inbox.job().finish()
     last = (at(30), at(60), uid(3), 7, f"User ID: {uid(3)}, Count: 7")
     assert rows_of(job.result()) == [first, last]
-    assert rows_of(job.quarantine(), "msg_value", "reason") == [(b"{", "malformed_json")]
+    assert rows_of(job.quarantine.read(), "msg_value", "reason") == [(b"{", "malformed_json")]
     assert "after the allowed lateness" in caplog.text
     with pytest.raises(ValueError, match="finished"):
         inbox.job().catch_up()
@@ -111,11 +115,51 @@ def test_a_rule_must_make_sense(settings):
         RateRule(**settings)
 
 
-def test_a_message_from_the_future_cannot_close_the_windows(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, RateAlertJob)
-    inbox.deliver([make.record(0, make.document(2, 10**9))])
+def test_a_message_from_the_future_counts_but_cannot_close_the_windows(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, RateAlertJob, lateness=timedelta(hours=1))
+    inbox.deliver([make.record(0, make.document(2, 10**9))] * 6)
     inbox.job().catch_up()
     inbox.deliver(make.messages(*[(1, 0)] * 6, first_offset=1))
-    job = inbox.job().finish()
-    assert rows_of(job.result(), "user_id") == [(uid(1),)]
-    assert rows_of(job.quarantine(), "reason") == [("future_timestamp",)]
+    alerts = rows_of(inbox.job().finish().result(), "window_start", "user_id")
+    assert [user for _, user in alerts] == [uid(1), uid(2)]
+
+
+def test_following_needs_a_lateness(spark, tmp_path):
+    with pytest.raises(ValueError, match="choose a lateness"):
+        Inbox(spark, tmp_path, RateAlertJob).job().start()
+
+
+def test_early_alerts_write_only_what_a_batch_changed(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, EarlyAlertJob)
+    inbox.deliver(make.messages(*[(1, 0), (2, 90)] * 6, *[(user, 0) for user in range(3, 30)]))
+    inbox.deliver(make.messages((3, 1)))
+    inbox.deliver(make.messages((1, 2)))
+    job = inbox.job().catch_up()
+    assert job.alerts.version == 2
+    assert rows_of(job.parts.last_written(), "user_id", "request_count") == [(uid(1), 1)]
+    assert rows_of(job.alerts.last_written(), "user_id", "request_count") == [(uid(1), 7)]
+
+
+def test_a_user_who_never_pauses_is_limited_leg_by_leg(spark):
+    chance = random.Random(3)
+    calls = [(0, chance.randrange(900) / 2) for _ in range(1500)]
+    calls += [(1, 70 * burst + chance.randrange(45)) for burst in range(6) for _ in range(9)]
+    accepted = defaultdict(list)
+    for user, second in sorted(calls):
+        if sum(earlier > second - 30 for earlier in accepted[user]) < 5:
+            accepted[user].append(second)
+
+    log = make.dataframe(spark, "enriched_messages", make.messages(*calls))
+    with workspace(spark, "test") as store:
+        records = store(valid_messages(log).withColumn("copies", F.lit(1)))
+        verdicts = with_verdicts(records, RateRule(), store, windows_per_leg=4)
+        found = rows_of(verdicts.where("accepted_count = 1"), "user_id", "enriched_at")
+    assert found == sorted((uid(user), at(s)) for user, times in accepted.items() for s in times)
+
+
+def test_the_cooldown_of_a_user_who_never_pauses(spark):
+    start = F.timestamp_seconds(F.col("id") * 30)
+    alerts = spark.range(500_000).select(F.lit("u"), start).toDF("user_id", "window_start")
+    decided = with_notification(alerts, timedelta(minutes=5))
+    expected = "unix_seconds(notified_at) = unix_seconds(window_start) div 300 * 300"
+    assert decided.where(expected).count() == 500_000

@@ -13,7 +13,7 @@ from tests.builders import Inbox, at, rows_of, uid
 
 
 def test_a_late_call_fuses_two_open_sessions(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, SessionJob, lateness=timedelta(hours=1))
+    inbox = Inbox(spark, tmp_path, SessionJob, lateness=timedelta(hours=1), witnesses=1)
     inbox.deliver([make.call(1, 1, 0, "in"), make.call(2, 1, 3600, "out")])
     assert inbox.job().catch_up().result().isEmpty()
     inbox.deliver([make.call(3, 1, 1800, method="Put"), make.call(4, 2, 20_000)])
@@ -22,7 +22,7 @@ def test_a_late_call_fuses_two_open_sessions(spark, tmp_path):
 
 
 def test_a_frame_waits_across_a_restart_for_its_earliest_match(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, VersionFallbackJob, lateness=timedelta(0))
+    inbox = Inbox(spark, tmp_path, VersionFallbackJob, lateness=timedelta(0), witnesses=1)
     call, other = make.payload(1), make.payload(2)
     inbox.deliver([make.frame(0, 59, call, "api-v2"), make.frame(0, 61, other)])
     assert inbox.job().catch_up().result().isEmpty()
@@ -30,6 +30,24 @@ def test_a_frame_waits_across_a_restart_for_its_earliest_match(spark, tmp_path):
     assert rows_of(inbox.job().catch_up().result(), "v2_at", "v1_at") == [(at(59), at(63))]
 
 
+def test_sessions_split_before_and_at_the_epoch(spark, tmp_path):
+    epoch, inbox = -make.START.timestamp(), Inbox(spark, tmp_path, SessionJob)
+    seconds = [-10 * 86_400, -5 * 86_400, -1800, 0, 1800.5]
+    inbox.deliver([make.call(n, 1, epoch + second) for n, second in enumerate(seconds)])
+    sessions = rows_of(inbox.job().finish().result(), "session_start", "call_count")
+    assert [count for _, count in sessions] == [1, 1, 2, 1]
+
+
+def test_wrong_clocks_cost_no_fallback(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, VersionFallbackJob, lateness=timedelta(0))
+    inbox.deliver([make.frame(n, 86_400 + n, make.payload(2)) for n in range(3)])
+    inbox.deliver([make.frame(n, 10**10, make.payload(n)) for n in range(3, 6)])
+    call = make.payload(1)
+    retried = [make.frame(6, 0, call, "api-v2"), make.frame(7, 1, call)]
+    inbox.deliver([*retried, make.frame(8, 99, call)])
+    assert rows_of(inbox.job().catch_up().result(), "v2_at", "v1_at") == [(at(0), at(1))]
+
+
 def test_a_silence_is_reported_while_it_lasts_and_corrected_afterwards(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, SilentPartitionJob)
     busy = [make.frame(n, 300 * n, None, partition=1) for n in range(4)]

@@ -4,12 +4,13 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from callgauge.definitions import sql_definitions
-from callgauge.functions.clock import DAY
+from callgauge.functions.clock import DAY, HOUR
 from callgauge.sources.datasets import read_table, table_path
 from callgauge.sources.files import Location
 from callgauge.sources.user_store import scratch_store
@@ -26,7 +27,7 @@ from callgauge.streaming.sessions import SessionJob
 from callgauge.streaming.tail import TailJob
 from callgauge.streaming.usage import RouteUsageJob, TopResourceJob
 from callgauge.streaming.user_totals import UserTotalsJob
-from tests.builders import Inbox, messages
+from tests.builders import Inbox, call, dataframe, messages, rows_of, uid
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = {
@@ -53,7 +54,6 @@ JOBS = {
 
 def settings_for(job_class, spark, data_dir):
     settings = {
-        "lateness": lambda: None,
         "slice_length": lambda: timedelta(minutes=45),
         "store": lambda: scratch_store(spark, data_dir).root.uri,
         "history": lambda: read_table(spark, data_dir, "call_history"),
@@ -79,20 +79,49 @@ def test_result_survives_batches_and_a_crash(spark, awkward_dir, tmp_path: Path,
     assert_same_rows(inbox.job().finish().result(), run_sql(sql_definitions()[name], awkward_dir))
 
 
+@pytest.mark.parametrize("order", ["reversed", "by partition"])
+def test_no_order_of_files_costs_an_alert_by_default(spark, sample_dir, tmp_path, order):
+    inbox = Inbox(spark, tmp_path, RateAlertJob)
+    records = pq.read_table(table_path(sample_dir, RateAlertJob.reads))
+    if order == "reversed":
+        pieces = [records.slice(start, 2500) for start in range(0, len(records), 2500)][::-1]
+    else:
+        partition = pc.field("msg_partition")
+        pieces = [records.filter(partition == n) for n in records["msg_partition"].unique()]
+    for piece in pieces:
+        inbox.deliver(piece)
+    expected = run_sql(sql_definitions()["job_rate_alerts"], sample_dir)
+    assert_same_rows(inbox.job().finish().result(), expected)
+
+
+def test_with_a_lateness_each_valid_record_is_counted_or_stored(spark, sample_dir, tmp_path):
+    inbox = Inbox(spark, tmp_path, WindowCountJob, lateness=HOUR)
+    records = pq.read_table(table_path(sample_dir, WindowCountJob.reads))
+    inbox.deliver(records.slice(2000, 2000))
+    inbox.deliver(records.slice(0, 2000))
+    inbox.job().catch_up()
+    inbox.crash()
+    inbox.deliver(records.slice(4000))
+    job = inbox.job().finish()
+    [counted], late = job.result().groupBy().sum("request_count").first(), job.late.read().count()
+    assert late and counted + late == len(run_sql("SELECT 1 FROM message_calls", sample_dir))
+
+
 @pytest.mark.parametrize(
     "name",
     ["stream_alert_cooldown", "stream_rate_limiter", "stream_late_data", "stream_top_resources"],
 )
 def test_result_survives_a_crash_between_tables(spark, sample_dir, tmp_path, monkeypatch, name):
     job_class = JOBS[name]
-    settings = {"on_invalid": "skip"} if issubclass(job_class, RateJob) else {"slice_length": DAY}
+    settling = {"on_invalid": "skip", "lateness": HOUR}
+    settings = settling if issubclass(job_class, RateJob) else {"slice_length": DAY}
     inbox = Inbox(spark, tmp_path, job_class, **settings)
     records = pq.read_table(table_path(sample_dir, job_class.reads))
     inbox.deliver(records.slice(0, 2500))
     inbox.job().catch_up()
     inbox.deliver(records.slice(2500))
 
-    # Each of two attempts at the next batch gets one more of its tables written, and then dies.
+    # Each attempt at the next batch gets one more of its tables written, and then dies.
     publish = Location.publish_as
 
     def publish_and_die(draft, target):
@@ -101,7 +130,7 @@ def test_result_survives_a_crash_between_tables(spark, sample_dir, tmp_path, mon
 
     with monkeypatch.context() as patch:
         patch.setattr(Location, "publish_as", publish_and_die)
-        for _ in range(2):
+        for _ in range(4 if issubclass(job_class, RateJob) else 2):
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 inbox.job().catch_up()
 
@@ -116,3 +145,20 @@ def test_a_job_refuses_another_checkpoint_or_other_rules(spark, tmp_path):
         replace(job, checkpoint=str(tmp_path / "another")).catch_up()
     with pytest.raises(ValueError, match="must keep its settings"):
         replace(job, slice_length=timedelta(hours=2)).catch_up()
+
+
+def test_a_job_refuses_to_mix_rules_in_one_output(spark, tmp_path):
+    job = Inbox(spark, tmp_path, CooldownJob).job().catch_up()
+    for change in ({"roles": ("User",)}, {"keep_unknown": True}, {"pause": DAY}, {"lateness": DAY}):
+        with pytest.raises(ValueError, match="must keep its settings"):
+            replace(job, **change).catch_up()
+
+
+def test_user_totals_hold_one_row_per_user_and_rewrite_only_their_buckets(spark, tmp_path):
+    history = dataframe(spark, "call_history", [call(n, n, 0) for n in range(20)])
+    inbox = Inbox(spark, tmp_path, UserTotalsJob, history=history, buckets=8)
+    for batch in (1, 2):
+        inbox.deliver(messages((1, batch)))
+        totals = inbox.job().catch_up().totals
+        assert totals.last_written().count() < totals.read().count() == 20
+        assert (uid(1), batch) in rows_of(totals.read(), "user_id", "stream_calls")

@@ -1,4 +1,5 @@
-import random
+import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -6,10 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from callgauge.schemas import FRAME_LOG
-from callgauge.sources.datasets import TABLE_SCHEMAS, table_path
 from callgauge.sources.files import Location
-from callgauge.sources.logs import FileLog, KafkaLog, from_kafka
-from callgauge.sources.scratch import materialize
+from callgauge.sources.logs import KafkaLog, from_kafka
+from callgauge.sources.scratch import materialize, workspace
 from callgauge.sources.table import ConcurrentChange, Table
 from tests import builders as make
 
@@ -77,17 +77,32 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(folder.removeprefix("file:"))
 
 
-@pytest.mark.parametrize("table", ["enriched_messages", "call_history"])
-def test_a_log_in_one_file_is_decoded_on_all_cores(spark, tmp_path, table):
-    noise = [random.Random(number).randbytes(2000) for number in range(1000)]
-    rows = {
-        "enriched_messages": [make.record(n, data) for n, data in enumerate(noise)],
-        "call_history": [make.call(n, 1, 0, data.hex()) for n, data in enumerate(noise)],
-    }
-    log = FileLog(table_path(make.write_tables(tmp_path, **rows), table))
-    records = log.read(spark, TABLE_SCHEMAS[table])
-    tasks = records.select(F.spark_partition_id()).distinct().count()
-    assert (tasks, records.count()) == (spark.sparkContext.defaultParallelism, len(noise))
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3), "test")
+    with workspace(spark, "test") as store:
+        [file] = store(lasting.coalesce(1)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists() and lasting.count() == 3
+
+
+def test_opening_reads_one_note_after_2000_batches(open_table, rows, tmp_path, monkeypatch):
+    for version in range(1, 2001):
+        (tmp_path / f"version={version}").mkdir()
+        note = {"batch_id": version - 1, "live": {"part=1": [1, version]}}
+        (tmp_path / f"version={version}/_change.json").write_text(json.dumps(note))
+    calls = Counter()
+    for name in ("exists", "read_text"):
+
+        def counted(location, name=name, method=getattr(Location, name)):
+            calls[name] += 1
+            return method(location)
+
+        monkeypatch.setattr(Location, name, counted)
+    table = open_table()
+    table.append(rows((1, 10)), batch_id=2000)
+    assert make.rows_of(table.last_written()) == [(1, 10)]
+    assert table.note["live"] == {"part=1": [1, 2001]}
+    assert calls["read_text"] == 1 and calls["exists"] < 50
 
 
 def test_kafka_options():
