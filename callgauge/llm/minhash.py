@@ -1,26 +1,22 @@
-"""Shingle sets, their MinHash signatures and band buckets, and their exact comparison."""
+"""Shingle sets, their MinHash signatures and the buckets of their bands."""
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from callgauge.llm.words import Words, as_lists, offsets_of, ranges, run_hashes
 
-SKETCH = "n_shingles bigint, set_digest binary, buckets array<bigint>, signature array<bigint>"
+SKETCH = "n_shingles bigint, set_digest binary, buckets array<bigint>, signature binary"
 
-# A signature keeps this many bits of each minimum (Li and König, 2010). Each of its numbers holds
-# one of these bits for 64 minima, so that Spark can compare 64 minima at a time.
-_BITS = 4
-_LANES = 64
+# A signature keeps one byte of each minimum (Li and König, 2010), so some agree by chance.
+_CHANCE_AGREEMENT = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -41,8 +37,8 @@ class MinHash:
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("need at least one word per shingle, and 0 < threshold <= 1")
-        if self.n_hashes < 1 or self.n_hashes % _LANES:
-            raise ValueError(f"n_hashes must be a multiple of {_LANES}")
+        if not 0 < self.n_hashes <= 1024:
+            raise ValueError("n_hashes must be between 1 and 1024")
 
     @cached_property
     def band_rows(self) -> int:
@@ -55,7 +51,7 @@ class MinHash:
     @cached_property
     def max_mismatches(self) -> int:
         """The most minima in which the signatures of a similar pair may differ."""
-        n, p = self.n_hashes, (1 - self.threshold) * (1 - 0.5**_BITS)
+        n, p = self.n_hashes, (1 - self.threshold) * (1 - _CHANCE_AGREEMENT)
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return next((k for k, chance in enumerate(at_most) if chance >= 1 - self.miss_rate), n)
 
@@ -63,29 +59,11 @@ class MinHash:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def reaches(self, part: int | Column, whole: int | Column) -> bool | Column:
-        """Whether ``part / whole`` is at least the threshold, without rounding."""
+    def reaches(self, part, whole):
+        """Whether ``part / whole`` is at least the threshold, exactly, for arrays or columns."""
         numerator, denominator = self._ratio
         return part * denominator >= whole * numerator
 
-    def may_be_similar(self, a: Column, b: Column) -> Column:
-        """Whether two structs with ``n_shingles, signature`` are worth an exact comparison."""
-        sizes = a["n_shingles"], b["n_shingles"]
-        mismatches = F.lit(0)
-        for at in range(0, self.n_hashes // _LANES * _BITS, _BITS):
-            planes = [a.signature[i].bitwiseXOR(b.signature[i]) for i in range(at, at + _BITS)]
-            mismatches += F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
-        sizes_allow = self.reaches(F.least(*sizes), F.greatest(*sizes))
-        return sizes_allow & (mismatches <= self.max_mismatches)
-
-    def is_similar(self, a: set, b: set) -> bool:
-        shared = len(a & b)
-        return shared > 0 and self.reaches(shared, len(a) + len(b) - shared)
-
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-
     def shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted 64-bit hashes of each text's set, end to end, and the offsets of the sets."""
         words, gap = Words(pc.ascii_lower(texts)), self.shingle_words - 1
@@ -104,7 +82,7 @@ class MinHash:
         return hashes[is_new], offsets_of(is_new)[offsets]
 
     def sketch(self, texts: pa.Array) -> list:
-        """The columns of ``SKETCH``. An empty set has no buckets and no signature."""
+        """The columns of ``SKETCH``. An empty set is in no bucket."""
         hashes, offsets = self.shingle_hashes(texts)
         sizes = np.diff(offsets)
         digests = [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets)]
@@ -112,13 +90,13 @@ class MinHash:
 
         bands = run_hashes(minima, self.band_rows)[:: self.band_rows]
         buckets = (bands + np.arange(len(bands), dtype=np.uint64)[:, None]).T
-        lanes = minima.T.astype(np.uint8).reshape(-1, self.n_hashes // _LANES, 1, _LANES)
-        bits = (lanes >> np.arange(_BITS, dtype=np.uint8)[:, None]) & 1
+        signatures = np.zeros((len(texts), self.n_hashes), np.uint8)
+        signatures[sizes > 0] = minima.T.astype(np.uint8)
         return [
             sizes,
             pa.array(digests, pa.binary()),
             as_lists(buckets.ravel().view(np.int64), (sizes > 0) * len(bands)),
-            as_lists(np.packbits(bits).view(np.int64), (sizes > 0) * lanes.shape[1] * _BITS),
+            pa.array(map(bytes, signatures), pa.binary()),
         ]
 
     def _minima(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:

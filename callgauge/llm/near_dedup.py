@@ -1,35 +1,41 @@
 """Group near-duplicate documents: MinHash buckets propose links, and full sets confirm them.
 
-Documents with equal sets are one node from the start. The pairs of a bucket are never listed:
+Documents with equal sets are one node from the start. The buckets that have the same first member,
+their *host*, are worked on together, so that a group of near copies is not compared again for each
+band. No pairs are ever listed, and no bucket is capped:
 
-1. Each member is tried against the bucket's first. That connects a group of near copies, however
-   large, with one link per member.
-2. A bucket that still holds several components may hide a link between them. Its members are
-   compared across components only, in tiles of bounded size that spread over the cluster.
+1. A host's members are dealt into tiles of bounded size, each with the host. A tile gives just the
+   links that connect it. This settles every small group, and connects a large one of near copies.
+2. A host with several tiles and still several components may hide a link between those. Its members
+   meet in further tiles, in which the members of its largest component need not meet each other.
 
-In both steps a pair must pass the signature test before its texts are fetched. No bucket is capped.
-Joins on a bucket or on its first member read stored tables, so adaptive execution splits hot ones.
+In both steps only members that pass the signature test get their texts. Joins on a bucket or a
+host read stored tables, so adaptive execution splits the hot ones.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.llm.components import star_components
-from callgauge.llm.corpus import document_key, keyed_texts, whole_row
+from callgauge.llm.corpus import document_key, whole_row
 from callgauge.llm.minhash import SKETCH, MinHash
-from callgauge.llm.tasks import Batches, chunks, map_batches, map_texts
-from callgauge.llm.words import as_objects
+from callgauge.llm.tasks import Batches, chunks, map_batches, map_texts, valid_text
+from callgauge.llm.tiles import Tile
 from callgauge.operators.lookup import broadcast_if_small
 from callgauge.sources.scratch import Store, materialize, workspace
 
-# With more blocks than this in a bucket, counting its shingles is cheaper than comparing its tiles.
+# A document takes up one more row of a tile for each this many shingles.
+_SHINGLES_PER_ROW = 2000
+
+# With more blocks than this, counting a host's shingles is cheaper than comparing its tiles.
 _CROWDED_BLOCKS = 8
 
+_TILE = ["host", "row", "column"]
+
 
 def near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 512
@@ -47,13 +53,11 @@ def near_duplicates(
         sets = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest").agg(first)
         sets = store(sets.select("set_digest", "first.*"))
 
-        members = _shared_buckets(sets, store)
-        involved = store(members.select("doc").distinct())
-        texts = keyed_texts(docs).join(broadcast_if_small(involved), "doc", "left_semi")
-        texts = store(texts.dropDuplicates(["doc"]))
-        signatures = sets.select("doc", F.struct("n_shingles", "signature").alias("sketch"))
-        linker = _Linker(minhash, signatures, texts, tile_rows, store)
-        roots = linker.components(members).toDF("doc", "root")
+        members = _members_by_host(sets, store)
+        involved = broadcast_if_small(store(members.select("doc").distinct()))
+        texts = docs.select(document_key(), "text").join(involved, "doc", "left_semi")
+        texts = store(texts.dropDuplicates(["doc"]).withColumn("text", valid_text()))
+        roots = _Linker(minhash, texts, tile_rows, store).components(members).toDF("doc", "root")
 
         root = F.coalesce("root", "doc")
         set_roots = sets.join(roots, "doc", "left").select("set_digest", root.alias("root"))
@@ -81,67 +85,85 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return untouched.union(repeated.dropDuplicates(["doc"])).select("row.*")
 
 
-def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
-    """``bucket, doc`` for the buckets that have more than one member."""
+def _members_by_host(sets: DataFrame, store: Store) -> DataFrame:
+    """``host, doc, n_shingles, signature, weight`` for the buckets with more than one member."""
     members = sets.select(F.explode("buckets").alias("bucket"), "doc")
-    shared = store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return store(members.join(shared, "bucket", "left_semi"))
+    buckets = members.groupBy("bucket").agg(F.min("doc").alias("host"), F.count("*").alias("size"))
+    hosted = members.join(store(buckets.where("size > 1")), "bucket").select("host", "doc")
+    weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_ROW)).alias("weight")
+    details = sets.select("doc", "n_shingles", "signature", weight)
+    return store(hosted.distinct().join(details, "doc"))
 
 
 @dataclass
 class _Linker:
-    """Links documents, given their ``doc, sketch`` and their ``doc, text``."""
+    """Links the members of each host, given the ``doc, text`` of them all."""
 
     minhash: MinHash
-    signatures: DataFrame
     texts: DataFrame
     tile_rows: int
     store: Store
 
     def components(self, members: DataFrame) -> DataFrame:
-        roots = star_components(self._confirm(self._pairs_with_first(members)), self.store)
-        placed = members.join(roots.toDF("doc", "root"), "doc", "left")
-        placed = placed.select("bucket", "doc", F.coalesce("root", "doc").alias("root"))
-        unsettled = self._without_loners(self._unsettled(self.store(placed)))
-        links = self._confirm(self._pairs_across_components(unsettled))
+        sizes = members.groupBy("host").agg(self._blocks_for(F.sum("weight")).alias("blocks"))
+        members = self.store(members.join(self.store(sizes), "host"))
+        roots = star_components(self._links(_tiles_with_host(members)), self.store)
+
+        divided = members.where("blocks > 1").drop("blocks")
+        if divided.isEmpty():
+            return roots
+        placed = divided.join(roots.toDF("doc", "root"), "doc", "left")
+        placed = self.store(placed.withColumn("root", F.coalesce("root", "doc")))
+        unsettled = self._without_loners(self._unsettled(placed))
+        links = self._links(_tiles_across_components(unsettled))
         return star_components(links.union(roots), self.store)
 
-    def _pairs_with_first(self, members: DataFrame) -> DataFrame:
-        firsts = self.store(members.groupBy("bucket").agg(F.min("doc").alias("a")))
-        pairs = members.join(firsts, "bucket").select("a", F.col("doc").alias("b")).where("a <> b")
-        pairs = _with_both(pairs.distinct(), self.signatures)
-        return pairs.where(self.minhash.may_be_similar(pairs.of_a, pairs.of_b)).select("a", "b")
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        minhash = self.minhash
+
+        def find_suspects(rows: pa.Table) -> pa.Table:
+            return Tile(rows, minhash).suspects()
+
+        def confirm_links(rows: pa.Table) -> pa.Table:
+            return Tile(rows, minhash).links()
+
+        tiles = tiles.select(*_TILE, "doc", "root", "n_shingles", "signature")
+        suspects = tiles.groupBy(_TILE).applyInArrow(find_suspects, tiles.schema)
+        with_texts = suspects.join(self.texts, "doc").groupBy(_TILE)
+        schema = tiles.select("root", "root").toDF("a", "b").schema
+        return with_texts.applyInArrow(confirm_links, schema).distinct()
+
+    def _blocks_for(self, weight: Column) -> Column:
+        return F.ceil(weight / self.tile_rows)
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several components, and how each bucket divides into blocks.
+        """The members of hosts with several components, and how these divide into blocks.
 
-        The first ``minor_blocks`` of its ``blocks`` are for the members outside its ``major``, or
-        largest, component.
+        The first ``minor_blocks`` of a host's ``blocks`` are for the members outside its ``major``,
+        or largest, component.
         """
-        largest, size = F.max("count"), F.sum("count")
-        minor_blocks = F.ceil((size - largest) / self.tile_rows)
+        minor_blocks = self._blocks_for(F.sum("weight") - F.max("weight"))
         layouts = (
-            members.groupBy("bucket", "root")
-            .count()
-            .groupBy("bucket")
+            members.groupBy("host", "root")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("host")
             .agg(
-                F.max_by("root", "count").alias("major"),
+                F.max_by("root", "weight").alias("major"),
                 minor_blocks.alias("minor_blocks"),
-                (minor_blocks + F.ceil(largest / self.tile_rows)).alias("blocks"),
+                (minor_blocks + self._blocks_for(F.max("weight"))).alias("blocks"),
             )
         )
-        return self.store(members.join(self.store(layouts.where("minor_blocks > 0")), "bucket"))
+        return self.store(members.join(self.store(layouts.where("minor_blocks > 0")), "host"))
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Thin out crowded buckets, which a passage that many different documents share can fill.
+        """Thin out crowded hosts, which a passage that many different documents share can fill.
 
         A member cannot be similar to any other if too many of its shingles occur in no other.
         """
         is_crowded = F.col("minor_blocks") > _CROWDED_BLOCKS
-        crowd = members.where(is_crowded)
+        crowd, minhash = members.where(is_crowded), self.minhash
         if crowd.isEmpty():
             return members
-        minhash = self.minhash
 
         def list_shingles(batches: Batches) -> Batches:
             for chunk in chunks(batches):
@@ -150,64 +172,32 @@ class _Linker:
                 yield pa.record_batch({"doc": owners, "hash": hashes.view(np.int64)})
 
         texts = self.texts.join(crowd.select("doc"), "doc", "left_semi")
-        size = F.col("sketch.n_shingles")
-        loners = (
+        unshared = (
             map_batches(texts, list_shingles, texts.select("doc").schema.add("hash", "long"))
             .groupBy("hash")
             .agg(F.min("doc").alias("doc"), F.count("*").alias("owners"))
             .where("owners = 1")
             .groupBy("doc")
             .count()
-            .join(self.signatures, "doc")
-            .where(~minhash.reaches(size - F.col("count"), size))
-        )
-        rest = members.where(~is_crowded).unionByName(crowd.join(loners, "doc", "left_anti"))
-        return self._unsettled(self.store(rest.select("bucket", "doc", "root")))
-
-    def _pairs_across_components(self, members: DataFrame) -> DataFrame:
-        """Compare each minor block with itself and all later blocks; major ones never meet."""
-        minor_blocks, blocks, lot = F.col("minor_blocks"), F.col("blocks"), F.xxhash64("doc")
-        block = F.when(F.col("root") != F.col("major"), F.pmod(lot, minor_blocks)).otherwise(
-            minor_blocks + F.pmod(lot, blocks - minor_blocks)
         )
-        member = F.struct("doc", "root", "sketch")
-        members = members.join(self.signatures, "doc").withColumn("block", block)
-        left = members.where(F.col("block") < minor_blocks).select(
-            "bucket",
-            F.col("block").alias("row"),
-            F.explode(F.sequence("block", blocks - 1)).alias("column"),
-            member.alias("x"),
-        )
-        right = members.select(
-            "bucket",
-            F.explode(F.sequence(F.lit(0), F.least("block", minor_blocks - 1))).alias("row"),
-            F.col("block").alias("column"),
-            member.alias("y"),
-        )
-        return (
-            left.join(right, ["bucket", "row", "column"])
-            .where("x.root <> y.root and (row < column or x.doc < y.doc)")
-            .where(self.minhash.may_be_similar(F.col("x.sketch"), F.col("y.sketch")))
-            .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-            .distinct()
-        )
-
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` that are similar by their whole sets of words, not of hashes."""
-        minhash = self.minhash
-
-        def confirm_pairs(batches: Batches) -> Batches:
-            shingles = lru_cache(maxsize=4)(minhash.shingles)
-            for chunk in chunks(batches):
-                texts = zip(as_objects(chunk["of_a"]), as_objects(chunk["of_b"]))
-                similar = [minhash.is_similar(shingles(a), shingles(b)) for a, b in texts]
-                yield chunk.select(["a", "b"]).filter(similar)
-
-        texts = self.texts.select("doc", F.col("text").cast("binary"))
-        return map_batches(_with_both(pairs, texts), confirm_pairs, pairs.schema)
-
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_a`` and ``of_b`` to pairs, from a table of documents and one value for each."""
-    joined = pairs.join(values.toDF("b", "of_b"), "b").join(values.toDF("a", "of_a"), "a")
-    return joined.select("a", "b", "of_a", "of_b")
+        may_link = minhash.reaches(F.col("n_shingles") - F.zeroifnull("count"), F.col("n_shingles"))
+        thinned = crowd.join(unshared, "doc", "left").where(may_link).drop("count")
+        rest = members.where(~is_crowded).unionByName(thinned)
+        return self._unsettled(self.store(rest.drop("major", "minor_blocks", "blocks")))
+
+
+def _tiles_with_host(members: DataFrame) -> DataFrame:
+    own, every = F.pmod(F.xxhash64("doc"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    rows = F.when(F.col("doc") == F.col("host"), every).otherwise(F.array(own))
+    return members.withColumns({"root": F.col("doc"), "row": F.explode(rows), "column": F.lit(0)})
+
+
+def _tiles_across_components(members: DataFrame) -> DataFrame:
+    """A tile for each two blocks of which at least one is minor."""
+    minor_blocks, blocks, lot = F.col("minor_blocks"), F.col("blocks"), F.xxhash64("doc")
+    is_minor = F.col("root") != F.col("major")
+    major_block = minor_blocks + F.pmod(lot, blocks - minor_blocks)
+    own = F.when(is_minor, F.pmod(lot, minor_blocks)).otherwise(major_block)
+    partners = F.sequence(F.lit(0), F.when(is_minor, blocks).otherwise(minor_blocks) - 1)
+    tile = {"row": F.least(own, "partner"), "column": F.greatest(own, "partner")}
+    return members.withColumn("partner", F.explode(F.array_remove(partners, own))).withColumns(tile)
