@@ -69,6 +69,23 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), text, *[F.lit(None)] * 5).cast(PART))
 
 
+def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
+    """``conv_id, turn, role, content, attachments`` for each row ``conv_id, turn, role, parts``.
+
+    ``content`` is the flattened and escaped parts. A null role or list of parts is empty. Nothing
+    is shuffled or gathered, so this works for a conversation of any length.
+    """
+    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
+    parts = F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("parts")
+    attachments = F.transform(
+        F.filter("parts", lambda part: part["tokens"].isNotNull()),
+        lambda part: F.struct("turn", *(part[key].alias(key) for key in ("type", "uri", "tokens"))),
+    )
+    content = F.array_join("parts.text", "\n").alias("content")
+    flat = turns.select("conv_id", "turn", role, parts)
+    return flat.select("conv_id", "turn", "role", content, attachments.alias("attachments"))
+
+
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
@@ -82,26 +99,12 @@ def format_conversations(
     - ``attachment_tokens`` is the number of tokens to which all placeholders expand.
 
     Turns go by number, those without one last, and ties by role and content. A repeated row is a
-    repeated turn. A null role or list of parts is empty, and the rows without a ``conv_id`` are one
-    conversation. Parts are flattened before the only shuffle; after it the work is linear in the
-    length of a conversation, which as one training example has to fit in one row.
+    repeated turn, and the rows without a ``conv_id`` are one conversation. :func:`format_turns`
+    comes before the only shuffle. After it the work is linear in the length of a conversation,
+    which as one training example has to fit in one row.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    flat = turns.select(
-        "conv_id",
-        "turn",
-        role.alias("role"),
-        F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("parts"),
-    )
-    attachments = F.transform(
-        F.filter("parts", lambda part: part["tokens"].isNotNull()),
-        lambda part: F.struct("turn", *(part[key].alias(key) for key in ("type", "uri", "tokens"))),
-    )
-    content = F.array_join("parts.text", "\n").alias("content")
-    rendered = flat.select("conv_id", "turn", "role", content, attachments.alias("attachments"))
-
     in_order = F.sort_array(F.collect_list(F.struct("end", "text", "span", "attachments")))
-    placed = _with_places(rendered, loss_roles)
+    placed = _with_places(format_turns(turns, visitor), loss_roles)
     conversations = placed.groupBy("conv_id").agg(in_order.alias("turns"))
     all_attachments = F.flatten("turns.attachments")
     tokens = F.aggregate(all_attachments["tokens"], F.lit(0).cast("bigint"), lambda a, b: a + b)

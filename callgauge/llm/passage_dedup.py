@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,6 +32,7 @@ from callgauge.sources.scratch import materialize, workspace
 # Tasks get a copy of at most this many hot anchors. Any others are routed whole, and as exactly.
 _MAX_HOT_ANCHORS = 2_000_000
 
+_STRETCHES_PER_BATCH = 20_000
 _IN_WORD = ~np.isin(np.arange(256), list(SPACES.encode()))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.schema(
@@ -108,26 +108,17 @@ class _Windows:
             doc, starts = _origins(chunk, words, places)
             yield pa.record_batch({"anchor": anchors, **doc, "run": self._as_runs(starts, counts)})
 
-    def route(self, chunk: pa.RecordBatch, hot: Broadcast) -> pa.RecordBatch:
+    def route(self, chunk: pa.RecordBatch, hot: np.ndarray) -> Batches:
         """The stretches of a chunk, apart from its unique ``runs``."""
         words, runs = Words(chunk["text"]), chunk["runs"]
         first_words = np.repeat(words.offsets[:-1], runs.value_lengths().fill_null(0))
         is_shared = np.ones(len(words.codes), bool)
         is_shared[first_words + runs.flatten().to_numpy() // self.size] = False
         stretches = self._stretches(words)
-        routes, places, counts = (column[is_shared[stretches.places]] for column in stretches)
-
-        is_hot = np.searchsorted(hot.value, routes, "right") > np.searchsorted(hot.value, routes)
-        singles = ranges(places[is_hot], counts[is_hot])
-        own_routes = run_hashes(words.hashes[np.arange(self.size)[:, None] + singles], self.size)
-        routes = np.append(routes[~is_hot], own_routes.view(np.int64))
-        places = np.append(places[~is_hot], singles)
-        lengths = np.append(counts[~is_hot], np.ones_like(singles)) + self.size - 1
-
-        content = as_lists(words.distinct.take(words.codes[ranges(places, lengths)]), lengths)
-        doc, starts = _origins(chunk, words, places)
-        rows = {"route": routes, **doc, "start": starts, "words": pc.binary_join(content, " ")}
-        return earliest_copies(pa.record_batch(rows))
+        shared = np.flatnonzero(is_shared[stretches.places])
+        # Stretches overlap, so those of a long, repetitive text are many times its size.
+        for some in np.array_split(shared, len(shared) // _STRETCHES_PER_BATCH + 1):
+            yield self._spell_out(chunk, words, _Stretches(*(c[some] for c in stretches)), hot)
 
     def locate(self, batches: Batches) -> Batches:
         for shard in shards(batches):
@@ -141,6 +132,22 @@ class _Windows:
             result = pa.record_batch(list(zip(*rows)), schema=_CUT)
             yield result.add_column(0, "carried", chunk["carried"])
 
+    def _spell_out(
+        self, chunk: pa.RecordBatch, words: Words, stretches: _Stretches, hot: np.ndarray
+    ) -> pa.RecordBatch:
+        anchors, places, counts = stretches
+        is_hot = np.searchsorted(hot, anchors, "right") > np.searchsorted(hot, anchors)
+        singles = ranges(places[is_hot], counts[is_hot])
+        own_routes = run_hashes(words.hashes[np.arange(self.size)[:, None] + singles], self.size)
+        routes = np.append(anchors[~is_hot], own_routes.view(np.int64))
+        places = np.append(places[~is_hot], singles)
+        lengths = np.append(counts[~is_hot], np.ones_like(singles)) + self.size - 1
+
+        content = as_lists(words.distinct.take(words.codes[ranges(places, lengths)]), lengths)
+        doc, starts = _origins(chunk, words, places)
+        rows = {"route": routes, **doc, "start": starts, "words": pc.binary_join(content, " ")}
+        return earliest_copies(pa.record_batch(rows))
+
     def _as_runs(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return starts * self.size + counts - 1
 
@@ -196,7 +203,8 @@ def _first_windows(texts: DataFrame, windows: _Windows, hot_count: int) -> DataF
             unique = store(_runs_by_document(anchors.where("count = 1")))
 
         def route_stretches(batches: Batches) -> Batches:
-            return (windows.route(chunk, hot) for chunk in chunks(batches))
+            for chunk in chunks(batches):
+                yield from windows.route(chunk, hot.value)
 
         known = texts.join(unique, "doc", "left").select("doc", "runs", "text")
         routed = map_batches(known, route_stretches, STRETCH).repartition("route")

@@ -44,6 +44,11 @@ def test_spans_white_space_and_odd_ids(spark):
     }
 
 
+def test_a_very_long_text_that_only_repeats_itself(spark):
+    row = remove_repeated_passages(documents(spark, [(1, "to and fro " * 400_000)])).first()
+    assert (row.text, row.n_words) == ("to and fro ", 1_200_000)
+
+
 def test_rows_keep_their_columns_and_go_only_if_nothing_is_left(spark):
     untouched = [(1, "a b c", "en", "s", 99), (4, None), (5, " ")]
     rows = [*untouched, (2, "a b c é", "en", None, 7), (3, "a b c")]
