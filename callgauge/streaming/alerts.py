@@ -157,7 +157,7 @@ class WallClockAlertJob(RateAlertJob):
     def time_reached(self, leaders: dict[str, int]) -> int:
         return wall_clock()
 
-    def on_time(self, records: DataFrame, cut: Column, batch_id: int) -> DataFrame:
+    def on_time(self, records: DataFrame, batch_id: int) -> DataFrame:
         # The stored cut tells when the batch was first read, also if it is being replayed.
         read_at = self.cuts[1] + micros(self.lateness)
         return records.withColumn("enriched_at", F.timestamp_micros(F.lit(read_at)))

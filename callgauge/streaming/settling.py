@@ -87,16 +87,14 @@ class SettlingJob(StreamJob):
             raise ValueError("choose a lateness, or no window will close before the input ends")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keeps_rejects, has_cut = "reason" in batch.columns, self.lateness is not None
-        with cached(batch) if keeps_rejects or has_cut else nullcontext():
-            records = accepted(batch) if keeps_rejects else batch
-            if keeps_rejects:
-                self.quarantine.append(rejected(batch), batch_id)
-            if has_cut:
-                self._move_cut(records, batch_id)
-                records = self.on_time(records, F.timestamp_micros(F.lit(self.cuts[0])), batch_id)
-            self._hold(self.summarize(records), batch_id)
-        self._settle_closed_windows()
+        is_read_once = self.lateness is None and "reason" not in batch.columns
+        with nullcontext() if is_read_once else cached(batch):
+            if self.runs_when_idle and batch.isEmpty():
+                self._pass_time(batch_id)
+            else:
+                self._take_in(batch, batch_id)
+        if self._state["batch_id"] == batch_id:
+            self._settle_closed_windows()
 
     def close(self) -> None:
         if not self.has_ended:
@@ -110,8 +108,9 @@ class SettlingJob(StreamJob):
         """The cut before and after the current micro-batch, in epoch microseconds."""
         return self._state["previous_cut"], self._state["cut"]
 
-    def on_time(self, records: DataFrame, cut: Column, batch_id: int) -> DataFrame:
-        is_late = F.col(self.time_column) < cut
+    def on_time(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Set aside the records of windows that were settled before this micro-batch."""
+        is_late = F.unix_micros(self.time_column) < self.cuts[0]
         if count := records.where(is_late).count():
             self.late.append(records.where(is_late), batch_id)
             log.warning("%d records came after the allowed lateness: %s", count, self.late.root.uri)
@@ -142,10 +141,25 @@ class SettlingJob(StreamJob):
     def _slices_up_to(self, last: int) -> list[str]:
         return [number for number in self._pending.partitions("time_slice") if int(number) <= last]
 
-    def _move_cut(self, records: DataFrame, batch_id: int) -> None:
-        """The cut is stored before any output, so that a replayed batch finds the same one."""
-        if self._state["batch_id"] == batch_id:
-            return
+    def _take_in(self, records: DataFrame, batch_id: int) -> None:
+        if "reason" in records.columns:
+            self.quarantine.append(rejected(records), batch_id)
+            records = accepted(records)
+        if self.lateness is not None:
+            # The cut is stored before any result, so that a replayed batch finds the same one.
+            if self._state["batch_id"] != batch_id:
+                leaders = self._leaders(records)
+                self._record_cut(self._cut_for(leaders), leaders, batch_id)
+            records = self.on_time(records, batch_id)
+        self._hold(self.summarize(records), batch_id)
+
+    def _pass_time(self, batch_id: int) -> None:
+        """An empty batch adds no parts, since it may have records when it is replayed."""
+        leaders = self._state["leaders"]
+        if self._state["batch_id"] != batch_id and (cut := self._cut_for(leaders)) > self.cuts[1]:
+            self._record_cut(cut, leaders, batch_id)
+
+    def _leaders(self, records: DataFrame) -> dict[str, int]:
         furthest = (
             records.select("user_id", F.unix_micros(self.trusted_time()).alias("reached"))
             .where(F.col("reached") <= wall_clock())
@@ -158,8 +172,11 @@ class SettlingJob(StreamJob):
         for user, reached in sorted([*furthest, *known], key=lambda leader: -leader[1]):
             if len(leaders) < self.witnesses:
                 leaders.setdefault(user, reached)
+        return leaders
+
+    def _cut_for(self, leaders: dict[str, int]) -> int:
         limit = self.time_reached(leaders) - micros(self.lateness)
-        self._record_cut(max(limit - limit % micros(self.step), self.cuts[1]), leaders, batch_id)
+        return max(limit - limit % micros(self.step), self.cuts[1])
 
     def _record_cut(self, cut: int, leaders: dict[str, int], batch_id: int) -> None:
         cuts = {"previous_cut": self.cuts[1], "cut": cut}

@@ -169,6 +169,14 @@ def test_the_monitor_alerts_on_a_quiet_stream_and_resumes(spark, tmp_path, store
     assert rows_of(inbox.job().finish().result(), "request_count") == [(1,), (1,)]
 
 
+def test_a_crash_while_the_monitor_is_idle_costs_no_later_call(spark, tmp_path, store):
+    inbox = Inbox(spark, tmp_path, MonitorJob, store=store.root.uri, rule=RateRule(threshold=0))
+    inbox.job().catch_up()
+    inbox.crash()
+    inbox.deliver([make.frame(0, 0, make.payload(1))])
+    assert rows_of(inbox.job().finish().result(), "request_count") == [(1,)]
+
+
 def test_the_monitor_stamps_each_call_and_counts_by_those_stamps(spark, sample_dir):
     calls = job_live_monitor(spark, sample_dir).toPandas()
     assert len(calls) == len(run_sql("FROM routed_calls WHERE lane = 'enriched'", sample_dir))
