@@ -8,17 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from callgauge.definitions import with_views
-from callgauge.sources.datasets import TABLE_SCHEMAS, table_path
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over a data folder's tables and the library's shared views."""
     with duckdb.connect() as database:
-        for table in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, table))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(with_views(statement)))
 
 
