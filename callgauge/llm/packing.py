@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
@@ -65,7 +65,7 @@ class TextEncoder:
             words = Words(texts)
             encoded = as_objects(self._cache.encode(words.distinct, words.codes, words.offsets))
         else:
-            encoded = self._ids(as_objects(texts.fill_null("")).tolist())
+            encoded = _text_ids(self._tokenizer, as_objects(texts.fill_null("")).tolist())
         end = self.end_id.to_bytes(_ID_BYTES, "little")
         return [np.asarray(ids, "<u4").tobytes() + end for ids in encoded]
 
@@ -80,17 +80,8 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> TokenCache:
-        return TokenCache(self._word_ids)
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [text.ids for text in encoded]
-
-    def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        lines = [_WORD_END.join(some) + _WORD_END for some in batched(as_objects(words), 64)]
-        ids = np.fromiter(chain.from_iterable(self._ids(lines)), np.int32)
-        is_end = ids == self._tokenizer.token_to_id(_WORD_END)
-        return as_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+        # The cache must not refer back to the encoder, or it would outlast the job in each worker.
+        return TokenCache(partial(_word_ids, self._tokenizer))
 
 
 @dataclass(frozen=True)
@@ -189,6 +180,17 @@ def pack_documents(
     return map_batches(rows, pack_partition, from_arrow_schema(_PIECES))
 
 
+def _text_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    lines = [_WORD_END.join(some) + _WORD_END for some in batched(as_objects(words), 64)]
+    ids = np.fromiter(chain.from_iterable(_text_ids(tokenizer, lines)), np.int32)
+    is_end = ids == tokenizer.token_to_id(_WORD_END)
+    return as_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+
 def _piece_rows(sequences: Iterable[tuple[int, list[Piece]]]) -> Iterator[tuple]:
     for sequence_id, pieces in sequences:
         offset = 0

@@ -22,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 # Columns of the input that an operator passes on beside its own.
 Carry = Sequence[str | Column]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 2 << 20
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
@@ -44,7 +45,14 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
-    ship_package(rows.sparkSession)
+    """``mapInArrow``, with batches of 8 MiB from now on unless the session has a size of its own.
+
+    Spark's default is eight times that, and a task holds several copies of a batch off the heap.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * _CHUNK_BYTES)
     return rows.mapInArrow(function, schema)
 
 
