@@ -5,9 +5,9 @@ are cut into slices, which are worked on in parallel and connected through a row
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callgauge.functions.clock import MILLISECOND, MINUTE, floor_div, period_index
@@ -17,22 +17,27 @@ from callgauge.sources.scratch import cached
 _SMALLEST_CUT, _LARGEST_UNCUT = 20_000, 10_000_000
 _SAMPLED_FOR_SIZING = 0.005
 
+# With this many heavy keys, all keys are cut instead of naming those.
+_MOST_NAMED = 1000
+
 
 @dataclass(frozen=True)
 class SlicedOrder:
     """The ``order`` of each key's rows, and ever finer ``slices`` of it.
 
     A slice expression must never fall as the order rises, like the minute of a time. Keys and
-    slices must not be null.
+    slices must not be null. If only some keys need slices, ``is_cut`` tells which.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slices: Sequence[Column]
+    is_cut: Column = field(default_factory=lambda: F.lit(True))
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add the columns that :meth:`place` and :meth:`in_slice` refer to."""
-        return rows.withColumns(dict(zip(self._cuts(), self.slices)))
+        slices = (F.when(self.is_cut, cut) for cut in self.slices)
+        return rows.withColumns(dict(zip(self._cuts(), slices)))
 
     def place(self, depth: int | None = None) -> list[str]:
         """The columns that identify a finest slice, or one that the first ``depth`` cuts make."""
@@ -48,9 +53,9 @@ class SlicedOrder:
         if cuts:
             # A slice's first row follows the last row of the slice before, which is joined to it.
             last = F.max_by(F.struct(*values), F.struct(*self.order)).alias("_last")
-            edges = self._coarser().with_previous(sliced.groupBy(place).agg(last), "_last")
+            edges = self._coarser().with_previous(self._by_slice(rows).agg(last), "_last")
             carried = edges.select(*place, F.col("previous._last").alias("_carried"))
-            sliced, previous = sliced.join(carried, place), F.coalesce(previous, "_carried")
+            sliced, previous = sliced.join(carried, place, "left"), F.coalesce(previous, "_carried")
         return sliced.select(*rows.columns, previous.alias("previous"))
 
     def with_running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
@@ -65,6 +70,9 @@ class SlicedOrder:
     def _cuts(self) -> list[str]:
         return [f"_slice{depth}" for depth in range(len(self.slices))]
 
+    def _by_slice(self, rows: DataFrame) -> GroupedData:
+        return self.with_slices(rows.where(self.is_cut)).groupBy(self.place())
+
     def _coarser(self) -> "SlicedOrder":
         """The order of the slices themselves."""
         cuts = self._cuts()
@@ -84,15 +92,15 @@ class SlicedOrder:
             # What the earlier slices hold is the same problem, on one row per slice.
             parts = (aggregate(amount).alias(f"_part_{name}") for name, amount in amounts.items())
             carry = {f"_{name}": F.col(f"_part_{name}") for name in amounts}
-            per_slice = sliced.groupBy(place).agg(*parts)
+            per_slice = self._by_slice(rows).agg(*parts)
             carried = self._coarser()._with_totals_before(per_slice, aggregate, combine, carry)
-            sliced = sliced.join(carried.select(*place, *carry), place)
+            sliced = sliced.join(carried.select(*place, *carry), place, "left")
             totals = {name: combine(F.col(f"_{name}"), total) for name, total in totals.items()}
         return sliced.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
 
 
 def timeline(rows: DataFrame, keys: Sequence[str], time: str, number: str) -> SlicedOrder:
-    """The order by ``time`` and then ``number``, cut as finely as the busiest key requires.
+    """The order by ``time`` and then ``number``, with heavy keys cut as finely as they require.
 
     A heavy key is cut into minutes, a burst into milliseconds, and a flood at one instant into
     ranges of numbers. Sizes are estimated from a sample; they affect the plan, never the result.
@@ -102,11 +110,13 @@ def timeline(rows: DataFrame, keys: Sequence[str], time: str, number: str) -> Sl
         period_index(time, MILLISECOND),
         F.struct(time, floor_div(F.col(number), _SMALLEST_CUT)),
     ]
-    depth = 0
     with cached(rows.select(*keys, time, number).sample(_SAMPLED_FOR_SIZING, seed=0)) as sample:
-        while depth < len(cuts) and _has_oversized_group(sample, [*keys, *cuts[:depth]]):
+        heavy = _oversized_groups(sample, keys)
+        depth = min(len(heavy), 1)
+        while 0 < depth < len(cuts) and _oversized_groups(sample, [*keys, *cuts[:depth]]):
             depth += 1
-    return SlicedOrder(keys, [time, number], cuts[:depth])
+    is_cut = F.xxhash64(*keys).isin(heavy) if len(heavy) < _MOST_NAMED else F.lit(True)
+    return SlicedOrder(keys, [time, number], cuts[:depth], is_cut)
 
 
 def user_timeline(calls: DataFrame) -> SlicedOrder:
@@ -114,10 +124,12 @@ def user_timeline(calls: DataFrame) -> SlicedOrder:
     return timeline(calls, ["user_id"], "called_at", "call_id")
 
 
-def _has_oversized_group(sample: DataFrame, group: list[Column | str]) -> bool:
-    size = F.col("count") / _SAMPLED_FOR_SIZING
-    limit = F.least(F.greatest(F.sum(size) / 100, F.lit(_SMALLEST_CUT)), F.lit(_LARGEST_UNCUT))
-    return bool(sample.groupBy(group).count().select(F.max(size) > limit).first()[0])
+def _oversized_groups(sample: DataFrame, group: Sequence[Column | str]) -> list[int]:
+    """The hashes of such groups, up to ``_MOST_NAMED`` of them."""
+    limit = min(max(sample.count() / _SAMPLED_FOR_SIZING / 100, _SMALLEST_CUT), _LARGEST_UNCUT)
+    counts = sample.groupBy(F.xxhash64(*group)).count()
+    oversized = counts.where(F.col("count") / _SAMPLED_FOR_SIZING > limit)
+    return [row[0] for row in oversized.take(_MOST_NAMED)]
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -63,9 +63,8 @@ def heaviest_callers(calls: DataFrame, places: int = 10) -> DataFrame:
 def usage_profiles(history: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFrame:
     """Each caller's volume, breadth and pace, to tell scripts from people."""
     kept = ["user_id", "called_at", "call_id", is_write().alias("write"), route().alias("route")]
-    calls = materialize(history.select(kept).distinct(), "calls")
     gap = micros_between("previous.called_at", "called_at").alias("gap")
-    steps = user_timeline(calls).with_previous(calls, "called_at")
+    steps = user_timeline(history).with_previous(history.select(kept).distinct(), "called_at")
     steps = steps.select("user_id", rule.window_start("called_at"), "route", gap, "write")
     # One pass counts each user's calls by window, by route and by the gap before them.
     facets = ["window_start", "route", "gap"]

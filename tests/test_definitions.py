@@ -18,8 +18,11 @@ def test_query_matches_its_definition(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", ["user_detail_history", "stream_version_fallbacks"])
-def test_query_is_exact_when_every_key_counts_as_hot(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(ordering, "_has_oversized_group", lambda *_: True)
+@pytest.mark.parametrize("most_named", [1, 1000], ids=["every key", "some keys"])
+def test_query_is_exact_when_keys_count_as_hot(spark, awkward_dir, monkeypatch, name, most_named):
+    monkeypatch.setattr(ordering, "_SAMPLED_FOR_SIZING", 0.05)
+    monkeypatch.setattr(ordering, "_LARGEST_UNCUT", 0)
+    monkeypatch.setattr(ordering, "_MOST_NAMED", most_named)
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(DEFINITIONS[name], awkward_dir))
 
 

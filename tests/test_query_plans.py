@@ -5,6 +5,7 @@ import re
 import pytest
 
 from callgauge.catalog import QUERIES
+from callgauge.operators import ordering
 from callgauge.plans import callers, journeys
 from callgauge.sources.scratch import materialize
 
@@ -48,13 +49,15 @@ def test_a_large_lookup_reads_and_parses_each_side_once(plan, no_broadcast, name
 @pytest.mark.parametrize(
     ("module", "name"), [(journeys, "route_transitions"), (callers, "user_usage_profile")]
 )
-def test_ordered_reports_scan_the_archive_once(plan, monkeypatch, module, name):
+def test_ordered_reports_scan_once_and_again_only_for_heavy_users(plan, monkeypatch, module, name):
     def explain_and_materialize(rows, label):
         rows.explain("formatted")
         return materialize(rows, label)
 
     monkeypatch.setattr(module, "materialize", explain_and_materialize)
     assert plan(name).count("call_history.parquet") == 1
+    monkeypatch.setattr(ordering, "_oversized_groups", lambda _, group: [7] * (len(group) == 1))
+    assert plan(name).count("call_history.parquet") == 2
 
 
 def test_alert_reports_read_only_user_and_time(plan):
