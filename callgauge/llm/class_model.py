@@ -26,7 +26,7 @@ from callgauge.llm.words import Words, as_lists, as_objects
 from callgauge.sources.scratch import materialize
 
 _ENDING_LENGTH = 3
-_CHUNKS_PER_COUNT = 12
+_CHUNKS_PER_COUNT = 20
 
 
 @dataclass(frozen=True)

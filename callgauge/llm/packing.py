@@ -6,6 +6,7 @@ depends on another document, so every task packs its own rows as they pass and n
 """
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from callgauge.llm.words import TokenCache, Words, as_lists, as_objects
 _WORD_END = "\t"
 
 _ID_BYTES = 4
+_CACHE_BYTES = 32 << 20
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCES_PER_PARTITION = 2**32
 
@@ -71,6 +73,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core; more threads would only each keep memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -81,7 +85,7 @@ class TextEncoder:
     @cached_property
     def _cache(self) -> TokenCache:
         # The cache must not refer back to the encoder, or it would outlast the job in each worker.
-        return TokenCache(partial(_word_ids, self._tokenizer))
+        return TokenCache(partial(_word_ids, self._tokenizer), _CACHE_BYTES)
 
 
 @dataclass(frozen=True)

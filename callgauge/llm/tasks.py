@@ -23,7 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 Carry = Sequence[str | Column]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
 
@@ -45,9 +45,9 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow``, with batches of 8 MiB from now on unless the session has a size of its own.
+    """``mapInArrow``, with batches of 4 MiB from now on unless the session has a size of its own.
 
-    Spark's default is eight times that, and a task holds several copies of a batch off the heap.
+    Spark's default is sixteen times that, and a task holds several copies of a batch off the heap.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -57,12 +57,14 @@ def map_batches(
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Cut batches between rows so that their last column holds about 2 MiB, plus one text."""
+    """Cut batches between rows so that their last column holds about 1 MiB, plus one text."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Workers are reused, and Arrow would hold on to the most that any job ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(
