@@ -173,8 +173,8 @@ def _with_places(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
 
 
 def _flat_part(part: Column, text: Column, tokens: Column) -> Column:
-    reference = part["type"].alias("type"), part["uri"].alias("uri")
-    return F.struct(text.alias("text"), *reference, tokens.cast("bigint").alias("tokens"))
+    origin = part["type"].alias("type"), part["uri"].alias("uri")
+    return F.struct(text.alias("text"), *origin, tokens.cast("bigint").alias("tokens"))
 
 
 def _units(size: Column) -> Column:

@@ -13,7 +13,7 @@ from callgauge.sources.scratch import Store
 def star_components(links: DataFrame, store: Store) -> DataFrame:
     """``node, root`` for each node of the links ``a, b`` but the roots, which are the smallest.
 
-    Every round is written with ``store``, so a lost executor costs at most one round.
+    Every step is written with ``store``, so a lost executor costs at most one step.
     """
     ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     edges = store(links.where(F.col("a") != F.col("b")).select(*ends))

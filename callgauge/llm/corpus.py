@@ -2,7 +2,8 @@
 
 A table of documents has an integer ``doc_id`` and a ``text``. Neither needs to be present or
 unique in a row. Operators read only the columns that they name, so other columns may be called
-anything.
+anything. A text is always read whole, however long it is, and a table without rows gives a result
+without rows.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -39,3 +39,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir):
 def test_a_corpus_without_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert not tally(corpus_pipeline.run(spark, str(tmp_path)), "sequence_id")
+
+
+def test_a_corpus_without_words(spark, corpus_dir):
+    docs = documents(spark, [(1, None), (2, ""), (None, " \n")])
+    rows_left = [stage(spark, docs, corpus_dir).count() for _, stage in corpus_pipeline.STAGES]
+    assert rows_left == [0, 1, 3, 3, 3]
