@@ -5,8 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.jobs.backfill import backfill_enriched
+from callgauge.jobs.erasure import job_erase_users
 from callgauge.jobs.history import fill_history_users, republish_history
 from callgauge.jobs.quarantine import validate_frames, validate_messages
+from callgauge.jobs.retention import job_expire_history
 from callgauge.jobs.retry import retry_unknown_users
 from callgauge.jobs.users import job_load_users, repair_user_store, users_insert_if_absent
 from callgauge.learning.abuse import abuse_scores
@@ -96,6 +98,8 @@ _ALL = (
     backfill_enriched,
     fill_history_users,
     republish_history,
+    job_expire_history,
+    job_erase_users,
     validate_frames,
     validate_messages,
     retry_unknown_users,

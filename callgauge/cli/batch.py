@@ -1,6 +1,6 @@
 """Commands for the batch jobs and reports."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import date
 
@@ -9,19 +9,31 @@ from pyspark.sql import functions as F
 
 from callgauge.catalog import QUERIES
 from callgauge.jobs.backfill import backfill, open_enriched_calls
+from callgauge.jobs.erasure import erase_users, import_table, open_table
 from callgauge.jobs.history import archive_calls, fill_users, open_archive, republish
+from callgauge.jobs.retention import daily_usage, expire_calls, open_totals
 from callgauge.jobs.retry import retry_waiting
 from callgauge.jobs.users import load_users, repair_store
 from callgauge.operators.parsing import rejected
 from callgauge.operators.user_rows import parse_user_rows
 from callgauge.schemas import API_TOPICS, CALL_HISTORY, FRAME_LOG, STORE_DUMP
 from callgauge.sources.console import print_lines
+from callgauge.sources.datasets import TABLE_SCHEMAS, read_table
 from callgauge.sources.lanes import open_lanes
 from callgauge.sources.scratch import save, scratch_folder
 from callgauge.sources.user_files import read_user_files
 from callgauge.sources.user_store import import_store, open_store, read_store
 
 INVALID_ROWS_EXIT_CODE = 2
+STALE_FILES_EXIT_CODE = 3
+
+
+def _stored_table(text: str) -> tuple[str, str]:
+    kind, _, folder = text.partition("=")
+    if kind not in TABLE_SCHEMAS or not folder:
+        raise ArgumentTypeError(f"expected KIND=FOLDER with one of: {', '.join(TABLE_SCHEMAS)}")
+    return kind, folder
+
 
 _ARGUMENTS = {
     "files": {"nargs": "+", "metavar": "FILE", "help": "CSV files, folders or globs"},
@@ -32,6 +44,16 @@ _ARGUMENTS = {
     "--frames": {"required": True, "help": "raw call log in Parquet"},
     "--history": {"required": True, "help": "typed calls in Parquet"},
     "--archive": {"required": True, "help": "folder of the call archive"},
+    "--totals": {"required": True, "help": "folder of the daily totals of the expired calls"},
+    "--before": {"required": True, "type": date.fromisoformat, "help": "first UTC day to retain"},
+    "--accounts": {"required": True, "help": "text files with one user id per line"},
+    "--table": {
+        "required": True,
+        "action": "append",
+        "type": _stored_table,
+        "metavar": "KIND=FOLDER",
+        "help": "a stored table, such as user_store=/data/store; repeat it for other kinds",
+    },
     "--data": {"required": True, "help": "folder with a <table>.parquet for each table"},
     "--output": {"required": True, "help": "folder to write to"},
     "--report": {"help": "new folder for the report on the rows; by default in scratch space"},
@@ -125,6 +147,41 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
     republish(spark.read.schema(CALL_HISTORY).parquet(args.history), args.output)
 
 
+def _expire_history(spark: SparkSession, args: Namespace) -> None:
+    """Fold old calls of the archive into daily totals, and list the files that can be removed."""
+    archive = open_archive(spark, args.archive)
+    if not archive.version:
+        raise FileNotFoundError(f"there is no archive at {args.archive}")
+    expire_calls(archive, open_totals(spark, args.totals), args.before)
+    for files in archive.stale_files:
+        print(files)
+
+
+def _daily_usage(spark: SparkSession, args: Namespace) -> None:
+    """Write each user's daily usage, over both the expired and the retained days."""
+    usage = daily_usage(open_archive(spark, args.archive), open_totals(spark, args.totals))
+    usage.write.parquet(args.output)
+
+
+def _import_tables(spark: SparkSession, args: Namespace) -> None:
+    """Start stored tables from those of a data folder."""
+    for kind, folder in args.table:
+        import_table(read_table(spark, args.data, kind), kind, folder)
+
+
+def _erase_users(spark: SparkSession, args: Namespace) -> int:
+    """Drop accounts from stored tables, and list the old files that must then be removed."""
+    tables = {kind: open_table(spark, kind, folder) for kind, folder in args.table}
+    if len(tables) < len(args.table):
+        raise ValueError("each kind of table can be given only once")
+    lines = spark.read.text(args.accounts).select(F.trim("value").alias("user_id"))
+    erasure = erase_users(lines.where(F.col("user_id") != ""), tables)
+    erasure.report.write.parquet(args.output)
+    for files in erasure.stale_files:
+        print(files)
+    return STALE_FILES_EXIT_CODE if erasure.stale_files else 0
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder and write its result as Parquet."""
     QUERIES[args.name](spark, args.data).write.parquet(args.output)
@@ -141,6 +198,10 @@ _COMMANDS = {
     "import-history": (_import_history, "--history", "--archive"),
     "fill-history": (_fill_history, "--archive", "--store"),
     "republish": (_republish, "--history", "--output"),
+    "expire-history": (_expire_history, "--archive", "--totals", "--before"),
+    "daily-usage": (_daily_usage, "--archive", "--totals", "--output"),
+    "import-tables": (_import_tables, "--data", "--table"),
+    "erase-users": (_erase_users, "--accounts", "--table", "--output"),
     "report": (_report, "name", "--data", "--output"),
 }
 

@@ -31,6 +31,9 @@ CALL_HISTORY = """
     api_path string, user_name string, user_email string, user_role string
 """
 ABUSE_REVIEWS = "review_id bigint, user_id string, reviewed_at timestamp, abusive boolean"
+DAY_REVIEWS = """
+    review_id bigint, user_id string, day_start timestamp, reviewed_at timestamp, misused boolean
+"""
 
 USER_DETAILS = ("user_name", "user_email", "user_role")
 

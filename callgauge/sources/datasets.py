@@ -10,7 +10,9 @@ TABLE_SCHEMAS = {
     "user_store": schemas.STORE_DUMP,
     "user_file_lines": schemas.FILE_LINES,
     "call_history": schemas.CALL_HISTORY,
+    "recent_calls": schemas.CALL_HISTORY,
     "abuse_reviews": schemas.ABUSE_REVIEWS,
+    "day_reviews": schemas.DAY_REVIEWS,
 }
 
 

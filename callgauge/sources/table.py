@@ -108,6 +108,12 @@ class Table(Versions):
         written = self.root.glob("/".join(f"{name}=*" for name in ["version", *self.partition_by]))
         return sorted(set(written) - {folder.rstrip("/") for folder in self._folders(None, {})})
 
+    @property
+    def stale_files(self) -> list[str]:
+        """A pattern for the Parquet files of each superseded folder that still has any."""
+        folders = (self.root / folder for folder in self.superseded)
+        return [f"{folder.uri}/*.parquet" for folder in folders if folder.glob("*.parquet")]
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._change(rows, [], batch_id)
 

@@ -41,6 +41,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         user_file_lines=_file_lines(),
         call_history=_history(chance),
         abuse_reviews=_reviews(chance),
+        recent_calls=[make.call(n, n % USERS, 30 * 86_400 + n) for n in range(100)],
+        day_reviews=[(n, make.uid(n), make.at(0), make.at(n), None) for n in range(USERS)],
     )
 
 
@@ -140,7 +142,9 @@ def _store() -> list[tuple]:
         *(make.entry(number, role=ROLES[number % 3]) for number in [*range(15), 90]),
         make.entry(15, name="Unknown", email=" T1@Example.org "),
         make.entry(16, name="", email="", plan="trial"),
-        make.entry(17, userId=make.uid(3).upper()),
+        make.entry(17, userId=make.uid(3).upper(), email="t17@campus.test"),
+        make.entry(91, email="t91@campus.test"),
+        make.entry(92, email="t92@Campus.test"),
         make.entry(18, role="Admin"),
         make.entry(19, email=None),
         make.entry(20, userId="1-2-3-4-5"),
