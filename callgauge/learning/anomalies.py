@@ -14,6 +14,9 @@ from callgauge.sources.scratch import materialize
 # A user's own norm starts from their peers' norm, which counts as much as this many own days.
 _PEER_DAYS = 3
 
+# Likewise, a user's own mix of routes starts from this many calls in their peers' mix.
+_PEER_CALLS = 5
+
 # Added to every variance, so that a trait which never varies gives finite scores.
 _MIN_VARIANCE = 0.01
 
@@ -22,10 +25,12 @@ _QUIET_CALLS = 5
 
 
 def route_surprise(calls: DataFrame) -> DataFrame:
-    """Per user and day: the ``peer_role``, and how rare their routes are within that role.
+    """Per user and day: the ``peer_role``, and how rare their routes are for the role and for them.
 
-    A route's rarity is the negative logarithm of its share among the role's daily visits. A visit
-    counts once however many calls it has, so no script can make its own routes look ordinary.
+    ``surprise`` adds up the negative logarithm of each call's route among the role's daily visits.
+    A visit counts once however many calls it has, so no script can make its own routes look
+    ordinary. ``novelty`` is the log likelihood ratio of the day's mix of routes to that of the
+    user's other days, which shows a stranger even if they do nothing unusual for the role.
     """
     day, role = utc_date("called_at").alias("call_date"), role_or_unknown().alias("role")
     visits = calls.groupBy("user_id", day, role, route().alias("route")).count()
@@ -33,11 +38,23 @@ def route_surprise(calls: DataFrame) -> DataFrame:
     per_route = visits.groupBy("role", "route").agg(F.count("*").alias("route_visits"))
     per_role = visits.groupBy("role").agg(F.count("*").alias("role_visits"))
     visits = Lookup(per_role, "role").attach(Lookup(per_route, "role", "route").attach(visits))
-    return visits.groupBy("user_id", "call_date").agg(
+    count, peer_share = F.col("count"), share("route_visits", "role_visits")
+    usual_calls = _on_other_days("user_id", "role", "route") + _PEER_CALLS * peer_share
+    days = visits.withColumn("usual_calls", usual_calls).groupBy("user_id", "call_date")
+    days = days.agg(
         F.max(F.struct("count", "role"))["role"].alias("peer_role"),
-        F.sum(F.col("count") * F.log(share("role_visits", "route_visits"))).alias("surprise"),
+        F.sum(count * -F.log(peer_share)).alias("surprise"),
         F.max("count").alias("top_route_calls"),
+        F.sum(count * F.log(share("count", "usual_calls"))).alias("excess"),
+        F.sum("count").alias("count"),
     )
+    # Turning counts into shares only now leaves the window over a user with one row per day.
+    novelty = F.col("excess") - count * F.log(count / (_on_other_days("user_id") + _PEER_CALLS))
+    return days.withColumn("novelty", novelty).drop("excess", "count")
+
+
+def _on_other_days(*keys: str) -> Column:
+    return F.sum("count").over(Window.partitionBy(*keys)) - F.col("count")
 
 
 def _traits() -> dict[str, Column]:
@@ -49,6 +66,7 @@ def _traits() -> dict[str, Column]:
         "night_use": F.col("night_calls") / damped,
         "repetition": F.col("top_route_calls") / damped,
         "rare_routes": F.col("surprise") / damped,
+        "new_routes": F.col("novelty") / damped,
     }
 
 

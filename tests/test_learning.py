@@ -9,8 +9,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import utc_date
 from callgauge.learning.abuse import abuse_scores, score_abuse, score_callers
-from callgauge.learning.anomalies import behaviour_anomalies
+from callgauge.learning.anomalies import behaviour_anomalies, score_days
 from callgauge.learning.features import behaviour
 from callgauge.learning.forecast import forecast_hours, forecast_last_week, traffic_forecast
 from callgauge.learning.risk import coming_week_risk, next_week_alert_risk, predict_alerts
@@ -145,6 +146,37 @@ def test_a_slow_misuse_is_the_most_anomalous_day(spark, tmp_path):
     assert (flagged.user_id, flagged.call_date.day, flagged.rate_alerted) == (make.uid(7), 8, False)
 
 
+def test_a_stranger_stands_out_even_on_routes_that_peers_use(spark):
+    def path(user, day):
+        is_stranger = (user, day) == (7, 5)
+        return ["films", "lists"][(user + is_stranger) % 2]
+
+    calls = [
+        make.call(0, user, day * 86_400 + 40_000 + 300 * n, path(user, day))
+        for user in range(20)
+        for day in range(8)
+        for n in range(6)
+    ]
+    days = score_days(make.dataframe(spark, "recent_calls", calls))
+    [flagged] = days.where("anomalous").collect()
+    assert (flagged.user_id, flagged.call_date.day) == (make.uid(7), 8)
+    assert flagged.main_trait == "new_routes"
+
+
+def test_days_that_moderators_found_misused_score_higher(spark, sample_dir):
+    earlier, recent, reviews = (
+        read_table(spark, sample_dir, name)
+        for name in ("call_history", "recent_calls", "day_reviews")
+    )
+    verdicts = (
+        reviews.dropna(subset="misused")
+        .groupBy("user_id", utc_date("day_start").alias("call_date"))
+        .agg(F.max_by("misused", F.struct("reviewed_at", "review_id")).alias("misused"))
+    )
+    days = score_days(earlier.union(recent)).join(verdicts, ["user_id", "call_date"]).toPandas()
+    assert pairwise_auc(days.misused, days.anomaly_score) >= 0.8
+
+
 @pytest.mark.parametrize(
     ("query", "column", "rows"),
     [
