@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import floor_div
+
 PART = """struct<
     type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int
 >"""
@@ -90,6 +92,7 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     loss_roles: Sequence[str] = ("assistant",),
+    segment_turns: int | None = None,
 ) -> DataFrame:
     """One row per conversation, from the rows ``conv_id, turn, role, parts``.
 
@@ -102,14 +105,23 @@ def format_conversations(
     repeated turn, and the rows without a ``conv_id`` are one conversation. :func:`format_turns`
     comes before the only shuffle. After it the work is linear in the length of a conversation,
     which as one training example has to fit in one row.
+
+    Where one may not, set ``segment_turns``. There is then a row for each ``segment`` of that many
+    turn numbers, and a conversation's segments go to different tasks. Their texts, in order, are
+    its whole text. Turns without a number make up the null segment, which comes last.
     """
+    flat, keys = format_turns(turns, visitor), ["conv_id"]
+    if segment_turns is not None:
+        if segment_turns < 1:
+            raise ValueError("segment_turns must be positive")
+        flat = flat.withColumn("segment", floor_div(F.col("turn"), segment_turns))
+        keys.append("segment")
     in_order = F.sort_array(F.collect_list(F.struct("end", "text", "span", "attachments")))
-    placed = _with_places(format_turns(turns, visitor), loss_roles)
-    conversations = placed.groupBy("conv_id").agg(in_order.alias("turns"))
+    conversations = _with_places(flat, keys, loss_roles).groupBy(keys).agg(in_order.alias("turns"))
     all_attachments = F.flatten("turns.attachments")
     tokens = F.aggregate(all_attachments["tokens"], F.lit(0).cast("bigint"), lambda a, b: a + b)
     return conversations.select(
-        "conv_id",
+        *keys,
         F.array_join("turns.text", "").alias("text"),
         F.array_compact("turns.span").alias("loss_spans"),
         all_attachments.alias("attachments"),
@@ -154,10 +166,10 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"\\(?:{'|'.join(within)})", "")
 
 
-def _with_places(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
-    """Add each turn's ``text``, where that ends in its conversation, and its loss ``span``."""
+def _with_places(turns: DataFrame, keys: list[str], loss_roles: Sequence[str]) -> DataFrame:
+    """Add each turn's ``text``, where that ends within its ``keys``, and its loss ``span``."""
     so_far = (
-        Window.partitionBy("conv_id")
+        Window.partitionBy(keys)
         .orderBy(F.asc_nulls_last("turn"), "role", "content", "attachments")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

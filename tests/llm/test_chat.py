@@ -74,6 +74,22 @@ def test_turns_and_loss_text_are_read_back_exactly(spark):
     assert {row[0]: row[1:5] for row in digests.collect()} == expected
 
 
+def test_segments_spread_a_long_conversation_and_add_up_to_it(spark):
+    numbers = [*range(-3, 1000), 5, None]
+    rows = [(1, n, "assistant" if n else "user", [{"text": f"é{n}"}]) for n in numbers]
+    turns = spark.createDataFrame(rows, TURN)
+    (whole,) = format_conversations(turns).collect()
+    segments = format_conversations(turns, segment_turns=100).collect()
+    segments.sort(key=lambda row: (row.segment is None, row.segment))
+    assert [row.segment for row in segments] == [*range(-1, 10), None]
+    assert "".join(row.text for row in segments) == whole.text
+
+    def masked(row):
+        return [row.text.encode()[start : start + length] for start, length in row.loss_spans]
+
+    assert [text for row in segments for text in masked(row)] == masked(whole)
+
+
 def test_no_rows_give_none_with_one_shuffle_and_no_python(spark):
     digests = chat_digests(spark.createDataFrame([], MESSAGE))
     plan = digests._jdf.queryExecution().executedPlan().toString()
