@@ -8,6 +8,7 @@ count in a vocabulary table that stays distributed. Classes come from exchange c
 contexts, and unseen ones, move together with the others that end alike.
 """
 
+import json
 import math
 import zlib
 from dataclasses import dataclass
@@ -17,17 +18,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.llm.exchange import BOUNDARY, exchange_classes
 from callgauge.llm.tasks import Batches, chunks, map_batches, map_texts, summed, valid_text
 from callgauge.llm.words import Words, as_lists, as_objects
+from callgauge.sources.files import Location
 from callgauge.sources.scratch import materialize
 
 _ENDING_LENGTH = 3
 _CHUNKS_PER_COUNT = 20
 
+# A stored model is its vocabulary, with all else in a file that Parquet readers skip.
+_PARAMETERS = "_parameters.json"
+_ARRAYS = ("classes", "transitions", "symbol_words")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -63,6 +69,29 @@ class ClassModel:
     symbol_words: np.ndarray
     smoothing: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClassModel":
+        stored = json.loads((Location(spark, path) / _PARAMETERS).read_text())
+        vocabulary = spark.read.parquet(path)
+        listed = _commonest(vocabulary, stored["least_listed"])
+        lexicon = Lexicon(*listed, stored["n_common"], stored["n_endings"])
+        arrays = (np.array(stored[name]) for name in _ARRAYS)
+        return cls(vocabulary, spark.sparkContext.broadcast(lexicon), *arrays, stored["smoothing"])
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. It can be loaded only once it is complete."""
+        lexicon = self.lexicon.value
+        parameters = {
+            "least_listed": int(lexicon.counts.min(initial=np.iinfo(np.int64).max)),
+            "n_common": lexicon.n_common,
+            "n_endings": lexicon.n_endings,
+            "smoothing": self.smoothing,
+            **{name: getattr(self, name).tolist() for name in _ARRAYS},
+        }
+        self.vocabulary.write.parquet(path)
+        folder = Location(self.vocabulary.sparkSession, path)
+        (folder / _PARAMETERS).write_text(json.dumps(parameters))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity`` for each row.
 
@@ -162,11 +191,9 @@ def fit_class_model(
     vocabulary = materialize(word_counts.agg(F.sum("count").alias("count")), "vocabulary")
 
     n_words = vocabulary.select(F.sum("count")).first()[0] or 0
-    listed = vocabulary.where(F.col("count") >= n_words * broadcast_share).toArrow()
-    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
-    counts = listed["count"].to_numpy()
+    words, counts = _commonest(vocabulary, n_words * broadcast_share)
     n_common = int((counts >= n_words * common_share).sum())
-    lexicon = Lexicon(listed["word"].combine_chunks(), counts, n_common, n_endings)
+    lexicon = Lexicon(words, counts, n_common, n_endings)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     bigrams = _symbol_bigrams(texts, shared)
@@ -175,6 +202,12 @@ def fit_class_model(
     return ClassModel(vocabulary, shared, classes, transitions, symbol_words, smoothing)
 
 
+def _commonest(vocabulary: DataFrame, least_count: float) -> tuple[pa.Array, np.ndarray]:
+    listed = vocabulary.where(F.col("count") >= least_count).toArrow()
+    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
+    return listed["word"].combine_chunks(), listed["count"].to_numpy()
+
+
 def _count_words(batches: Batches) -> Batches:
     split = (Words(pc.ascii_lower(chunk[0])) for chunk in chunks(batches))
     return summed(pa.table({"word": w.distinct, "count": np.bincount(w.codes)}) for w in split)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.llm.corpus import whole_row
@@ -29,6 +29,8 @@ _WHOLE_WORD = 0
 # Whatever is not a letter, or a mark that follows a letter.
 _BETWEEN_WORDS = r"^\PL+|[^\pL\pM]\PL*"
 
+_ENTRIES = pa.schema({"lang": "string", "order": "int32", "key": "int64", "gain": "float64"})
+
 
 @dataclass(frozen=True)
 class _Features:
@@ -47,6 +49,20 @@ class LanguageModel:
     languages: list[str]
     features: dict[int, _Features]
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "LanguageModel":
+        return _assemble(spark.read.parquet(path).select(_ENTRIES.names).toArrow())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a table with a row per language and feature."""
+        entries = [_ENTRIES.empty_table()]
+        for order, features in self.features.items():
+            keys = np.repeat(features.keys, np.diff(features.offsets))
+            names = pa.array(self.languages).take(features.languages)
+            columns = [names, np.full(len(keys), order), keys, features.gains]
+            entries.append(pa.table(columns, schema=_ENTRIES))
+        spark.createDataFrame(pa.concat_tables(entries).combine_chunks()).write.parquet(path)
+
     def predict(self, docs: DataFrame, carry: Carry = ("doc_id",)) -> DataFrame:
         """``lang_pred, score, n_words`` for each row, from its whole ``text`` and nothing else.
 
@@ -98,7 +114,7 @@ def fit_languages(
     of ``max_entries``, and keeps the features whose frequency is at least the inverse of that part.
     This bounds the model; words that fall below it are still scored, by their n-grams.
     """
-    orders = [_WHOLE_WORD, *range(max_order, 0, -1)]
+    orders = _backoff_orders(max_order)
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), valid_text())
     total = F.sum("count").alias("count")
 
@@ -120,7 +136,7 @@ def fit_languages(
             .select("lang", "order", "key", F.log10(frequency / (least / 2)).alias("gain"))
             .toArrow()
         )
-    return _assemble(entries, orders)
+    return _assemble(entries)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
@@ -185,9 +201,13 @@ def _feature_keys(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[starts].view(np.int64), np.repeat(np.arange(len(words)), counts)
 
 
-def _assemble(entries: pa.Table, orders: list[int]) -> LanguageModel:
+def _backoff_orders(max_order: int) -> list[int]:
+    return [_WHOLE_WORD, *range(max_order, 0, -1)]
+
+
+def _assemble(entries: pa.Table) -> LanguageModel:
     languages, features = entries["lang"].unique().sort(), {}
-    for order in orders:
+    for order in _backoff_orders(pc.max(entries["order"]).as_py() or 0):
         own = entries.filter(pc.field("order") == order).sort_by("key")
         if len(own):
             keys, sizes = np.unique(own["key"].to_numpy(), return_counts=True)
