@@ -12,7 +12,8 @@ from callgauge.llm.near_dedup import drop_near_duplicates
 from callgauge.llm.packing import pack_documents
 from callgauge.llm.passage_dedup import drop_repeated_passages
 from callgauge.llm.queries import read_documents, word_encoder
-from callgauge.sources.scratch import materialize
+from callgauge.sources.files import Location
+from callgauge.sources.scratch import scratch_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +64,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents, writing each result to ``work_dir/<name>``.
+
+    A result gets its name only when it is complete, so a run that was stopped goes on after its
+    last finished stage if it is given the same ``work_dir`` and documents. By default the results
+    go to a new folder in shared scratch space.
+    """
+    folder = Location(spark, work_dir or scratch_folder(spark, "corpus"))
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = folder / name
+        if not result.exists():
+            draft = folder.draft()
+            stage(spark, docs, sf_dir).write.parquet(draft.uri)
+            draft.publish_as(result)
+        docs = spark.read.parquet(result.uri)
     return docs
