@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from callgauge.sources.scratch import materialize
 from tests.llm.corpora import (
@@ -36,6 +38,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir):
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in cut}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, corpus, corpus_dir, tmp_path, monkeypatch
+):
+    def run(**conditions):
+        stages = [
+            (name, lambda spark, docs, sf_dir, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+
+    failing = "assert_true(doc_id is null, 'stopped') is null"
+    with pytest.raises(Exception, match="stopped"):
+        run(first="doc_id > 100", second=failing)
+    found = tally(run(first=failing, second="doc_id < 900"), "doc_id")
+    assert found == Counter((doc.doc_id,) for doc in corpus if 100 < doc.doc_id < 900)
+
+
 def test_a_corpus_without_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert not tally(corpus_pipeline.run(spark, str(tmp_path)), "sequence_id")
