@@ -6,7 +6,7 @@ caller costs no more than a quiet one, and rows need no key to be found again.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -36,7 +36,7 @@ class Erasure:
 
     ``report`` has ``source_table, user_id, erased_rows, kept_rows`` for each table and account.
     No reader of the tables sees an erased row any more, but its bytes stay on disk until the
-    ``stale_files`` of their earlier versions are removed, which the library leaves to its caller.
+    ``stale_files`` of earlier versions and stopped writes are removed, which is up to the caller.
     """
 
     report: DataFrame
@@ -50,27 +50,20 @@ def _ids_within(*columns: str) -> Column:
     return F.array_join(F.array_distinct(F.transform(found, F.lower)), " ")
 
 
-def _frame_caller() -> Column:
-    return uuid_text(F.col("msg_value"))
-
-
-def _own_user() -> Column:
+def _mentions(kind: str) -> Column:
+    """The ids that a row of a table of this kind names, separated by spaces."""
+    match kind:
+        case "user_store":
+            return _ids_within("store_key", "store_value")
+        case "user_file_lines":
+            return _ids_within("line_text")
+        case "enriched_messages":
+            return _ids_within("msg_value")
+        case "api_frames":
+            return uuid_text(F.col("msg_value"))
     return F.when(is_uuid(F.col("user_id")), F.col("user_id"))
 
 
-# For each kind of table, the ids that a row names, separated by spaces.
-_MENTIONS: dict[str, Callable[[], Column]] = {
-    "user_store": lambda: _ids_within("store_key", "store_value"),
-    "user_file_lines": lambda: _ids_within("line_text"),
-    "api_frames": _frame_caller,
-    "enriched_messages": lambda: _ids_within("msg_value"),
-    "call_history": _own_user,
-    "recent_calls": _own_user,
-    "abuse_reviews": _own_user,
-    "day_reviews": _own_user,
-}
-
-
 def open_table(spark: SparkSession, kind: str, path: str) -> Table:
     """The stored table at ``path``, which holds rows of a data folder's table ``kind``."""
     if kind == "user_store":
@@ -98,19 +91,22 @@ def erase_users(accounts: DataFrame, tables: Mapping[str, Table]) -> Erasure:
     The list may be of any length, in any case and have repeats, but all of it must be UUIDs. Each
     table changes all at once, and only in the partitions that have such a row, so after a stop
     the same call finishes the work. A row that names several accounts is counted for each.
+
+    A table of a kind that no data folder has, such as daily totals, goes by its ``user_id``. Stop
+    all other writers first: their unfinished changes count as stale files.
     """
     for table in tables.values():
         if not table.version:
             raise FileNotFoundError(f"there is no table at {table.root.uri}")
     accounts = materialize(accounts.select(F.lower("user_id").alias("user_id")).distinct(), "ids")
-    if mistake := accounts.where(_own_user().isNull()).first():
+    if mistake := accounts.where(~is_uuid(F.coalesce("user_id", F.lit("")))).first():
         raise ValueError(f"{mistake.user_id!r} is not a UUID")
 
     wanted, reports = Lookup(accounts, "user_id"), []
     with workspace(accounts.sparkSession, "erasure") as store:
         for kind, table in tables.items():
-            erased = _erase_from(table, _MENTIONS[kind](), wanted, store)
-            kept = _verified_count(table, _MENTIONS[kind](), wanted)
+            erased = _erase_from(table, _mentions(kind), wanted, store)
+            kept = _verified_count(table, _mentions(kind), wanted)
             reports.append(
                 accounts.join(erased, "user_id", "left").select(
                     F.lit(kind).alias("source_table"),
@@ -120,7 +116,7 @@ def erase_users(accounts: DataFrame, tables: Mapping[str, Table]) -> Erasure:
                 )
             )
         report = materialize(reduce(DataFrame.union, reports), "erasure-report")
-    stale_files = [files for table in tables.values() for files in table.stale_files]
+    stale_files = [files for table in tables.values() for files in table.stale_files + table.drafts]
     if stale_files:
         log.warning("%d folders of earlier versions may still hold erased rows", len(stale_files))
     return Erasure(report, stale_files)
@@ -164,7 +160,7 @@ def job_erase_users(spark: SparkSession, data_dir: str, domain: str = "campus.te
     folder = scratch_folder(spark, "tables")
     tables = {
         kind: import_table(read_table(spark, data_dir, kind), kind, f"{folder}/{kind}")
-        for kind in _MENTIONS
+        for kind in TABLE_SCHEMAS
     }
     users = readable_users(tables["user_store"].read())
     return erase_users(users.where(F.col("user_email").endswith(f"@{domain}")), tables).report

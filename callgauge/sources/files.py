@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft-"
+
 
 class Location:
     """A file or folder on whichever file system its URI names."""
@@ -51,7 +53,7 @@ class Location:
 
     def draft(self) -> "Location":
         """A new name in this folder that Spark's readers skip."""
-        return self / f"_draft-{uuid.uuid4().hex}"
+        return self / f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
 
     def publish_as(self, target: "Location") -> bool:
         """Rename this draft to ``target``, unless that name is taken."""

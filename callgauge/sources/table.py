@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callgauge.sources.files import Location
+from callgauge.sources.files import DRAFT_PREFIX, Location
 
 _NOTE = "_change.json"
 
@@ -114,6 +114,11 @@ class Table(Versions):
         folders = (self.root / folder for folder in self.superseded)
         return [f"{folder.uri}/*.parquet" for folder in folders if folder.glob("*.parquet")]
 
+    @property
+    def drafts(self) -> list[str]:
+        """The folders of changes that were stopped, or that are still being written."""
+        return [(self.root / name).uri for name in self.root.glob(f"{DRAFT_PREFIX}*")]
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._change(rows, [], batch_id)
 

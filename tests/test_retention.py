@@ -130,6 +130,17 @@ def test_a_stopped_erasure_is_finished_by_the_same_call(spark, stored, monkeypat
         assert uid(1) not in str(spark.read.parquet(file).collect())
 
 
+def test_erasure_reaches_daily_totals_and_reports_stopped_writes(spark, stored, totals):
+    archive = stored("call_history", CALLS)
+    expire_calls(archive, totals, SECOND)
+    stopped = archive.root.draft()
+    archive.read().write.parquet(stopped.uri)
+    erasure = erase_users(accounts(spark, uid(1)), {"call_history": archive, "totals": totals})
+    assert stopped.uri in erasure.stale_files
+    others = [row for row in usage(expired_before=SECOND) if row[0] != uid(1)]
+    assert rows_of(daily_usage(archive, totals)) == others
+
+
 def test_a_mistyped_id_or_folder_erases_nothing(spark, stored, tmp_path):
     tables = {"user_store": stored("user_store", [make.entry(1)])}
     for mistake in (uid(2)[1:], None):
