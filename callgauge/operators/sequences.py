@@ -2,47 +2,56 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callgauge.functions.clock import floor_div
+from callgauge.functions.validation import evaluated_once
 from callgauge.operators.lookup import Lookup
 from callgauge.sources.scratch import materialize
 
+# A stretch holds the runs that start at this many positions, at first up to this length.
+_STARTS_PER_STRETCH, _FIRST_REACH = 512, 32
+
+# The code of every item that is too rare to be part of a frequent run.
+_RARE = -1
+
 
 def frequent_runs(steps: DataFrame, min_trails: int) -> DataFrame:
     """Each run of two or more ``items`` that occurs in at least ``min_trails`` ``trails``.
 
-    ``steps`` has a row for each ``trail`` and ``position`` with its ``item``. It stays that way,
-    so a trail can be longer than any task could hold. A run is frequent only if its head and its
-    tail are. Joining the places of the frequent runs of length n therefore yields all candidates
-    up to length 2n, and the number of passes is the logarithm of the longest result.
+    ``steps`` has a row with the ``item`` for each consecutive ``position`` of each ``trail``. They
+    are packed into overlapping stretches, so a trail can be longer than any task could hold. A run
+    is frequent only if its head and its tail are. The frequent runs of length n therefore yield all
+    candidates up to length 2n, and the number of passes is the logarithm of the longest result.
+    A pass reads the stretches where they lie, and adds up its counts before it shuffles them.
     """
-    items = _frequent(steps, ["item"], min_trails).withColumn("items", F.array("item"))
-    runs = _numbered(items)
-    places = _places_of(runs, steps, ["item"])
-    found, length = [], 1
+    common = steps.groupBy("item").count().where(F.col("count") >= min_trails)
+    items = _numbered(common.select("item"))
+    coded = Lookup(items, "item").attach(steps).withColumn("code", F.coalesce("run", F.lit(_RARE)))
+    runs = items.select("run", F.array("run").alias("codes"), F.array("item").alias("items"))
+    found, length, reach = [], 1, 0
     while True:
-        pairs = _overlapping_pairs(places, length)
-        heads = runs.select(F.col("run").alias("head"), F.col("items").alias("head_items"))
-        tails = runs.select(F.col("run").alias("tail"), F.col("items").alias("tail_items"))
-        joined = F.concat(F.slice("head_items", 1, F.col("shift")), "tail_items").alias("items")
+        if reach < 2 * length:
+            reach = max(2 * length, _FIRST_REACH)
+            stretches = materialize(_stretches(coded, reach), "stretches")
+        heads, tails = _named(runs, "head"), _named(runs, "tail")
         longer = _numbered(
-            _frequent(pairs, ["head", "tail", "shift"], min_trails)
+            _frequent(_overlapping_pairs(stretches, heads, tails, length), min_trails)
             .join(heads, "head")
             .join(tails, "tail")
-            .select("head", "tail", "shift", "trails", joined)
+            .select("shift", "trails", _joined("codes"), _joined("items"))
         )
         found.append(longer.select("items", "trails"))
-        doubled = F.col("shift") == length
-        runs = longer.where(doubled)
+        runs = longer.where(F.col("shift") == length)
         if runs.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        places = _places_of(runs, pairs.where(doubled), ["head", "tail"])
         length *= 2
 
 
-def _frequent(places: DataFrame, identity: list[str], min_trails: int) -> DataFrame:
-    counts = places.groupBy(identity).agg(F.count_distinct("trail").alias("trails"))
+def _frequent(pairs: DataFrame, min_trails: int) -> DataFrame:
+    trails = F.count_if(F.isnull("split_trail")) + F.count_distinct("split_trail")
+    counts = pairs.groupBy("head", "tail", "shift").agg(trails.alias("trails"))
     return counts.where(F.col("trails") >= min_trails)
 
 
@@ -51,17 +60,68 @@ def _numbered(runs: DataFrame) -> DataFrame:
     return materialize(runs.withColumn("run", F.monotonically_increasing_id()), "runs")
 
 
-def _places_of(runs: DataFrame, candidates: DataFrame, identity: list[str]) -> DataFrame:
-    places = Lookup(runs.select(*identity, "run"), *identity).attach(candidates, "inner")
-    return materialize(places.select("trail", "position", "run"), "run-places")
+def _named(runs: DataFrame, side: str) -> DataFrame:
+    return runs.select("run", "codes", "items").toDF(side, f"{side}_codes", f"{side}_items")
+
+
+def _joined(name: str) -> Column:
+    return F.concat(F.slice(f"head_{name}", 1, F.col("shift")), f"tail_{name}").alias(name)
+
 
+def _stretches(steps: DataFrame, reach: int) -> DataFrame:
+    """Pieces of trails, with the ``codes`` up to ``reach`` from each of their first ``starts``.
+
+    Only a trail that may go on in another stretch keeps its identity, as ``split_trail``.
+    """
+    position, first = F.col("position"), F.col("stretch") * _STARTS_PER_STRETCH
+    earliest, own = (floor_div(position - back, _STARTS_PER_STRETCH) for back in (reach - 1, 0))
+    offset = F.col("offset")
+    return (
+        steps.withColumn("stretch", F.explode(F.sequence(earliest, own)))
+        .withColumn("offset", position - first)
+        .groupBy("trail", "stretch")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("offset", "code")))["code"].alias("codes"),
+            F.count_if(offset < _STARTS_PER_STRETCH).cast("int").alias("starts"),
+            F.every(offset.between(1, _STARTS_PER_STRETCH - 1)).alias("is_whole"),
+        )
+        .where((F.col("starts") > 0) & (F.size("codes") > 1))
+        .select("codes", "starts", F.when(~F.col("is_whole"), F.col("trail")).alias("split_trail"))
+    )
 
-def _overlapping_pairs(places: DataFrame, length: int) -> DataFrame:
-    """Each run as a ``head``, with every ``tail`` that starts 1 to ``length`` positions later."""
-    heads = places.withColumnRenamed("run", "head")
-    tails = (
-        places.withColumnRenamed("run", "tail")
-        .withColumn("shift", F.explode(F.sequence(F.lit(1), F.lit(length))))
-        .withColumn("position", F.col("position") - F.col("shift"))
+
+def _overlapping_pairs(
+    stretches: DataFrame, heads: DataFrame, tails: DataFrame, length: int
+) -> DataFrame:
+    """Each ``head`` with every ``tail`` 1 to ``length`` positions later, once for each stretch."""
+
+    def with_run(rows: DataFrame, runs: DataFrame, side: str, start: Column | int) -> DataFrame:
+        codes = f"{side}_codes"
+        keyed = rows.withColumn(codes, F.slice("window", start, length))
+        return Lookup(runs.select(side, codes), codes).attach(keyed, "inner")
+
+    # What a window has in common with the one sorted before it is counted there already.
+    agrees = F.zip_with("window", "before", lambda code, other: code.eqNullSafe(other))
+    first_shift = F.greatest(F.col("differs_at") - length, F.lit(1))
+    shifted = (
+        with_run(_sorted_windows(stretches, length), heads, "head", 1)
+        .withColumn("differs_at", evaluated_once(F.array_position(agrees, False).cast("int")))
+        .withColumn("shift", F.explode(F.sequence(first_shift, F.size("window") - length)))
+    )
+    return with_run(shifted, tails, "tail", F.col("shift") + 1)
+
+
+def _sorted_windows(stretches: DataFrame, length: int) -> DataFrame:
+    """Each distinct ``window`` of a stretch, with the one ``before`` it in sorted order.
+
+    A window has twice ``length`` codes; at the end of a trail fewer, but more than ``length``.
+    """
+    starts = F.sequence(F.lit(1), F.least("starts", F.size("codes") - length))
+    windows = F.sort_array(F.transform(starts, lambda start: F.slice("codes", start, 2 * length)))
+    return (
+        stretches.where(F.size("codes") > length)
+        .select("split_trail", evaluated_once(windows).alias("window"))
+        .withColumn("before", F.concat(F.array(F.array()), "window"))
+        .select("split_trail", F.inline(F.arrays_zip("window", "before")))
+        .where(F.col("window") != F.col("before"))
     )
-    return heads.join(tails, ["trail", "position"])

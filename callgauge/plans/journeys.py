@@ -1,5 +1,7 @@
 """The order in which callers use the endpoints, to guide prefetching and combined endpoints."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from callgauge.sources.scratch import materialize
 
 def route_steps(calls: DataFrame, in_order: SlicedOrder) -> DataFrame:
     """Each call once, with its ``route`` and the ``from_route`` before it in the same session."""
-    calls = calls.select("user_id", "called_at", "call_id", route().alias("route")).distinct()
-    steps = in_order.with_previous(calls, "called_at", "route")
+    calls = calls.select("user_id", "called_at", "call_id", route().alias("route"))
+    # Copies of a call follow each other in this order, so dropping them takes no further shuffle.
+    call = ["called_at", "call_id", "route"]
+    steps = replace(in_order, order=call).with_previous(calls, *call)
+    steps = steps.where(~F.struct(*call).eqNullSafe(F.col("previous")))
     same_session = micros_between("previous.called_at", "called_at") <= micros(SESSION_GAP)
     from_route = F.when(same_session, F.col("previous.route"))
     return steps.withColumn("from_route", from_route).drop("previous")

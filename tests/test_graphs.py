@@ -7,11 +7,13 @@ from itertools import pairwise, permutations
 import pandas as pd
 import pytest
 
+from callgauge.operators import sequences
 from callgauge.operators.distances import nearest_sources
 from callgauge.operators.graph import connected_groups
 from callgauge.operators.overlap import find_overlaps
 from callgauge.operators.sequences import frequent_runs
 from callgauge.session import default_settings
+from callgauge.sources.scratch import materialize
 from tests.builders import rows_of
 
 
@@ -118,3 +120,42 @@ def test_frequent_runs_of_every_length(spark):
     assert [("".join(items), count) for items, count in rows_of(found)] == sorted(
         (run, count) for run, count in support.items() if count >= 5
     )
+
+
+def test_long_runs_across_the_stretches_of_a_trail_count_once(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "_STARTS_PER_STRETCH", 8)
+    monkeypatch.setattr(sequences, "_FIRST_REACH", 4)
+    chance = random.Random(7)
+    trails = ["".join(chance.choices("abc", k=chance.randint(1, 20))) for _ in range(80)]
+    shared = "".join(chance.choices("abcd", k=21))
+    trails += [f"{shared}{rare}{shared}" for rare in "xyz"] + ["ab" * n for n in (9, 12, 40)]
+    support = Counter(
+        run
+        for trail in trails
+        for run in {trail[i:j] for j in range(len(trail) + 1) for i in range(j - 1)}
+    )
+    steps = [(n, *step) for n, trail in enumerate(trails) for step in enumerate(trail, n - 9)]
+    found = frequent_runs(table(spark, steps, "trail", "position", "item"), 3)
+    assert [("".join(items), count) for items, count in rows_of(found)] == sorted(
+        (run, count) for run, count in support.items() if count >= 3
+    )
+
+
+def test_frequent_runs_that_are_too_many_to_broadcast(spark, no_broadcast):
+    trails = ["abcabc", "xabc", "ab"]
+    steps = [(n, *step) for n, trail in enumerate(trails) for step in enumerate(trail, n)]
+    found = frequent_runs(table(spark, steps, "trail", "position", "item"), 2)
+    assert rows_of(found) == [(list("ab"), 3), (list("abc"), 2), (list("bc"), 2)]
+
+
+def test_mining_stores_each_trail_once_and_not_its_steps_in_every_pass(spark, monkeypatch):
+    stored = []
+
+    def note_and_materialize(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(sequences, "materialize", note_and_materialize)
+    steps = spark.range(7000).selectExpr("id div 7 trail", "id position", "id % 7 item")
+    assert rows_of(frequent_runs(steps, 5), "trails") == [(1000,)] * 21
+    assert sum(rows.count() for rows in stored) < 1100

@@ -8,6 +8,7 @@ from callgauge.catalog import QUERIES
 from callgauge.operators import ordering
 from callgauge.plans import callers, journeys
 from callgauge.sources.scratch import materialize
+from tests.builders import call, dataframe, rows_of
 
 
 @pytest.fixture
@@ -60,6 +61,14 @@ def test_ordered_reports_scan_once_and_again_only_for_heavy_users(plan, monkeypa
     assert plan(name).count("call_history.parquet") == 2
 
 
+def test_route_steps_drop_copies_in_the_shuffle_that_orders_them(spark, capsys):
+    calls = dataframe(spark, "call_history", [call(1, 1, 0, "a"), call(2, 1, 0, "a")] * 2)
+    steps = journeys.route_steps(calls, ordering.user_timeline(calls))
+    steps.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert rows_of(steps, "call_id", "from_route", "route") == [(1, None, "a"), (2, "a", "a")]
+
+
 def test_alert_reports_read_only_user_and_time(plan):
     assert "ReadSchema: struct<called_at:timestamp,user_id:string>" in plan("threshold_sweep")
 
