@@ -62,6 +62,9 @@ class Table(Versions):
 
     Partitions are chosen with keywords, as in ``read(day=[monday, tuesday])``. A change fails if
     another writer came first, unless the table is ``shared`` and they replace different folders.
+
+    Each task writes a file to every partition that it has rows for. If changes span many
+    partitions, ``gather`` first brings each one's rows together; a large one is still split.
     """
 
     def __init__(
@@ -71,12 +74,14 @@ class Table(Versions):
         schema: str,
         partition_by: Sequence[str] = (),
         shared: bool = False,
+        gather: bool = False,
     ):
         super().__init__(spark, path)
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.shared = shared
+        self.gather = gather
 
     @property
     def last_batch(self) -> int:
@@ -170,8 +175,10 @@ class Table(Versions):
             return
         if batch_id is not None and batch_id < self.last_batch:
             raise ValueError(f"{self.root.uri} was written under another checkpoint")
-        draft = self.root.draft()
-        rows.to(self.schema).write.partitionBy(self.partition_by).parquet(draft.uri)
+        draft, rows = self.root.draft(), rows.to(self.schema)
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(draft.uri)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         written = draft.glob(pattern) if pattern else [""]
 

@@ -25,8 +25,8 @@ class MergingJob(StreamJob):
     usual_interval = MINUTE
 
     def sliced_table(self, name: str, schema: str, *partition_by: str) -> Table:
-        schema = f"{schema}, time_slice bigint"
-        return Table(self.spark, self.path(name), schema, ["time_slice", *partition_by])
+        schema, columns = f"{schema}, time_slice bigint", ["time_slice", *partition_by]
+        return Table(self.spark, self.path(name), schema, columns, gather=True)
 
     def sliced(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.withColumn("time_slice", period_index(time, self.slice_length))

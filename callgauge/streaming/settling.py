@@ -131,7 +131,8 @@ class SettlingJob(StreamJob):
     @cached_property
     def _pending(self) -> Table:
         schema = f"{self.part_schema}, closes_at timestamp, time_slice bigint"
-        return Table(self.spark, f"{self.checkpoint}/pending", schema, ["time_slice"])
+        path, has_slices = f"{self.checkpoint}/pending", self.lateness is not None
+        return Table(self.spark, path, schema, ["time_slice"], gather=has_slices)
 
     @property
     def _slice_length(self) -> timedelta:

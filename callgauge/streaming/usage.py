@@ -25,8 +25,9 @@ class UsageRollup:
 
     def __init__(self, spark: SparkSession, path: str, keys: str, divide_by: str, **counts: Column):
         figures = ", ".join(f"{name} bigint" for name in [*counts, "user_count"])
-        self.totals = Table(spark, f"{path}/totals", f"{keys}, {figures}", [divide_by])
-        self._counted = Table(spark, f"{path}/counted", f"{keys}, user_id string", [divide_by])
+        layout = {"partition_by": [divide_by], "gather": True}
+        self.totals = Table(spark, f"{path}/totals", f"{keys}, {figures}", **layout)
+        self._counted = Table(spark, f"{path}/counted", f"{keys}, user_id string", **layout)
         self._keys = self._counted.schema.names[:-1]
         self._divide_by = divide_by
         self._counts = counts

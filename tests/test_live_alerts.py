@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from callgauge.operators.messages import valid_messages
 from callgauge.operators.rates import RateRule
 from callgauge.operators.throttling import with_notification, with_verdicts
+from callgauge.session import default_settings
 from callgauge.sources.scratch import workspace
 from callgauge.streaming.alerts import RateAlertJob, WallClockAlertJob
 from callgauge.streaming.cooldown import CooldownJob
@@ -140,6 +141,15 @@ def test_early_alerts_write_only_what_a_batch_changed(spark, tmp_path):
     assert rows_of(job.alerts.last_written(), "user_id", "request_count") == [(uid(1), 7)]
 
 
+def test_early_alerts_write_a_file_per_slice_and_not_one_from_every_task(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, EarlyAlertJob)
+    inbox.deliver(make.messages(*[(user, 60 * n) for user in range(20) for n in range(3)] * 6))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job = inbox.job().catch_up()
+    assert rows_of(job.result(), "request_count") == [(6,)] * 60
+    assert [len(table.read().inputFiles()) for table in (job.parts, job.alerts)] == [3, 3]
+
+
 def test_a_user_who_never_pauses_is_limited_leg_by_leg(spark):
     chance = random.Random(3)
     calls = [(0, chance.randrange(900) / 2) for _ in range(1500)]

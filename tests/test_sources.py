@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from callgauge.schemas import FRAME_LOG
+from callgauge.session import default_settings
 from callgauge.sources.files import Location
 from callgauge.sources.logs import KafkaLog, from_kafka
 from callgauge.sources.scratch import materialize, workspace
@@ -126,3 +127,12 @@ def test_kafka_rows_take_the_log_schema(spark):
     """
     records = spark.createDataFrame([(None, b"x", "api-v1", 0, 7, make.at(1), 0)], layout)
     assert make.rows_of(from_kafka(records, FRAME_LOG)) == [make.frame(7, 1, b"x")]
+
+
+def test_gathering_leaves_a_large_partition_to_several_tasks(spark, open_table):
+    table = open_table(gather=True)
+    skewed = spark.range(40_000, numPartitions=4).selectExpr("int(id % 5000 > 0) part", "int(id) n")
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        table.append(skewed)
+    assert table.read().count() == 40_000
+    assert len(table.read(part=[1]).inputFiles()) > 1
