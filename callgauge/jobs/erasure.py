job_erase_users: stream kept rows instead of holding them

Symptom: An erasure's tasks held rows that it was going to keep, so their memory grew with the split and large archives spilled to disk.
Evidence: On 0.12 GB, a task rewriting the call archive held 92 MB to sort rows that were already stored by day, and searching and verifying grouped every user first, for 57 MB of shuffle.
Fix: While the accounts fit a broadcast, look them up before counting, and write the archive's files as they are read, at most four to a task, without a sort. Longer lists take the old path.
Effect: at 1 GB of input CPU 1615 -> 1468 s, shuffle 0.56 -> 0.03 GB, spill 0.17 -> 0.00 GB, read 5.30 -> 5.28 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 806 -> 570 MB; at 6 GB of input CPU 5866 -> 5541 s, shuffle 3.55 -> 0.21 GB, spill 10.26 -> 7.16 GB, read 32.12 -> 32.02 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 910 -> 1040 MB; with hot keys, at 1 GB of input CPU 1442 -> 1311 s, shuffle 0.57 -> 0.03 GB, spill 0.18 -> 0.00 GB, read 5.30 -> 5.29 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 806 -> 570 MB.

@@ -2,7 +2,8 @@
 
 Rows are searched and not parsed, so that a broken record goes like a valid one. A row's *mentions*
 are all the ids in it. Rows are counted by their mentions before anything is shuffled, so a heavy
-caller costs no more than a quiet one, and rows need no key to be found again.
+caller costs no more than a quiet one, and rows need no key to be found again. As long as the
+accounts can be broadcast, the rows that stay only stream through the tasks.
 """
 
 import logging
@@ -18,6 +19,7 @@ from callgauge.jobs.history import archive_calls, open_archive
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.users import readable_users
 from callgauge.schemas import CALL_HISTORY
+from callgauge.session import default_settings
 from callgauge.sources.datasets import TABLE_SCHEMAS, read_table
 from callgauge.sources.scratch import Store, materialize, scratch_folder, workspace
 from callgauge.sources.table import Table, partition_values
@@ -25,6 +27,14 @@ from callgauge.sources.user_store import open_store
 
 log = logging.getLogger(__name__)
 
+# Spark sorts all rows of a task by partition before it writes them, unless it may keep a file open
+# for each. A stored file has rows of one partition, and at this cost a split of 128 MiB takes four
+# files at most. Spark would go back to sorting at the fifth partition.
+_WRITE_AS_READ = {
+    "spark.sql.files.openCostInBytes": "32m",
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+}
+
 
 class ErasureIncomplete(RuntimeError):
     """A table still names one of the accounts. Run the erasure again."""
@@ -122,22 +132,37 @@ def erase_users(accounts: DataFrame, tables: Mapping[str, Table]) -> Erasure:
     return Erasure(report, stale_files)
 
 
+def _counts_to_look_up(rows: DataFrame, accounts: Lookup) -> DataFrame:
+    """Add a ``count``. Equal rows are combined only if the search for ``accounts`` shuffles them.
+
+    Combining takes an entry in the task's memory for every user, erased or not.
+    """
+    if accounts.fits_broadcast:
+        return rows.withColumn("count", F.lit(1))
+    return rows.groupBy(rows.columns).count()
+
+
 def _erase_from(table: Table, mentions: Column, accounts: Lookup, store: Store) -> DataFrame:
     """Rewrite the partitions that name an account, and return ``user_id, erased_rows``."""
-    counts = table.read().groupBy(*table.partition_by, mentions.alias("mentions")).count()
+    places = table.read().select(*table.partition_by, mentions.alias("mentions"))
+    counts = _counts_to_look_up(places, accounts)
     named = counts.withColumn("user_id", F.explode(F.split("mentions", " ")))
-    hits = store(accounts.attach(named, "left_semi"))
+    found = accounts.attach(named, "left_semi").groupBy(*places.columns, "user_id")
+    hits = store(found.agg(F.sum("count").alias("count")))
     if not hits.isEmpty():
         partitions = {column: partition_values(hits, column) for column in table.partition_by}
         rows = table.read(**partitions).withColumn("mentions", mentions)
-        kept = Lookup(hits.select("mentions").distinct(), "mentions").attach(rows, "left_anti")
-        table.replace(kept, **partitions)
+        erased = Lookup(hits.select("mentions").distinct(), "mentions")
+        # A shuffle mixes the partitions, so after one the sort is needed.
+        settings = _WRITE_AS_READ if partitions and erased.fits_broadcast else {}
+        with default_settings(table.spark, settings):
+            table.replace(erased.attach(rows, "left_anti"), **partitions)
     return hits.groupBy("user_id").agg(F.sum("count").alias("erased_rows"))
 
 
 def _verified_count(table: Table, mentions: Column, accounts: Lookup) -> int:
     """Read the table back and count its rows, none of which may name an account."""
-    counts = table.read().groupBy(mentions.alias("mentions")).count()
+    counts = _counts_to_look_up(table.read().select(mentions.alias("mentions")), accounts)
     named = counts.select("count", F.posexplode_outer(F.split("mentions", " ")))
     marked = Lookup(
         accounts.table.withColumn("erased", F.lit(True)),

@@ -11,6 +11,7 @@ from callgauge.cli import main
 from callgauge.jobs.erasure import ErasureIncomplete, erase_users, import_table, open_table
 from callgauge.jobs.history import archive_calls
 from callgauge.jobs.retention import TotalsMismatch, daily_usage, expire_calls, open_totals
+from callgauge.operators.lookup import Lookup
 from tests import builders as make
 from tests.builders import rows_of, uid
 
@@ -110,6 +111,46 @@ def test_an_account_is_found_in_any_record_however_broken(spark, stored):
     assert {value for (value,) in left} == set(spared)
 
 
+def test_an_erasure_neither_sorts_nor_groups_the_calls_that_stay(spark, stored, monkeypatch):
+    calls = [make.call(2 * day + user, user, day * DAY) for day in range(40) for user in (1, 2)]
+    archive = stored("call_history", calls)
+    spark.read.parquet(f"{archive.root.uri}/version=1").createOrReplaceTempView("by_day")
+    replace, attach, writes, searched = archive.replace, Lookup.attach, [], []
+
+    def explain_and_replace(rows, **partitions):
+        plan = spark.sql("EXPLAIN INSERT INTO by_day TABLE {rows}", rows=rows.to(archive.schema))
+        by_task = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+        days = by_task.agg(F.count_distinct("call_date").alias("days"))
+        writes.append((plan.first()[0], max(rows_of(days, "days"))[0]))
+        replace(rows, **partitions)
+
+    def explain_and_attach(lookup, rows, how="left"):
+        searched.append(spark.sql("EXPLAIN TABLE {rows}", rows=rows).first()[0])
+        return attach(lookup, rows, how)
+
+    monkeypatch.setattr(archive, "replace", explain_and_replace)
+    monkeypatch.setattr(Lookup, "attach", explain_and_attach)
+    erase_users(accounts(spark, uid(1)), {"call_history": archive})
+    [(write_plan, open_files)] = writes
+    assert "WriteFiles" in write_plan and "Sort " not in write_plan
+    assert open_files <= 4
+    assert searched and all("FileScan" in plan and "Aggregate" not in plan for plan in searched)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("broadcast", [True, False], ids=["few accounts", "many accounts"])
+def test_an_erasure_counts_copies_and_keeps_calls_without_an_id(spark, stored, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    call = make.call(9, 1, 0)
+    odd_ids = [None, None, "", uid(1).upper(), f"{uid(1)} {uid(2)}"]
+    archive = stored("call_history", CALLS + [(*call[:3], odd, *call[4:]) for odd in odd_ids])
+    others = rows_of(archive.read().where(~F.col("user_id").eqNullSafe(uid(1))))
+    report = erase_users(accounts(spark, uid(1), uid(7)), {"call_history": archive}).report
+    assert rows_of(report.drop("source_table")) == sorted([(uid(1), 7, 7), (uid(7), 0, 7)])
+    assert rows_of(archive.read()) == others
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_stopped_erasure_is_finished_by_the_same_call(spark, stored, monkeypatch):
     store = stored("user_store", [make.entry(1), make.entry(2)])
