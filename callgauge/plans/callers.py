user_usage_profile: sum up tallies before storing them

Symptom: Profiling 2.5 million calls read 17.5 million rows.
Evidence: All 3,321,041 tallies by window, route and gap were stored and read back three times, and every user went through the sliced median that only heavy users need.
Fix: Finish an ordinary user's profile, exact median included, in one pass over the tallies and store one row for them. Heavy users keep a row per day, route and gap, and still get the sliced median.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1162 -> 878 s, shuffle 7.72 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 573 -> 573 MB; at 6 GB of input CPU 5010 -> 3310 s, shuffle 52.22 -> 33.54 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 6.53 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 1097 -> 794 s, shuffle 7.20 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.05 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -5,7 +5,7 @@ from functools import reduce
 from operator import or_
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.calls import area, is_write, role_or_unknown, route
@@ -64,33 +64,80 @@ def usage_profiles(history: DataFrame, rule: RateRule = DEFAULT_RULE) -> DataFra
     """Each caller's volume, breadth and pace, to tell scripts from people."""
     kept = ["user_id", "called_at", "call_id", is_write().alias("write"), route().alias("route")]
     gap = micros_between("previous.called_at", "called_at").alias("gap")
-    steps = user_timeline(history).with_previous(history.select(kept).distinct(), "called_at")
+    in_order = user_timeline(history)
+    steps = in_order.with_previous(history.select(kept).distinct(), "called_at")
     steps = steps.select("user_id", rule.window_start("called_at"), "route", gap, "write")
     # One pass counts each user's calls by window, by route and by the gap before them.
     facets = ["window_start", "route", "gap"]
     tallies = steps.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
         F.count("*").alias("frequency"), F.count_if("write").alias("writes")
     )
-    tallies = materialize(tallies, "tallies")
-    is_window = F.isnotnull("window_start")
-    in_window, writes = (F.when(is_window, F.col(name)) for name in ("frequency", "writes"))
-    profile = tallies.groupBy("user_id").agg(
-        F.sum(in_window).alias("call_count"),
-        F.size(F.collect_set(utc_date("window_start"))).cast("bigint").alias("active_days"),
-        F.count("route").alias("route_count"),
-        (F.sum(writes) / F.sum(in_window)).alias("write_share"),
-        F.max(in_window).alias("peak_count"),
+    parts = materialize(_profile_parts(tallies, in_order.is_cut), "profile-parts")
+    profile = parts.groupBy("user_id").agg(
+        *(F.sum(name).alias(name) for name in ("call_count", "active_days", "route_count")),
+        (F.sum("writes") / F.sum("call_count")).alias("write_share"),
+        F.max("peak_count").alias("peak_count"),
+        F.max("part_median").alias("part_median"),
+    )
+    heavy_gaps = parts.where(in_order.is_cut & F.isnotnull("gap"))
+    # Calls without a user id are not one caller's, so they have no pace.
+    median = F.when(F.isnotnull("user_id"), F.coalesce("median_gap_seconds", "part_median"))
+    return (
+        profile.join(_median_gaps(heavy_gaps), "user_id", "left")
+        .withColumn("median_gap_seconds", median)
+        .drop("part_median")
+    )
+
+
+def _profile_parts(tallies: DataFrame, is_heavy: Column) -> DataFrame:
+    """Sum up the tallies to one row per user, or per day, route and ``gap`` of a heavy user."""
+    day, is_window = utc_date("window_start"), F.isnotnull("window_start")
+    tallies = tallies.select(
+        "user_id",
+        F.when(is_heavy, F.struct(day, "route", "gap")).alias("part"),
+        day.alias("day"),
+        F.when(is_window, F.col("frequency")).alias("calls"),
+        F.when(is_window, F.col("writes")).alias("writes"),
+        F.isnotnull("route").alias("is_route"),
+        "gap",
+        F.when(F.isnotnull("gap"), F.col("frequency")).alias("gaps"),
+    )
+    in_part = Window.partitionBy("user_id", "part").orderBy("gap", "day")
+    whole_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = {
+        "opens_day": F.isnotnull("day") & ~F.lag("day").over(in_part).eqNullSafe(F.col("day")),
+        "cumulative": F.sum("gaps").over(in_part),
+        "total": F.sum("gaps").over(whole_part),
+    }
+    return (
+        tallies.withColumns(ordered)
+        .groupBy("user_id", "part")
+        .agg(
+            F.sum("calls").alias("call_count"),
+            F.count_if("opens_day").alias("active_days"),
+            F.count_if("is_route").alias("route_count"),
+            F.sum("writes").alias("writes"),
+            F.max("calls").alias("peak_count"),
+            F.sum("gaps").alias("frequency"),
+            _median_gap().alias("part_median"),
+        )
+        .withColumn("gap", F.col("part.gap"))
+        .drop("part")
     )
-    return profile.join(_median_gaps(tallies.where(F.isnotnull("gap"))), "user_id", "left")
 
 
 def _median_gaps(gaps: DataFrame) -> DataFrame:
     """The exact median time between a user's consecutive calls, from each gap's ``frequency``."""
-    lower, upper = (value_at("gap", floor_div(F.col("total") + step, 2)) for step in (1, 2))
-    median = ((lower + upper) / (2 * micros(SECOND))).alias("median_gap_seconds")
+    median = _median_gap().alias("median_gap_seconds")
     return accumulate_in_slices(gaps, ["user_id"], "gap").groupBy("user_id").agg(median)
 
 
+def _median_gap() -> Column:
+    """Aggregates gaps with their ``cumulative`` and ``total`` counts to the median in seconds."""
+    lower, upper = (value_at("gap", floor_div(F.col("total") + step, 2)) for step in (1, 2))
+    return (lower + upper) / (2 * micros(SECOND))
+
+
 def _active_days(calls: DataFrame) -> DataFrame:
     return calls.select("user_id", utc_date("called_at").alias("day")).distinct()
 
