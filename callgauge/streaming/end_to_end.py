job_live_monitor: count each batch in one pass

Symptom: The monitor's counter cached every batch of messages, JSON included, and scanned it four times.
Evidence: The plan for 1,029,754 messages had 4 in-memory scans: to see if the batch was empty, to find the latest users (which the monitor never uses), to count late messages and to count the windows.
Fix: Count the windows straight from the log, without a cache. The list of files tells if a batch is empty and the stored counts tell if a message was late; only then is the batch read again to set those aside.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1032 -> 875 s, shuffle 0.24 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 15.75 -> 5.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 4773 -> 3797 s, shuffle 6.79 -> 6.70 GB, spill 2.65 -> 2.84 GB, read 62.60 -> 42.96 GB, longest task 68 -> 41 s, peak JVM execution memory of a task 840 -> 840 MB; with hot keys, at 1 GB of input CPU 1101 -> 936 s, shuffle 0.24 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 15.76 -> 6.27 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -31,6 +31,11 @@ class _PromptAlertJob(RateAlertJob):
     _complete_before: int = field(default=0, init=False)
 
     runs_when_idle = True
+    single_pass = True
+
+    def is_empty(self, batch: DataFrame) -> bool:
+        # A lane gets a file only with a message in it, and this job skips none.
+        return not batch.inputFiles()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)

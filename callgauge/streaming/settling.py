@@ -51,6 +51,10 @@ class SettlingJob(StreamJob):
     # The columns of :meth:`summarize`, apart from ``closes_at``.
     part_schema: ClassVar[str]
 
+    # Whether :meth:`time_reached` needs no leaders and each record falls in one window of one step.
+    # Such a job sums up a batch in a single pass, and tells from the parts if a record was late.
+    single_pass: ClassVar[bool] = False
+
     @property
     @abstractmethod
     def step(self) -> timedelta:
@@ -68,6 +72,10 @@ class SettlingJob(StreamJob):
         """How far a record shows its source to have come."""
         return F.col(self.time_column)
 
+    def is_empty(self, batch: DataFrame) -> bool:
+        """Whether nothing has arrived in a micro-batch."""
+        return batch.isEmpty()
+
     @cached_property
     def late(self) -> Table:
         return Table(self.spark, self.path("late"), TABLE_SCHEMAS[self.reads])
@@ -87,9 +95,9 @@ class SettlingJob(StreamJob):
             raise ValueError("choose a lateness, or no window will close before the input ends")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_read_once = self.lateness is None and "reason" not in batch.columns
+        is_read_once = (self.lateness is None or self.single_pass) and "reason" not in batch.columns
         with nullcontext() if is_read_once else cached(batch):
-            if self.runs_when_idle and batch.isEmpty():
+            if self.runs_when_idle and self.is_empty(batch):
                 self._pass_time(batch_id)
             else:
                 self._take_in(batch, batch_id)
@@ -149,10 +157,20 @@ class SettlingJob(StreamJob):
         if self.lateness is not None:
             # The cut is stored before any result, so that a replayed batch finds the same one.
             if self._state["batch_id"] != batch_id:
-                leaders = self._leaders(records)
+                leaders = {} if self.single_pass else self._leaders(records)
                 self._record_cut(self._cut_for(leaders), leaders, batch_id)
-            records = self.on_time(records, batch_id)
+            if not self.single_pass:
+                records = self.on_time(records, batch_id)
         self._hold(self.summarize(records), batch_id)
+        if self.single_pass and self._has_late_parts():
+            self.on_time(records, batch_id)
+
+    def _has_late_parts(self) -> bool:
+        """Whether the last batch added parts to settled windows. No later pass picks those up."""
+        cut, newest = self.cuts[0], self._pending.version
+        slices = self._slices_up_to(cut // micros(self._slice_length))
+        parts = self._pending.read(range(newest, newest + 1), time_slice=slices)
+        return bool(slices) and not parts.where(F.unix_micros("closes_at") <= cut).isEmpty()
 
     def _pass_time(self, batch_id: int) -> None:
         """An empty batch adds no parts, since it may have records when it is replayed."""

@@ -1,11 +1,13 @@
 import json
 import time
+from contextlib import nullcontext
 from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from callgauge.jobs.backfill import backfill, open_enriched_calls
 from callgauge.jobs.history import archive_calls, fill_users, open_archive
@@ -17,8 +19,9 @@ from callgauge.operators.messages import parse_messages
 from callgauge.operators.rates import RateRule
 from callgauge.session import default_settings
 from callgauge.sources.datasets import table_path
-from callgauge.sources.lanes import LaneLog, open_lanes
+from callgauge.sources.lanes import LaneLog, LaneReader, open_lanes
 from callgauge.sources.user_store import import_store, scratch_store
+from callgauge.streaming import settling
 from callgauge.streaming.dedup import ArchiveJob
 from callgauge.streaming.end_to_end import LoadEnrichAlertJob, MonitorJob, job_live_monitor
 from callgauge.streaming.enrich import EnrichJob, LiveUsers, job_enrich
@@ -26,6 +29,9 @@ from tests import builders as make
 from tests.builders import Inbox, at, rows_of, uid
 from tests.compare import assert_same_rows, run_sql
 
+# Seconds to a window that the wall clock will not close.
+FAR_AHEAD = 3_000_000_000
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -177,6 +183,65 @@ def test_a_crash_while_the_monitor_is_idle_costs_no_later_call(spark, tmp_path,
     assert rows_of(inbox.job().finish().result(), "request_count") == [(1,)]
 
 
+@pytest.fixture
+def monitor(spark, tmp_path, store):
+    return Inbox(spark, tmp_path, MonitorJob, store=store.root.uri, rule=RateRule(threshold=0))
+
+
+def publish(job: MonitorJob, records: list[tuple]) -> None:
+    messages = make.dataframe(job.spark, "enriched_messages", records)
+    job.enricher.lanes.append(messages.selectExpr("*", "'enriched' AS lane"))
+
+
+def test_the_monitor_counts_a_batch_in_one_pass_without_keeping_it(spark, monitor, monkeypatch):
+    job, reads = monitor.job(), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(settling, "cached", nullcontext)
+    count_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    reader = LaneReader(spark, job.counter.source, f"{job.checkpoint}/read")
+    for batch_id in range(2):
+        publish(job, make.messages((1, FAR_AHEAD), (2, FAR_AHEAD)) * 2)
+        messages = reader.messages(reader.claim(batch_id)).where(count_read())
+        job.counter.process(job.counter.arrivals(messages), batch_id)
+    assert reads.value == 8
+    job.counter.close()
+    assert rows_of(job.counter.result(), "request_count") == [(4,), (4,)]
+
+
+def test_the_monitor_sets_late_messages_aside_once_despite_a_stop(monitor, monkeypatch):
+    job = monitor.job()
+    reader = LaneReader(job.spark, job.counter.source, f"{job.checkpoint}/read")
+    monkeypatch.setattr(job.enricher, "published_until", lambda: int(at(40).timestamp() * 1e6))
+
+    def count(counter, batch_id):
+        counter.process(counter.arrivals(reader.messages(reader.claim(batch_id))), batch_id)
+
+    def stop(*args):
+        raise InterruptedError
+
+    publish(job, make.messages((1, 1)))
+    count(job.counter, 0)
+    count(job.counter, 1)
+    publish(job, make.messages((1, -900), (1, 29.999), (1, 30), first_offset=1) * 2)
+    monkeypatch.setattr(job.counter.late, "append", stop)
+    with pytest.raises(InterruptedError):
+        count(job.counter, 2)
+
+    for _ in range(2):
+        count(counter := monitor.job().counter, 2)
+    counter.close()
+    assert rows_of(counter.late.read(), "msg_offset") == [(1,), (1,), (2,), (2,)]
+    assert rows_of(counter.result(), "window_start", "request_count") == [(at(0), 1), (at(30), 2)]
+
+
+def test_the_monitor_passes_over_bad_frames_but_stops_at_a_bad_message(monitor):
+    # The null, empty and unknown callers' records are made up for the test.
+    monitor.deliver([make.frame(0, 0, value) for value in (None, b"", make.payload(2))])
+    assert monitor.job().catch_up().result().isEmpty()
+    publish(monitor.job(), [make.record(5, None)])
+    with pytest.raises(StreamingQueryException, match="null_payload in partition 0 at offset 5"):
+        monitor.job().catch_up()
+
+
 def test_the_monitor_stamps_each_call_and_counts_by_those_stamps(spark, sample_dir):
     calls = job_live_monitor(spark, sample_dir).toPandas()
     assert len(calls) == len(run_sql("FROM routed_calls WHERE lane = 'enriched'", sample_dir))
